@@ -1,0 +1,23 @@
+"""A cheaper tweet stream for feeds whose delay is known: its state is bounded and lives in Spark's state store."""
+
+from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from feedlens.operators.parsing import parse_lines
+from feedlens.operators.records import valid_lines
+from feedlens.sources.feed import Feed
+
+
+def follow_tweets_within_delay(
+    spark: SparkSession, feed_folder: str, output: str, checkpoint: str, delay: str = "6 hours", every: str | None = None
+) -> StreamingQuery:
+    """Append the tweets of a plain feed to a Parquet folder, each once.
+
+    A tweet more than ``delay`` behind the newest one of earlier batches is dropped, and of two copies in one
+    batch either may be kept. ``TweetWriter`` has neither limit, at the price of reading the stored ids.
+    """
+    lines = Feed(feed_folder).watch(spark).selectExpr("NULL AS line_id", "file_path AS file_name", "value AS raw_line")
+    tweets = valid_lines(parse_lines(lines)).select("tweet.*")
+    once = tweets.withWatermark("created_at", delay).dropDuplicatesWithinWatermark(["tweet_id"])
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return once.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger).start(output, format="parquet")
