@@ -18,6 +18,7 @@ _WORD = f"({_WORD_CHARACTER}+)"
 _HASHTAG = _sign("#") + _WORD
 _MENTION = _sign("@") + "([A-Za-z0-9_]+)"
 _URL = r"(https?://\S+)"
+_LINK = _sign("http") + r"s?://\S+|" + _sign("@") + _WORD
 
 
 def _lower_cased_matches(text: Column | str, pattern: str) -> Column:
@@ -50,14 +51,14 @@ def urls(text: Column | str) -> Column:
     return F.array_distinct(F.regexp_extract_all(text, F.lit(_URL)))
 
 
-def without_hashtags(text: Column | str) -> Column:
-    """The text with a space in place of each hashtag."""
-    return F.regexp_replace(text, _HASHTAG, " ")
+def without_links(text: Column | str) -> Column:
+    """The text with a space in place of each URL and each handle. No word is cut in two."""
+    return F.regexp_replace(text, _LINK, " ")
 
 
-def without_links(text: Column | str) -> Column:
-    """The text with a space in place of each URL and each mention."""
-    return F.regexp_replace(text, f"{_URL}|{_MENTION}", " ")
+def without_links_or_hashtags(text: Column | str) -> Column:
+    """:func:`without_links`, and with a space in place of each hashtag as well."""
+    return F.regexp_replace(text, f"{_LINK}|{_HASHTAG}", " ")
 
 
 def client_name(source: Column | str) -> Column:

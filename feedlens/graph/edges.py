@@ -1,9 +1,11 @@
 """From links between tweets to links between users."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import lookup_join
+from feedlens.operators.joins import RepeatedJoin, fits_broadcast, lookup_join
 from feedlens.operators.versions import current_columns, retweets
 
 
@@ -41,6 +43,27 @@ def both_directions(edges: DataFrame, one_end: str, other_end: str, *kept: str)
     return edges.selectExpr(f"stack(2, {one_end}, {other_end}, {other_end}, {one_end}) AS (node, neighbour)", *kept)
 
 
+def relabelled(arcs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The arcs with ``node`` and ``neighbour`` each replaced by its ``label``."""
+    for end in ("node", "neighbour"):
+        joined = lookup_join(arcs, labels.selectExpr(f"node AS {end}", "label"), end, "inner", costly=end == "neighbour")
+        arcs = joined.drop(end).withColumnRenamed("label", end)
+    return arcs
+
+
+def through_levels(levels: Sequence[DataFrame]) -> DataFrame:
+    """The first level's rows with their final ``label``, where each level labels the labels of the one before.
+
+    Later levels are smaller, so they are combined first. A label that a level lacks is final.
+    """
+    final = levels[-1]
+    for level in reversed(levels[:-1]):
+        later = final if fits_broadcast(level) else materialize(final)
+        joined = RepeatedJoin(level, "label").join(later.selectExpr("node AS label", "label AS final"), "left")
+        final = joined.withColumn("label", F.coalesce("final", "label")).select(*level.columns)
+    return final
+
+
 def named_groups(members: DataFrame, name: str) -> DataFrame:
     """Replace each ``user_id``'s ``label`` by ``<name>_id``, the group's least user, and ``<name>_size``."""
     groups = members.groupBy("label").agg(F.min("user_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size"))

@@ -124,13 +124,16 @@ class FolderImport:
                 yield from _write_tables(parsed, self.store, load, include_originals=False)
                 self._finished.append(line_counts(parsed), load)
 
-    def report(self) -> DataFrame:
-        """For each loaded file: its lines, and how many tweets and current profiles in the store came from it."""
+    def loaded_files(self) -> DataFrame:
+        """Each loaded file with its numbers of lines, of blank lines and of rejected lines."""
         counts = self._finished.read()
-        lines = counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+        return counts.groupBy("file_name").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+
+    def report(self) -> DataFrame:
+        """:meth:`loaded_files`, with how many of a Parquet store's tweets and current profiles came from each."""
         tweets = self.store.tweets.read().groupBy("file_name").agg(F.count("*").alias("tweets_appended"))
         profiles = self.store.users.read().groupBy("file_name").agg(F.count("*").alias("profiles_current"))
-        return lines.join(tweets, "file_name", "left").join(profiles, "file_name", "left").fillna(0)
+        return self.loaded_files().join(tweets, "file_name", "left").join(profiles, "file_name", "left").fillna(0)
 
     def _unfinished_load(self) -> tuple[str, list[str]] | None:
         load = self._begun.last_load()

@@ -62,3 +62,19 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Keys, how: str = "lef
     if fits_broadcast(facts):
         return facts.join(lookup.join(facts.select(*keys), keys, "left_semi"), keys, how)
     return salted_join(facts, lookup, keys, how, hot_keys(facts, keys))
+
+
+class RepeatedJoin:
+    """Materialized facts, such as a graph's edges, to be joined to one lookup after another.
+
+    The hot keys are found once. Facts that are small enough for Spark to broadcast need none.
+    """
+
+    def __init__(self, facts: DataFrame, keys: Keys) -> None:
+        self._facts = facts
+        self._keys = keys
+        self._hot = [] if fits_broadcast(facts) else hot_keys(facts, keys)
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join the facts to ``lookup``, which has one row per key."""
+        return salted_join(self._facts, lookup, self._keys, how, self._hot)
