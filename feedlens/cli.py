@@ -15,6 +15,7 @@ from feedlens.schemas import METRICS, SEARCH_REQUESTS, schema_of
 from feedlens.session import build_session
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
+from feedlens.sources.tables import NEVER_WRITTEN
 from feedlens.streaming.loading import RejectWriter, TweetWriter, UserWriter
 from feedlens.streaming.runner import follow_feed
 
@@ -23,6 +24,13 @@ def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
     return Store.in_folder(spark, args.store) if args.store else configured_store(spark)
 
 
+def _loaded_store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    store = _store(spark, args)
+    if store.tweets.version() == NEVER_WRITTEN:
+        raise ValueError("The store has no tweets; check its location, or import a feed first")
+    return store
+
+
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     feed, store = Feed(args.feed, args.stamped), _store(spark, args)
     if (args.originals or args.unquote) and (args.merge or args.strict or args.journal):
@@ -42,18 +50,20 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     store = _store(spark, args)
     consumers = [RejectWriter(store), TweetWriter(store), UserWriter(store)]
     feed = Feed(args.feed, args.stamped)
-    stream = follow_feed(spark, feed, consumers, args.checkpoint, every=args.every, files_per_batch=args.files_per_batch)
-    stream.awaitTermination()
+    pace = {"every": args.every, "files_per_batch": args.files_per_batch}
+    follow_feed(spark, feed, consumers, args.checkpoint, **pace).awaitTermination()
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     form = (args.start, args.end, args.keyword, args.author, args.metric, args.order)
     spec = SearchSpec(*form, wildcards=not args.literal, only_author=args.only_author)
-    return search_store(_store(spark, args), spec, limit=args.limit, offset=args.offset, max_posts=args.max_posts)
+    store = _loaded_store(spark, args)
+    return search_store(store, spec, limit=args.limit, offset=args.offset, max_posts=args.max_posts)
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    store, requests = _store(spark, args), spark.read.schema(schema_of(SEARCH_REQUESTS)).parquet(args.table)
+    store = _loaded_store(spark, args)
+    requests = spark.read.schema(schema_of(SEARCH_REQUESTS)).parquet(args.table)
     if args.saved:
         return SavedSearches(store, args.saved).serve(requests).selectExpr("request_id", "inline(answer)")
     return search_batch(store, requests)

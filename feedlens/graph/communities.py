@@ -40,8 +40,9 @@ def _summed(arcs: DataFrame) -> DataFrame:
 
 def _singletons(arcs: DataFrame) -> tuple[DataFrame, float, int]:
     """Every node as a community of its own, the modularity of that, and the weight of all arcs."""
+    inside = F.expr("sum(if(node = neighbour, weight, 0)) AS inside")
     nodes, found = materialize_measuring(
-        arcs.groupBy("node").agg(F.sum("weight").alias("degree"), F.expr("sum(if(node = neighbour, weight, 0)) AS inside")),
+        arcs.groupBy("node").agg(F.sum("weight").alias("degree"), inside),
         modularity=F.expr("sum(inside) / sum(degree) - sum(pow(degree, 2)) / pow(sum(degree), 2)"),
         total_weight=F.sum("degree"),
     )

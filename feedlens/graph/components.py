@@ -3,29 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.edges import both_directions, named_groups, relabelled, through_levels
+from feedlens.graph.edges import named_groups, relabelled, through_levels
+from feedlens.operators.joins import RepeatedJoin
 from feedlens.workspace import materialize, materialize_counting
 
+_REACH = 4
+
 
 def connected_users(edges: DataFrame, users: DataFrame) -> DataFrame:
     """For each ``user_id`` of ``users``: the least id and the size of the group that edges connect it to.
 
-    In each step every node joins the neighbour, or itself, with the least hash, and the graph shrinks to those
-    that were joined. Even a long chain is gone in a logarithmic number of steps; the loop ends when no edge is left.
+    In each step every node merges into the node with the least hash within a few edges of it. Even a long chain
+    is gone after a logarithmic number of steps, and the loop ends only when no edge is left.
     """
-    links, remaining = materialize_counting(_undirected(edges.selectExpr("retweeter_id AS node", "author_id AS neighbour")))
+    arcs, remaining = _with_loops(edges.selectExpr("retweeter_id AS node", "author_id AS neighbour"))
     levels: list[DataFrame] = []
     while remaining:
-        seed = f"'step {len(levels)}'"
-        choices = both_directions(links, "node", "neighbour").selectExpr(
-            "node", f"if(xxhash64({seed}, neighbour) < xxhash64({seed}, node), neighbour, node) AS label"
-        )
-        levels.append(materialize(choices.groupBy("node").agg(F.expr(f"min_by(label, xxhash64({seed}, label)) AS label"))))
-        links, remaining = materialize_counting(_undirected(relabelled(links, levels[-1])))
+        levels.append(_least_hash_nearby(arcs, seed=f"step {len(levels)}"))
+        arcs, remaining = _with_loops(relabelled(arcs.where("node < neighbour"), levels[-1]))
     alone = users.selectExpr("user_id AS node").distinct().withColumn("label", F.col("node"))
-    return named_groups(materialize(through_levels([alone, *levels]).withColumnRenamed("node", "user_id")), "component")
+    members = through_levels([alone, *levels]).withColumnRenamed("node", "user_id")
+    return named_groups(materialize(members), "component")
+
+
+def _with_loops(links: DataFrame) -> tuple[DataFrame, int]:
+    """The links between different nodes, once in each direction, and a loop at each of those nodes."""
+    ends = "node, neighbour, neighbour, node, node, node, neighbour, neighbour"
+    arcs = links.where("node <> neighbour").selectExpr(f"stack(4, {ends}) AS (node, neighbour)")
+    return materialize_counting(arcs.distinct())
 
 
-def _undirected(links: DataFrame) -> DataFrame:
-    ordered = links.selectExpr("least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour")
-    return ordered.where("node <> neighbour").distinct()
+def _least_hash_nearby(arcs: DataFrame, seed: str) -> DataFrame:
+    along_arcs = RepeatedJoin(arcs, "neighbour")
+    least = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
+    labels = arcs.withColumnRenamed("neighbour", "label").groupBy("node").agg(least)
+    for _ in range(_REACH - 1):
+        labels = along_arcs.join(labels.withColumnRenamed("node", "neighbour")).groupBy("node").agg(least)
+    return materialize(labels)

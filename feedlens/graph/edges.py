@@ -46,7 +46,8 @@ def both_directions(edges: DataFrame, one_end: str, other_end: str, *kept: str)
 def relabelled(arcs: DataFrame, labels: DataFrame) -> DataFrame:
     """The arcs with ``node`` and ``neighbour`` each replaced by its ``label``."""
     for end in ("node", "neighbour"):
-        joined = lookup_join(arcs, labels.selectExpr(f"node AS {end}", "label"), end, "inner", costly=end == "neighbour")
+        of_end = labels.selectExpr(f"node AS {end}", "label")
+        joined = lookup_join(arcs, of_end, end, "inner", costly=end == "neighbour")
         arcs = joined.drop(end).withColumnRenamed("label", end)
     return arcs
 

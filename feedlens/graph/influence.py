@@ -54,11 +54,11 @@ def _flows(edges: DataFrame, users: DataFrame, damping: float, even_share: float
         "rate", damping * F.col("weight") / F.col("given")
     )
     inflow_to_inflow = shares.where("retweeters > 0").selectExpr("false", "user_id", "false", "author_id", "rate")
-    base_to_inflow = (
-        shares.groupBy("author_id").agg(F.sum("rate").alias("rate")).selectExpr("true", "0L", "false", "author_id", "rate")
-    )
+    per_author = shares.groupBy("author_id").agg(F.sum("rate").alias("rate"))
+    base_to_inflow = per_author.selectExpr("true", "0L", "false", "author_id", "rate")
     spread_evenly = F.when(F.col("given") == 0, 1.0).otherwise(1 - damping) * even_share
     inflow_to_base = users.where("retweeters > 0").select(F.lit(False), "user_id", F.lit(True), F.lit(0), spread_evenly)
-    base_to_base = _base_node(edges).select("*", F.lit(True), F.lit(0), F.lit(1 - damping + damping * without_edges * even_share))
+    kept_in_base = 1 - damping + damping * without_edges * even_share
+    base_to_base = _base_node(edges).select("*", F.lit(True), F.lit(0), F.lit(kept_in_base))
     flows = inflow_to_inflow.union(base_to_inflow).union(inflow_to_base).union(base_to_base)
     return flows.toDF("is_base", "user_id", "to_base", "to_user", "rate")

@@ -71,8 +71,8 @@ class WordIndex:
     """Which tweets use each word, by day."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        fields = {"word": "string", "day": "date", "block_no": "int", "occurrences": "bigint", "tweet_ids": "array<bigint>"}
-        self.table = Table(spark, path, fields)
+        keys = {"word": "string", "day": "date", "block_no": "int"}
+        self.table = Table(spark, path, keys | {"occurrences": "bigint", "tweet_ids": "array<bigint>"})
 
     def build(self, tweets: DataFrame) -> None:
         """Start the index afresh from these tweets."""
@@ -80,7 +80,8 @@ class WordIndex:
 
     def lookup(self, word: str, first_day: date, last_day: date) -> DataFrame:
         """The ``tweet_id`` of each tweet of those days that has the word, in any case."""
-        blocks = self.table.read().where((F.col("word") == F.lower(F.lit(word))) & F.col("day").between(first_day, last_day))
+        is_wanted = (F.col("word") == F.lower(F.lit(word))) & F.col("day").between(first_day, last_day)
+        blocks = self.table.read().where(is_wanted)
         return blocks.select(F.explode("tweet_ids").alias("tweet_id"))
 
 
@@ -122,7 +123,8 @@ class HashtagAuthors:
     """A small summary of each hashtag's authors per day, from which any run of days can be answered."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, {"hashtag": "string", "day": "date", "row_count": "bigint", "authors": "binary"})
+        fields = {"hashtag": "string", "day": "date", "row_count": "bigint", "authors": "binary"}
+        self.table = Table(spark, path, fields)
 
     def build(self, tweets: DataFrame) -> None:
         """Start the summaries afresh from these tweets."""

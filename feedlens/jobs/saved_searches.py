@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.jobs.searching import report_malformed
+from feedlens.operators.drilldown import or_empty
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.requests import answer_searches, distinct_searches
 from feedlens.schemas import SEARCH_FORM, struct_of
 from feedlens.sources.store import Store
 from feedlens.sources.tables import KeyedTable
-from feedlens.workspace import materialize_counting
+from feedlens.workspace import materialize_counting, use_all_cores
 
 _HIT = {"rank": "int", "tweet_id": "bigint", "user_id": "bigint", "name": "string", "metric_value": "bigint"}
 _SAVED = SEARCH_FORM | {"search_id": "bigint", "store_version": "string", "answer": f"array<{struct_of(_HIT)}>"}
@@ -37,7 +38,8 @@ class SavedSearches:
         """Replace all stale answers, and list the tweets that ``entered``, ``left``, or went ``up`` or ``down``."""
         before = self.table.read()
         self._bring_up_to_date(before.select(*_FORM, "search_id"))
-        ranks = _best_ranks(before, "old_rank").join(_best_ranks(self.table.read(), "new_rank"), ["search_id", "tweet_id"], "full")
+        old, new = _best_ranks(before, "old_rank"), _best_ranks(self.table.read(), "new_rank")
+        ranks = old.join(new, ["search_id", "tweet_id"], "full")
         return ranks.withColumn("movement", _movement()).where("movement IS NOT NULL")
 
     def _bring_up_to_date(self, searches: DataFrame) -> None:
@@ -47,10 +49,10 @@ class SavedSearches:
         wanted, count = materialize_counting(searches.join(fresh, _FORM, "left_anti"))
         if not count:
             return
-        hits = answer_searches(wanted, self.store.read_tweets(), self.store.read_users())
+        hits = answer_searches(wanted, use_all_cores(self.store.read_tweets()), self.store.read_users())
         answers = hits.groupBy("search_id").agg(F.sort_array(F.collect_list(F.struct(*_HIT))).alias("answer"))
         saved = wanted.join(answers, "search_id", "left")
-        self.table.upsert(saved.withColumns({"answer": F.coalesce("answer", F.array()), "store_version": F.lit(version)}))
+        self.table.upsert(saved.withColumns({"answer": or_empty("answer"), "store_version": F.lit(version)}))
 
 
 def _best_ranks(saved: DataFrame, name: str) -> DataFrame:

@@ -14,7 +14,7 @@ from feedlens.operators.search import SearchSpec, search, search_with_counts
 from feedlens.settings import Settings
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
-from feedlens.workspace import cached
+from feedlens.workspace import cached, use_all_cores
 
 log = logging.getLogger(__name__)
 
@@ -56,4 +56,4 @@ def report_malformed(requests: DataFrame) -> None:
 def search_batch(store: Store, requests: DataFrame) -> DataFrame:
     """Answer a table of requests in one pass over the store. Malformed ones are logged and stop nothing."""
     report_malformed(requests)
-    return answer_requests(requests, store.read_tweets(), store.read_users())
+    return answer_requests(requests, use_all_cores(store.read_tweets()), store.read_users())

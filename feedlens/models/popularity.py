@@ -54,7 +54,8 @@ def _with_vector(features: DataFrame) -> DataFrame:
 def train_popularity(examples: DataFrame, path: str) -> None:
     """Fit a logistic regression to features with a ``popular`` column, and save it at the new ``path``."""
     # One blank example of each class, so that there is a model even if one class, or all data, is missing.
-    blanks = examples.sparkSession.range(0, 2, 1, 1).selectExpr("id = 0 AS popular", *(f"0D AS {name}" for name in _NUMBERS))
+    zeros = (f"0D AS {name}" for name in _NUMBERS)
+    blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 0 AS popular", *zeros)
     padded = examples.unionByName(blanks, allowMissingColumns=True).withColumn("label", F.col("popular").cast("double"))
     LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(_with_vector(padded)).save(path)
 

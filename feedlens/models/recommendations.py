@@ -25,10 +25,9 @@ def recommend_by_community(edges: DataFrame, communities: DataFrame, limit: int)
     out only n + 1, so their best lie within the first n + 1 + ``limit`` of the community's own ranking or, for
     authors it has never retweeted, of the overall one.
     """
-    members = communities.selectExpr("user_id AS retweeter_id", "community_id")
-    known, edge_count = materialize_counting(
-        lookup_join(edges, members, "retweeter_id", "inner").selectExpr("retweeter_id AS user_id", "community_id", "author_id")
-    )
+    members = communities.select("user_id", "community_id")
+    retweeted = edges.selectExpr("retweeter_id AS user_id", "author_id")
+    known, edge_count = materialize_counting(lookup_join(retweeted, members, "user_id", "inner"))
     priors = known.groupBy("author_id").agg((F.count("*") * _PRIOR_EDGES / max(edge_count, 1)).alias("support"))
     best_first = [F.desc("support"), "author_id"]
     overall = materialize(number_rows(priors, [], best_first).drop("group_size"))
@@ -55,4 +54,5 @@ def _places_to_try(known: DataFrame, limit: int) -> DataFrame:
     run = 10_000
     depths = known.groupBy("user_id", "community_id").agg((F.count("*") + limit + 1).alias("depth"))
     runs = depths.selectExpr("*", f"explode(sequence(1L, depth, {run}L)) AS first").repartition("user_id", "first")
-    return runs.selectExpr("user_id", "community_id", f"explode(sequence(first, least(first + {run - 1}, depth))) AS position")
+    positions = f"explode(sequence(first, least(first + {run - 1}, depth))) AS position"
+    return runs.selectExpr("user_id", "community_id", positions)

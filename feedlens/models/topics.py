@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import without_links_or_hashtags, words
 from feedlens.models.corpus import Corpus, with_word_sets
 from feedlens.operators.joins import lookup_join
-from feedlens.operators.ordering import top_per_group
+from feedlens.operators.ordering import in_rank_order, top_per_group
 from feedlens.workspace import materialize, materialize_measuring
 
 _MIN_TEXTS = 2
@@ -43,7 +43,8 @@ def assign_topics(tweets: DataFrame, topics: int = 12, *, iterations: int = 5, t
             corpus.sum_over_texts(memberships, columns, _MIN_TEXTS),
             **{name: F.expr(f"coalesce(sum({name} + {_SMOOTHING}D), 1)") for name in columns},
         )
-        model = counts.selectExpr("word", *(f"ln(({name} + {_SMOOTHING}D) / {totals[name]!r}D) AS {name}" for name in columns))
+        log_shares = (f"ln(({name} + {_SMOOTHING}D) / {totals[name]!r}D) AS {name}" for name in columns)
+        model = counts.selectExpr("word", *log_shares)
 
     likeliest = f"int(array_position(array({', '.join(columns)}), {best})) - 1 AS topic"
     assigned = materialize(corpus.sum_over_words(model, columns).selectExpr("text_id", likeliest))
@@ -60,4 +61,4 @@ def _typical_words(corpus: Corpus, assigned: DataFrame, limit: int) -> DataFrame
     in_topic = corpus.uses.join(assigned, "text_id").groupBy("topic", "word").count()
     scored = in_topic.join(in_topic.groupBy("word").agg(F.sum("count").alias("overall")), "word")
     best = top_per_group(scored, "topic", [F.expr("count * pow(count / overall, 2)").desc(), "word"], limit)
-    return best.groupBy("topic").agg(F.expr("sort_array(collect_list(struct(rank, word))).word AS topic_words"))
+    return best.groupBy("topic").agg(in_rank_order("word").alias("topic_words"))

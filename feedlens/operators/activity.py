@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import HOUR, seconds_between, utc_day
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import number_rows
-from feedlens.operators.versions import current_columns, originals, retweets
+from feedlens.operators.versions import current_columns, current_tweets, originals, retweets
+from feedlens.workspace import materialize
 
 
 def daily_metrics(tweets: DataFrame, users: DataFrame) -> DataFrame:
     """Tweets, authors and engagement at three values of ``level``: ``lang`` within a day, ``day`` and ``all``."""
-    current = current_columns(tweets, ["user_id", "created_at", "reply_count", "favorite_count", "lang", "retweet_id"])
+    current = current_tweets(tweets)
     per_author = current.groupBy(
         "user_id", utc_day("created_at").alias("day"), F.coalesce("lang", F.lit("und")).alias("lang")
     ).agg(
@@ -20,7 +21,8 @@ def daily_metrics(tweets: DataFrame, users: DataFrame) -> DataFrame:
         F.expr("sum(favorite_count) FILTER (WHERE retweet_id IS NULL) AS likes"),
         F.expr("sum(reply_count) FILTER (WHERE retweet_id IS NULL) AS replies"),
     )
-    sums = {name: F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("tweet_count", "retweets", "likes", "replies")}
+    additive = ("tweet_count", "retweets", "likes", "replies")
+    sums = {name: F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in additive}
     # Authors do not add up from level to level, so each level first gets its own row per author.
     levels = (
         per_author.join(users.where("verified").select("user_id", "verified"), "user_id", "left")
@@ -45,7 +47,8 @@ def daily_metrics(tweets: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_activity(tweets: DataFrame, users: DataFrame) -> DataFrame:
     """For every user known to either table: what they posted and received, when, and in which language."""
-    current = current_columns(tweets, ["user_id", "created_at", "favorite_count", "lang", "retweet_id"])
+    wanted = ("tweet_id", "user_id", "created_at", "favorite_count", "lang", "retweet_id")
+    current = materialize(current_tweets(tweets).select(*wanted))
     received = retweets(current).groupBy(F.col("retweet_id").alias("tweet_id")).agg(F.count("*").alias("received"))
     posted = (
         current.join(received, "tweet_id", "left")
@@ -77,7 +80,8 @@ def spread_of_originals(tweets: DataFrame, users: DataFrame) -> DataFrame:
     """For each retweeted original: how many retweeted it, their combined followers, and how soon they did."""
     current = current_columns(tweets, ["user_id", "created_at", "retweet_count", "retweet_id"])
     posted = originals(current).selectExpr("tweet_id AS retweet_id", "created_at AS posted_at")
-    in_time_order = number_rows(retweets(current).select("retweet_id", "user_id", "created_at"), "retweet_id", ["created_at"])
+    made = retweets(current).select("retweet_id", "user_id", "created_at")
+    in_time_order = number_rows(made, "retweet_id", ["created_at"])
     halfway = in_time_order.where("position = (group_size + 1) div 2").selectExpr("retweet_id", "created_at AS half_at")
 
     delay = seconds_between("posted_at", "created_at")

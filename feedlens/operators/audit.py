@@ -30,7 +30,8 @@ def link_problems(tweets: DataFrame, users: DataFrame) -> DataFrame:
         rows_per(tweets, "user_id")
         .join(users.selectExpr("user_id AS id", "true AS known"), "id", "full")
         .where("known IS NULL OR row_count IS NULL")
-        .selectExpr("if(known, 'user_without_tweets', 'missing_author') AS problem", "id", "coalesce(row_count, 0) AS row_count")
+        .selectExpr("if(known, 'user_without_tweets', 'missing_author') AS problem", "id", "row_count")
+        .fillna({"row_count": 0})
     )
     dangling = (
         rows_per(retweets(tweets), "retweet_id")

@@ -58,7 +58,8 @@ def leading_tweets(
     tweets: DataFrame, users: DataFrame, metrics: Sequence[str] = TWEET_METRICS, limit: int = TOP_LIST_SIZE
 ) -> DataFrame:
     """For each metric, the current originals with the greatest values, and their authors' names."""
-    best = _top_by_metric(originals(current_tweets(tweets)), "tweet_id", ["user_id", "created_at", "text"], metrics, limit)
+    candidates = originals(current_tweets(tweets))
+    best = _top_by_metric(candidates, "tweet_id", ["user_id", "created_at", "text"], metrics, limit)
     return with_names(best, users, costly=True).select(*best.columns[:-1], "name", "screen_name", "metric_value")
 
 
@@ -93,7 +94,10 @@ def hit_timeline(tweets: DataFrame, spec: SearchSpec) -> DataFrame:
     )
     # Each hour hands its hits on to the next 23, which gives the moving sum without one long sort.
     handed_on = hourly.selectExpr("*", "explode(sequence(0, 23)) AS age").selectExpr(
-        "hour + age AS hour", "if(age = 0, hits, 0) AS hits", "if(age = 0, all_tweets, 0) AS all_tweets", "hits AS hits_24h"
+        "hour + age AS hour",
+        "if(age = 0, hits, 0) AS hits",
+        "if(age = 0, all_tweets, 0) AS all_tweets",
+        "hits AS hits_24h",
     )
     every_hour = tweets.sparkSession.range(first_hour, last_hour + 1 if spec.start <= spec.end else first_hour)
     totals = (

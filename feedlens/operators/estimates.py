@@ -10,6 +10,7 @@ from feedlens.operators.indexes import entity_uses
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import top_rows
 from feedlens.operators.requests import match_searches, well_formed
+from feedlens.operators.sketches import merge_group
 from feedlens.operators.versions import originals
 from feedlens.schemas import AUTHOR_METRICS, METRICS, TWEET_METRICS
 from feedlens.workspace import materialize
@@ -20,17 +21,11 @@ PERMILLES = (250, 500, 750, 900, 990, 999)
 _THETA_BITS = 14
 # A KLL sketch of this width is about 400 KB and puts a value within 0.02% of its rank, 99 times in 100.
 _KLL_WIDTH = 16_384
-# With this many counters, a frequent-items sketch is never off by more than 0.03% of all uses.
-_COUNTERS = 12_000
-_MERGE_GROUPS = 256
 
 
-def _merge_group() -> Column:
-    """Sketches are merged in two stages, so that no one task receives a sketch from every other."""
-    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
-
-
-def estimated_hit_counts(requests: DataFrame, tweets: DataFrame, *, sample_rows: int = 400_000, seed: int = 0) -> DataFrame:
+def estimated_hit_counts(
+    requests: DataFrame, tweets: DataFrame, *, sample_rows: int = 400_000, seed: int = 0
+) -> DataFrame:
     """For each well-formed request, its number of hits, scaled up from a uniform sample of the tweets.
 
     At the default size, an error above both 10% of the count and 0.1% of the table is over six sigma away.
@@ -83,7 +78,7 @@ def metric_quantiles(tweets: DataFrame, users: DataFrame, permilles: Sequence[in
     )
     found = (
         values.where("value IS NOT NULL")
-        .select("metric", "value", _merge_group())
+        .select("metric", "value", merge_group())
         .groupBy("metric", "merge_group")
         .agg(F.count("*").alias("value_count"), F.kll_sketch_agg_bigint("value", _KLL_WIDTH).alias("sketch"))
         .groupBy("metric")
@@ -100,22 +95,9 @@ def metric_quantiles(tweets: DataFrame, users: DataFrame, permilles: Sequence[in
 def frequent_entities(tweets: DataFrame, share: float = 0.005) -> DataFrame:
     """Every hashtag, mention and URL with at least this ``share`` of its kind's uses, in one pass.
 
-    Values up to 0.1 percentage points short of the share may be listed too.
+    Estimates are too high by 0.025% of those uses at most, so values that far short may be listed too.
     """
-    margin = 0.0005
-    if share < 2 * margin:
-        raise ValueError(f"The sketches cannot find values with a share below {2 * margin}")
-    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {int(2 / (share - margin))})"
-    return (
-        entity_uses(tweets)
-        .select("kind", "value", _merge_group())
-        .groupBy("kind", "merge_group")
-        .agg(F.count("*").alias("uses"), F.expr(f"approx_top_k_accumulate(value, {_COUNTERS}) AS sketch"))
-        .groupBy("kind")
-        .agg(F.sum("uses").alias("kind_total"), F.expr(f"{leaders} AS leaders"))
-        .selectExpr("kind", "inline(leaders) AS (value, uses_estimate)", "kind_total")
-        .where(F.col("uses_estimate") >= (share - margin) * F.col("kind_total"))
-    )
+    return frequent_values(entity_uses(tweets), "kind", share).toDF("kind", "value", "uses_estimate", "kind_total")
 
 
 def audience_overlap(links: DataFrame, authors: int = 50) -> DataFrame:
@@ -132,7 +114,8 @@ def audience_overlap(links: DataFrame, authors: int = 50) -> DataFrame:
     )
 
     def side(name: str) -> list[str]:
-        return [f"author_id AS author_{name}", f"theta_sketch_estimate(sketch) AS audience_{name}", f"sketch AS sketch_{name}"]
+        size = f"theta_sketch_estimate(sketch) AS audience_{name}"
+        return [f"author_id AS author_{name}", size, f"sketch AS sketch_{name}"]
 
     shared = "least(theta_sketch_estimate(theta_intersection(sketch_a, sketch_b)), audience_a, audience_b) AS shared"
     return (

@@ -56,7 +56,8 @@ def companion_hashtags(tweets: DataFrame, limit: int = 5, *, crowded_above: int
     else:
         counts = _count_pairs(pairs)
     best = top_per_group(counts, "hashtag", [F.desc("together"), "related"], limit)
-    uses = tag_sets.select(F.explode("tags").alias("hashtag"), "weight").groupBy("hashtag").agg(F.sum("weight").alias("uses"))
+    tagged = tag_sets.select(F.explode("tags").alias("hashtag"), "weight")
+    uses = tagged.groupBy("hashtag").agg(F.sum("weight").alias("uses"))
     return best.join(uses, "hashtag").selectExpr("hashtag", "rank", "related", "together", "together / uses AS share")
 
 
@@ -72,14 +73,18 @@ def _with_crowded_sets(pairs: DataFrame, crowded: DataFrame, limit: int) -> Data
     """
     members = materialize(
         crowded.selectExpr(
-            "sha2(array_join(tags, ' '), 256) AS tag_set", "size(tags) AS size", "weight", "posexplode(tags) AS (place, hashtag)"
+            "sha2(array_join(tags, ' '), 256) AS tag_set",
+            "size(tags) AS size",
+            "weight",
+            "posexplode(tags) AS (place, hashtag)",
         )
     )
     partners = members.selectExpr("tag_set", "hashtag AS related", "weight", "place")
     largest = materialize(members.groupBy("hashtag").agg(F.expr("max(struct(size, tag_set)).tag_set AS tag_set")))
     in_other_sets = members.select("hashtag", "tag_set").join(largest, ["hashtag", "tag_set"], "left_anti")
     met_elsewhere = lookup_join(in_other_sets, partners, "tag_set", "inner").select(*pairs.columns)
-    first_by_name = largest.join(partners.where(F.col("place") <= limit), "tag_set").selectExpr("hashtag", "related", "0 AS weight")
+    first_few = partners.where(F.col("place") <= limit)
+    first_by_name = largest.join(first_few, "tag_set").selectExpr("hashtag", "related", "0 AS weight")
     candidates = _count_pairs(pairs.unionByName(met_elsewhere).unionByName(first_by_name))
     return (
         lookup_join(candidates, largest, "hashtag", costly=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import hashtags, mentions, urls, words
 from feedlens.functions.times import floor_divide, utc_day
-from feedlens.operators.ordering import number_rows, top_per_group
+from feedlens.operators.ordering import in_rank_order, number_rows, top_per_group
 from feedlens.operators.versions import current_tweets
 
 WORD_BLOCK_SIZE = 1000
@@ -14,10 +14,11 @@ LONGEST_PREFIX = 4
 
 def entity_uses(tweets: DataFrame, *kept: str) -> DataFrame:
     """One row for each distinct hashtag, mention and URL of each row: the ``kept`` columns, ``kind``, ``value``."""
-    kinds = F.stack(F.lit(3), F.lit("hashtag"), "hashtags", F.lit("mention"), "mentions", F.lit("url"), "urls")
+    found = {"hashtag": hashtags("text"), "mention": mentions("text"), "url": urls("text")}
+    # The outer explode keeps Spark from searching each text twice, once just to see if the list is empty.
     return (
-        tweets.select(*kept, hashtags("text").alias("hashtags"), mentions("text").alias("mentions"), urls("text").alias("urls"))
-        .select(*kept, kinds.alias("kind", "found"))
+        tweets.withColumns(found)
+        .unpivot(list(kept), list(found), "kind", "found")
         .select(*kept, "kind", F.explode_outer("found").alias("value"))
         .where("value IS NOT NULL")
     )
@@ -56,5 +57,5 @@ def name_prefixes(users: DataFrame, limit: int = 10) -> DataFrame:
         "user_id", "followers_count", words(F.concat_ws(" ", "name", "screen_name")).alias("terms")
     ).selectExpr("user_id", "followers_count", f"explode({beginnings}) AS prefix")
     best = top_per_group(having, "prefix", [F.desc("followers_count"), "user_id"], limit)
-    lists = best.groupBy("prefix").agg(F.expr("sort_array(collect_list(struct(rank, user_id))).user_id AS top_user_ids"))
+    lists = best.groupBy("prefix").agg(in_rank_order("user_id").alias("top_user_ids"))
     return having.groupBy("prefix").agg(F.count("*").alias("user_count")).join(lists, "prefix")

@@ -1,13 +1,16 @@
 """Equi-joins that stay balanced when one author, one viral tweet or one word holds most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.operators.sketches import frequent_values
 from feedlens.workspace import materialize
 
-HOT_SHARE = 0.002
+_LEAST_HOT_SHARE = 0.0005
+# Pieces land in partitions by their hash, so it takes several per partition to fill them evenly.
+_PIECES_PER_PARTITION = 16
 
 Keys = str | Sequence[str]
 
@@ -23,19 +26,26 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def hot_keys(rows: DataFrame, keys: Keys) -> list[int]:
-    """Hashes of all keys that hold over ``HOT_SHARE`` of the rows, among at most ``1 / HOT_SHARE``."""
-    hashes = rows.select(F.xxhash64(*key_list(keys)).alias("key"))
-    return sorted(hashes.freqItems(["key"], HOT_SHARE).first()[0])
+def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
+    """The hash of each key that would overload a shuffle partition, and into how many pieces to cut it.
+
+    There are at most ``2 / _LEAST_HOT_SHARE`` of them. Milder skew is left to adaptive execution.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashes = rows.select(F.lit(0).alias("all_rows"), F.xxhash64(*key_list(keys)).alias("value"))
+    hot = frequent_values(hashes, "all_rows", max(_LEAST_HOT_SHARE, 0.25 / partitions))
+    pieces = F.ceil(F.col("count") / F.col("total") * partitions * _PIECES_PER_PARTITION)
+    return dict(hot.select("value", pieces).collect())
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, keys: Keys, how: str, hot: Sequence[int]) -> DataFrame:
-    """Join, spreading the facts of each ``hot`` key over all tasks and copying its lookup rows to them."""
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Keys, how: str, hot: Mapping[int, int]) -> DataFrame:
+    """Join, cutting the facts of each ``hot`` key into pieces and giving each piece a copy of its lookup rows."""
     keys = key_list(keys)
     if not hot:
         return facts.join(lookup, keys, how)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = F.expr(f"if(xxhash64({', '.join(keys)}) IN ({', '.join(f'{key}L' for key in hot)}), {salts}, 1)")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hashes, entries = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}L" for key, n in hot.items())
+    pieces = F.expr(f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)")
     # A rerun task must salt its rows as before, so nothing random goes in. The partition tells copies apart.
     integers = [name for name, kind in facts.dtypes if kind == "bigint"]
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *integers), pieces))
@@ -43,7 +53,9 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Keys, how: str, hot:
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Keys, how: str = "left", *, costly: bool = False) -> DataFrame:
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, keys: Keys, how: str = "left", *, costly: bool = False
+) -> DataFrame:
     """Join ``facts``, which may be skewed, to ``lookup``, which has one row or a few per key.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``; the keys have the same types on both sides.

@@ -35,6 +35,11 @@ def top_per_group(rows: DataFrame, group: Keys, order: Order, limit: int) -> Dat
     return ranked.where(F.col("rank") <= limit)
 
 
+def in_rank_order(name: str) -> Column:
+    """Aggregate one column of a group from :func:`top_per_group` into a list, best first."""
+    return F.sort_array(F.collect_list(F.struct("rank", name)))[name]
+
+
 def _row_per_key(rows: DataFrame, keys: Keys, choice: Column, extras: Sequence[Column]) -> DataFrame:
     keys = key_list(keys)
     chosen = rows.groupBy(*keys).agg(choice.alias("_row"), *extras)

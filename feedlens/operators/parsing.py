@@ -9,6 +9,7 @@ these cases apart at several times the cost.
 """
 
 from collections.abc import Callable, Iterable
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -111,14 +112,20 @@ def _columns(prefix: str, keys: Iterable[_Key]) -> str:
     return ", ".join(f"{value(key.path)} AS {key.column}" for key in keys)
 
 
-def _parse(lines: DataFrame, text: str, *kept: str) -> DataFrame:
+@cache
+def _reading_steps(text: str) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns to add, in two steps. They take long to build, and a stream needs them for every batch."""
     times = {
         _time_column(prefix, path): parse_feed_time(f"read.value.{prefix}{path}")
         for prefix in (_OWN, _EMBEDDED)
         for path in _TIMES
     }
-    read = lines.withColumn("read", read_object(text, RECORD))
-    checked = read.withColumns({"shape_defects": _shape_defects(text), **times})
+    return {"read": read_object(text, RECORD)}, {"shape_defects": _shape_defects(text), **times}
+
+
+def _parse(lines: DataFrame, text: str, *kept: str) -> DataFrame:
+    reading, checking = _reading_steps(text)
+    checked = lines.withColumns(reading).withColumns(checking)
     reason = rf"if({_defect(_OWN)} IS NOT NULL AND raw_line RLIKE '[^ \t]', {_defect(_OWN)}, NULL)"
     retweet_id = f"if({_defect(_EMBEDDED)} IS NULL, read.value.{_EMBEDDED}id, NULL)"
     # Filters stop at a generator. Without one, Spark would copy the JSON parsing into each of their terms.

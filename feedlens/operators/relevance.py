@@ -21,7 +21,7 @@ def rank_by_relevance(
 ) -> DataFrame:
     """The current originals that fit the words of ``query`` best by BM25, whose k1 and b are the last two."""
     terms = tweets.sparkSession.range(1).select(F.sort_array(F.array_distinct(words(F.lit(query))))).first()[0]
-    uses = {f"uses_{number}": F.size("words") - F.size(F.array_remove("words", term)) for number, term in enumerate(terms)}
+    uses = {f"uses_{n}": F.size("words") - F.size(F.array_remove("words", term)) for n, term in enumerate(terms)}
     counted = (
         originals(current_tweets(tweets))
         .where(has_words("text"))
@@ -64,7 +64,8 @@ def similar_tweets(tweets: DataFrame, is_hit: Column, *, page_size: int = PAGE_S
         .groupBy("word")
         .agg(*(F.expr(f"count_if(rank = {rank}) AS uses_{rank}") for rank in ranks))
     )
-    uses = materialize(corpus.select("tweet_id", F.explode(words("text")).alias("word")).groupBy("tweet_id", "word").count())
+    all_words = corpus.select("tweet_id", F.explode(words("text")).alias("word"))
+    uses = materialize(all_words.groupBy("tweet_id", "word").count())
     rarity = uses.groupBy("word").agg(F.log(size / F.count("*")).alias("rarity"))
     vocabulary, page_lengths = materialize_measuring(
         rarity.join(F.broadcast(page_uses), "word", "left"),

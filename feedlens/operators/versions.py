@@ -44,7 +44,8 @@ def current_columns(tweets: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     if not found["undecided"]:
         return resolved.drop("undecided")
-    whole_rows = lookup_join(tweets, materialize(resolved.where("undecided").select("tweet_id")), "tweet_id", "left_semi")
+    undecided = materialize(resolved.where("undecided").select("tweet_id"))
+    whole_rows = lookup_join(tweets, undecided, "tweet_id", "left_semi")
     decided_late = materialize(current_tweets(whole_rows).select("tweet_id", *columns))
     return resolved.where("NOT undecided").drop("undecided").unionByName(decided_late)
 

@@ -11,8 +11,8 @@ from feedlens.operators.estimates import (
     metric_quantiles,
     trailing_authors,
 )
-from feedlens.sources.dataset import read_table, read_tables, use_all_cores
-from feedlens.workspace import scratch_folder
+from feedlens.sources.dataset import read_table, read_tables
+from feedlens.workspace import scratch_folder, use_all_cores
 
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,5 @@
 """Queries that load the feed or move tables between stores, and return what they read back."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,7 @@ from feedlens.operators.search import joinable_users
 from feedlens.operators.versions import with_upsert_outcome
 from feedlens.plans.sandbox import Sandbox, archived_lines, parsed_archive
 from feedlens.settings import Settings
-from feedlens.sources.database import DatabaseTable
+from feedlens.sources.database import DatabaseTable, embedded_database
 from feedlens.sources.dataset import read_table, read_tables
 from feedlens.sources.documents import UserDocuments
 from feedlens.workspace import materialize, scratch_folder
@@ -86,14 +84,9 @@ def import_feed_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tweet_database(spark: SparkSession) -> DatabaseTable:
-    """The table at ``FEEDLENS_JDBC_URL``. A session on one machine may do without: it gets an embedded database."""
-    url = Settings.from_environment().jdbc_url
-    if url is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("Set FEEDLENS_JDBC_URL to a database that every executor can reach")
-        url = f"jdbc:derby:{scratch_folder(spark).removeprefix('file:')}/{uuid4().hex};create=true"
-    return DatabaseTable(spark, url)
+def tweet_database(spark: SparkSession, name: str = "tweet") -> DatabaseTable:
+    """A table at ``FEEDLENS_JDBC_URL``. A session in one process may do without: it gets an embedded database."""
+    return DatabaseTable(spark, Settings.from_environment().jdbc_url or embedded_database(spark), name)
 
 
 def tweet_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +102,8 @@ def tweet_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_documents_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the users as documents and load them back, typed and ready to be joined to tweets."""
     settings = Settings.from_environment()
-    collection = UserDocuments(settings.documents_location or f"{scratch_folder(spark)}/users", settings.documents_format)
+    location = settings.documents_location or f"{scratch_folder(spark)}/users"
+    collection = UserDocuments(location, settings.documents_format)
     collection.write(read_table(spark, data_dir, "users"))
     return joinable_users(collection.read(spark))
 

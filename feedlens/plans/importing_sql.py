@@ -67,7 +67,8 @@ USER_DOCUMENTS_TRANSFER = f"SELECT {USER_COLUMNS.replace('created_at', 'created_
 COMPACT_TWEET_TABLE = f"""
 WITH {CURRENT_TWEETS}
 SELECT * FROM current_tweets
-JOIN (SELECT tweet_id, count(*) AS copies, count(DISTINCT tweets) AS versions FROM tweets GROUP BY ALL) USING (tweet_id)"""
+JOIN (SELECT tweet_id, count(*) AS copies, count(DISTINCT tweets) AS versions FROM tweets GROUP BY ALL)
+USING (tweet_id)"""
 
 BACKFILL_MISSING_ORIGINALS = f"""
 WITH {PARSED_FEED},
@@ -98,7 +99,8 @@ WITH objects AS MATERIALIZED (
 ),
 totals AS (SELECT file_name, parent, count(*) AS total FROM objects GROUP BY ALL)
 SELECT file_name, parent, key_name, count(*) AS present,
-       count(*) FILTER (json_type(found, '/' || key_name) = 'NULL') AS null_values, any_value(total) - count(*) AS absent
+       count(*) FILTER (json_type(found, '/' || key_name) = 'NULL') AS null_values,
+       any_value(total) - count(*) AS absent
 FROM (SELECT *, unnest(list_distinct(json_keys(found))) AS key_name FROM objects) JOIN totals USING (file_name, parent)
 GROUP BY file_name, parent, key_name"""
 
@@ -125,6 +127,8 @@ snapshots AS (
 hourly AS (
     SELECT tweet_id, hour_start, count(*) OVER (PARTITION BY tweet_id, hour_start) AS snapshots,
            quote_count, reply_count, retweet_count, favorite_count
-    FROM snapshots QUALIFY row_number() OVER (PARTITION BY tweet_id, hour_start ORDER BY taken_at DESC, line_id DESC) = 1
+    FROM snapshots
+    QUALIFY row_number() OVER (PARTITION BY tweet_id, hour_start ORDER BY taken_at DESC, line_id DESC) = 1
 )
-SELECT *, retweet_count - lag(retweet_count) OVER (PARTITION BY tweet_id ORDER BY hour_start) AS retweet_gain FROM hourly"""
+SELECT *, retweet_count - lag(retweet_count) OVER (PARTITION BY tweet_id ORDER BY hour_start) AS retweet_gain
+FROM hourly"""

@@ -8,8 +8,8 @@ from feedlens.operators.parsing import parse_lines
 from feedlens.operators.records import tweet_rows
 from feedlens.operators.search import SearchSpec
 from feedlens.plans.sandbox import archived_lines
-from feedlens.sources.dataset import read_table, use_all_cores
-from feedlens.workspace import scratch_folder
+from feedlens.sources.dataset import read_table
+from feedlens.workspace import scratch_folder, use_all_cores
 
 
 def _entity_index(spark: SparkSession, data_dir: str) -> EntityIndex:

@@ -29,7 +29,8 @@ WITH terms AS (
     UNION ALL SELECT user_id, followers_count, unnest({words_of("screen_name")}) FROM users
 ),
 prefixes AS (SELECT DISTINCT user_id, followers_count, left(term, unnest([1, 2, 3, 4])) AS prefix FROM terms)
-SELECT prefix, count(*) AS user_count, list(user_id ORDER BY followers_count DESC NULLS LAST, user_id)[:10] AS top_user_ids
+SELECT prefix, count(*) AS user_count,
+       list(user_id ORDER BY followers_count DESC NULLS LAST, user_id)[:10] AS top_user_ids
 FROM prefixes GROUP BY prefix"""
 
 PARTITION_TWEETS_BY_DAY = f"""

@@ -2,7 +2,8 @@
 
 from feedlens.plans.shared_sql import RETWEET_LINKS
 
-_EDGES = f"{RETWEET_LINKS}, edges AS MATERIALIZED (SELECT retweeter_id, author_id, count(*) AS weight FROM links GROUP BY ALL)"
+_EDGES = f"""{RETWEET_LINKS},
+edges AS MATERIALIZED (SELECT retweeter_id, author_id, count(*) AS weight FROM links GROUP BY ALL)"""
 
 RETWEET_GRAPH_EDGES = f"""
 WITH {_EDGES}
@@ -31,7 +32,8 @@ scores_{number} AS MATERIALIZED (
 USER_INFLUENCE_RANK = f"""
 WITH {_EDGES},
 scores_0 AS MATERIALIZED (
-    SELECT user_id, sum(given) AS given, count(*) FILTER (given = 0) AS retweeters, count(*) OVER () AS size, 1 / size AS score
+    SELECT user_id, sum(given) AS given, count(*) FILTER (given = 0) AS retweeters,
+           count(*) OVER () AS size, 1 / size AS score
     FROM (SELECT retweeter_id AS user_id, weight AS given FROM edges UNION ALL SELECT author_id, 0 FROM edges)
     GROUP BY user_id
 ),
@@ -40,7 +42,7 @@ SELECT user_id, score, retweeters FROM scores_20"""
 
 RETWEET_COMPONENTS = f"""
 WITH RECURSIVE {_EDGES},
-arcs AS (SELECT retweeter_id AS node, author_id AS neighbour FROM edges UNION SELECT author_id, retweeter_id FROM edges),
+arcs(node, neighbour) AS (SELECT retweeter_id, author_id FROM edges UNION SELECT author_id, retweeter_id FROM edges),
 labels(user_id, component_id) USING KEY (user_id) AS (
     SELECT DISTINCT user_id, user_id FROM current_tweets
     UNION ALL (
@@ -53,7 +55,7 @@ SELECT *, count(*) OVER (PARTITION BY component_id) AS component_size FROM label
 
 RETWEET_HOPS_FROM_TOP_USERS = f"""
 WITH RECURSIVE {_EDGES},
-sources AS (SELECT user_id FROM users WHERE followers_count IS NOT NULL ORDER BY followers_count DESC, user_id LIMIT 10),
+sources AS (FROM users WHERE followers_count IS NOT NULL ORDER BY followers_count DESC, user_id LIMIT 10),
 reached(user_id, hops, source_user_id) USING KEY (user_id) AS (
     SELECT user_id, 0, user_id FROM sources
     UNION ALL (

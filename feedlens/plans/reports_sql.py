@@ -82,8 +82,10 @@ languages AS (
 )
 SELECT user_id, users.user_id IS NOT NULL AS has_profile, name, coalesce(originals, 0) AS originals,
        coalesce(retweets_made, 0) AS retweets_made, coalesce(retweets_received, 0) AS retweets_received,
-       CAST(coalesce(likes, 0) AS BIGINT) AS likes, coalesce(active_days, 0) AS active_days, first_at, last_at, main_lang
-FROM users FULL JOIN (FROM posted LEFT JOIN received USING (user_id) LEFT JOIN languages USING (user_id)) USING (user_id)"""
+       CAST(coalesce(likes, 0) AS BIGINT) AS likes, coalesce(active_days, 0) AS active_days,
+       first_at, last_at, main_lang
+FROM users
+FULL JOIN (FROM posted LEFT JOIN received USING (user_id) LEFT JOIN languages USING (user_id)) USING (user_id)"""
 
 RETWEET_SPREAD = f"""
 WITH {CURRENT_TWEETS},
@@ -102,7 +104,8 @@ FROM delays GROUP BY tweet_id, user_id, retweet_count"""
 
 RETWEET_LISTS = f"""
 SELECT retweet_id,
-       row_number() OVER (PARTITION BY retweet_id ORDER BY {descending("t.created_at, tweet_id, user_id, text")}) AS position,
+       row_number() OVER (PARTITION BY retweet_id ORDER BY {descending("t.created_at, tweet_id, user_id, text")})
+           AS position,
        tweet_id, user_id, t.created_at, text, name, screen_name, count(*) OVER (PARTITION BY retweet_id) AS list_size
 FROM tweets t LEFT JOIN users USING (user_id) WHERE retweet_id IS NOT NULL"""
 
@@ -112,7 +115,8 @@ panels AS (
     SELECT retweet_id AS tweet_id, count(*) AS stored, ({newest_first(RETWEET_FIELDS)})[:5] AS newest
     FROM current_tweets LEFT JOIN (SELECT user_id, name FROM users) USING (user_id) GROUP BY retweet_id
 )
-SELECT tweet_id, stored IS NOT NULL AS has_retweets, coalesce(stored, 0) AS stored_retweets, coalesce(newest, []) AS retweets
+SELECT tweet_id, stored IS NOT NULL AS has_retweets, coalesce(stored, 0) AS stored_retweets,
+       coalesce(newest, []) AS retweets
 FROM current_tweets LEFT JOIN panels USING (tweet_id) WHERE retweet_id IS NULL"""
 
 AUTHOR_TIMELINES = f"""

@@ -5,11 +5,11 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.parsing import parse_lines
-from feedlens.sources.dataset import read_table, use_all_cores
+from feedlens.sources.dataset import read_table
 from feedlens.sources.feed import Feed, replay_feed, write_feed
 from feedlens.sources.store import Store
 from feedlens.streaming.runner import Consumer, follow_feed
-from feedlens.workspace import scratch_folder
+from feedlens.workspace import scratch_folder, use_all_cores
 
 _DELIVERIES = 3
 

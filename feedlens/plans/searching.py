@@ -5,7 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from feedlens.jobs.importing import load_parsed
 from feedlens.jobs.saved_searches import SavedSearches
 from feedlens.jobs.searching import configured_store, import_and_search, search_batch, search_store
-from feedlens.operators.discovery import hit_facets, hit_timeline, tweets_by_author, tweets_mentioning, tweets_with_hashtag
+from feedlens.operators.discovery import (
+    hit_facets,
+    hit_timeline,
+    tweets_by_author,
+    tweets_mentioning,
+    tweets_with_hashtag,
+)
 from feedlens.operators.display import result_cards
 from feedlens.operators.drilldown import with_names
 from feedlens.operators.relevance import rank_by_relevance, similar_tweets

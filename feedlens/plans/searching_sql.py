@@ -32,8 +32,10 @@ hits AS (
 )"""
 
 
-RESULT_COLUMNS = """rank, tweet_id, user_id, created_at, text, source, reply_count, retweet_count, favorite_count,
-    name, screen_name, profile_picture, description, verified, followers_count, friends_count, favourites_count, location"""
+AUTHOR_COLUMNS = """name, screen_name, profile_picture, description, verified,
+    followers_count, friends_count, favourites_count, location"""
+RESULT_COLUMNS = f"""tweet_id, user_id, created_at, text, source, reply_count, retweet_count, favorite_count,
+    {AUTHOR_COLUMNS}"""
 
 
 def results(posts_from: str = "hits") -> str:
@@ -48,7 +50,7 @@ post_lists AS (
     FROM (SELECT DISTINCT user_id, {POST_FIELDS} FROM {posts_from}) GROUP BY user_id
 ),
 results AS (
-    SELECT {RESULT_COLUMNS}, coalesce(stored, 0) AS stored_retweets, retweets, posts
+    SELECT rank, {RESULT_COLUMNS}, coalesce(stored, 0) AS stored_retweets, retweets, posts
     FROM (FROM hits WHERE rank <= 100) LEFT JOIN panels USING (tweet_id) LEFT JOIN post_lists USING (user_id)
 )"""
 
@@ -62,7 +64,8 @@ def _answers(tweets: str = "tweets", users: str = "users") -> str:
            ) AS INTEGER) AS rank, tweet_id, user_id, shown_name AS name, metric_value
     FROM (
         SELECT search_id, sort_order, tweet_id, user_id, if({matches("name", "username")}, name, NULL) AS shown_name,
-               CASE WHEN param_name = 'retweet_count' THEN retweet_count WHEN param_name = 'reply_count' THEN reply_count
+               CASE WHEN param_name = 'retweet_count' THEN retweet_count
+                    WHEN param_name = 'reply_count' THEN reply_count
                     WHEN shown_name IS NULL THEN NULL WHEN param_name = 'followers_count' THEN followers_count
                     WHEN param_name = 'favourites_count' THEN favourites_count ELSE friends_count END AS metric_value
         FROM searches JOIN {tweets} t ON t.created_at BETWEEN since AND until AND {matches("text", "keyword")}
@@ -93,7 +96,8 @@ SELECT request_id, rank, tweet_id, user_id, name, metric_value FROM requests JOI
 
 SAVED_SEARCH_REPLAY = f"""
 WITH {SEARCHES}
-SELECT request_id, search_id AS computed_by, search_id <> request_id AS reused, CAST(count(rank) AS INTEGER) AS saved_rows,
+SELECT request_id, search_id AS computed_by, search_id <> request_id AS reused,
+       CAST(count(rank) AS INTEGER) AS saved_rows,
        coalesce(list(tweet_id ORDER BY rank) FILTER (rank <= 15), []) AS page
 FROM requests LEFT JOIN {_answers()} USING (search_id) GROUP BY request_id, search_id"""
 
@@ -150,12 +154,13 @@ scores AS (
                          / (f + 1.2 * (0.25 + 0.75 * length / (SELECT avg(len(words)) FROM corpus)))) AS score
     FROM uses WHERE word IN ('modivar', 'velka', 'orun') GROUP BY tweet_id
 )
-SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, tweet_id) AS INTEGER) AS rank, tweet_id, user_id, text, score
+SELECT CAST(row_number() OVER (ORDER BY round(score, 6) DESC, tweet_id) AS INTEGER) AS rank,
+       tweet_id, user_id, text, score
 FROM scores JOIN corpus USING (tweet_id) QUALIFY rank <= 100"""
 
 RELATED_TWEETS = f"""
 WITH {_WORD_USES},
-page AS (SELECT tweet_id FROM corpus WHERE contains(text, 'Modi') ORDER BY retweet_count DESC NULLS LAST, tweet_id LIMIT 15),
+page AS (FROM corpus WHERE contains(text, 'Modi') ORDER BY retweet_count DESC NULLS LAST, tweet_id LIMIT 15),
 units AS (
     SELECT tweet_id, word, weight / sqrt(sum(weight * weight) OVER (PARTITION BY tweet_id)) AS unit
     FROM (SELECT *, f * ln(size / n) AS weight FROM uses WHERE n < size)
@@ -166,7 +171,8 @@ pairs AS (
     WHERE shown.tweet_id <> other.tweet_id GROUP BY ALL
 )
 SELECT pairs.tweet_id,
-       CAST(row_number() OVER (PARTITION BY pairs.tweet_id ORDER BY round(similarity, 6) DESC, related_id) AS INTEGER) AS rank,
+       CAST(row_number() OVER (PARTITION BY pairs.tweet_id ORDER BY round(similarity, 6) DESC, related_id) AS INTEGER)
+           AS rank,
        related_id, text AS related_text, similarity
 FROM pairs JOIN corpus ON corpus.tweet_id = related_id QUALIFY rank <= 5"""
 

@@ -1,6 +1,7 @@
 """The single steps of an import and of a search, each as a query, for looking at what one step does to the data."""
 
 from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,8 @@ def _hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _feed_time_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return archived_lines(spark, data_dir).select("line_id", F.get_json_object("raw_line", "$.created_at").alias("created_at"))
+    written = F.get_json_object("raw_line", "$.created_at")
+    return archived_lines(spark, data_dir).select("line_id", written.alias("created_at"))
 
 
 def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,8 @@ def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on every feed line: ``valid``, ``blank`` or the reason why it is refused."""
-    return parsed_archive(spark, data_dir).selectExpr("line_id", "coalesce(reason, if(valid, 'valid', 'blank')) AS verdict")
+    verdict = "coalesce(reason, if(valid, 'valid', 'blank')) AS verdict"
+    return parsed_archive(spark, data_dir).selectExpr("line_id", verdict)
 
 
 def parse_feed_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,15 +108,15 @@ def sink_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_tweets_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's tweets, appended to the relational table in one load and read back."""
-    table = tweet_database(spark)
+    """The feed's tweets, appended to a new relational table in one load and read back."""
+    table = tweet_database(spark, f"trial_{uuid4().hex[:8]}")
     table.append(materialize(tweet_rows(parsed_archive(spark, data_dir))))
     return table.read()
 
 
 def scan_tweets_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of the default search, read over parallel connections from a relational copy of the tweets."""
-    table = tweet_database(spark)
+    table = tweet_database(spark, f"trial_{uuid4().hex[:8]}")
     table.append(read_table(spark, data_dir, "tweets"))
     return find_hits(table.read(), SearchSpec())
 
@@ -179,7 +182,7 @@ def project_result(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`project_result` with '', 0 and false in place of nulls."""
+    """All hits with their authors, with '', 0 and false in place of nulls."""
     return with_defaults(project_result(spark, data_dir))
 
 
@@ -239,24 +242,27 @@ def agg_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_post_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each of the top 100 hits with the list of its author's hits."""
-    return search(*_tweets_and_users(spark, data_dir)).select("rank", "tweet_id", "user_id", "posts")
+    """Each of the top 100 hits with every page of the list of its author's hits."""
+    shown = top_k(spark, data_dir).select("rank", "tweet_id", "user_id")
+    pages = agg_author_posts(spark, data_dir).join(F.broadcast(shown), "user_id")
+    return pages.select(*shown.columns, "page_no", "entries")
 
 
 def exclude_current_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`join_post_lists` with each hit left out of its own list."""
-    return join_post_lists(spark, data_dir).withColumn("posts", drilldown.without_current_post("posts"))
+    """Those lists with each hit left out of its own."""
+    return join_post_lists(spark, data_dir).withColumn("entries", drilldown.without_current_post("entries"))
 
 
 def result_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of the top 100 hits, whether its author is verified and whether any retweet of it is stored."""
-    return with_flags(search(*_tweets_and_users(spark, data_dir))).select("rank", "tweet_id", "verified", "has_retweets")
+    flagged = with_flags(search(*_tweets_and_users(spark, data_dir)))
+    return flagged.select("rank", "tweet_id", "verified", "has_retweets")
 
 
 def search_one_author(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole search that keeps only the authors whose name contains "Tal", ranked by their followers."""
+    """A search among authors whose name contains "Tal", by followers, with their five latest posts of any kind."""
     spec = SearchSpec(author="Tal", metric="followers_count", wildcards=False, only_author=True)
-    return search(*_tweets_and_users(spark, data_dir), spec)
+    return search(*_tweets_and_users(spark, data_dir), spec, all_posts=True, max_posts=5)
 
 
 def cache_tables(spark: SparkSession, data_dir: str) -> DataFrame:

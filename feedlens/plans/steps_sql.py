@@ -1,7 +1,7 @@
 """What the queries of ``steps`` return, in DuckDB's SQL."""
 
 from feedlens.plans.importing_sql import UNQUOTED_LINES, USER_DOCUMENTS_TRANSFER
-from feedlens.plans.searching_sql import RESULT_COLUMNS, SEARCH_REQUEST_BATCH, ranked_hits, results
+from feedlens.plans.searching_sql import AUTHOR_COLUMNS, RESULT_COLUMNS, SEARCH_REQUEST_BATCH, ranked_hits, results
 from feedlens.plans.shared_sql import (
     DAY,
     IMPORTED_TABLES,
@@ -18,13 +18,15 @@ from feedlens.plans.shared_sql import (
 )
 from feedlens.schemas import METRICS
 
-_AUTHOR_COLUMNS = RESULT_COLUMNS[RESULT_COLUMNS.index("name") :]
 _RESULTS = f"WITH {ranked_hits()}, {results()}"
-_TIME_TEXTS = "(SELECT line_id, if(json_valid(raw_line), raw_line, 'null') ->> '$.created_at' AS written FROM feed_lines)"
+_TIME_TEXTS = """(
+    SELECT line_id, if(json_valid(raw_line), raw_line, 'null') ->> '$.created_at' AS written FROM feed_lines
+)"""
 
 SCAN_JSONL = f"WITH {PARSED_FEED} SELECT tweet, author FROM valid_lines"
 
-VALIDATE_RECORDS = f"WITH {PARSED_FEED} SELECT line_id, if(blank, 'blank', coalesce(reason, 'valid')) AS verdict FROM checked"
+VALIDATE_RECORDS = f"""
+WITH {PARSED_FEED} SELECT line_id, if(blank, 'blank', coalesce(reason, 'valid')) AS verdict FROM checked"""
 
 PARSE_FEED_TIMES = f"SELECT line_id, written AS created_at, {feed_time('written')} AS instant FROM {_TIME_TEXTS}"
 
@@ -67,42 +69,47 @@ FILTER_TIME_RANGE = f"SELECT * FROM tweets WHERE {IN_PERIOD}"
 
 COERCE_SEARCH_TIMES = f"SELECT line_id, {feed_time('written')} AS created_at FROM {_TIME_TEXTS} WHERE {IN_PERIOD}"
 
-FILTER_AUTHOR_NAME = f"SELECT user_id, {_AUTHOR_COLUMNS} FROM users WHERE contains(name, 'Tal')"
+FILTER_AUTHOR_NAME = f"SELECT user_id, {AUTHOR_COLUMNS} FROM users WHERE contains(name, 'Tal')"
 
 JOIN_HIT_AUTHORS = f"SELECT * FROM tweets LEFT JOIN ({FILTER_AUTHOR_NAME}) USING (user_id) WHERE {IS_HIT}"
 
-PROJECT_RESULT = f"WITH {ranked_hits()} SELECT {RESULT_COLUMNS.removeprefix('rank, ')} FROM hits"
+PROJECT_RESULT = f"WITH {ranked_hits()} SELECT {RESULT_COLUMNS} FROM hits"
 
 FILL_DEFAULTS = f"""
 SELECT tweet_id, user_id, created_at, coalesce(COLUMNS(['text', 'source']), ''),
        coalesce(COLUMNS(['reply_count', 'retweet_count', 'favorite_count']), 0),
        coalesce(COLUMNS(['name', 'screen_name', 'profile_picture', 'description']), ''),
        coalesce(verified, false) AS verified,
-       coalesce(COLUMNS(['followers_count', 'friends_count', 'favourites_count']), 0), coalesce(location, '') AS location
+       coalesce(COLUMNS(['followers_count', 'friends_count', 'favourites_count']), 0),
+       coalesce(location, '') AS location
 FROM ({PROJECT_RESULT})"""
 
 SORT_BY_METRIC = f"WITH {ranked_hits()} SELECT CAST(rank AS BIGINT) AS position, tweet_id, retweet_count FROM hits"
 
-TOP_K = f"WITH {ranked_hits()} SELECT rank, {TWEET_COLUMNS}, {_AUTHOR_COLUMNS} FROM hits WHERE rank <= 100"
+TOP_K = f"WITH {ranked_hits()} SELECT rank, {TWEET_COLUMNS}, {AUTHOR_COLUMNS} FROM hits WHERE rank <= 100"
 
 RESULT_PAGE = f"{TOP_K} AND rank <= 15"
 
 JOIN_RETWEETERS = """
-SELECT tweet_id, user_id, retweet_id, tweets.created_at, text, name, screen_name FROM tweets LEFT JOIN users USING (user_id)"""
+SELECT tweet_id, user_id, retweet_id, tweets.created_at, text, name, screen_name
+FROM tweets LEFT JOIN users USING (user_id)"""
 
 AGG_RETWEETS = f"""
 SELECT retweet_id, (position + 999) // 1000 AS page_no, {newest_first(RETWEET_FIELDS)} AS entries
 FROM (
-    SELECT *, row_number() OVER (PARTITION BY retweet_id ORDER BY {descending("created_at, tweet_id, user_id, text")}) AS position
+    SELECT *, row_number() OVER (PARTITION BY retweet_id ORDER BY {descending("created_at, tweet_id, user_id, text")})
+                  AS position
     FROM ({JOIN_RETWEETERS}) WHERE retweet_id IS NOT NULL
 )
 GROUP BY ALL"""
 
-JOIN_RETWEET_LISTS = f"{_RESULTS} SELECT tweet_id, stored AS stored_retweets, retweets FROM hits LEFT JOIN panels USING (tweet_id)"
+JOIN_RETWEET_LISTS = f"""{_RESULTS}
+SELECT tweet_id, stored AS stored_retweets, retweets FROM hits LEFT JOIN panels USING (tweet_id)"""
 
 DISTINCT_POSTS = f"SELECT DISTINCT user_id, {POST_FIELDS} FROM tweets"
 
-JOIN_AUTHOR_POSTS = f"SELECT user_id, {POST_FIELDS} FROM tweets WHERE user_id IN (SELECT user_id FROM tweets WHERE {IS_HIT})"
+JOIN_AUTHOR_POSTS = f"""
+SELECT user_id, {POST_FIELDS} FROM tweets WHERE user_id IN (SELECT user_id FROM tweets WHERE {IS_HIT})"""
 
 SORT_POSTS_BY_TIME = f"""
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY {descending(POST_FIELDS)}) AS position,
@@ -113,18 +120,20 @@ AGG_AUTHOR_POSTS = f"""
 SELECT user_id, (position + 999) // 1000 AS page_no, {newest_first(POST_FIELDS)} AS entries
 FROM ({SORT_POSTS_BY_TIME}) GROUP BY ALL"""
 
-JOIN_POST_LISTS = f"{_RESULTS} SELECT rank, tweet_id, user_id, posts FROM results"
+JOIN_POST_LISTS = f"""
+SELECT rank, tweet_id, user_id, page_no, entries FROM ({TOP_K}) JOIN ({AGG_AUTHOR_POSTS}) USING (user_id)"""
 
-EXCLUDE_CURRENT_POST = f"""{_RESULTS}
-SELECT rank, tweet_id, user_id, [post FOR post IN posts IF post.tweet_id <> results.tweet_id] AS posts FROM results"""
+EXCLUDE_CURRENT_POST = f"""
+SELECT * REPLACE ([post FOR post IN entries IF post.tweet_id <> shown.tweet_id] AS entries)
+FROM ({JOIN_POST_LISTS}) shown"""
 
 RESULT_FLAGS = f"""{_RESULTS}
 SELECT rank, tweet_id, coalesce(verified, false) AS verified, stored_retweets > 0 AS has_retweets FROM results"""
 
 SEARCH_ONE_AUTHOR = f"""
 WITH sought AS (FROM users WHERE contains(name, 'Tal')),
-{ranked_hits("followers_count DESC NULLS LAST", users="sought", join="JOIN")}, {results()}
-SELECT * FROM results"""
+{ranked_hits("followers_count DESC NULLS LAST", users="sought", join="JOIN")}, {results(posts_from="tweets")}
+SELECT * REPLACE (posts[:5] AS posts) FROM results"""
 
 CACHE_TABLES = " UNION ALL ".join(
     f"""(WITH {ranked_hits(f"{metric} DESC NULLS LAST")}

@@ -1,6 +1,14 @@
 """What the queries of ``streams`` end with, as one batch query each in DuckDB's SQL."""
 
-from feedlens.plans.shared_sql import HASHTAGS, IMPORTED_TABLES, PARSED_FEED, RETWEET_FIELDS, SEARCHES, matches, newest_first
+from feedlens.plans.shared_sql import (
+    HASHTAGS,
+    IMPORTED_TABLES,
+    PARSED_FEED,
+    RETWEET_FIELDS,
+    SEARCHES,
+    matches,
+    newest_first,
+)
 
 _FIRST_LINES = f"""{PARSED_FEED},
 first_lines AS (
@@ -34,7 +42,8 @@ WHERE {matches("text", "keyword")} AND (username = '' OR {matches("name", "usern
 STREAM_RISING_TWEETS = f"""
 WITH {PARSED_FEED},
 newcomers AS (
-    FROM valid_lines WHERE tweet.retweet_id IS NOT NULL AND epoch(tweet.created_at) - epoch(original.created_at) BETWEEN 0 AND 3600
+    FROM valid_lines
+    WHERE tweet.retweet_id IS NOT NULL AND epoch(tweet.created_at) - epoch(original.created_at) BETWEEN 0 AND 3600
     QUALIFY row_number() OVER (PARTITION BY tweet.retweet_id, tweet.user_id ORDER BY line_id) = 1
 )
 SELECT original.tweet_id, original.user_id, original.created_at, original.text,
@@ -74,6 +83,7 @@ paused AS (
     SELECT *, epoch(created_at) - epoch(lag(created_at) OVER (PARTITION BY user_id ORDER BY created_at)) AS pause
     FROM first_lines
 )
-SELECT user_id, min(created_at) AS first_at, max(created_at) AS last_at, count(*) AS tweet_count, count(retweet_id) AS retweets
+SELECT user_id, min(created_at) AS first_at, max(created_at) AS last_at,
+       count(*) AS tweet_count, count(retweet_id) AS retweets
 FROM (SELECT *, count(*) FILTER (pause > 1800) OVER (PARTITION BY user_id ORDER BY created_at) AS burst FROM paused)
 GROUP BY user_id, burst"""

@@ -1,7 +1,9 @@
 """The tweet table in a relational database, over JDBC."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +11,20 @@ from pyspark.sql import functions as F
 
 from feedlens.schemas import TWEETS
 from feedlens.sources.tables import load_name
+from feedlens.workspace import scratch_folder
 
 _STAGING_ATTEMPTS = 3
 _SPREADING_PRIME = 1_000_003
 
 
+def embedded_database(spark: SparkSession) -> str:
+    """The address of a new, empty Derby database in the scratch folder. Only this process can open it."""
+    folder = urlparse(scratch_folder(spark))
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) or folder.scheme not in ("", "file"):
+        raise ValueError("Set FEEDLENS_JDBC_URL to a database that every executor can reach")
+    return f"jdbc:derby:{folder.path}/database;create=true"
+
+
 class DatabaseTable:
     """A keyless table of tweets that offers the same ``read`` and ``append`` as a Parquet ``Table``.
 

@@ -26,12 +26,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several of :data:`TABLES`, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
-
-
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits for the cluster, ahead of costly work on each row.
-
-    A large input is returned as it is, so this never shuffles much.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan

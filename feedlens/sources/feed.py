@@ -77,7 +77,7 @@ def replay_feed(archive: DataFrame, feed: Feed, deliveries: int) -> Iterator[int
     spark = archive.sparkSession
     tasks = max(archive.rdd.getNumPartitions() // deliveries, spark.sparkContext.defaultParallelism)
     text = F.to_json(F.struct(*FEED_LINES)) if feed.stamped else F.col("raw_line")
-    staged = f"{scratch_folder(spark)}/lines"
+    staged = scratch_folder(spark)
     (
         archive.repartitionByRange(tasks * deliveries, "line_id")
         .withColumn("delivery", F.floor(F.spark_partition_id() / tasks))

@@ -38,8 +38,8 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, tweets: str, users: str, rejects: str | None = None) -> "Store":
         """Open a store by its tables' locations. Refused lines go beside the users unless placed elsewhere."""
-        rejects = rejects or f"{users.rstrip('/')}-rejected-lines"
-        return cls(open_tweet_table(spark, tweets), open_user_table(spark, users), Table(spark, rejects, REJECTS))
+        refused = Table(spark, rejects or f"{users.rstrip('/')}-rejected-lines", REJECTS, merge_every=8)
+        return cls(open_tweet_table(spark, tweets), open_user_table(spark, users), refused)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "Store":

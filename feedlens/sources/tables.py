@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from feedlens.schemas import Fields, schema_of
 from feedlens.sources import filesystem
 
+NEVER_WRITTEN = "never written"
+
 _LOAD_NAME = r"[A-Za-z0-9_.-]{1,150}"
 _COMMIT_NAME = re.compile(rf"commit-(?P<number>\d+)-since-(?P<since>\d+)-[0-9a-f]+-(?P<load>{_LOAD_NAME})")
 
@@ -70,7 +72,7 @@ class Table:
     def version(self) -> str:
         """A text that changes with every write."""
         commits = self._commits()
-        return commits[-1].path.rsplit("/", 1)[-1] if commits else "empty"
+        return commits[-1].path.rsplit("/", 1)[-1] if commits else NEVER_WRITTEN
 
     def has_load(self, load: str) -> bool:
         """Whether a write of this name has finished."""
@@ -90,7 +92,7 @@ class Table:
         self._commit(rows, load_name(load), replace=True)
 
     def superseded(self) -> list[str]:
-        """Folders that new readers no longer use. Their data files may be removed; ``_SUCCESS`` must stay."""
+        """Folders that new readers no longer use. Remove them once their loads will not be repeated."""
         commits = self._commits()
         live = self._live(commits)
         return [commit.path for commit in commits if commit.number > 0 and commit not in live]
@@ -122,7 +124,8 @@ class Table:
         if filesystem.is_file(self.spark, self.path):
             return [_Commit(0, 0, "", self.path)]
         names = filesystem.list_names(self.spark, self.path)
-        commits = [_Commit(0, 0, "", self.path)] if any(name.endswith(".parquet") for name in names) else []
+        has_first_content = any(not name.startswith(("commit-", "_", ".")) for name in names)
+        commits = [_Commit(0, 0, "", self.path)] if has_first_content else []
         attempts: dict[int, list[_Commit]] = {}
         for match in filter(None, map(_COMMIT_NAME.fullmatch, names)):
             commit = _Commit(int(match["number"]), int(match["since"]), match["load"], f"{self.path}/{match[0]}")

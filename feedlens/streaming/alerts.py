@@ -34,7 +34,7 @@ class StandingSearches:
         author = F.when(F.col("username") != "", prepare_pattern(F.col("username")))
         self._searches = materialize(distinct_searches(requests).withColumn("author", author))
         self._seen = SeenTweets(spark, f"{folder}/seen")
-        self._alerts = Table(spark, f"{folder}/alerts", self._ALERT)
+        self._alerts = Table(spark, f"{folder}/alerts", self._ALERT, merge_every=8)
 
     def read(self) -> DataFrame:
         """All alerts so far: one per search and matching tweet."""
@@ -65,8 +65,9 @@ class RisingTweets:
     def __init__(self, spark: SparkSession, folder: str, *, retweeters: int = 3, within: int = HOUR) -> None:
         self.retweeters = retweeters
         self.within = within
-        self._alerts = Table(spark, f"{folder}/alerts", self._ALERT)
-        self._counted = Table(spark, f"{folder}/counted", {"tweet_id": "bigint", "retweeter_id": "bigint"}, merge_every=8)
+        self._alerts = Table(spark, f"{folder}/alerts", self._ALERT, merge_every=8)
+        counted = {"tweet_id": "bigint", "retweeter_id": "bigint"}
+        self._counted = Table(spark, f"{folder}/counted", counted, merge_every=8)
 
     def read(self) -> DataFrame:
         """All alerts so far: the original as the deciding line embedded it, and that line's id and time."""
@@ -89,8 +90,8 @@ class RisingTweets:
         )
         # The batch's first few retweeters are enough: each of them that is not new has been counted before.
         each_once = first_per_key(early, ["tweet_id", "retweeter_id"], "arrival")
-        with cached(top_per_group(each_once, "tweet_id", ["arrival"], self.retweeters).drop("rank")) as first_few:
-            counted = stored_rows_for(first_few, self._counted.read(), "tweet_id")
+        first_few = top_per_group(each_once, "tweet_id", ["arrival"], self.retweeters).drop("rank")
+        with stored_rows_for(first_few, self._counted.read(), "tweet_id") as counted:
             known = counted.groupBy("tweet_id").agg(F.collect_list("retweeter_id").alias("known"))
             newcomers = (
                 first_few.join(known, "tweet_id", "left")

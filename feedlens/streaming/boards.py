@@ -12,6 +12,8 @@ from feedlens.sources.tables import KeyedTable, Table
 from feedlens.streaming.state import SeenTweets
 from feedlens.workspace import cached
 
+_OF_TWEET = ("tweet_id", "user_id", "text", "retweet_count")
+
 
 class RetweetPanels:
     """Each original's number of distinct retweets and the newest ``size`` of them."""
@@ -77,7 +79,7 @@ class TopTweets:
             "line_id AS last_line_id",
             "arrival",
         )
-        sightings = shown.select("shown.tweet_id", "shown.user_id", "shown.text", "shown.retweet_count", *shown.columns[1:])
+        sightings = shown.select(*(f"shown.{name}" for name in _OF_TWEET), "name", "last_line_id", "arrival")
         with cached(last_per_key(sightings, "tweet_id", "arrival", F.count("*").alias("sightings"))) as latest:
             self._originals.upsert(latest, load)
             if not self._update_board(latest, load):

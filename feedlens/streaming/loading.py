@@ -54,7 +54,7 @@ class LateLineRouter:
         self.store = store
         self.allowed_delay = allowed_delay
         lateness = {"newest_seen": "timestamp", "seconds_behind": "bigint"}
-        self._late = Table(store.spark, f"{folder}/late", STORED_TWEETS | lateness)
+        self._late = Table(store.spark, f"{folder}/late", STORED_TWEETS | lateness, merge_every=8)
         self._clock = Table(store.spark, f"{folder}/clock", {"created_at": "timestamp"})
 
     def read(self) -> DataFrame:
@@ -64,10 +64,10 @@ class LateLineRouter:
     def process(self, parsed: DataFrame, load: str) -> None:
         clock = self._clock.read()
         newest = F.max("created_at").alias("created_at")
-        with cached(range_slices(tweet_rows(parsed), ["arrival"])) as tweets:
+        with cached(tweet_rows(parsed)) as tweets, cached(range_slices(tweets, ["arrival"])) as sliced:
             judged = (
-                with_earlier_max(tweets, ["arrival"], "created_at", "newest_seen")
-                .withColumn("newest_seen", F.greatest("newest_seen", clock.agg(newest).scalar()))
+                with_earlier_max(sliced, ["arrival"], "created_at", "newest_seen")
+                .withColumn("newest_seen", F.greatest("newest_seen", clock.scalar()))
                 .withColumn("seconds_behind", seconds_between("created_at", "newest_seen"))
             )
             is_late = F.coalesce(F.col("seconds_behind") > self.allowed_delay, F.lit(False))

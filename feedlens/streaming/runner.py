@@ -1,6 +1,7 @@
 """Parse a live feed once and hand each micro-batch to any number of consumers."""
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,7 +39,10 @@ def follow_feed(
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         if stream_id is None:
             raise RuntimeError("Spark did not pass on the stream's id; leave PYSPARK_PIN_THREAD enabled")
-        with cached(parse_lines(feed.lines_of(batch))) as parsed:
+        # The batch's session is the stream's own copy. This lets small cached results shrink to few files.
+        batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+        parsed = parse_lines(feed.lines_of(batch))
+        with cached(parsed) if len(consumers) > 1 else nullcontext():
             for consumer in consumers:
                 consumer.process(parsed, f"{stream_id}.{batch_id}")
 

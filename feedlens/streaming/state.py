@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import Keys, key_list
+from feedlens.operators.joins import Keys, fits_broadcast, key_list
 from feedlens.operators.ordering import first_per_key
 from feedlens.operators.records import valid_lines
 from feedlens.sources.tables import Table
@@ -22,23 +22,29 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
     return F.lit(low).cast("bigint"), F.lit(high).cast("bigint")
 
 
-def stored_rows_for(batch: DataFrame, stored: DataFrame, keys: Keys) -> DataFrame:
-    """The stored rows whose keys occur in the batch.
+@contextmanager
+def stored_rows_for(batch: DataFrame, stored: DataFrame, keys: Keys) -> Iterator[DataFrame]:
+    """Give the part of ``stored`` that a join with the batch needs. While it is small, that is all of it.
 
     The first key should rise with time, as tweet ids do. Files outside the batch's range of it are then skipped,
     and the cost follows how late the batch's lines are instead of how long the stream has run.
     """
+    if fits_broadcast(stored):
+        yield stored
+        return
     keys = key_list(keys)
-    in_range = stored.where(F.col(keys[0]).between(*value_range(batch, keys[0])))
-    return in_range.join(batch.select(*keys), keys, "left_semi")
+    with cached(batch):
+        in_range = stored.where(F.col(keys[0]).between(*value_range(batch, keys[0])))
+        yield in_range.join(batch.select(*keys), keys, "left_semi")
 
 
 @contextmanager
 def unseen_lines(parsed: DataFrame, stored: DataFrame, *columns: Column | str) -> Iterator[DataFrame]:
-    """``tweet_id`` and ``columns`` of the first valid line of each tweet that ``stored`` does not have."""
+    """Give ``tweet_id`` and ``columns`` of the first valid line of each tweet that ``stored`` does not have."""
     lines = valid_lines(parsed).select("tweet.tweet_id", "arrival", *columns)
-    with cached(first_per_key(lines, "tweet_id", "arrival").drop("arrival")) as first:
-        yield first.join(stored_rows_for(first, stored.select("tweet_id"), "tweet_id"), "tweet_id", "left_anti")
+    first = first_per_key(lines, "tweet_id", "arrival").drop("arrival")
+    with stored_rows_for(first, stored.select("tweet_id"), "tweet_id") as known:
+        yield first.join(known, "tweet_id", "left_anti")
 
 
 class SeenTweets:

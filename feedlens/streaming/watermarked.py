@@ -9,7 +9,13 @@ from feedlens.sources.feed import Feed
 
 
 def follow_tweets_within_delay(
-    spark: SparkSession, feed_folder: str, output: str, checkpoint: str, delay: str = "6 hours", every: str | None = None
+    spark: SparkSession,
+    feed_folder: str,
+    output: str,
+    checkpoint: str,
+    *,
+    delay: str = "6 hours",
+    every: str | None = None,
 ) -> StreamingQuery:
     """Append the tweets of a plain feed to a Parquet folder, each once.
 

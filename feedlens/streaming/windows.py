@@ -39,13 +39,15 @@ class HashtagWindows:
                 .groupBy(*author_in_window)
                 .count()
             )
-            with cached(per_author):
-                known = stored_rows_for(per_author, self._authors.read(), author_in_window)
-                marked = per_author.join(known.withColumn("known", F.lit(True)), author_in_window, "left")
-                is_new = F.col("known").isNull()
-                gains = marked.groupBy(*self._WINDOW).agg(F.sum("count").alias("tweet_count"), F.count_if(is_new).alias("authors"))
-                self._counts.upsert(gains, load)
-                self._authors.append(marked.where(is_new), load)
+            with stored_rows_for(per_author, self._authors.read(), author_in_window) as known:
+                self._count(per_author.join(known.withColumn("known", F.lit(True)), author_in_window, "left"), load)
+
+    def _count(self, per_author: DataFrame, load: str) -> None:
+        is_new = F.col("known").isNull()
+        gains = [F.sum("count").alias("tweet_count"), F.count_if(is_new).alias("authors")]
+        with cached(per_author):
+            self._counts.upsert(per_author.groupBy(*self._WINDOW).agg(*gains), load)
+            self._authors.append(per_author.where(is_new), load)
 
 
 class AuthorSessions:
@@ -62,7 +64,12 @@ class AuthorSessions:
         self.gap = gap
         self._sums = {name: F.sum(name).alias(name) for name in self._COUNTS}
         self._sessions = KeyedTable(
-            spark, f"{folder}/sessions", self._SPAN | self._COUNTS, list(self._SPAN), combine=self._sums, keep="tweet_count <> 0"
+            spark,
+            f"{folder}/sessions",
+            self._SPAN | self._COUNTS,
+            list(self._SPAN),
+            combine=self._sums,
+            keep="tweet_count <> 0",
         )
         self._seen = SeenTweets(spark, f"{folder}/seen")
 

@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -24,21 +25,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new, empty folder inside the shared one. It lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/feedlens-{uuid4().hex}"
+@cache
+def _own_folder(spark: SparkSession, parent: str) -> str:
+    folder = f"{parent.rstrip('/')}/feedlens-{uuid4().hex}"
     filesystem.make_temporary_folder(spark, folder)
     return folder
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path inside the shared folder. What is written there lasts until the application ends."""
+    return f"{_own_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage and tells Spark the true size of the rows when it plans later joins.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    path = scratch_folder(spark)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -63,3 +69,12 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a scan that has too few splits for the cluster, ahead of costly work on each row.
+
+    A large input is returned as it is, so this never shuffles much.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
