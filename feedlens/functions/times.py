@@ -8,7 +8,8 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 MICROSECONDS = 1_000_000
 
-_WEEKDAY = "(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)"
+# The weekday adds nothing to the date, so any three letters will do.
+_WEEKDAY = "[A-Za-z]{3}"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 _YEAR = "(?!0000)[0-9]{4}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"

@@ -11,7 +11,7 @@ from feedlens.workspace import materialize, materialize_measuring
 _MOVING_PERCENT = 70
 
 
-def find_communities(edges: DataFrame, *, sweeps: int = 4, min_gain: float = 0.05, max_levels: int = 10) -> DataFrame:
+def find_communities(edges: DataFrame, *, sweeps: int = 4, min_gain: float = 0.03, max_levels: int = 10) -> DataFrame:
     """Each user of ``weighted_edges`` with its ``weighted_degree``, ``community_id`` and ``community_size``.
 
     At each level, nodes move for some ``sweeps`` to the neighbouring community that raises modularity most, and

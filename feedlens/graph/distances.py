@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.joins import RepeatedJoin
+from feedlens.operators.joins import RepeatedJoin, lookup_join
 from feedlens.workspace import materialize, materialize_counting
 
 _FRONTIERS_PER_TABLE = 8
@@ -23,12 +23,13 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     for hops in count(1):
         if not found:
             return reached
-        frontier, found = materialize_counting(
+        next_door = (
             along_steps.join(frontier)
             .groupBy(F.col("retweeter_id").alias("user_id"))
             .agg(F.lit(hops).alias("hops"), F.min("source_user_id").alias("source_user_id"))
-            .join(reached.select("user_id"), "user_id", "left_anti")
         )
+        newcomers = lookup_join(next_door, reached.select("user_id"), "user_id", "left_anti", costly=True)
+        frontier, found = materialize_counting(newcomers)
         reached = reached.union(frontier)
         if hops % _FRONTIERS_PER_TABLE == 0:
             reached = materialize(reached)

@@ -80,12 +80,12 @@ def import_clean_files(feed: Feed, store: Store, load: str | None = None) -> Dat
         first_bad, refused = materialize_counting(first_bad)
         if refused:
             log.warning("Refused %d files that have invalid lines", refused)
-        judged = lookup_join(parsed, first_bad, "file_name")
-        clean = judged.where("first_bad IS NULL")
+        marked = lookup_join(parsed, first_bad, "file_name")
+        clean = marked.where("first_bad IS NULL")
         store.tweets.append(tweet_rows(clean), load)
         store.users.upsert(latest_profiles(clean), load)
         return materialize(
-            judged.groupBy("file_name").agg(
+            marked.groupBy("file_name").agg(
                 F.expr("bool_and(first_bad IS NULL) AS loaded"),
                 F.expr("min(first_bad_line_id) AS first_bad_line_id"),
                 F.expr("nullif(count_if(arrival <= first_bad), 0) AS first_bad_line_no"),

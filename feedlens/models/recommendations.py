@@ -41,18 +41,19 @@ def recommend_by_community(edges: DataFrame, communities: DataFrame, limit: int)
         .unionByName(lookup_join(places, overall, "position", "inner"))
         .where("user_id <> author_id")
         .groupBy("user_id", "author_id")
-        .agg(F.max("community_id").alias("community_id"), F.max("support").alias("support"))
+        .agg(F.expr(f"max(support / (community_edges + {_PRIOR_EDGES})) AS score"))
         .join(known, ["user_id", "author_id"], "left_anti")
     )
-    best = top_per_group(candidates, "user_id", best_first, limit)
-    scored = lookup_join(best, known.groupBy("community_id").count(), "community_id", "inner", costly=True)
-    return scored.selectExpr("user_id", "rank", "author_id", f"support / (count + {_PRIOR_EDGES}) AS score")
+    best = top_per_group(candidates, "user_id", [F.desc("score"), "author_id"], limit)
+    return best.select("user_id", "rank", "author_id", "score")
 
 
 def _places_to_try(known: DataFrame, limit: int) -> DataFrame:
     """For each user, the positions from 1 to their number of authors plus ``limit`` + 1, dealt out in runs."""
     run = 10_000
     depths = known.groupBy("user_id", "community_id").agg((F.count("*") + limit + 1).alias("depth"))
+    sizes = known.groupBy("community_id").agg(F.count("*").alias("community_edges"))
+    depths = lookup_join(depths, sizes, "community_id", "inner", costly=True)
     runs = depths.selectExpr("*", f"explode(sequence(1L, depth, {run}L)) AS first").repartition("user_id", "first")
     positions = f"explode(sequence(first, least(first + {run - 1}, depth))) AS position"
-    return runs.selectExpr("user_id", "community_id", positions)
+    return runs.selectExpr("user_id", "community_id", "community_edges", positions)

@@ -1,6 +1,7 @@
 """Searches by hashtag, author and mention, the top lists, and breakdowns of a search's hits."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import client_name, hashtags, mentions
 from feedlens.functions.times import HOUR, period_number, utc_day
 from feedlens.operators.drilldown import with_names
-from feedlens.operators.joins import lookup_join
-from feedlens.operators.ordering import top_per_group
+from feedlens.operators.joins import fits_broadcast, lookup_join
+from feedlens.operators.ordering import top_rows
 from feedlens.operators.search import SearchSpec, find_authors, find_hits
-from feedlens.operators.versions import current_tweets, originals
+from feedlens.operators.versions import all_copies_of, current_tweets, originals
 from feedlens.schemas import AUTHOR_METRICS, TWEET_METRICS
+from feedlens.workspace import materialize
 
 TOP_LIST_SIZE = 10
+_LONG_LIST_FACTOR = 50
 
 
 def tweets_by_author(tweets: DataFrame, users: DataFrame, spec: SearchSpec) -> DataFrame:
@@ -29,40 +32,68 @@ def tweets_with_hashtag(tweets: DataFrame, tag: str) -> DataFrame:
 
 
 def tweets_mentioning(tweets: DataFrame, sought_users: DataFrame) -> DataFrame:
-    """One row for each sought user and current tweet that mentions their handle, in any case."""
+    """One row for each sought user and current tweet that mentions their handle, in any case.
+
+    In a large table, current rows are worked out only for the tweets that have such a mention in some copy.
+    """
     handles = sought_users.selectExpr("user_id AS mentioned_user_id", "screen_name", "lower(screen_name) AS handle")
-    mentioning = current_tweets(tweets).select(
+
+    def mentioning(rows: DataFrame) -> DataFrame:
+        mentioned = rows.where(F.col("text").contains("@")).withColumn("handle", F.explode(mentions("text")))
+        return lookup_join(mentioned, handles, "handle", "inner")
+
+    if not fits_broadcast(tweets):
+        tweets = materialize(all_copies_of(mentioning(tweets.select("tweet_id", "text")), tweets))
+    return mentioning(current_tweets(tweets)).select(
+        "mentioned_user_id",
         "tweet_id",
+        "screen_name",
         "user_id",
         "created_at",
         "text",
         F.col("retweet_id").isNotNull().alias("is_retweet"),
-        F.explode(mentions("text")).alias("handle"),
     )
-    found = lookup_join(mentioning, handles, "handle", "inner", costly=True)
-    return found.select("mentioned_user_id", "tweet_id", "screen_name", "user_id", "created_at", "text", "is_retweet")
 
 
-def _top_by_metric(rows: DataFrame, key: str, shown: Sequence[str], metrics: Sequence[str], limit: int) -> DataFrame:
-    values = rows.unpivot([key, *shown], list(metrics), "metric", "metric_value").where("metric_value IS NOT NULL")
-    best = top_per_group(values, "metric", [F.desc("metric_value"), key], limit)
-    return best.select("metric", "rank", key, *shown, "metric_value")
+def _top_by_metric(rows: DataFrame, shown: Sequence[str], metrics: Sequence[str], limit: int) -> DataFrame:
+    """The top list of each metric, with the ``shown`` columns, the first of which breaks ties."""
+
+    def top_list(metric: str) -> DataFrame:
+        values = rows.select(*shown, F.col(metric).alias("metric_value")).where("metric_value IS NOT NULL")
+        return top_rows(values, [F.desc("metric_value"), shown[0]], limit).select(F.lit(metric).alias("metric"), "*")
+
+    return reduce(DataFrame.union, map(top_list, metrics))
 
 
 def leading_users(users: DataFrame, metrics: Sequence[str] = AUTHOR_METRICS, limit: int = TOP_LIST_SIZE) -> DataFrame:
     """For each metric, the users with the greatest values."""
-    return _top_by_metric(users, "user_id", ["name", "screen_name", "verified"], metrics, limit)
+    return _top_by_metric(users, ["user_id", "name", "screen_name", "verified"], metrics, limit)
 
 
 def leading_tweets(
     tweets: DataFrame, users: DataFrame, metrics: Sequence[str] = TWEET_METRICS, limit: int = TOP_LIST_SIZE
 ) -> DataFrame:
     """For each metric, the current originals with the greatest values, and their authors' names."""
-    candidates = originals(current_tweets(tweets))
-    best = _top_by_metric(candidates, "tweet_id", ["user_id", "created_at", "text"], metrics, limit)
+    if not fits_broadcast(tweets):
+        tweets = _possible_leaders(tweets, metrics, limit)
+    shown = ["tweet_id", "user_id", "created_at", "text"]
+    best = _top_by_metric(originals(current_tweets(tweets)), shown, metrics, limit)
     return with_names(best, users, costly=True).select(*best.columns[:-1], "name", "screen_name", "metric_value")
 
 
+def _possible_leaders(tweets: DataFrame, metrics: Sequence[str], limit: int) -> DataFrame:
+    """All copies of the tweets that can be in the top lists, so that the others need not be shuffled.
+
+    A long list of each metric's best rows is enough if ``limit`` of them prove to be current, since every other
+    row ranks lower. Should repeats crowd a list, the whole table is returned.
+    """
+    long_lists = materialize(_top_by_metric(originals(tweets), ["tweet_id"], metrics, limit * _LONG_LIST_FACTOR))
+    copies = materialize(all_copies_of(long_lists, tweets))
+    values = originals(current_tweets(copies)).unpivot("tweet_id", list(metrics), "metric", "metric_value")
+    proven = values.join(long_lists, values.columns, "left_semi").groupBy("metric").count()
+    return copies if proven.where(F.col("count") >= limit).count() == len(metrics) else tweets
+
+
 def hit_facets(tweets: DataFrame, users: DataFrame, spec: SearchSpec) -> DataFrame:
     """Count a search's hits and their authors by day, language, client, kind of tweet and badge."""
     hits = find_hits(tweets, spec).select(

@@ -49,7 +49,7 @@ def with_flags(results: DataFrame) -> DataFrame:
 def with_avatars(
     rows: DataFrame, url_status: DataFrame, default: str = DEFAULT_AVATAR, *, costly: bool = False
 ) -> DataFrame:
-    """Judge each row's ``profile_picture`` by its latest checks in ``url_status``; nothing is fetched.
+    """Rate each row's ``profile_picture`` by its latest checks in ``url_status``; nothing is fetched.
 
     Adds ``checked_at``, a ``state`` of ``none``, ``unchecked``, ``ok`` or ``broken``, and the ``avatar`` to show.
     """

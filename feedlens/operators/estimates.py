@@ -10,7 +10,7 @@ from feedlens.operators.indexes import entity_uses
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import top_rows
 from feedlens.operators.requests import match_searches, well_formed
-from feedlens.operators.sketches import merge_group
+from feedlens.operators.sketches import frequent_values, merge_group
 from feedlens.operators.versions import originals
 from feedlens.schemas import AUTHOR_METRICS, METRICS, TWEET_METRICS
 from feedlens.workspace import materialize

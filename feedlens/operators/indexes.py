@@ -1,16 +1,20 @@
 """The rows of the lookup tables that stand in for a database's indexes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import hashtags, mentions, urls, words
-from feedlens.functions.times import floor_divide, utc_day
-from feedlens.operators.ordering import in_rank_order, number_rows, top_per_group
+from feedlens.functions.times import utc_day
+from feedlens.operators.ordering import in_rank_order, range_slices, top_per_group
 from feedlens.operators.versions import current_tweets
+from feedlens.workspace import materialize
 
 WORD_BLOCK_SIZE = 1000
 LONGEST_PREFIX = 4
 
+# A run has at most 2^16 tweets.
+_RUN_BITS = 16
+
 
 def entity_uses(tweets: DataFrame, *kept: str) -> DataFrame:
     """One row for each distinct hashtag, mention and URL of each row: the ``kept`` columns, ``kind``, ``value``."""
@@ -34,18 +38,42 @@ def entity_entries(tweets: DataFrame) -> DataFrame:
 
 
 def word_blocks(tweets: DataFrame, block_size: int = WORD_BLOCK_SIZE) -> DataFrame:
-    """Per ``word`` and ``day``, the ascending ``tweet_ids`` of the current tweets that use it, cut into blocks."""
-    postings = (
-        current_tweets(tweets)
-        .select("tweet_id", utc_day("created_at").alias("day"), F.explode(words("text")).alias("word"))
-        .groupBy("tweet_id", "day", "word")
-        .count()
+    """Per ``word`` and ``day``, the ascending ``tweet_ids`` of the current tweets that use it, cut into blocks.
+
+    The tweets are put in order and cut into runs, so a word's ids within one run are a list of bounded length.
+    Adding up the lengths of these lists tells where the blocks begin, and ids only ever move as whole lists.
+    """
+    dated = current_tweets(tweets).select(utc_day("created_at").alias("day"), "tweet_id", "text")
+    lists = materialize(
+        range_slices(dated, ["day", "tweet_id"])
+        .withColumn("run", F.shiftright(F.monotonically_increasing_id(), _RUN_BITS))
+        .select("day", "run", "tweet_id", F.explode(words("text")).alias("word"))
+        .groupBy("word", "day", "run")
+        .agg(F.sort_array(F.collect_list("tweet_id")).alias("uses"))
+        .withColumn("length", F.size(F.array_distinct("uses")))
+    )
+    earlier = F.sum("length").over(Window.partitionBy("word", "day").orderBy("run")) - F.col("length")
+    offsets = lists.select("word", "day", "run", earlier.alias("earlier")).where("earlier > 0")
+    pieces = _cut_at_blocks(lists.join(offsets, ["word", "day", "run"], "left").fillna({"earlier": 0}), block_size)
+    return pieces.groupBy("word", "day", "block_no").agg(
+        F.sum("occurrences").alias("occurrences"), F.sort_array(F.flatten(F.collect_list("ids"))).alias("tweet_ids")
     )
-    block_no = (floor_divide(F.col("position") - 1, block_size) + 1).cast("int").alias("block_no")
+
+
+def _cut_at_blocks(lists: DataFrame, size: int) -> DataFrame:
+    """Cut each sorted list of ``uses``, whose distinct ids follow so many ``earlier`` ones, where blocks end."""
+    # A piece's uses reach from the first use of its first id to the first use of the next piece's.
+    occurrences = "coalesce(array_position(uses, get(ids, stop)), size(uses) + 1) - array_position(uses, ids[start])"
+    piece = f"struct({occurrences} AS occurrences, slice(ids, start + 1, stop - start) AS ids)"
     return (
-        number_rows(postings, ["word", "day"], ["tweet_id"])
-        .groupBy("word", "day", block_no)
-        .agg(F.sum("count").alias("occurrences"), F.sort_array(F.collect_list("tweet_id")).alias("tweet_ids"))
+        lists.withColumn("ids", F.array_distinct("uses"))
+        .selectExpr("*", f"explode(sequence(earlier div {size}, (earlier + length - 1) div {size})) AS block")
+        .selectExpr(
+            "*",
+            f"int(greatest(block * {size} - earlier, 0)) AS start",
+            f"int(least((block + 1) * {size} - earlier, length)) AS stop",
+        )
+        .selectExpr("word", "day", "int(block + 1) AS block_no", f"inline(array({piece}))")
     )
 
 

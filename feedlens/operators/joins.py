@@ -9,6 +9,7 @@ from feedlens.operators.sketches import frequent_values
 from feedlens.workspace import materialize
 
 _LEAST_HOT_SHARE = 0.0005
+_SAMPLED_SHARE = 0.05
 # Pieces land in partitions by their hash, so it takes several per partition to fill them evenly.
 _PIECES_PER_PARTITION = 16
 
@@ -29,11 +30,12 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, and into how many pieces to cut it.
 
-    There are at most ``2 / _LEAST_HOT_SHARE`` of them. Milder skew is left to adaptive execution.
+    There are at most ``2 / _LEAST_HOT_SHARE`` of them. Milder skew is left to adaptive execution. The shares
+    come from a sample, which affects how a join is spread but never its result.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hashes = rows.select(F.lit(0).alias("all_rows"), F.xxhash64(*key_list(keys)).alias("value"))
-    hot = frequent_values(hashes, "all_rows", max(_LEAST_HOT_SHARE, 0.25 / partitions))
+    hot = frequent_values(hashes.sample(_SAMPLED_SHARE, seed=0), "all_rows", max(_LEAST_HOT_SHARE, 0.25 / partitions))
     pieces = F.ceil(F.col("count") / F.col("total") * partitions * _PIECES_PER_PARTITION)
     return dict(hot.select("value", pieces).collect())
 

@@ -26,6 +26,11 @@ def current_tweets(tweets: DataFrame) -> DataFrame:
     return _greatest_row(tweets)
 
 
+def all_copies_of(candidates: DataFrame, tweets: DataFrame) -> DataFrame:
+    """The rows of ``tweets`` with a candidate's ``tweet_id``. A few candidates cost a scan but no shuffle."""
+    return lookup_join(tweets, materialize(candidates.select("tweet_id").distinct()), "tweet_id", "left_semi")
+
+
 def current_columns(tweets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``tweet_id`` and some columns of :func:`current_tweets`, materialized, without moving the others.
 
@@ -44,8 +49,7 @@ def current_columns(tweets: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     if not found["undecided"]:
         return resolved.drop("undecided")
-    undecided = materialize(resolved.where("undecided").select("tweet_id"))
-    whole_rows = lookup_join(tweets, undecided, "tweet_id", "left_semi")
+    whole_rows = all_copies_of(resolved.where("undecided"), tweets)
     decided_late = materialize(current_tweets(whole_rows).select("tweet_id", *columns))
     return resolved.where("NOT undecided").drop("undecided").unionByName(decided_late)
 

@@ -68,8 +68,8 @@ links AS (
 
 def feed_time(text: str) -> str:
     """The instant of a feed's time string, or null."""
-    form = r"[A-Z][a-z]{2} [A-Z][a-z]{2} \d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]\d\d[0-5]\d \d{4}"
-    return f"if(regexp_full_match({text}, '{form}'), try_strptime({text}, '%a %b %d %H:%M:%S %z %Y'), NULL)"
+    form = r"[A-Za-z]{3} [A-Z][a-z]{2} \d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d [+-]\d\d[0-5]\d \d{4}"
+    return f"if(regexp_full_match({text}, '{form}'), try_strptime(substr({text}, 5), '%b %d %H:%M:%S %z %Y'), NULL)"
 
 
 _RENAMED = {"tweet_id": "id", "user_id": "user.id", "profile_picture": "user.profile_image_url_https"}

@@ -59,9 +59,9 @@ def scan_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on every feed line: ``valid``, ``blank`` or the reason why it is refused."""
-    verdict = "coalesce(reason, if(valid, 'valid', 'blank')) AS verdict"
-    return parsed_archive(spark, data_dir).selectExpr("line_id", verdict)
+    """The outcome for every feed line: ``valid``, ``blank`` or the reason why it is refused."""
+    outcome = "coalesce(reason, if(valid, 'valid', 'blank')) AS outcome"
+    return parsed_archive(spark, data_dir).selectExpr("line_id", outcome)
 
 
 def parse_feed_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def latest_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sink_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The user table after upserting those profiles, with the line that each came from."""
+    """The user table after upserting each feed author's last profile, with the line that each came from."""
     users = Sandbox(spark, data_dir, users=True).store.users
     users.upsert(latest_profiles(parsed_archive(spark, data_dir)))
     return users.read().select(*USERS, "line_id")
@@ -193,12 +193,12 @@ def sort_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first 100 hits in that order, with their authors."""
+    """The 100 most retweeted hits, with their authors."""
     return top_hits(*_tweets_and_users(spark, data_dir), SearchSpec())
 
 
 def result_page(spark: SparkSession, data_dir: str, page_no: int = 1) -> DataFrame:
-    """One page of 15 hits in that order."""
+    """One page of 15 hits, the most retweeted first."""
     return top_hits(*_tweets_and_users(spark, data_dir), SearchSpec(), PAGE_SIZE, (page_no - 1) * PAGE_SIZE)
 
 
@@ -249,7 +249,7 @@ def join_post_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclude_current_post(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those lists with each hit left out of its own."""
+    """Each of the top 100 hits with the pages of its author's other hits."""
     return join_post_lists(spark, data_dir).withColumn("entries", drilldown.without_current_post("entries"))
 
 

@@ -26,7 +26,7 @@ _TIME_TEXTS = """(
 SCAN_JSONL = f"WITH {PARSED_FEED} SELECT tweet, author FROM valid_lines"
 
 VALIDATE_RECORDS = f"""
-WITH {PARSED_FEED} SELECT line_id, if(blank, 'blank', coalesce(reason, 'valid')) AS verdict FROM checked"""
+WITH {PARSED_FEED} SELECT line_id, if(blank, 'blank', coalesce(reason, 'valid')) AS outcome FROM checked"""
 
 PARSE_FEED_TIMES = f"SELECT line_id, written AS created_at, {feed_time('written')} AS instant FROM {_TIME_TEXTS}"
 

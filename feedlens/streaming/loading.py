@@ -65,13 +65,13 @@ class LateLineRouter:
         clock = self._clock.read()
         newest = F.max("created_at").alias("created_at")
         with cached(tweet_rows(parsed)) as tweets, cached(range_slices(tweets, ["arrival"])) as sliced:
-            judged = (
+            timed = (
                 with_earlier_max(sliced, ["arrival"], "created_at", "newest_seen")
                 .withColumn("newest_seen", F.greatest("newest_seen", clock.scalar()))
                 .withColumn("seconds_behind", seconds_between("created_at", "newest_seen"))
             )
             is_late = F.coalesce(F.col("seconds_behind") > self.allowed_delay, F.lit(False))
-            with cached(judged):
-                self.store.tweets.append(judged.where(~is_late), load)
-                self._late.append(judged.where(is_late), load)
+            with cached(timed):
+                self.store.tweets.append(timed.where(~is_late), load)
+                self._late.append(timed.where(is_late), load)
             self._clock.replace(tweets.select("created_at").union(clock).agg(newest), load)

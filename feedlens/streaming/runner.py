@@ -1,6 +1,7 @@
 """Parse a live feed once and hand each micro-batch to any number of consumers."""
 
 from collections.abc import Sequence
+from concurrent.futures import Future
 from contextlib import nullcontext
 from typing import Protocol
 
@@ -33,19 +34,19 @@ def follow_feed(
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream. It looks for files ``every`` "1 minute", say, or else ends once it has caught up."""
+    # A query's id lasts as long as its checkpoint, so two streams into one table never share a load's name.
+    stream_id: Future[str] = Future()
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
-        # The query's id lasts as long as its checkpoint, so two streams into one table never share a name.
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if stream_id is None:
-            raise RuntimeError("Spark did not pass on the stream's id; leave PYSPARK_PIN_THREAD enabled")
         # The batch's session is the stream's own copy. This lets small cached results shrink to few files.
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
         parsed = parse_lines(feed.lines_of(batch))
         with cached(parsed) if len(consumers) > 1 else nullcontext():
             for consumer in consumers:
-                consumer.process(parsed, f"{stream_id}.{batch_id}")
+                consumer.process(parsed, f"{stream_id.result()}.{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = feed.watch(spark, files_per_batch).writeStream.foreachBatch(process_batch)
-    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    stream = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    stream_id.set_result(stream.id)
+    return stream

@@ -83,7 +83,8 @@ def feed_lines(rng: random.Random) -> list[tuple]:
         seconds = number // 4 * 300 - rng.choice((0, 0, 0, 0, 1800, 3600, 6 * 3600, 7 * 3600))
         original = one(BIG_ID + rng.choice((0, rng.randrange(290, 330))), seconds - rng.choice((-1, 0, 3600, 3601)))
         original["retweet_count"] = _count(rng)
-        record = one(BIG_ID + rng.randrange(250, 600), seconds, rng.choice((ABSENT, None, original, original, original)))
+        embedded = rng.choice((ABSENT, None, original, original, original))
+        record = one(BIG_ID + rng.randrange(250, 600), seconds, embedded)
         line = rng.choice((as_line(record),) * 40 + ("", " \t", "[]", '{"limit": {}}', as_line(record)[:90]))
         line_id += rng.choice((1, 1, 7, 10**10))
         lines.append((line_id, rng.choice(("b.jsonl", "a b/c%.jsonl", f"{number // 3}.jsonl")), line))

@@ -17,7 +17,8 @@ def test_import_then_stream_then_search(spark, tmp_path, run):
     run("import", tmp_path / "old", *store, "--journal", tmp_path / "journal")
     run("stream", tmp_path / "live", *store, "--checkpoint", tmp_path / "checkpoint")
     run("search", *store, "--keyword", "flu", "--output", tmp_path / "hits")
-    assert rows(spark.read.parquet(str(tmp_path / "hits")), "rank", "tweet_id", "stored_retweets") == [(1, 1, 1), (2, 2, 0)]
+    hits = spark.read.parquet(str(tmp_path / "hits"))
+    assert rows(hits, "rank", "tweet_id", "stored_retweets") == [(1, 1, 1), (2, 2, 0)]
 
     requests_frame(spark, [request(7, "season")]).write.parquet(str(tmp_path / "requests"))
     run("requests", tmp_path / "requests", *store, "--saved", tmp_path / "saved", "--output", tmp_path / "answers")

@@ -2,8 +2,10 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 
 from feedlens.operators.estimates import (
     audience_overlap,
@@ -35,10 +37,10 @@ def test_small_hashtag_audiences_are_exact(spark, small_data):
     uses = defaultdict(list)
     for hashtag, day, user_id in rows(daily_hashtag_uses(read_table(spark, small_data, "tweets"))):
         uses[hashtag, day].append(user_id)
-    expected = [
-        (tag, day, len(ids), len(set(ids)), len({one for n in range(7) for one in uses.get((tag, day - timedelta(n)), ())}))
-        for (tag, day), ids in uses.items()
-    ]
+    expected = []
+    for (hashtag, day), ids in uses.items():
+        week = {user_id for age in range(7) for user_id in uses.get((hashtag, day - timedelta(age)), ())}
+        expected.append((hashtag, day, len(ids), len(set(ids)), len(week)))
     assert rows(approx_hashtag_authors(spark, small_data)) == expected
 
 
@@ -84,11 +86,7 @@ def test_frequent_entities_stand_out_of_a_long_tail(spark):
 
 def test_audience_overlap_of_the_most_retweeted_authors(spark):
     audiences = {1: (0, 100_000), 2: (60_000, 120_000), 3: (500_000, 500_010), 4: (0, 5)}
-    first, *others = (
-        spark.range(*ids).selectExpr(f"{author}L AS author_id", "id AS retweeter_id") for author, ids in audiences.items()
-    )
-    for other in others:
-        first = first.union(other)
-    large, *with_small = rows(audience_overlap(first, authors=3))
+    links = (spark.range(*ids).selectExpr(f"{n}L AS author_id", "id AS retweeter_id") for n, ids in audiences.items())
+    large, *with_small = rows(audience_overlap(reduce(DataFrame.union, links), authors=3))
     assert large == pytest.approx((1, 2, 100_000, 60_000, 40_000), rel=0.05)
     assert with_small == [(1, 3, large[2], 10, 0), (2, 3, large[3], 10, 0)]

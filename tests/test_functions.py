@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions import text, times
 from feedlens.functions.patterns import matches, prepare_pattern
-from tests.builders import frame, records
+from tests.builders import frame, records, rows
 
 
 def apply(spark, function, inputs, kind="string"):
@@ -99,7 +99,7 @@ def test_patterns_agree_with_their_definition(spark):
     tested = frame(spark, {"pattern": "string", "subject": "string"}, pairs).withColumn(
         "found", matches(F.col("subject"), prepare_pattern(F.col("pattern")))
     )
-    assert [row for row in records(tested) if row["found"] != _matches_by_definition(row["pattern"], row["subject"])] == []
+    assert [case for case in rows(tested) if case[2] != _matches_by_definition(*case[:2])] == []
 
 
 @pytest.mark.parametrize("pattern, found", [("a%" * 40 + "b", False), ("a" * 9000 + "_", True)], ids=["runs", "long"])

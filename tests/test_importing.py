@@ -10,7 +10,18 @@ from feedlens.operators.versions import current_columns, current_tweets
 from feedlens.sources.database import embedded_database
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
-from tests.builders import ABSENT, lines_frame, rows, status, tweet, tweets_frame, user, users_frame, values, write_lines
+from tests.builders import (
+    ABSENT,
+    lines_frame,
+    rows,
+    status,
+    tweet,
+    tweets_frame,
+    user,
+    users_frame,
+    values,
+    write_lines,
+)
 
 LINES = [
     status(1, 10, retweet_count=7, author={"followers_count": 5}),

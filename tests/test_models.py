@@ -77,8 +77,8 @@ def test_recommendations_foresee_later_retweets(spark, medium_data):
     links = retweet_links(authorship(read_table(spark, medium_data, "tweets")))
     earlier = set(rows(links.where(IS_TRAINING), "retweeter_id", "author_id"))
     readers, authors = map(set, zip(*earlier))
-    later = {(one, other) for one, other in rows(links, "retweeter_id", "author_id") if one in readers and other in authors}
-    later -= earlier
+    new_pairs = set(rows(links, "retweeter_id", "author_id")) - earlier
+    later = {(reader, author) for reader, author in new_pairs if reader in readers and author in authors}
     listed = set(rows(recommend_authors(spark, medium_data), "user_id", "author_id"))
     assert Counter(reader for reader, _ in listed) == dict.fromkeys(readers, 10)
     assert not listed & earlier
@@ -88,7 +88,8 @@ def test_recommendations_foresee_later_retweets(spark, medium_data):
 def test_related_keywords_come_from_the_same_subject(spark):
     rng = random.Random(0)
     subjects = [[f"{letter}{number}" for number in range(30)] for letter in "abcdef"]
-    texts = [" ".join(["the", *rng.sample(rng.choice(subjects), 4), rng.choice(rng.choice(subjects))]) for _ in range(1500)]
+    strays = rng.choices(list(itertools.chain(*subjects)), k=1500)
+    texts = [" ".join(["the", *rng.sample(rng.choice(subjects), 4), stray]) for stray in strays]
     texts += [None, "", "😷", "once", "https://example.com/a0 @b0"] * 9
     vectors = word_vectors(tweets_frame(spark, [tweet(number, text=text) for number, text in enumerate(texts)]))
     assert set(values(vectors, "word")) == {"the", *itertools.chain(*subjects)}

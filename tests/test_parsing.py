@@ -28,7 +28,7 @@ def test_a_line_gives_the_rows_of_both_tables(spark):
 def test_each_refused_line_gets_the_first_reason_that_applies(spark):
     cases = {
         "not_object": [
-            *("{bad", "[]", f"[{GOOD}]", "null", "7", '"text"', "\r", GOOD[:-1], "﻿" + GOOD),
+            *("{bad", "[]", f"[{GOOD}]", "null", "7", '"text"', "\r", GOOD[:-1], "\ufeff" + GOOD),
             *(GOOD + tail for tail in (" x", GOOD, "," + GOOD, "]", "]}", ',{"_feedlens_seal":0}]')),
             *map(with_member, ("'a': 1", '"a": NaN', '"a": 01', '"a": "\t"', '"retweeted_status": {"id": tru}', "")),
         ],

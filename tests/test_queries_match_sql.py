@@ -40,6 +40,7 @@ def test_on_odd_rows(spark, odd_data, name):
         "search_result_cards",
         "search_request_batch",
         "search_by_mention",
+        "top_tweets",
         "related_tweets",
         "retweet_lists",
         "retweet_spread",

@@ -5,6 +5,7 @@ import pytest
 
 from feedlens.jobs.saved_searches import SavedSearches
 from feedlens.jobs.searching import configured_store, search_batch
+from feedlens.operators.discovery import leading_tweets
 from feedlens.operators.display import DEFAULT_AVATAR, result_cards
 from feedlens.operators.requests import answer_requests
 from feedlens.operators.search import SearchSpec, find_hits, search, top_hits
@@ -151,3 +152,11 @@ def test_saved_answers_outlast_a_restart_but_not_an_import(spark, tmp_path):
     assert serve(request(4, "Flu"), request(5, "none")) == ([(4, 1, [1]), (5, 3, [])], version)
     store.add_tweets(tweets_frame(spark, [tweet(3, text="Flu", retweet_count=9)]))
     assert serve(request(6, "Flu"))[0] == [(6, 1, [3, 1])]
+
+
+@pytest.mark.parametrize("copies", [1, 600])
+def test_outdated_rows_cannot_push_tweets_out_of_the_top_list(spark, at_scale, copies):
+    outdated = [tweet(1, reply_count=999)] * copies + [tweet(1, retweet_count=1)]
+    tweets = tweets_frame(spark, outdated + [tweet(number, reply_count=number) for number in range(2, 30)])
+    best = leading_tweets(tweets, users_frame(spark, []), ["reply_count"])
+    assert values(best, "tweet_id") == list(range(20, 30))

@@ -84,7 +84,7 @@ def test_lines_keep_their_order_across_files_and_splits(spark, tmp_path):
 
 
 def test_a_stamped_replay_delivers_every_line_intact_and_in_order(spark, tmp_path):
-    archive = lines_frame(spark, ["", " ", "a\rb", "﻿x", '"quoted"', *map(str, range(40))])
+    archive = lines_frame(spark, ["", " ", "a\rb", "\ufeffx", '"quoted"', *map(str, range(40))])
     feed = Feed(str(tmp_path / "feed"), stamped=True)
     delivered = [values(feed.read(spark), "line_id") for _ in replay_feed(archive, feed, 3)]
     assert [ids == list(range(1, len(ids) + 1)) for ids in delivered] == [True] * 3
