@@ -21,7 +21,11 @@ from feedlens.streaming.runner import follow_feed
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
-    return Store.in_folder(spark, args.store) if args.store else configured_store(spark)
+    if not (args.tweets or args.users):
+        return Store.in_folder(spark, args.store) if args.store else configured_store(spark)
+    if args.store or not (args.tweets and args.users):
+        raise ValueError("Give either --store, or both --tweets and --users")
+    return Store.at(spark, args.tweets, args.users)
 
 
 def _loaded_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -33,8 +37,9 @@ def _loaded_store(spark: SparkSession, args: argparse.Namespace) -> Store:
 
 def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     feed, store = Feed(args.feed, args.stamped), _store(spark, args)
-    if (args.originals or args.unquote) and (args.merge or args.strict or args.journal):
-        raise ValueError("--originals and --unquote belong to the plain import")
+    plain = {"include_originals": args.originals, "quoted_literals": args.unquote, "fail_on_invalid": args.fail}
+    if any(plain.values()) and (args.merge or args.strict or args.journal):
+        raise ValueError("--originals, --unquote and --fail belong to the plain import")
     if args.journal:
         job = FolderImport(feed, store, args.journal)
         job.run()
@@ -43,7 +48,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
         return import_clean_files(feed, store, args.load)
     if args.merge:
         return merge_feed(feed, store, args.load)
-    return import_feed(feed, store, args.load, include_originals=args.originals, quoted_literals=args.unquote)
+    return import_feed(feed, store, args.load, **plain)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -76,6 +81,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _parser() -> argparse.ArgumentParser:
     store = argparse.ArgumentParser(add_help=False)
     store.add_argument("--store", help="folder of the store (default: FEEDLENS_TWEET_STORE and FEEDLENS_USER_STORE)")
+    store.add_argument("--tweets", help="path or jdbc: address of the tweet table, if the tables are kept apart")
+    store.add_argument("--users", help="path of the user table, if the tables are kept apart")
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("feed", help="JSON-lines file or folder")
     feed.add_argument("--stamped", action="store_true", help="each line is wrapped with its line_id and file_name")
@@ -94,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--load", help="a name for this load, which makes it safe to run again")
     command.add_argument("--originals", action="store_true", help="also store the originals embedded in retweets")
     command.add_argument("--unquote", action="store_true", help='read "null", "true" and "false" as literals')
+    command.add_argument("--fail", action="store_true", help="load nothing at all if any line is invalid")
 
     command = commands.add_parser("stream", parents=[feed, store], help="keep the store current from a feed folder")
     command.set_defaults(action=_stream)

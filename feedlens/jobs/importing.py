@@ -37,16 +37,29 @@ def _write_tables(parsed: DataFrame, store: Store, load: str | None, include_ori
     yield "users"
 
 
+class InvalidFeedError(ValueError):
+    """A feed that was to be flawless has an invalid line."""
+
+
 def import_feed(
-    feed: Feed, store: Store, load: str | None = None, *, include_originals: bool = False, quoted_literals: bool = False
+    feed: Feed,
+    store: Store,
+    load: str | None = None,
+    *,
+    include_originals: bool = False,
+    quoted_literals: bool = False,
+    fail_on_invalid: bool = False,
 ) -> None:
     """Append a tweet for every valid line, repeats included, and let each user's last line set their profile.
 
-    ``include_originals`` also stores the statuses embedded in retweets. ``quoted_literals`` repairs feeds that
-    write "null", "true" and "false" in quotes.
+    * ``include_originals`` also stores the statuses embedded in retweets.
+    * ``quoted_literals`` repairs feeds that write "null", "true" and "false" in quotes.
+    * ``fail_on_invalid`` raises, before anything is written, instead of setting invalid lines aside.
     """
     parse = parse_quoted_lines if quoted_literals else parse_lines
     with cached(parse(feed.read(store.spark))) as parsed:
+        if fail_on_invalid and (invalid := rejected_lines(parsed).first()):
+            raise InvalidFeedError(f"{invalid.file_name} has an invalid line ({invalid.reason}); nothing was loaded")
         load_parsed(parsed, store, load, include_originals=include_originals)
 
 

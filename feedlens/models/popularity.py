@@ -17,6 +17,8 @@ _AUDIENCE = ("followers_count", "friends_count", "listed_count", "favourites_cou
 _NUMBERS = (*_AUDIENCE, "followers_unknown", "verified", "length", "hashtags", "mentions", "urls")
 _CATEGORIES = ("client", "lang", "hour")
 _CATEGORY_SLOTS = 256
+# A fixed pull towards zero on each coefficient: it tames rare categories and fades as the examples grow.
+_PRIOR_WEIGHT = 10
 
 
 def labelled_originals(tweets: DataFrame, popular_from: int = POPULAR_FROM) -> DataFrame:
@@ -57,7 +59,8 @@ def train_popularity(examples: DataFrame, path: str) -> None:
     zeros = (f"0D AS {name}" for name in _NUMBERS)
     blanks = examples.sparkSession.range(2, numPartitions=1).selectExpr("id = 0 AS popular", *zeros)
     padded = examples.unionByName(blanks, allowMissingColumns=True).withColumn("label", F.col("popular").cast("double"))
-    LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(_with_vector(padded)).save(path)
+    learner = LogisticRegression(regParam=_PRIOR_WEIGHT / padded.count(), standardization=False, maxIter=25, tol=1e-4)
+    learner.fit(_with_vector(padded)).save(path)
 
 
 def score_popularity(features: DataFrame, path: str) -> DataFrame:

@@ -1,81 +1,115 @@
 """From raw feed lines to typed tweets and profiles, with a reason for every line that is refused.
 
-A *status* is a JSON object that describes a tweet and, under ``user``, its author. A retweet embeds its
-original as ``retweeted_status``. Keys that are not listed here are ignored.
-
 One typed read settles most lines. It leaves two doubts: a null may be an absent key, and a text such as
 "7" may have been a number. Only lines with such a value are read again, with variants as leaves, which tell
 these cases apart at several times the cost.
+
+The tests on each of a line's 48 values are generated as SQL, which is far quicker to build than columns.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Mapping
 from functools import cache
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.json_text import is_json_object, read_object, unquote_literals
 from feedlens.functions.times import parse_feed_time
-from feedlens.schemas import TWEETS, USERS, Fields, struct_of
-
-
-class _Key(NamedTuple):
-    """Where in a status a table column comes from."""
+from feedlens.schemas import FEED_TWEET, FEED_USER, TWEETS, USERS, Fields, struct_of
 
-    path: str
-    column: str
-    kind: str
-
-
-# The feed uses the tables' column names, except for these.
-_TWEET_PATHS = {"tweet_id": "id", "user_id": "user.id"}
-_PROFILE_PATHS = {"user_id": "user.id", "profile_picture": "user.profile_image_url_https"}
-
-_TWEET_KEYS = [_Key(_TWEET_PATHS.get(name, name), name, kind) for name, kind in TWEETS.items() if name != "retweet_id"]
-_PROFILE_KEYS = [_Key(_PROFILE_PATHS.get(name, f"user.{name}"), name, kind) for name, kind in USERS.items()]
-_KINDS = {key.path: key.kind for key in _TWEET_KEYS + _PROFILE_KEYS}
+# Each value of a status by its path, and those that get special treatment.
+_KINDS = FEED_TWEET | {f"user.{key}": kind for key, kind in FEED_USER.items()}
 _IDS = ("id", "user.id")
 _TIMES = ("created_at", "user.created_at")
 _OPTIONAL = ("user.location", "user.description")
 _REQUIRED = [path for path in _KINDS if path not in _OPTIONAL]
 
+# The path that fills each column of the two tables.
+_TWEET_PATHS = {name: name for name in TWEETS if name != "retweet_id"} | {"tweet_id": "id", "user_id": "user.id"}
+_PROFILE_PATHS = {name: f"user.{name}" for name in USERS} | {
+    "user_id": "user.id",
+    "profile_picture": "user.profile_image_url_https",
+}
+
 # Path prefixes of a line's own status and of the embedded one.
 _OWN, _EMBEDDED = "", "retweeted_status."
 
 _LOOKS_LIKE_JSON = r"\A(?:[\[{]|(?:true|false|[-0-9][-+0-9.eE]*)\z)"
 
 
-def _record_fields(leaf_type: Callable[[str], str]) -> Fields:
-    user = {path.removeprefix("user."): leaf_type(path) for path in _KINDS if "." in path}
-    status = {path: leaf_type(path) for path in _KINDS if "." not in path} | {"user": struct_of(user)}
-    return status | {"retweeted_status": struct_of(status)}
+def _record(tweet: Fields, user: Fields) -> Fields:
+    status = {**tweet, "user": struct_of(user)}
+    return {**status, "retweeted_status": struct_of(status)}
 
 
-RECORD = _record_fields(lambda path: "variant" if path in _OPTIONAL else "string" if path in _TIMES else _KINDS[path])
-_VARIANT_RECORD = _record_fields(lambda path: "variant")
+# The optional values are null too often to be worth a second read, so they are variants from the start.
+_TYPED_RECORD = _record(FEED_TWEET, FEED_USER | {"location": "variant", "description": "variant"})
+_VARIANT_RECORD = _record(dict.fromkeys(FEED_TWEET, "variant"), dict.fromkeys(FEED_USER, "variant"))
 
 
-def _has_types(status: str, paths: Iterable[str]) -> str:
-    """SQL: whether each of these variant leaves is of its column's type, or else may be null and is."""
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Parse and validate feed lines; one row comes out for each that goes in.
 
-    def test(path: str) -> str:
-        allowed = f"'{_KINDS[path].upper()}'" + ("" if path in _IDS else ", 'VOID'")
-        return f"coalesce(schema_of_variant({status}{path}), 'VOID') IN ({allowed})"
+    ``lines`` has ``line_id``, ``file_name`` and ``raw_line``. Their order is that of an ``arrival`` column,
+    or else of ``line_id``. The result keeps these four, ``raw_line`` for refused lines only, and adds:
 
-    return " AND ".join(test(path) for path in paths if path not in _TIMES)
+    * ``valid``: the line is a complete status. A line that is neither valid nor refused is blank.
+    * ``reason``: why it is refused: ``not_object``, ``missing_key``, ``bad_time`` or ``bad_value``.
+    * ``tweet`` and ``author``: a valid line's rows for the tweet and the user table.
+    * ``original`` and ``original_author``: the same for the embedded status. They count only where
+      ``tweet.retweet_id`` is set; a broken embedded status leaves an ordinary tweet.
+    """
+    return _parse(lines, "raw_line")
 
 
-def _beyond_doubt(status: str) -> str:
-    """SQL: whether the typed values alone prove that the status has every key, each of the right type."""
-    present = (f"{status}{path} IS NOT NULL" for path in _REQUIRED)
-    texts = (f"{status}{path} NOT RLIKE r'{_LOOKS_LIKE_JSON}'" for path in _REQUIRED if _KINDS[path] == "string")
-    return " AND ".join([*present, *texts, _has_types(status, _OPTIONAL)])
+def parse_quoted_lines(lines: DataFrame) -> DataFrame:
+    """:func:`parse_lines` for a producer that writes "null", "true" and "false" in quotes.
 
+    A further column, ``repaired``, marks the lines that are valid only once these are unquoted. A line that
+    is still refused keeps its text as it was received.
+    """
+    # Unquoting adds no key and mends no time, so only a type can have been wrong before.
+    had_types = _with_variants("raw_line", _has_types("variants.", _KINDS))
+    prepared = lines.withColumn("unquoted", unquoted_line("raw_line"))
+    prepared = prepared.withColumn("was_mistyped", F.expr(f"unquoted <> raw_line AND NOT {had_types}"))
+    parsed = _parse(prepared, "unquoted", "was_mistyped")
+    return parsed.withColumn("repaired", F.col("valid") & F.col("was_mistyped")).drop("was_mistyped")
 
-def _shape_defect(status: str) -> str:
-    has_keys = " AND ".join(f"{status}{path} IS NOT NULL" for path in _REQUIRED)
-    return f"CASE WHEN NOT ({has_keys}) THEN 'missing_key' WHEN NOT ({_has_types(status, _KINDS)}) THEN 'bad_value' END"
+
+def unquoted_line(line: Column | str) -> Column:
+    """The feed line with real literals in place of quoted ones. Anything but a JSON object is unchanged."""
+    boolean_keys = [key for key, kind in FEED_USER.items() if kind == "boolean"]
+    may_have_any = F.rlike(line, F.lit(r'"(?:null|true|false)"|\\u00[67]'))
+    repaired = F.when(may_have_any & is_json_object(line), unquote_literals(line, boolean_keys))
+    return F.coalesce(repaired, line)
+
+
+def _parse(lines: DataFrame, text: str, *kept: str) -> DataFrame:
+    reading, checking = _reading_steps(text)
+    reason = rf"if({_defect(_OWN)} IS NOT NULL AND raw_line RLIKE '[^ \t]', {_defect(_OWN)}, NULL)"
+    retweet_id = f"if({_defect(_EMBEDDED)} IS NULL, read.value.{_EMBEDDED}id, NULL)"
+    # Filters stop at a generator. Without one, Spark would copy the JSON parsing into each of their terms.
+    parsed = f"""inline(array(struct(
+        if({reason} IS NULL, NULL, raw_line) AS raw_line,
+        {reason} AS reason,
+        {_defect(_OWN)} IS NULL AS valid,
+        struct({_columns(_OWN, _TWEET_PATHS)}, {retweet_id} AS retweet_id) AS tweet,
+        struct({_columns(_OWN, _PROFILE_PATHS)}) AS author,
+        struct({_columns(_EMBEDDED, _TWEET_PATHS)}, CAST(NULL AS bigint) AS retweet_id) AS original,
+        struct({_columns(_EMBEDDED, _PROFILE_PATHS)}) AS original_author)))"""
+    arrival = "arrival" if "arrival" in lines.columns else "line_id AS arrival"
+    return lines.withColumns(reading).withColumns(checking).selectExpr("line_id", "file_name", arrival, *kept, parsed)
+
+
+@cache
+def _reading_steps(text: str) -> tuple[dict[str, Column], dict[str, Column]]:
+    """The columns to add, in two steps. They take long to build, and a stream needs them for every batch."""
+    times = {
+        _time_column(status, path): parse_feed_time(f"read.value.{status}{path}")
+        for status in (_OWN, _EMBEDDED)
+        for path in _TIMES
+    }
+    return {"read": read_object(text, _TYPED_RECORD)}, {"shape_defects": _shape_defects(text), **times}
 
 
 def _shape_defects(text: str) -> Column:
@@ -84,97 +118,55 @@ def _shape_defects(text: str) -> Column:
         f"""read.clean AND {_beyond_doubt(f"read.value.{_OWN}")}
             AND (read.value.retweeted_status IS NULL OR {_beyond_doubt(f"read.value.{_EMBEDDED}")})"""
     )
-    second_look = F.expr(
-        f"""transform(array(from_json({text}, '{struct_of(_VARIANT_RECORD)}')),
-                      shape -> array({_shape_defect(f"shape.{_OWN}")}, {_shape_defect(f"shape.{_EMBEDDED}")}))[0]"""
-    )
+    both = ", ".join(_shape_defect(f"variants.{status}") for status in (_OWN, _EMBEDDED))
+    second_look = F.expr(_with_variants(text, f"array({both})"))
     return F.when(settled, None).when(is_json_object(text), second_look).otherwise(F.lit(["not_object"]))
 
 
-def _time_column(prefix: str, path: str) -> str:
-    return f"time_{prefix}{path}".replace(".", "_")
-
-
-def _defect(prefix: str) -> str:
-    """SQL: the first reason why a status is not complete, or null if it is."""
-    shape_defect = f"get(shape_defects, {(_OWN, _EMBEDDED).index(prefix)})"
-    lacks_time = " OR ".join(f"{_time_column(prefix, path)} IS NULL" for path in _TIMES)
-    return f"if(coalesce({shape_defect}, 'bad_value') = 'bad_value' AND ({lacks_time}), 'bad_time', {shape_defect})"
-
+def _beyond_doubt(status: str) -> str:
+    """Whether the typed values alone prove that the status has every key, each of the right type."""
+    present = (f"{status}{path} IS NOT NULL" for path in _REQUIRED)
+    texts = (path for path in _REQUIRED if _KINDS[path] == "string" and path not in _TIMES)
+    were_text = (f"{status}{path} NOT RLIKE r'{_LOOKS_LIKE_JSON}'" for path in texts)
+    return " AND ".join([*present, *were_text, _has_types(status, _OPTIONAL)])
 
-def _columns(prefix: str, keys: Iterable[_Key]) -> str:
-    def value(path: str) -> str:
-        leaf = f"read.value.{prefix}{path}"
-        if path in _OPTIONAL:
-            return f"if({leaf} IS NULL, '', try_cast({leaf} AS string))"
-        return _time_column(prefix, path) if path in _TIMES else leaf
 
-    return ", ".join(f"{value(key.path)} AS {key.column}" for key in keys)
+def _with_variants(text: str, expression: str) -> str:
+    """The value of an expression in which ``variants`` stands for the second read, done only if it is reached."""
+    return f"transform(array(from_json({text}, '{struct_of(_VARIANT_RECORD)}')), variants -> {expression})[0]"
 
 
-@cache
-def _reading_steps(text: str) -> tuple[dict[str, Column], dict[str, Column]]:
-    """The columns to add, in two steps. They take long to build, and a stream needs them for every batch."""
-    times = {
-        _time_column(prefix, path): parse_feed_time(f"read.value.{prefix}{path}")
-        for prefix in (_OWN, _EMBEDDED)
-        for path in _TIMES
-    }
-    return {"read": read_object(text, RECORD)}, {"shape_defects": _shape_defects(text), **times}
+def _shape_defect(status: str) -> str:
+    has_keys = " AND ".join(f"{status}{path} IS NOT NULL" for path in _REQUIRED)
+    return f"CASE WHEN NOT ({has_keys}) THEN 'missing_key' WHEN NOT ({_has_types(status, _KINDS)}) THEN 'bad_value' END"
 
 
-def _parse(lines: DataFrame, text: str, *kept: str) -> DataFrame:
-    reading, checking = _reading_steps(text)
-    checked = lines.withColumns(reading).withColumns(checking)
-    reason = rf"if({_defect(_OWN)} IS NOT NULL AND raw_line RLIKE '[^ \t]', {_defect(_OWN)}, NULL)"
-    retweet_id = f"if({_defect(_EMBEDDED)} IS NULL, read.value.{_EMBEDDED}id, NULL)"
-    # Filters stop at a generator. Without one, Spark would copy the JSON parsing into each of their terms.
-    parsed = f"""inline(array(struct(
-        if({reason} IS NULL, NULL, raw_line) AS raw_line,
-        {reason} AS reason,
-        {_defect(_OWN)} IS NULL AS valid,
-        struct({_columns(_OWN, _TWEET_KEYS)}, {retweet_id} AS retweet_id) AS tweet,
-        struct({_columns(_OWN, _PROFILE_KEYS)}) AS author,
-        struct({_columns(_EMBEDDED, _TWEET_KEYS)}, CAST(NULL AS bigint) AS retweet_id) AS original,
-        struct({_columns(_EMBEDDED, _PROFILE_KEYS)}) AS original_author)))"""
-    arrival = "arrival" if "arrival" in lines.columns else "line_id AS arrival"
-    return checked.selectExpr("line_id", "file_name", arrival, *kept, parsed)
+def _has_types(status: str, paths: Iterable[str]) -> str:
+    """Whether each of these variants is of its declared type or, unless it is an id, null."""
 
+    def test(path: str) -> str:
+        allowed = f"'{_KINDS[path].upper()}'" + ("" if path in _IDS else ", 'VOID'")
+        return f"coalesce(schema_of_variant({status}{path}), 'VOID') IN ({allowed})"
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse and validate feed lines; one row comes out for each that goes in.
+    return " AND ".join(test(path) for path in paths if path not in _TIMES)
 
-    ``lines`` has ``line_id``, ``file_name`` and ``raw_line``. Their order is that of an ``arrival`` column,
-    or else of ``line_id``. The result keeps these four, ``raw_line`` for refused lines only, and adds:
 
-    * ``valid``: the line is a complete status. A line that is neither valid nor refused is blank.
-    * ``reason``: why it is refused: ``not_object``, ``missing_key``, ``bad_time`` or ``bad_value``.
-    * ``tweet`` and ``author``: a valid line's rows for the tweet and the user table.
-    * ``original`` and ``original_author``: the same for the embedded status. They count only where
-      ``tweet.retweet_id`` is set; a broken embedded status leaves an ordinary tweet.
-    """
-    return _parse(lines, "raw_line")
+def _defect(status: str) -> str:
+    """The first reason why a status is not complete, or null if it is."""
+    shape_defect = f"get(shape_defects, {(_OWN, _EMBEDDED).index(status)})"
+    lacks_time = " OR ".join(f"{_time_column(status, path)} IS NULL" for path in _TIMES)
+    return f"if(coalesce({shape_defect}, 'bad_value') = 'bad_value' AND ({lacks_time}), 'bad_time', {shape_defect})"
 
 
-def unquoted_line(line: Column | str) -> Column:
-    """The feed line with real literals in place of quoted ones. Anything but a JSON object is unchanged."""
-    boolean_keys = [name for name, kind in USERS.items() if kind == "boolean"]
-    may_have_any = F.rlike(line, F.lit(r'"(?:null|true|false)"|\\u00[67]'))
-    repaired = F.when(may_have_any & is_json_object(line), unquote_literals(line, boolean_keys))
-    return F.coalesce(repaired, line)
+def _time_column(status: str, path: str) -> str:
+    return f"time_{status}{path}".replace(".", "_")
 
 
-def parse_quoted_lines(lines: DataFrame) -> DataFrame:
-    """:func:`parse_lines` for a producer that writes "null", "true" and "false" in quotes.
+def _columns(status: str, paths: Mapping[str, str]) -> str:
+    def value(path: str) -> str:
+        leaf = f"read.value.{status}{path}"
+        if path in _OPTIONAL:
+            return f"if({leaf} IS NULL, '', try_cast({leaf} AS string))"
+        return _time_column(status, path) if path in _TIMES else leaf
 
-    A further column, ``repaired``, marks the lines that are valid only once these are unquoted. A line that
-    is still refused keeps its text as it was received.
-    """
-    # Unquoting adds no key and mends no time, so only a type can have been wrong before.
-    was_mistyped = F.expr(
-        f"""unquoted <> raw_line AND exists(array(from_json(raw_line, '{struct_of(_VARIANT_RECORD)}')),
-                                            shape -> NOT ({_has_types("shape.", _KINDS)}))"""
-    )
-    prepared = lines.withColumn("unquoted", unquoted_line("raw_line")).withColumn("was_mistyped", was_mistyped)
-    parsed = _parse(prepared, "unquoted", "was_mistyped")
-    return parsed.withColumn("repaired", F.col("valid") & F.col("was_mistyped")).drop("was_mistyped")
+    return ", ".join(f"{value(path)} AS {column}" for column, path in paths.items())

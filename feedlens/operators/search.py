@@ -104,12 +104,13 @@ class SearchSpec:
 
 
 def with_typed_times(tweets: DataFrame) -> DataFrame:
-    """Make ``created_at`` a timestamp, for tables that hold it as the feed's text or as another time type."""
+    """Make ``created_at`` an instant, for tables that hold it as the feed's text or as UTC without a zone."""
     kind = dict(tweets.dtypes)["created_at"]
-    if kind == "timestamp":
-        return tweets
-    typed = parse_feed_time("created_at") if kind == "string" else F.col("created_at").cast("timestamp")
-    return tweets.withColumn("created_at", typed)
+    if kind == "string":
+        return tweets.withColumn("created_at", parse_feed_time("created_at"))
+    if kind == "timestamp_ntz":
+        return tweets.withColumn("created_at", F.expr("timestamp(string(created_at) || 'Z')"))
+    return tweets
 
 
 def joinable_users(users: DataFrame) -> DataFrame:

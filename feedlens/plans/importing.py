@@ -52,7 +52,7 @@ def import_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a folder import between its tweet and its user write, rerun it, and report per file."""
     sandbox = Sandbox(spark, data_dir, tweets=True, users=True)
     feed, journal = sandbox.feed(stamped=True), sandbox.path("journal")
-    for written in FolderImport(feed, sandbox.store, journal, files_per_load=2).steps():
+    for written in FolderImport(feed, sandbox.store, journal, files_per_load=1).steps():
         if written == "tweets":
             break
     restarted = FolderImport(feed, sandbox.store, journal)

@@ -15,6 +15,7 @@ def struct_of(fields: Fields) -> str:
     return f"struct<{schema_of(fields)}>"
 
 
+# The tweet table has no key. On a retweet, retweet_id is the tweet_id of the original.
 TWEETS = {
     "tweet_id": "bigint",
     "user_id": "bigint",
@@ -30,6 +31,7 @@ TWEETS = {
     "retweet_id": "bigint",
 }
 
+# The user table has one current profile per user_id.
 USERS = {
     "user_id": "bigint",
     "name": "string",
@@ -47,6 +49,38 @@ USERS = {
     "geo_enabled": "boolean",
 }
 
+# A feed line holds one *status*: a JSON object with the keys of FEED_TWEET and, under "user", those of FEED_USER.
+# A retweet embeds its original as a further status under "retweeted_status". Other keys are ignored.
+FEED_TWEET = {
+    "id": "bigint",
+    "created_at": "string",
+    "text": "string",
+    "source": "string",
+    "quote_count": "bigint",
+    "reply_count": "bigint",
+    "retweet_count": "bigint",
+    "favorite_count": "bigint",
+    "filter_level": "string",
+    "lang": "string",
+}
+
+FEED_USER = {
+    "id": "bigint",
+    "name": "string",
+    "screen_name": "string",
+    "location": "string",
+    "description": "string",
+    "verified": "boolean",
+    "profile_image_url_https": "string",
+    "followers_count": "bigint",
+    "friends_count": "bigint",
+    "listed_count": "bigint",
+    "favourites_count": "bigint",
+    "statuses_count": "bigint",
+    "created_at": "string",
+    "geo_enabled": "boolean",
+}
+
 FEED_LINES = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 
 URL_STATUS = {"url": "string", "status": "int", "checked_at": "timestamp"}

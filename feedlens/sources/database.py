@@ -1,8 +1,9 @@
 """The tweet table in a relational database, over JDBC."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from typing import Any
 from urllib.parse import urlparse
 from uuid import uuid4
 
@@ -29,14 +30,12 @@ class DatabaseTable:
     """A keyless table of tweets that offers the same ``read`` and ``append`` as a Parquet ``Table``.
 
     Spark's JDBC writer commits task by task, so a lost executor can leave rows missing or doubled. A load
-    therefore goes to a staging table first. Once its row count is right, one transaction moves the rows and
+    therefore goes to a staging table first. One transaction then moves the rows, checks their number and
     notes the load's name in ``<name>_loads``.
 
     ``created_at`` holds the time of day in UTC, whatever the zone of the JVMs, which must share one.
     """
 
-    fields = TWEETS
-
     def __init__(
         self,
         spark: SparkSession,
@@ -84,18 +83,22 @@ class DatabaseTable:
         if self.has_load(load):
             return
         self._create(self.name, TWEETS)
-        columns = ", ".join(map(self._dialect.quoteIdentifier, TWEETS))
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             with self._staged(rows) as staging:
-                if self._count(staging) == expected:
-                    self._transact(
-                        f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}",
-                        f"INSERT INTO {self._ledger} VALUES ('{load}')",
-                    )
+                if self._publish(staging, load, expected):
                     return
         raise RuntimeError(f"Rerun tasks doubled rows in each of {_STAGING_ATTEMPTS} attempts; nothing was appended")
 
+    def _publish(self, staging: str, load: str, expected: int) -> bool:
+        columns = ", ".join(map(self._dialect.quoteIdentifier, TWEETS))
+        with self._transaction() as (statement, commit):
+            moved = statement.executeLargeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
+            if moved == expected:
+                statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load}')")
+                commit()
+            return moved == expected
+
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
         # JDBC sends local times of day, so each instant is moved to the one that reads as UTC locally.
@@ -110,31 +113,29 @@ class DatabaseTable:
             writer.jdbc(self.url, staging, mode="append", properties=self.options)
             yield staging
         finally:
-            self._transact(f"DROP TABLE {staging}")
+            with self._transaction() as (statement, commit):
+                statement.executeUpdate(f"DROP TABLE {staging}")
+                commit()
 
     def _create(self, table: str, fields: Mapping[str, str], **options: str) -> None:
         no_rows = self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items()))
         no_rows.write.options(**options).jdbc(self.url, table, mode="append", properties=self.options)
 
-    def _connect(self):
-        properties = self._jvm.java.util.Properties()
-        for key, value in self.options.items():
-            properties.setProperty(key, value)
-        return closing(self._jvm.java.sql.DriverManager.getConnection(self.url, properties))
-
     def _count(self, source: str) -> int:
-        with self._connect() as connection:
-            result = connection.createStatement().executeQuery(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {source}")
+        with self._transaction() as (statement, _):
+            # COUNT(*) has only 32 bits in some databases.
+            result = statement.executeQuery(f"SELECT SUM(CAST(1 AS DECIMAL(19))) FROM {source}")
             result.next()
             return result.getLong(1)
 
-    def _transact(self, *statements: str) -> None:
-        with self._connect() as connection:
+    @contextmanager
+    def _transaction(self) -> Iterator[tuple[Any, Callable[[], None]]]:
+        """Give a JDBC statement and a function to commit it. Whatever is not committed is rolled back."""
+        settings = self._jvm.PythonUtils.toScalaMap(self.options)
+        options = self._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(self.url, self.name, settings)
+        with closing(self._dialect.createConnectionFactory(options).apply(-1)) as connection:
             connection.setAutoCommit(False)
             try:
-                for statement in statements:
-                    connection.createStatement().executeUpdate(statement)
-                connection.commit()
-            except BaseException:
+                yield connection.createStatement(), connection.commit
+            finally:
                 connection.rollback()
-                raise

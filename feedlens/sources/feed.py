@@ -11,6 +11,8 @@ from feedlens.sources import filesystem
 from feedlens.workspace import scratch_folder
 
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+# Spark numbers its output files with five digits, so only that many have names in the order of their rows.
+_FILES_THAT_SORT = 100_000
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,7 @@ def replay_feed(archive: DataFrame, feed: Feed, deliveries: int) -> Iterator[int
     """
     spark = archive.sparkSession
     tasks = max(archive.rdd.getNumPartitions() // deliveries, spark.sparkContext.defaultParallelism)
+    tasks = min(tasks, _FILES_THAT_SORT // deliveries)
     text = F.to_json(F.struct(*FEED_LINES)) if feed.stamped else F.col("raw_line")
     staged = scratch_folder(spark)
     (

@@ -72,7 +72,11 @@ class Table:
     def version(self) -> str:
         """A text that changes with every write."""
         commits = self._commits()
-        return commits[-1].path.rsplit("/", 1)[-1] if commits else NEVER_WRITTEN
+        if not commits:
+            return NEVER_WRITTEN
+        if commits[-1].path == self.path:
+            return f"as found at {filesystem.modification_time(self.spark, self.path)}"
+        return commits[-1].path.rsplit("/", 1)[-1]
 
     def has_load(self, load: str) -> bool:
         """Whether a write of this name has finished."""

@@ -61,7 +61,7 @@ class TopTweets:
         "sightings": "bigint",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, size: int = TOP_LIST_SIZE, reserve: int = 1000) -> None:
+    def __init__(self, spark: SparkSession, folder: str, size: int = TOP_LIST_SIZE, reserve: int = 100) -> None:
         self.size = size
         self.reserve = reserve
         combine = {"sightings": F.sum("sightings")}
@@ -90,11 +90,11 @@ class TopTweets:
         last = board.select("rank", "retweet_count", "tweet_id").orderBy(F.desc("rank")).first()
         if last is None:
             return False
-        contenders = board.select("tweet_id").union(self._ranked(latest).select("tweet_id"))
+        contenders = F.broadcast(board.select("tweet_id").union(self._ranked(latest).select("tweet_id")))
         # Below the old board's last place, an original that is on neither list might come first.
         count = F.col("retweet_count")
         certain = (count > last.retweet_count) | ((count == last.retweet_count) & (F.col("tweet_id") <= last.tweet_id))
-        current = self._originals.read().join(F.broadcast(contenders), "tweet_id", "left_semi")
+        current = self._originals.read().join(contenders, "tweet_id", "left_semi")
         with cached(self._ranked(current.where(certain))) as ranked:
             if ranked.count() < self.size:
                 return False

@@ -4,7 +4,7 @@ import itertools
 
 import pytest
 
-from feedlens.jobs.importing import FolderImport, import_clean_files, import_feed, merge_feed
+from feedlens.jobs.importing import FolderImport, InvalidFeedError, import_clean_files, import_feed, merge_feed
 from feedlens.jobs.maintenance import backfill_originals, compact_tweets
 from feedlens.operators.versions import current_columns, current_tweets
 from feedlens.sources.database import embedded_database
@@ -70,6 +70,12 @@ def test_an_import_appends_every_line_once_per_load(feed, store):
     assert (store.read_tweets().count(), profiles(store)) == (12, PROFILES)
 
 
+def test_an_import_can_fail_before_it_writes(feed, store, tmp_path):
+    with pytest.raises(InvalidFeedError, match="b%2050%25.jsonl has an invalid line"):
+        import_feed(feed, store, fail_on_invalid=True)
+    assert not (tmp_path / "store").exists()
+
+
 def test_an_import_into_a_database(spark, feed, tmp_path):
     store = Store.at(spark, embedded_database(spark), str(tmp_path / "users"))
     import_feed(feed, store)

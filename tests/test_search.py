@@ -62,6 +62,13 @@ def test_both_bounds_are_inclusive(spark):
     assert hit_ids(spark, tweets, keyword="", start="2020-04-25 10:01:00", end="2020-04-25 10:00:00") == []
 
 
+@pytest.mark.parametrize("time", ["'Sat Apr 25 15:30:00 +0530 2020'", "TIMESTAMP_NTZ '2020-04-25 10:00:00'"])
+def test_times_may_be_stored_as_text_or_without_a_zone(spark, time):
+    tweets = spark.sql(f"SELECT 'Modi' AS text, {time} AS created_at")
+    spec = SearchSpec("2020-04-25 10:00:00", "2020-04-25 10:00:00")
+    assert values(find_hits(tweets, spec), "created_at") == [at()]
+
+
 def test_an_author_filter_blanks_other_authors_or_drops_them(spark):
     tables = tweets_frame(spark, [tweet(1, 1), tweet(2, 2), tweet(3, 3)]), users_frame(spark, [user(1), user(2, "Bob")])
 

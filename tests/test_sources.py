@@ -117,6 +117,15 @@ def test_a_failed_database_load_appends_nothing(spark):
     assert values(table.read(), "tweet_id") == [1]
 
 
+def test_rows_that_a_rerun_task_wrote_twice_never_reach_the_table(spark, monkeypatch):
+    table = DatabaseTable(spark, embedded_database(spark))
+    staged, extra_copies = table._staged, iter([1, 0])
+    monkeypatch.setattr(table, "_staged", lambda load: staged(load.union(load.limit(next(extra_copies)))))
+    table.append(tweets_frame(spark, [tweet(1), tweet(2)]))
+    assert values(table.read(), "tweet_id") == [1, 2]
+    assert next(extra_copies, None) is None
+
+
 def test_documents_keep_types_nulls_and_microseconds(spark, tmp_path):
     users = [user(BIG_ID, 'a "b"\n😷', location="", created_at=at(0.000123)), user(2, "null", location=None)]
     users = [row | {"verified": None} for row in users]
