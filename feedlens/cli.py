@@ -4,6 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.jobs.importing import FolderImport, import_clean_files, import_feed, merge_feed
@@ -43,7 +44,7 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     if args.journal:
         job = FolderImport(feed, store, args.journal)
         job.run()
-        return job.loaded_files()
+        return job.loaded_files().orderBy("file_name")
     if args.strict:
         return import_clean_files(feed, store, args.load)
     if args.merge:
@@ -90,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     output.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
 
     parser = argparse.ArgumentParser(prog="feedlens", description=__doc__)
+    parser.add_argument("--spark-log", choices=("ERROR", "WARN", "INFO"), default="ERROR", help="Spark's log level")
     commands = parser.add_subparsers(required=True, dest="command")
 
     command = commands.add_parser("import", parents=[feed, store, output], help="load feed files into the store")
@@ -145,13 +147,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("feedlens").setLevel(logging.INFO)
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        result = args.action(build_session(), args)
-    except ValueError as error:
-        parser.error(str(error))
-    if result is None:
-        return
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(RESULT_LIMIT, truncate=40)
+        result = args.action(spark, args)
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(RESULT_LIMIT, truncate=80)
+    except (ValueError, AnalysisException) as error:
+        parser.error(str(error).splitlines()[0])

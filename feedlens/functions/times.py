@@ -48,6 +48,12 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(period_number(time, DAY).cast("int"))
 
 
+def utc_text(time: Column | str) -> Column:
+    """``time`` in UTC as text like ``2020-04-25 10:00:00.25``."""
+    since_1970 = F.unix_micros(time) * F.expr("INTERVAL '0.000001' SECOND")
+    return (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970).cast("string")
+
+
 def seconds_between(earlier: Column | str, later: Column | str) -> Column:
     """Whole seconds from ``earlier`` to ``later``; a fraction goes down, also below zero."""
     return floor_divide(F.unix_micros(later) - F.unix_micros(earlier), MICROSECONDS)

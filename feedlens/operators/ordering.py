@@ -89,6 +89,9 @@ def number_rows(rows: DataFrame, group: Keys, order: Order) -> DataFrame:
         (F.sum("size").over(in_order) - F.col("size") - F.col("first") + 1).alias("_shift"),
         F.sum("size").over(whole_group).alias("group_size"),
     )
+    if not group:
+        # One row per shuffle partition, whatever the size of the data.
+        shifts = F.broadcast(shifts)
     position = (F.col("_row") + F.col("_shift")).alias("position")
     return sliced.join(shifts, [*group, "_slice"]).select(*rows.columns, position, "group_size")
 

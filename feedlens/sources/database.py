@@ -10,13 +10,22 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.schemas import TWEETS
+from feedlens.functions.times import DAY, MINUTE, period_number, utc_text
+from feedlens.schemas import TWEETS, Fields
 from feedlens.sources.tables import load_name
 from feedlens.workspace import scratch_folder
 
 _STAGING_ATTEMPTS = 3
 _SPREADING_PRIME = 1_000_003
 
+# How to make a timestamp of a text without regard to time zones: in standard SQL, and where that will not do.
+_STANDARD_TIME_CAST = "CAST(CAST({} AS VARCHAR(26)) AS TIMESTAMP)"
+_TIME_CASTS = {
+    "derby": "TIMESTAMP(CAST({} AS VARCHAR(26)))",
+    "mysql": "CAST({} AS DATETIME(6))",
+    "sqlserver": "CAST({} AS DATETIME2)",
+}
+
 
 def embedded_database(spark: SparkSession) -> str:
     """The address of a new, empty Derby database in the scratch folder. Only this process can open it."""
@@ -33,7 +42,7 @@ class DatabaseTable:
     therefore goes to a staging table first. One transaction then moves the rows, checks their number and
     notes the load's name in ``<name>_loads``.
 
-    ``created_at`` holds the time of day in UTC, whatever the zone of the JVMs, which must share one.
+    ``created_at`` holds the time in UTC, whatever the zone of the cluster's JVMs.
     """
 
     def __init__(
@@ -53,19 +62,24 @@ class DatabaseTable:
         self._ledger = f"{name}_loads"
         self._jvm = spark.sparkContext._jvm
         self._dialect = self._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
-        self._zone = self._jvm.java.util.TimeZone.getDefault().getID()
+        self._columns = {column: self._dialect.quoteIdentifier(column) for column in TWEETS}
 
     def read(self) -> DataFrame:
         """The whole table, over parallel connections. Filters on ids and counters reach the database."""
+        tweet_id, time = self._columns["tweet_id"], self._columns["created_at"]
         # Ids crowd at the recent end of their range, so remainders share out the rows better than ranges.
-        tweet_id = self._dialect.quoteIdentifier("tweet_id")
         share = f"COALESCE(ABS({{fn MOD({{fn MOD({tweet_id}, {_SPREADING_PRIME})}}, {self.connections})}}), 0)"
         shares = [f"{share} = {number}" for number in range(self.connections)]
-        stored = self.spark.read.jdbc(self.url, self.name, predicates=shares, properties=self.options)
+        source = f"(SELECT t.*, {{fn HOUR({time})}} * 60 + {{fn MINUTE({time})}} AS minute_of_day FROM {self.name} t) t"
+        stored = self.spark.read.jdbc(self.url, source, predicates=shares, properties=self.options)
+
+        # JDBC takes the stored time as local. One that the local clocks skipped arrives late, as its minute shows.
+        as_read = F.from_utc_timestamp("created_at", self._jvm.java.util.TimeZone.getDefault().getID())
+        minutes_late = F.pmod(period_number(as_read, MINUTE) - F.col("minute_of_day"), F.lit(DAY // MINUTE))
+        created_at = as_read - F.make_dt_interval(mins=minutes_late.cast("int"))
         # The database may compare strings without regard to case; behind concat, such tests stay in Spark.
         texts = {name: F.concat(name, F.lit("")) for name, kind in TWEETS.items() if kind == "string"}
-        instants = {"created_at": F.from_utc_timestamp("created_at", self._zone)}
-        return stored.withColumns(texts | instants).select(*TWEETS)
+        return stored.withColumns({"created_at": created_at, **texts}).select(*TWEETS)
 
     def version(self) -> str:
         """A text that changes with every append."""
@@ -90,24 +104,12 @@ class DatabaseTable:
                     return
         raise RuntimeError(f"Rerun tasks doubled rows in each of {_STAGING_ATTEMPTS} attempts; nothing was appended")
 
-    def _publish(self, staging: str, load: str, expected: int) -> bool:
-        columns = ", ".join(map(self._dialect.quoteIdentifier, TWEETS))
-        with self._transaction() as (statement, commit):
-            moved = statement.executeLargeUpdate(f"INSERT INTO {self.name} ({columns}) SELECT {columns} FROM {staging}")
-            if moved == expected:
-                statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load}')")
-                commit()
-            return moved == expected
-
     @contextmanager
     def _staged(self, rows: DataFrame) -> Iterator[str]:
-        # JDBC sends local times of day, so each instant is moved to the one that reads as UTC locally.
-        shifted = F.to_utc_timestamp("created_at", self._zone)
-        survives = F.from_utc_timestamp(shifted, self._zone).eqNullSafe(F.col("created_at"))
-        skipped = F.raise_error(f"{self._zone} skips a tweet's time of day; start Spark with -Duser.timezone=UTC")
-        outgoing = rows.withColumn("created_at", F.when(survives, shifted).otherwise(skipped)).select(*TWEETS)
+        """Write the rows to a new table, which is dropped afterwards. Times go as text, or JDBC would localise them."""
+        outgoing = rows.withColumn("created_at", utc_text("created_at")).select(*TWEETS)
         staging = f"{self.name}_{uuid4().hex[:16]}"
-        self._create(staging, TWEETS)
+        self._create(staging, TWEETS | {"created_at": "string"})
         try:
             writer = outgoing.write.option("numPartitions", self.connections)
             writer.jdbc(self.url, staging, mode="append", properties=self.options)
@@ -117,7 +119,18 @@ class DatabaseTable:
                 statement.executeUpdate(f"DROP TABLE {staging}")
                 commit()
 
-    def _create(self, table: str, fields: Mapping[str, str], **options: str) -> None:
+    def _publish(self, staging: str, load: str, expected: int) -> bool:
+        time_cast = _TIME_CASTS.get(self.url.split(":")[1], _STANDARD_TIME_CAST)
+        values = self._columns | {"created_at": time_cast.format(self._columns["created_at"])}
+        move = f"INSERT INTO {self.name} ({', '.join(self._columns.values())}) SELECT {', '.join(values.values())}"
+        with self._transaction() as (statement, commit):
+            if statement.executeLargeUpdate(f"{move} FROM {staging}") != expected:
+                return False
+            statement.executeUpdate(f"INSERT INTO {self._ledger} VALUES ('{load}')")
+            commit()
+            return True
+
+    def _create(self, table: str, fields: Fields, **options: str) -> None:
         no_rows = self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items()))
         no_rows.write.options(**options).jdbc(self.url, table, mode="append", properties=self.options)
 

@@ -61,7 +61,7 @@ class Feed:
         return scanned.select(
             F.lit(None).cast("bigint").alias("line_id"),
             F.col("file_path").alias("file_name"),
-            F.rtrim("value", F.lit("\r")).alias("raw_line"),
+            F.expr(r"trim(TRAILING '\r' FROM value) AS raw_line"),
             arrival.alias("arrival"),
         )
 

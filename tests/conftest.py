@@ -6,14 +6,11 @@ import pytest
 from feedlens.session import build_session
 
 # The tests run thousands of tiny jobs, so these settings only trim the fixed cost of a job.
-_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
 _QUICK_JOBS = {
     "spark.default.parallelism": "2",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -23,7 +20,7 @@ _QUICK_JOBS = {
 def spark(tmp_path_factory):
     """A session whose two time zones are odd and differ, to expose any reliance on either."""
     folder = tmp_path_factory.mktemp("spark")
-    java_options = f"{_QUICK_JVM} -Duser.timezone=Asia/Kathmandu -Dderby.stream.error.file={folder}/derby.log"
+    java_options = f"{_QUICK_JVM} -Duser.timezone=Australia/Adelaide -Dderby.stream.error.file={folder}/derby.log"
     settings = {
         "spark.checkpoint.dir": str(folder / "shared"),
         "spark.driver.extraJavaOptions": java_options,

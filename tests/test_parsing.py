@@ -1,12 +1,20 @@
 """The damaged lines in this module are made up for the tests."""
 
+import json
+import random
+import re
+from datetime import datetime
+from operator import itemgetter
+
 from feedlens.operators.audit import feed_key_counts
 from feedlens.operators.parsing import parse_lines, parse_quoted_lines
 from feedlens.operators.records import tweet_rows
+from feedlens.schemas import FEED_TWEET, FEED_USER
 from feedlens.sources.dataset import read_table
 from tests.builders import ABSENT, BIG_ID, as_line, final_plan, lines_frame, records, rows, status, tweet, user
 
 GOOD = as_line(status(1))
+TIME_FORMAT = "%b %d %H:%M:%S %z %Y"
 
 
 def parsed(spark, lines, parse=parse_lines):
@@ -86,6 +94,45 @@ def test_a_broken_original_leaves_an_ordinary_tweet(spark):
     assert [(row["valid"], row["tweet"], row["author"]) for row in found] == [(True, tweet(1), user(1))] * len(broken)
 
 
+def _is_complete(record) -> bool:
+    """The rules for a status, stated again in plain Python."""
+    if not isinstance(record, dict) or not isinstance(record.get("user"), dict):
+        return False
+    types = {"bigint": int, "string": str, "boolean": bool}
+    for members, declared in ((record, FEED_TWEET), ({"location": "", "description": ""} | record["user"], FEED_USER)):
+        if any(type(members.get(key, ABSENT)) not in (types[kind], type(None)) for key, kind in declared.items()):
+            return False
+        try:
+            time = re.fullmatch("[A-Za-z]{3} (.*)", members["created_at"])[1]
+            if members["id"] is None or datetime.strptime(time, TIME_FORMAT).strftime(TIME_FORMAT) != time:
+                return False
+        except (TypeError, ValueError):
+            return False
+    return True
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    rng = random.Random(0)
+    times = {"created_at": "Sat Apr 25 15:30:00 +0530 2020"}
+    intact = as_line(status(12, 1, 'a "b" é', author=times, of=status(34, author=times, **times), other=[1], **times))
+    insertions = [*'"{}[],:\\ -.5ex\t', "", "null", "true", '"a":', '""', "{}", "[]"]
+    expected = {}
+    for _ in range(6000):
+        place = rng.randrange(len(intact) + 1)
+        line = intact[:place] + rng.choice(insertions) + intact[place + rng.choice((0, 1, 1, 2, 4, 5, 7, 30)) :]
+        try:
+            record = json.loads(line)
+        except ValueError:
+            record = None
+        expected[line] = isinstance(record, dict), None
+        if _is_complete(record):
+            original = record.get("retweeted_status")
+            expected[line] = True, (record["id"], record["text"], original["id"] if _is_complete(original) else None)
+    for line, row in zip(expected, parsed(spark, list(expected)), strict=True):
+        read = itemgetter("tweet_id", "text", "retweet_id")(row["tweet"]) if row["valid"] else None
+        assert (row["reason"] != "not_object", read) == expected[line], line
+
+
 def test_quoted_literals_are_repaired_at_any_depth(spark):
     quoted = {"verified": "true", "geo_enabled": "false", "followers_count": "null"}
     lines = [

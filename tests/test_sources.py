@@ -1,5 +1,6 @@
 import gzip
 import json
+from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 
 import pytest
@@ -108,6 +109,14 @@ def test_the_database_returns_every_value_unchanged(spark):
     assert values(table.read().where("text = 'hello'"), "tweet_id") == [1, 1]
 
 
+def test_the_database_keeps_instants_around_changes_of_the_clocks(spark):
+    nights = [datetime(2020, month, day, tzinfo=timezone.utc) for month, day in ((3, 7), (4, 4), (10, 3), (10, 31))]
+    times = [night + timedelta(minutes=20 * step) for night in nights for step in range(144)]
+    table = DatabaseTable(spark, embedded_database(spark))
+    table.append(tweets_frame(spark, [tweet(1, created_at=time) for time in times]))
+    assert values(table.read(), "created_at") == times
+
+
 def test_a_failed_database_load_appends_nothing(spark):
     table = DatabaseTable(spark, embedded_database(spark))
     table.append(tweets_frame(spark, [tweet(1)]))
