@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.edges import both_directions, named_groups, relabelled, through_levels
+from feedlens.graph.contraction import named_groups, relabelled, through_levels
 from feedlens.operators.joins import RepeatedJoin, lookup_join
 from feedlens.workspace import materialize, materialize_measuring
 
@@ -18,7 +18,8 @@ def find_communities(edges: DataFrame, *, sweeps: int = 4, min_gain: float = 0.0
     then every community becomes one node. It stops once a level gains less than ``min_gain``. Weights are
     integers and choices go by hashes, so the same edges always give the same communities.
     """
-    arcs = _summed(both_directions(edges, "retweeter_id", "author_id", "weight"))
+    both_directions = "stack(2, retweeter_id, author_id, author_id, retweeter_id) AS (node, neighbour)"
+    arcs = _summed(edges.selectExpr(both_directions, "weight"))
     users, modularity, total_weight = _singletons(arcs)
     nodes, levels = users, [users]
     while total_weight and len(levels) <= max_levels:

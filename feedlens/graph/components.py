@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.graph.edges import named_groups, relabelled, through_levels
+from feedlens.graph.contraction import named_groups, relabelled, through_levels
 from feedlens.operators.joins import RepeatedJoin
 from feedlens.workspace import materialize, materialize_counting
 

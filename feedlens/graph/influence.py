@@ -1,12 +1,15 @@
 """Weighted PageRank over the retweet graph."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import RepeatedJoin, lookup_join
 from feedlens.workspace import materialize, materialize_measuring
 
 _ITERATIONS_PER_WRITE = 5
+_BASE = None
 
 
 def influence_scores(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -50,15 +53,24 @@ def _base_node(edges: DataFrame) -> DataFrame:
 
 def _flows(edges: DataFrame, users: DataFrame, damping: float, even_share: float, without_edges: int) -> DataFrame:
     """The ``rate`` at which each amount of one iteration goes into each amount of the next."""
-    shares = lookup_join(edges.withColumnRenamed("retweeter_id", "user_id"), users, "user_id", "inner").withColumn(
-        "rate", damping * F.col("weight") / F.col("given")
-    )
-    inflow_to_inflow = shares.where("retweeters > 0").selectExpr("false", "user_id", "false", "author_id", "rate")
-    per_author = shares.groupBy("author_id").agg(F.sum("rate").alias("rate"))
-    base_to_inflow = per_author.selectExpr("true", "0L", "false", "author_id", "rate")
+    with_totals = lookup_join(edges.withColumnRenamed("retweeter_id", "user_id"), users, "user_id", "inner")
+    shares = with_totals.withColumn("share", damping * F.col("weight") / F.col("given"))
+    all_shares = shares.groupBy("author_id").agg(F.sum("share").alias("share"))
     spread_evenly = F.when(F.col("given") == 0, 1.0).otherwise(1 - damping) * even_share
-    inflow_to_base = users.where("retweeters > 0").select(F.lit(False), "user_id", F.lit(True), F.lit(0), spread_evenly)
-    kept_in_base = 1 - damping + damping * without_edges * even_share
-    base_to_base = _base_node(edges).select("*", F.lit(True), F.lit(0), F.lit(kept_in_base))
-    flows = inflow_to_inflow.union(base_to_inflow).union(inflow_to_base).union(base_to_base)
-    return flows.toDF("is_base", "user_id", "to_base", "to_user", "rate")
+    kept_in_base = F.lit(1 - damping + damping * without_edges * even_share)
+    flows = [
+        _flow(shares.where("retweeters > 0"), "user_id", "author_id", F.col("share")),
+        _flow(all_shares, _BASE, "author_id", F.col("share")),
+        _flow(users.where("retweeters > 0"), "user_id", _BASE, spread_evenly),
+        _flow(_base_node(edges), _BASE, _BASE, kept_in_base),
+    ]
+    return reduce(DataFrame.union, flows)
+
+
+def _flow(rows: DataFrame, source: str | None, target: str | None, rate: Column) -> DataFrame:
+    """One flow per row, between the users in the named columns or the base."""
+
+    def node(column: str | None) -> list[Column]:
+        return [F.lit(True), F.lit(0)] if column is _BASE else [F.lit(False), F.col(column)]
+
+    return rows.select(*node(source), *node(target), rate).toDF("is_base", "user_id", "to_base", "to_user", "rate")

@@ -21,7 +21,8 @@ class SavedSearches:
     """One row per distinct request, holding its top 100 and the version of the store that gave them.
 
     Requests share a row only if all six strings are equal, case included. An answer from an older version of
-    the store is never served: it is computed again and replaced.
+    the store is never served: it is computed again and replaced. No ``request_id`` may be used for two
+    different requests.
     """
 
     def __init__(self, store: Store, path: str) -> None:

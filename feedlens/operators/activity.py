@@ -29,9 +29,10 @@ def daily_metrics(tweets: DataFrame, users: DataFrame) -> DataFrame:
         .groupingSets([["user_id", "day", "lang"], ["user_id", "day"], ["user_id"]], "user_id", "day", "lang")
         .agg(*sums.values(), F.max("verified").alias("verified"))
     )
-    total_of_nothing = tweets.sparkSession.range(1).select()
+    # A row of nulls counts for nothing, but gives an empty table its grand total.
+    blank_row = tweets.sparkSession.range(1, numPartitions=1).select()
     return (
-        levels.unionByName(total_of_nothing, allowMissingColumns=True)
+        levels.unionByName(blank_row, allowMissingColumns=True)
         .groupBy("day", "lang")
         .agg(
             sums["tweet_count"],
@@ -86,7 +87,7 @@ def spread_of_originals(tweets: DataFrame, users: DataFrame) -> DataFrame:
 
     delay = seconds_between("posted_at", "created_at")
     per_retweeter = (
-        lookup_join(retweets(current).select("retweet_id", "user_id", "created_at"), posted, "retweet_id", "inner")
+        lookup_join(made, posted, "retweet_id", "inner")
         .groupBy("retweet_id", "user_id")
         .agg(F.count("*").alias("retweets"), F.min(delay).alias("delay"), F.count_if(delay <= HOUR).alias("early"))
     )

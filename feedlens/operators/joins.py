@@ -87,7 +87,7 @@ class RepeatedJoin:
     def __init__(self, facts: DataFrame, keys: Keys) -> None:
         self._facts = facts
         self._keys = keys
-        self._hot = [] if fits_broadcast(facts) else hot_keys(facts, keys)
+        self._hot = {} if fits_broadcast(facts) else hot_keys(facts, keys)
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
         """Join the facts to ``lookup``, which has one row per key."""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import DAY, MINUTE, period_number, utc_text
 from feedlens.schemas import TWEETS, Fields
-from feedlens.sources.tables import load_name
+from feedlens.sources.tables import load_name, no_rows
 from feedlens.workspace import scratch_folder
 
 _STAGING_ATTEMPTS = 3
@@ -131,8 +131,8 @@ class DatabaseTable:
             return True
 
     def _create(self, table: str, fields: Fields, **options: str) -> None:
-        no_rows = self.spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in fields.items()))
-        no_rows.write.options(**options).jdbc(self.url, table, mode="append", properties=self.options)
+        writer = no_rows(self.spark, fields).write.options(**options)
+        writer.jdbc(self.url, table, mode="append", properties=self.options)
 
     def _count(self, source: str) -> int:
         with self._transaction() as (statement, _):

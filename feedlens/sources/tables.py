@@ -31,6 +31,11 @@ def load_name(load: str | None) -> str:
     return load or uuid4().hex
 
 
+def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
+    """An empty table with these fields, which Spark's optimizer knows to be empty."""
+    return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())).limit(0)
+
+
 class _Commit(NamedTuple):
     """A finished write. It stands in for all commits from ``since`` to its own ``number``."""
 
@@ -151,6 +156,8 @@ class Table:
         return live[::-1]
 
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        if not commits:
+            return no_rows(self.spark, self.fields)
         if self.partition_by and len(commits) > 1:
             return reduce(DataFrame.unionByName, (self._scan([commit]) for commit in commits))
         paths = [filesystem.escape_glob(commit.path) for commit in commits]

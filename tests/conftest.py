@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 
 from feedlens.session import build_session
+from tests.odd_data import write_odd_data
 
 # The tests run thousands of tiny jobs, so these settings only trim the fixed cost of a job.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
@@ -45,6 +46,11 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_odd_data(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture(autouse=True)
 def no_configured_stores(monkeypatch):
     for name in [name for name in os.environ if name.startswith("FEEDLENS_")]:

@@ -1,7 +1,6 @@
 """Each estimate against the exact answer, on enough rows that its summary has to drop some."""
 
 from collections import defaultdict
-from datetime import timedelta
 from functools import reduce
 
 import pytest
@@ -15,10 +14,9 @@ from feedlens.operators.estimates import (
     metric_quantiles,
     trailing_authors,
 )
-from feedlens.operators.hashtags import daily_hashtag_uses
-from feedlens.plans.estimates import approx_hashtag_authors
-from feedlens.sources.dataset import read_table
+from feedlens.plans import estimates, estimates_sql
 from tests.builders import BIG_ID, request, requests_frame, rows, user, users_frame
+from tests.comparison import assert_matches_sql
 
 NOON = "TIMESTAMP '2020-04-25 12:00:00Z'"
 
@@ -33,15 +31,18 @@ def test_hit_counts_from_a_sample(spark):
     assert found[1] == found[2]
 
 
-def test_small_hashtag_audiences_are_exact(spark, small_data):
-    uses = defaultdict(list)
-    for hashtag, day, user_id in rows(daily_hashtag_uses(read_table(spark, small_data, "tweets"))):
-        uses[hashtag, day].append(user_id)
-    expected = []
-    for (hashtag, day), ids in uses.items():
-        week = {user_id for age in range(7) for user_id in uses.get((hashtag, day - timedelta(age)), ())}
-        expected.append((hashtag, day, len(ids), len(set(ids)), len(week)))
-    assert rows(approx_hashtag_authors(spark, small_data)) == expected
+EXACT = {
+    estimates.approx_hit_counts: estimates_sql.EXACT_HIT_COUNTS,
+    estimates.approx_hashtag_authors: estimates_sql.EXACT_HASHTAG_AUTHORS,
+    estimates.approx_metric_quantiles: estimates_sql.EXACT_METRIC_QUANTILES,
+    estimates.approx_frequent_entities: estimates_sql.EXACT_FREQUENT_ENTITIES,
+    estimates.approx_audience_overlap: estimates_sql.EXACT_AUDIENCE_OVERLAP,
+}
+
+
+@pytest.mark.parametrize("query", EXACT)
+def test_estimates_of_a_few_odd_rows_are_exact(spark, odd_data, query):
+    assert_matches_sql(query(spark, odd_data), EXACT[query], odd_data)
 
 
 def test_large_hashtag_audiences_are_close_and_ignore_repeats(spark):

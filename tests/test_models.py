@@ -11,6 +11,7 @@ from feedlens.graph.edges import authorship, retweet_links
 from feedlens.models.keywords import nearest_words, word_vectors
 from feedlens.models.popularity import popularity_features, score_popularity, train_popularity
 from feedlens.models.recommendations import recommend_by_community
+from feedlens.models.topics import assign_topics
 from feedlens.plans.learning import IS_TRAINING, cluster_tweet_topics, predict_popular_tweets, recommend_authors
 from feedlens.sources.dataset import read_table
 from tests.builders import frame, records, rows, tweet, tweets_frame, user, users_frame, values
@@ -56,6 +57,18 @@ def test_topics_agree_with_the_hashtags_that_they_never_saw(spark, medium_data):
     assert all(len(vocabulary[row["topic"]].intersection(row["topic_words"])) == 5 for row in found)
 
 
+def test_two_subjects_become_two_topics_and_odd_texts_get_one_too(spark):
+    rng = random.Random(0)
+    subjects = [[f"{letter}{number}" for number in range(15)] for letter in "ab"]
+    texts = [" ".join(rng.sample(subject, 5)) + " #same" for subject in subjects for _ in range(100)]
+    texts += ["", "😷", "#same", "unheard", "https://example.com/a0", texts[0].upper() + " word" * 4000]
+    tweets = tweets_frame(spark, [tweet(number, text=text) for number, text in enumerate(texts)])
+    _, topics, typical = zip(*rows(assign_topics(tweets, topics=2, iterations=3)))
+    assert topics[:200] == (topics[0],) * 100 + (1 - topics[0],) * 100
+    assert len(topics) == len(texts) and set(topics) == {0, 1} and topics[-1] == topics[0]
+    assert set(typical[0]) < set(subjects[0]) and set(typical[100]) < set(subjects[1])
+
+
 def test_recommendations_equal_scoring_every_author_for_every_user(spark):
     rng = random.Random(0)
     pairs = {(rng.randrange(30), rng.randrange(25)) for _ in range(150)} | {(0, author) for author in range(21)}

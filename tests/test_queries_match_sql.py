@@ -13,7 +13,7 @@ from feedlens.plans import (
 )
 from feedlens.plans.catalog import ready_made_queries
 from tests.comparison import assert_matches_sql
-from tests.odd_data import write_data_folder, write_odd_data
+from tests.odd_data import write_data_folder
 
 QUERIES = ready_made_queries()
 SQL = {
@@ -24,11 +24,6 @@ SQL = {
 }
 
 
-@pytest.fixture(scope="module")
-def odd_data(tmp_path_factory):
-    return write_odd_data(tmp_path_factory.mktemp("odd"))
-
-
 @pytest.mark.parametrize("name", SQL)
 def test_on_odd_rows(spark, odd_data, name):
     assert_matches_sql(QUERIES[name](spark, odd_data), SQL[name], odd_data)
@@ -46,6 +41,7 @@ def test_on_odd_rows(spark, odd_data, name):
         "retweet_spread",
         "user_profile_history",
         "import_feed_strict",
+        "retweet_components",
     ],
 )
 def test_with_the_plans_of_large_tables(spark, small_data, at_scale, name):
