@@ -7,7 +7,7 @@ these cases apart at several times the cost.
 The tests on each of a line's 48 values are generated as SQL, which is far quicker to build than columns.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -69,9 +69,9 @@ def parse_quoted_lines(lines: DataFrame) -> DataFrame:
     is still refused keeps its text as it was received.
     """
     # Unquoting adds no key and mends no time, so only a type can have been wrong before.
-    had_types = _with_variants("raw_line", _has_types("variants.", _KINDS))
+    defect = _with_variants("raw_line", _shape_defect("variants.", _KINDS))
     prepared = lines.withColumn("unquoted", unquoted_line("raw_line"))
-    prepared = prepared.withColumn("was_mistyped", F.expr(f"unquoted <> raw_line AND NOT {had_types}"))
+    prepared = prepared.withColumn("was_mistyped", F.expr(f"unquoted <> raw_line AND {defect} IS NOT NULL"))
     parsed = _parse(prepared, "unquoted", "was_mistyped")
     return parsed.withColumn("repaired", F.col("valid") & F.col("was_mistyped")).drop("was_mistyped")
 
@@ -118,7 +118,7 @@ def _shape_defects(text: str) -> Column:
         f"""read.clean AND {_beyond_doubt(f"read.value.{_OWN}")}
             AND (read.value.retweeted_status IS NULL OR {_beyond_doubt(f"read.value.{_EMBEDDED}")})"""
     )
-    both = ", ".join(_shape_defect(f"variants.{status}") for status in (_OWN, _EMBEDDED))
+    both = ", ".join(_shape_defect(f"variants.{status}", _KINDS) for status in (_OWN, _EMBEDDED))
     second_look = F.expr(_with_variants(text, f"array({both})"))
     return F.when(settled, None).when(is_json_object(text), second_look).otherwise(F.lit(["not_object"]))
 
@@ -128,7 +128,7 @@ def _beyond_doubt(status: str) -> str:
     present = (f"{status}{path} IS NOT NULL" for path in _REQUIRED)
     texts = (path for path in _REQUIRED if _KINDS[path] == "string" and path not in _TIMES)
     were_text = (f"{status}{path} NOT RLIKE r'{_LOOKS_LIKE_JSON}'" for path in texts)
-    return " AND ".join([*present, *were_text, _has_types(status, _OPTIONAL)])
+    return " AND ".join([*present, *were_text, f"{_shape_defect(status, _OPTIONAL)} IS NULL"])
 
 
 def _with_variants(text: str, expression: str) -> str:
@@ -136,19 +136,20 @@ def _with_variants(text: str, expression: str) -> str:
     return f"transform(array(from_json({text}, '{struct_of(_VARIANT_RECORD)}')), variants -> {expression})[0]"
 
 
-def _shape_defect(status: str) -> str:
-    has_keys = " AND ".join(f"{status}{path} IS NOT NULL" for path in _REQUIRED)
-    return f"CASE WHEN NOT ({has_keys}) THEN 'missing_key' WHEN NOT ({_has_types(status, _KINDS)}) THEN 'bad_value' END"
+def _shape_defect(status: str, paths: Collection[str]) -> str:
+    """``missing_key`` if any of these variants is wrongly absent, else ``bad_value`` if any is of a wrong type."""
+    leaves = ", ".join(f"{status}{path}" for path in paths)
+    allowed = ", ".join(f"'{','.join(_allowed_types(path))}'" for path in paths)
+    return f"""array_max(zip_with(array({leaves}), array({allowed}), (leaf, allowed) ->
+        CASE WHEN find_in_set(coalesce(schema_of_variant(leaf), 'ABSENT'), allowed) > 0 THEN NULL
+             WHEN leaf IS NULL THEN 'missing_key' ELSE 'bad_value' END))"""
 
 
-def _has_types(status: str, paths: Iterable[str]) -> str:
-    """Whether each of these variants is of its declared type or, unless it is an id, null."""
-
-    def test(path: str) -> str:
-        allowed = f"'{_KINDS[path].upper()}'" + ("" if path in _IDS else ", 'VOID'")
-        return f"coalesce(schema_of_variant({status}{path}), 'VOID') IN ({allowed})"
-
-    return " AND ".join(test(path) for path in paths if path not in _TIMES)
+def _allowed_types(path: str) -> list[str]:
+    declared = _KINDS[path].upper()
+    if path in _IDS:
+        return [declared]
+    return [declared, "VOID", "ABSENT"] if path in _OPTIONAL else [declared, "VOID"]
 
 
 def _defect(status: str) -> str:
