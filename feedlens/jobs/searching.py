@@ -6,7 +6,6 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedlens.jobs.importing import import_feed
 from feedlens.operators.requests import answer_requests, malformed
@@ -18,6 +17,8 @@ from feedlens.workspace import cached, use_all_cores
 
 log = logging.getLogger(__name__)
 
+_LOGGED_REQUESTS = 50
+
 
 def configured_store(spark: SparkSession, tweets: str | None = None, users: str | None = None) -> Store:
     """The store that the environment names. ``tweets`` and ``users`` are used where it names none."""
@@ -47,10 +48,13 @@ def import_and_search(feed: Feed, store: Store, spec: SearchSpec = SearchSpec())
 
 
 def report_malformed(requests: DataFrame) -> None:
-    """Log how many requests cannot be answered, by kind of problem. ``malformed`` lists them all."""
-    summary = malformed(requests).groupBy("problem").agg(F.count("*"), F.min("request_id"))
-    for problem, count, example in summary.collect():
-        log.warning("Skipping %d requests for %s, such as request %d", count, problem, example)
+    """Log each request that cannot be answered, and why. Of a flood, the first few and the total are logged."""
+    problems = malformed(requests).select("request_id", "problem")
+    first = problems.orderBy("request_id").take(_LOGGED_REQUESTS)
+    for request_id, problem in first:
+        log.warning("Skipping request %d: %s", request_id, problem)
+    if len(first) == _LOGGED_REQUESTS:
+        log.warning("Skipping %d requests in all; operators.requests.malformed lists them", problems.count())
 
 
 def search_batch(store: Store, requests: DataFrame) -> DataFrame:

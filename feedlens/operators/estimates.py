@@ -109,8 +109,11 @@ def audience_overlap(links: DataFrame, authors: int = 50) -> DataFrame:
     leaders = top_rows(links.groupBy("author_id").count(), [F.desc("count"), "author_id"], authors)
     audiences = materialize(
         lookup_join(links, leaders, "author_id", "inner")
-        .groupBy("rank", "author_id")
+        .select("*", merge_group())
+        .groupBy("rank", "author_id", "merge_group")
         .agg(F.theta_sketch_agg("retweeter_id", _THETA_BITS).alias("sketch"))
+        .groupBy("rank", "author_id")
+        .agg(F.theta_union_agg("sketch", _THETA_BITS).alias("sketch"))
     )
 
     def side(name: str) -> list[str]:

@@ -17,7 +17,7 @@ def descending(names: Sequence[str]) -> list[Column]:
 
 
 def top_rows(rows: DataFrame, order: Order, limit: int) -> DataFrame:
-    """The first ``limit`` rows with their ``rank`` from 1. Each task passes on only its own best rows."""
+    """The first ``limit`` rows with their ``rank`` from 1. The window sees only those rows."""
     best = rows.orderBy(*order).limit(limit)
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")
 

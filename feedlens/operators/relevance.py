@@ -67,6 +67,7 @@ def similar_tweets(tweets: DataFrame, is_hit: Column, *, page_size: int = PAGE_S
     all_words = corpus.select("tweet_id", F.explode(words("text")).alias("word"))
     uses = materialize(all_words.groupBy("tweet_id", "word").count())
     rarity = uses.groupBy("word").agg(F.log(size / F.count("*")).alias("rarity"))
+    # Here and below, what is broadcast is bounded by the page: its words, its ids, its related tweets.
     vocabulary, page_lengths = materialize_measuring(
         rarity.join(F.broadcast(page_uses), "word", "left"),
         **{f"length_{rank}": F.expr(f"sqrt(sum(pow(uses_{rank} * rarity, 2)))") for rank in ranks},
@@ -90,6 +91,5 @@ def similar_tweets(tweets: DataFrame, is_hit: Column, *, page_size: int = PAGE_S
     )
     best = top_per_group(pairs, "tweet_id", [F.round("similarity", _DECIMALS).desc(), "related_id"], limit)
     texts = corpus.selectExpr("tweet_id AS related_id", "text AS related_text")
-    # At most page_size * limit rows.
     related = texts.join(F.broadcast(best), "related_id")
     return related.select("tweet_id", "rank", "related_id", "related_text", "similarity")

@@ -79,16 +79,20 @@ _KINDS = {path: (TWEETS | USERS)[name] for name, path in [*_TWEET_PATHS.items(),
 _OPTIONAL = ("user.location", "user.description")
 
 
+def _at(found: str, path: str) -> str:
+    return f"{found}[{list(_KINDS).index(path) + 1}]"
+
+
 def _value(path: str) -> str:
-    text = f"json_extract_string(status, '$.{path}')"
+    text = _at("texts", path)
     if path in _OPTIONAL:
-        return f"if(json_exists(status, '$.{path}'), {text}, '')"
+        return f"if({_at('types', path)} IS NULL, '', {text})"
     return feed_time(text) if _KINDS[path] == "timestamp" else f"TRY_CAST({text} AS {_KINDS[path]})"
 
 
 def _is_well_typed(path: str) -> str:
     json_types = {"bigint": "'BIGINT', 'UBIGINT'", "string": "'VARCHAR'", "boolean": "'BOOLEAN'"}[_KINDS[path]]
-    json_type = f"coalesce(json_type(status, '$.{path}'), 'NULL')"
+    json_type = f"coalesce({_at('types', path)}, 'NULL')"
     has_value = f"({json_type} IN ({json_types}) AND {_value(path)} IS NOT NULL)"
     return has_value if path in ("id", "user.id") else f"({has_value} OR {json_type} = 'NULL')"
 
@@ -97,18 +101,24 @@ def parsed_feed(lines: str = "feed_lines") -> str:
     """Definitions of ``checked`` (every line), ``valid_lines`` and ``offers`` (their own and embedded statuses)."""
     tweet = ", ".join(f"{name} := {_value(path)}" for name, path in _TWEET_PATHS.items())
     author = ", ".join(f"{name} := {_value(path)}" for name, path in _USER_PATHS.items())
-    has_keys = " AND ".join(f"json_exists(status, '$.{path}')" for path in _KINDS if path not in _OPTIONAL)
+    has_keys = " AND ".join(f"{_at('types', path)} IS NOT NULL" for path in _KINDS if path not in _OPTIONAL)
     has_types = " AND ".join(_is_well_typed(path) for path in _KINDS if _KINDS[path] != "timestamp")
+    paths = [f"$.{path}" for path in _KINDS]
     return f"""
 documents AS MATERIALIZED (SELECT *, if(json_valid(raw_line), raw_line, 'null') AS document FROM {lines}),
+members AS MATERIALIZED (
+    SELECT line_id, file_name, raw_line, origin, json_type(status) AS kind,
+           json_type(status, {paths}) AS types, json_extract_string(status, {paths}) AS texts
+    FROM (SELECT *, 'line' AS origin, CAST(document AS JSON) AS status FROM documents
+          UNION ALL SELECT *, 'embedded', json_extract(document, '$.retweeted_status') FROM documents)
+),
 statuses AS MATERIALIZED (
     SELECT line_id, file_name, raw_line, origin, struct_pack({tweet}) AS tweet, struct_pack({author}) AS author,
-           CASE WHEN json_type(status) IS DISTINCT FROM 'OBJECT' THEN 'not_object'
+           CASE WHEN kind IS DISTINCT FROM 'OBJECT' THEN 'not_object'
                 WHEN NOT ({has_keys}) THEN 'missing_key'
                 WHEN {_value("created_at")} IS NULL OR {_value("user.created_at")} IS NULL THEN 'bad_time'
                 WHEN NOT ({has_types}) THEN 'bad_value' END AS reason
-    FROM (SELECT *, 'line' AS origin, CAST(document AS JSON) AS status FROM documents
-          UNION ALL SELECT *, 'embedded', json_extract(document, '$.retweeted_status') FROM documents)
+    FROM members
 ),
 checked AS (
     SELECT *, trim(raw_line, ' ' || chr(9)) = '' AS blank, reason IS NOT NULL AND NOT blank AS rejected

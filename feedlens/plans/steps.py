@@ -244,6 +244,7 @@ def agg_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_post_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each of the top 100 hits with every page of the list of its author's hits."""
     shown = top_k(spark, data_dir).select("rank", "tweet_id", "user_id")
+    # The broadcast side is those 100 rows.
     pages = agg_author_posts(spark, data_dir).join(F.broadcast(shown), "user_id")
     return pages.select(*shown.columns, "page_no", "entries")
 

@@ -24,8 +24,11 @@ def stream_tweets_within_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     sandbox = Sandbox(spark, data_dir)
     output = sandbox.path("tweets")
     filesystem.make_folder(spark, output)
+    # Every batch commits every state partition, and they cannot be merged, so there is one per core.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     for feed in sandbox.deliveries():
-        follow_tweets_within_delay(spark, feed.path, output, sandbox.path("checkpoint")).awaitTermination()
+        follow_tweets_within_delay(session, feed.path, output, sandbox.path("checkpoint")).awaitTermination()
     return spark.read.schema(schema_of(TWEETS)).parquet(output)
 
 

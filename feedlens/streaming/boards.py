@@ -90,6 +90,7 @@ class TopTweets:
         last = board.select("rank", "retweet_count", "tweet_id").orderBy(F.desc("rank")).first()
         if last is None:
             return False
+        # Two lists of at most size + reserve ids.
         contenders = F.broadcast(board.select("tweet_id").union(self._ranked(latest).select("tweet_id")))
         # Below the old board's last place, an original that is on neither list might come first.
         count = F.col("retweet_count")

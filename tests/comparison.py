@@ -16,10 +16,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the data folder."""
     connection = duckdb.connect()
     connection.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
+    for name, fields in TABLES.items():
         path = table_path(data_dir, name)
-        if os.path.exists(path):
-            connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+        files = f"{path}/*.parquet" if os.path.isdir(path) else path
+        connection.execute(f"CREATE VIEW {name} AS SELECT {', '.join(fields)} FROM read_parquet('{files}')")
     return connection
 
 

@@ -142,7 +142,7 @@ def test_the_environment_names_the_store_and_bad_requests_are_logged(spark, smal
     with caplog.at_level(logging.WARNING):
         answers = search_batch(configured_store(spark), requests_frame(spark, [request(1, metric="likes"), request(2)]))
     assert set(values(answers, "request_id")) == {2}
-    assert "unknown_metric, such as request 1" in caplog.text
+    assert "request 1: unknown_metric" in caplog.text
 
 
 def test_saved_answers_outlast_a_restart_but_not_an_import(spark, tmp_path):

@@ -6,6 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedlens.operators.parsing import parse_lines
+from feedlens.plans.steps import project_tweets
+from feedlens.plans.streams import stream_tweets_within_delay
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
 from feedlens.sources.tables import Table
@@ -146,3 +148,13 @@ def test_the_watermarked_stream_drops_replays_and_what_is_too_late(spark, tmp_pa
         write_lines(tmp_path / "feed" / f"{number}.jsonl", lines)
         follow_tweets_within_delay(spark, *folders).awaitTermination()
     assert values(spark.read.parquet(folders[1]), "tweet_id") == [1, 2]
+
+
+def test_the_watermarked_stream_keeps_every_tweet_that_is_on_time(spark, odd_data):
+    newest, on_time, valid = None, set(), set()
+    for _, tweet_id, created_at in rows(project_tweets(spark, odd_data), "line_id", "tweet_id", "created_at"):
+        newest = max(newest or created_at, created_at)
+        valid.add(tweet_id)
+        if newest - created_at < timedelta(hours=6):
+            on_time.add(tweet_id)
+    assert on_time <= set(values(stream_tweets_within_delay(spark, odd_data), "tweet_id")) <= valid
