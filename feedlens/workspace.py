@@ -1,17 +1,23 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.sources import filesystem
 
+# A written table is never computed again, so the shuffle files behind it can go at once.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -44,8 +50,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with session_settings(spark, _DROP_SHUFFLE_FILES):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _scratch_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if path := _scratch_paths.pop(table, None):
+            filesystem.remove_folder(table.sparkSession, path)
 
 
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -61,6 +80,19 @@ def materialize_counting(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measures["row_count"]
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in Spark's cache for the length of a ``with`` block."""
