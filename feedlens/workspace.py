@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 from uuid import uuid4
@@ -17,6 +18,7 @@ from feedlens.sources import filesystem
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,8 +41,10 @@ def _own_folder(spark: SparkSession, parent: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path inside the shared folder. What is written there lasts until the application ends."""
-    return f"{_own_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    """An unused path inside the shared folder. It lasts until the application or the :func:`scratch_scope` ends."""
+    path = f"{_own_folder(spark, shared_folder(spark))}/{uuid4().hex}"
+    _scope.get([]).append(path)
+    return path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -67,6 +71,28 @@ def release(*tables: DataFrame) -> None:
             filesystem.remove_folder(table.sparkSession, path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders made within a ``with`` block when it ends.
+
+    The block gets a function like :func:`materialize`, for the results that are to outlive it.
+    """
+    outer, made = _scope.get([]), []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        table = materialize(rows)
+        outer.append(made.pop())
+        return table
+
+    token = _scope.set(made)
+    try:
+        yield keep
+    finally:
+        _scope.reset(token)
+        for path in made:
+            filesystem.remove_folder(spark, path)
+
+
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate the named aggregates during the same pass."""
     observation = Observation()
