@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedlens.llm.common.arrays import list_array
 from feedlens.llm.common.batches import as_bytes, text_slices
 from feedlens.llm.decontamination.postings import Phrases, Segment
-from feedlens.workspace import materialize, scratch_folder
+from feedlens.workspace import materialize, scratch_folder, scratch_scope
 
 _SEGMENT = "doc_ids array<long>, lengths array<long>, terms binary, frequencies binary, gaps binary"
 _MATCH = "segment long, row long, doc_id long, item_id string, start long, end long"
@@ -105,8 +105,8 @@ class PositionalIndex:
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **search) -> DataFrame:
     """The rows of ``documents`` whose ``doc_id`` has no match of any item. Rows without an id stay."""
-    contaminated = PositionalIndex.build(documents).matches(items, **search).select("doc_id").distinct()
-    leaked = materialize(contaminated)
+    with scratch_scope(documents.sparkSession) as keep:
+        leaked = keep(PositionalIndex.build(documents).matches(items, **search).select("doc_id").distinct())
     return documents.join(leaked, documents["doc_id"] == leaked["doc_id"], "left_anti")
 
 

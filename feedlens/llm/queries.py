@@ -9,14 +9,23 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.llm.chat import rotate_perspectives
 from feedlens.llm.decontamination.index import PositionalIndex
+from feedlens.llm.language.identification import identify_languages, train_languages
+from feedlens.llm.near_duplicates.classes import duplicate_classes
 from feedlens.llm.pieces.encoding import decode_pieces, encode_pieces
 from feedlens.llm.pieces.model import PieceModel
+from feedlens.llm.pii.detection import find_pii, train_pii
+from feedlens.llm.pii.examples import made_up_examples
+from feedlens.llm.quality.classifier import score_quality, train_quality
 from feedlens.llm.quality.rules import judge_quality, learn_quality_rules
 from feedlens.llm.repeats.removal import remove_repeats
+from feedlens.llm.toxicity import score_toxicity, train_toxicity
 from feedlens.sources.dataset import table_path
 from feedlens.workspace import use_all_cores
 
+DECISION_THRESHOLD = 0.7
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -41,6 +50,15 @@ def _list_digest(values: Column) -> Column:
     return F.sha2(F.array_join(values.cast("array<string>"), ","), 256)
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as pieces and decode it again."""
     model = default_piece_model()
@@ -64,6 +82,34 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's certain spans of personal data, counted by kind, and all its spans as ``kind:start:end``."""
+
+    def written(spans: Column) -> Column:
+        return F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    certain = F.filter("spans", lambda span: span["certain"])
+    return find_pii(_documents(spark, data_dir), train_pii(made_up_examples(spark))).select(
+        "doc_id",
+        *map(count_of, ("email", "ip", "card", "phone")),
+        _list_digest(written(certain)).alias("base_sha256"),
+        F.array_join(written(F.col("spans")), ",").alias("spans"),
+    )
+
+
+def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation rendered once per participant, with the loss mask over that participant's turns."""
+    return rotate_perspectives(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, named after its least member."""
+    return duplicate_classes(_documents(spark, data_dir))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's word statistics, and whether the rules learned from the quality labels keep it."""
     documents = read_corpus_table(spark, data_dir, "documents")
@@ -83,3 +129,26 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         _list_digest(F.col("item_ids")).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language as its words tell it, learned from three quarters of the documents."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)
+    model = train_languages(documents, documents.where(~held_out).selectExpr("doc_id", "lang AS label"))
+    return identify_languages(use_all_cores(documents), model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", F.size("segments").alias("n_segments")
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being toxic, learned from two thirds of the labels."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(3, 1)
+    model = train_toxicity(documents, read_labels(spark, data_dir, "toxic").where(~held_out))
+    return _decisions(score_toxicity(use_all_cores(documents), model), held_out)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good, learned from three quarters of the labels."""
+    documents, held_out = read_corpus_table(spark, data_dir, "documents"), _in_fold(4, 2)
+    model = train_quality(documents, read_labels(spark, data_dir, "quality").where(~held_out), metadata=["n_chars"])
+    return _decisions(score_quality(use_all_cores(documents), model), held_out)
