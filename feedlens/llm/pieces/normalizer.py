@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from feedlens.llm.common.arrays import ranges
+from feedlens.llm.common.arrays import offsets_of, ranges
 
 SPACE_MARK = "▁".encode()
 _SPACE = ord(" ")
@@ -27,8 +27,11 @@ class CharacterMap:
         self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + size)
         self._terminators = np.flatnonzero(self._replacements == 0)
 
-    def rewrite(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Apply the longest rule at each character, left to right. Return the bytes and their source offsets."""
+    def rewrite(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+        """Apply the longest rule at each character, left to right.
+
+        Return the new bytes, their source offsets, and how much of the source's start became plain spaces.
+        """
         matched, addresses = self._longest_rules(data, starts)
         widths = np.diff(starts, append=len(data))
         free = np.ones(len(starts), bool)
@@ -41,7 +44,8 @@ class CharacterMap:
         output, from_rule = np.empty(sizes.sum(), np.uint8), np.repeat(replaced, sizes)
         output[from_rule] = self._replacements[ranges(addresses, sizes[replaced])]
         output[~from_rule] = data[ranges(starts[~replaced], sizes[~replaced])]
-        return output, np.repeat(starts, sizes)
+        is_space = (sizes == 1) & (np.append(output, 0)[offsets_of(sizes)[:-1]] == _SPACE)
+        return output, np.repeat(starts, sizes), starts[~is_space].min(initial=len(data))
 
     def _longest_rules(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Walk the trie from all ``starts`` at once. A length of zero means that no rule applies."""
@@ -75,9 +79,10 @@ class Normalizer:
         data = np.frombuffer(text, np.uint8)
         starts_character = (data & 0xC0) != 0x80
         if self.character_map:
-            data, sources = self.character_map.rewrite(data, np.flatnonzero(starts_character))
+            data, sources, indent = self.character_map.rewrite(data, np.flatnonzero(starts_character))
         else:
             sources = np.maximum.accumulate(np.arange(len(data), dtype=np.int32) * starts_character)
+            indent = len(text) - len(text.lstrip(b" "))
         if self.squeeze_spaces:
             spaces = data == _SPACE
             kept = ~(spaces & np.append(True, spaces)[:-1])
@@ -85,7 +90,8 @@ class Normalizer:
         sources = np.append(np.repeat(sources, np.where(data == _SPACE, len(SPACE_MARK), 1)), len(text))
         marked = data.tobytes().replace(b" ", SPACE_MARK)
         if self.add_prefix and text:
-            marked, sources = SPACE_MARK + marked, np.append(sources[:1].repeat(len(SPACE_MARK)), sources)
+            start = indent if self.squeeze_spaces else 0
+            marked, sources = SPACE_MARK + marked, np.append([start] * len(SPACE_MARK), sources)
         if self.squeeze_spaces:
             marked = marked.decode().rstrip(SPACE_MARK.decode()).encode()
         return marked, sources[: len(marked) + 1]
