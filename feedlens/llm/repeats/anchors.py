@@ -2,7 +2,7 @@
 
 A *window* is a string of the least length that counts as a repeat. Its *anchor* is the shorter string inside it that
 starts with the least hash, so equal windows have equal anchors at equal offsets. Consecutive windows with the same
-anchor form a *stretch*. If an anchor occurs once in the corpus, no window of its stretch can occur twice.
+anchor form a *stretch*. If only one document has an anchor, no other has a window of its stretch.
 """
 
 from collections.abc import Iterator
@@ -20,7 +20,7 @@ from feedlens.llm.repeats.records import DEALT, Blocks, by_bucket, gathered, int
 SLICE_BYTES = 1 << 17
 
 _OCCURRENCES = Blocks(width=24, by_column=True)
-_KNOWN_TO_REPEAT = 0
+_KNOWN_TO_BE_SHARED = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Stretches:
 
 
 def anchor_length(window: int) -> int:
-    """About two thirds of a window: a shorter anchor repeats more often by chance, a longer one is needed more often."""
+    """About two thirds of a window: shorter anchors repeat more often by chance, longer ones lie more densely."""
     return max(8, window * 2 // 3 // 8 * 8)
 
 
@@ -65,7 +65,7 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
 
 
 def repeated_anchors(documents: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    """For each ``doc_id`` that has any, the offsets of the ``anchors`` whose fingerprint occurs twice in the corpus.
+    """For each ``doc_id`` that has any, the offsets of the ``anchors`` whose fingerprint another document has too.
 
     A clash of fingerprints only lets a needless suffix through.
     """
@@ -85,22 +85,35 @@ def repeated_anchors(documents: DataFrame, window: int, bucket_bytes: int) -> Da
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in gathered(map(occurrences, text_slices(batches, SLICE_BYTES))):
             fingerprints, ids, offsets = rows.T
-            # What repeats within this task needs no bucket of its own, so a hot anchor sends only two rows to it.
-            order = np.argsort(fingerprints)
-            surplus = order[2:][fingerprints[order[2:]] == fingerprints[order[:-2]]]
+            order, shared = _shared(fingerprints, ids)
+            # What is shared within this task is marked and sent anywhere, so a hot anchor sends one row to its bucket.
+            surplus = order[shared & ~starts_run(fingerprints[order])]
             targets = fingerprints % buckets
-            targets[surplus], fingerprints[surplus] = (ids[surplus] + surplus // 1024) % buckets, _KNOWN_TO_REPEAT
+            targets[surplus] = (ids[surplus] + surplus // 1024) % buckets
+            offsets[order[shared]] |= _KNOWN_TO_BE_SHARED
             yield _OCCURRENCES.deal(integer_bytes(fingerprints, ids, offsets), targets)
 
     def keep_repeated(dealt: pa.Table) -> pa.Table:
         fingerprints, ids, offsets = integers(_OCCURRENCES.unpack(dealt["records"]))
-        order = np.argsort(fingerprints)
-        new = starts_run(fingerprints[order])
-        repeated = order[~(new & np.append(new[1:], True)) | (fingerprints[order] == _KNOWN_TO_REPEAT)]
+        order, shared = _shared(fingerprints, ids, known=offsets >= _KNOWN_TO_BE_SHARED)
+        repeated = order[shared]
         repeated = repeated[np.argsort(ids[repeated])]
         holders, counts = np.unique(ids[repeated], return_counts=True)
-        return pa.table({"doc_id": holders, "anchors": list_array(offsets[repeated].astype(np.int32), counts)})
+        offsets = (offsets[repeated] % _KNOWN_TO_BE_SHARED).astype(np.int32)
+        return pa.table({"doc_id": holders, "anchors": list_array(offsets, counts)})
 
     shuffled = by_bucket(documents.mapInArrow(deal, DEALT), buckets)
     parts = shuffled.applyInArrow(keep_repeated, "doc_id long, anchors array<int>")
     return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+
+
+def _shared(
+    fingerprints: np.ndarray, ids: np.ndarray, known: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the fingerprints, and in that order whether each is in two documents or ``known`` to be."""
+    order = np.argsort(fingerprints)
+    new = starts_run(fingerprints[order])
+    group, proof = np.cumsum(new) - 1, starts_run(ids[order]) & ~new
+    shared = np.zeros(len(order), bool)
+    shared[group[proof if known is None else proof | known[order]]] = True
+    return order, shared[group]

@@ -25,7 +25,7 @@ from feedlens.llm.common.batches import as_bytes, bounded_slices, text_slices, w
 from feedlens.llm.repeats.anchors import SLICE_BYTES, anchor_length, find_stretches, repeated_anchors
 from feedlens.llm.repeats.records import integer_bytes, integers
 from feedlens.llm.repeats.suffix_array import Batches, sort_suffixes
-from feedlens.workspace import materialize
+from feedlens.workspace import materialize, release, scratch_scope
 
 _SPANS = "doc_id long, digest long, spans array<long>"
 _RECORDS_AT_ONCE = 1 << 16
@@ -43,27 +43,33 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, bucket_bytes: int
         raise ValueError("min_bytes must lie between 8 and 512.")
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     # The digest tells different texts under one id apart.
-    rows = texts.withColumn("digest", F.xxhash64("text"))
-    anchors = materialize(repeated_anchors(texts.where("doc_id IS NOT NULL"), min_bytes, bucket_bytes))
-
-    sparse, dense = _Layout(min_bytes, min_bytes - anchor_length(min_bytes)), _Layout(min_bytes, 0)
-    stretches = sort_suffixes(rows.join(anchors, "doc_id"), sparse.at_anchors, *sparse.widths, bucket_bytes)
-    windows = sort_suffixes(stretches.buckets, stretches.scan(sparse.undecided_windows), *dense.widths, bucket_bytes)
-
-    whole = stretches.buckets.mapInArrow(stretches.scan(sparse.repeated_spans), _SPANS)
-    partial = windows.buckets.mapInArrow(windows.scan(dense.repeated_spans), _SPANS)
-    spans = whole.union(partial).groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    rows = texts.withColumn("digest", F.hash("text").cast("long"))
+    with scratch_scope(documents.sparkSession) as keep:
+        spans = keep(_repeated_spans(rows.where("doc_id IS NOT NULL"), min_bytes, bucket_bytes))
     fields = "n_bytes long, removed array<struct<start long, end long>>, kept binary"
     cut = with_computed(rows.join(spans, ["doc_id", "digest"], "left"), _cut_out, fields, "text", "spans")
     return cut.select("doc_id", "n_bytes", "removed", "kept")
 
 
+def _repeated_spans(rows: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+    anchors = materialize(repeated_anchors(rows.select("doc_id", "text"), window, bucket_bytes))
+    sparse, dense = _Layout(window, window - anchor_length(window)), _Layout(window, 0)
+
+    stretches = sort_suffixes(rows.join(anchors, "doc_id"), sparse.at_anchors, *sparse.widths, bucket_bytes)
+    whole = materialize(stretches.buckets.mapInArrow(stretches.scan(sparse.repeated_spans), _SPANS))
+
+    windows = sort_suffixes(stretches.buckets, stretches.scan(sparse.undecided_windows), *dense.widths, bucket_bytes)
+    partial = materialize(windows.buckets.mapInArrow(windows.scan(dense.repeated_spans), _SPANS))
+    release(windows.buckets)
+    return whole.union(partial).groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+
+
 @dataclass(frozen=True)
 class _Layout:
     """A suffix as a record.
 
     Its key is up to ``window`` bytes from its start, up to ``context`` bytes before that, and how many of each are
-    unused. The document's id, the text's digest and the suffix's offset follow.
+    unused. The document's id follows, and then the suffix's *place*: ``digest << 32 | offset``.
     """
 
     window: int
@@ -75,7 +81,7 @@ class _Layout:
 
     @property
     def widths(self) -> tuple[int, int]:
-        return self.key_width + 24, self.key_width
+        return self.key_width + 16, self.key_width
 
     def at_anchors(self, batches: Batches) -> Iterator[np.ndarray]:
         """The suffixes at the listed ``anchors`` of each text, each with the bytes of its stretch."""
@@ -87,14 +93,15 @@ class _Layout:
             around = sliding_window_view(np.pad(found.data, (self.context, 0)), self.context + self.window)
             for part in np.array_split(chosen, len(chosen) // _RECORDS_AT_ONCE + 1):
                 text, anchor = found.text[part], found.anchor[part]
-                place = batch["doc_id"].to_numpy()[text], batch["digest"].to_numpy()[text], anchor - found.offsets[text]
+                places = batch["digest"].to_numpy()[text] << 32 | (anchor - found.offsets[text])
                 unused = self.context - (anchor - found.first[part]), anchor - found.last[part]
-                yield self._records(around[anchor], np.stack(unused, axis=1), place)
+                yield self._records(around[anchor], np.stack(unused, axis=1), batch["doc_id"].to_numpy()[text], places)
 
     def repeated_spans(self, suffixes: np.ndarray, own: slice) -> Batches:
         """The spans of the suffixes whose key an earlier document has, as ``start << 32 | end``, per text."""
         repeated = suffixes[own][self._in_earlier_document(suffixes)[own]]
-        ids, digests, offsets = integers(repeated[:, self.key_width :])
+        ids, places = integers(repeated[:, self.key_width :])
+        digests, offsets = places >> 32, places & 0xFFFFFFFF
         before, after = self._unused(repeated)
         spans = (offsets - self.context + before) << 32 | (offsets + self.window - after)
         order = np.lexsort((digests, ids))
@@ -114,19 +121,19 @@ class _Layout:
         for part in bounded_slices(counts, _RECORDS_AT_ONCE):
             stretch, shift = owners(counts[part]), ranges(before[part], counts[part])
             in_text_order = np.roll(stretches[part, : self.window + self.context], self.context, axis=1)
-            ids, digests, offsets = integers(stretches[part, self.key_width :])[:, stretch]
+            ids, places = integers(stretches[part, self.key_width :])[:, stretch]
             content = sliding_window_view(in_text_order, self.window, axis=1)[stretch, shift]
-            place = ids, digests, offsets - self.context + shift
-            yield _Layout(self.window, 0)._records(content, np.zeros((len(content), 2), np.int64), place)
+            unused = np.zeros((len(content), 2), np.int64)
+            yield _Layout(self.window, 0)._records(content, unused, ids, places - self.context + shift)
 
-    def _records(self, around: np.ndarray, unused: np.ndarray, place: tuple[np.ndarray, ...]) -> np.ndarray:
+    def _records(self, around: np.ndarray, unused: np.ndarray, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
         length = self.context + self.window
         columns, unused = np.arange(length, dtype=np.int16), unused.astype(np.int16)
         used = around * ((columns >= unused[:, :1]) & (columns < length - unused[:, 1:]))
         records = np.zeros((len(around), self.widths[0]), np.uint8)
         records[:, :length] = np.roll(used, -self.context, axis=1)
         records[:, length : length + 2] = unused
-        records[:, self.key_width :] = integer_bytes(*place)
+        records[:, self.key_width :] = integer_bytes(ids, places)
         return records
 
     def _unused(self, suffixes: np.ndarray) -> np.ndarray:

@@ -84,7 +84,8 @@ def sort_suffixes(
 ) -> SuffixArray:
     """Sort the records that ``suffixes_of`` makes from each partition of ``source`` into buckets of similar size.
 
-    Three records per bucket are collected: its splitter and its two ends.
+    Three records per bucket are collected: its splitter and its two ends. If ``source`` is a scratch table, it is
+    released before the shuffle begins.
     """
     context, blocks = source.sparkSession.sparkContext, Blocks(width)
     sampled_share = _SAMPLES_PER_BUCKET * width / bucket_bytes
@@ -92,12 +93,13 @@ def sort_suffixes(
     def store(batches: Batches) -> Batches:
         for records in gathered(suffixes_of(batches)):
             sample = records[np.random.default_rng(len(records)).random(len(records)) < sampled_share]
-            row = {"records": blocks.pack(records), "size": records.nbytes, "sample": [each.tobytes() for each in sample]}
+            row = {"records": blocks.pack(records), "size": records.nbytes, "sample": list(map(bytes, sample))}
             types = {"records": pa.binary(), "size": pa.int64(), "sample": pa.list_(pa.binary())}
             yield pa.RecordBatch.from_pylist([row], pa.schema(types))
 
     stored = source.mapInArrow(store, "records binary, size long, sample array<binary>")
     unsorted, total = materialize_measuring(stored, size=F.sum("size"))
+    release(source)
     splitters = context.broadcast(np.array(_splitters(unsorted, -(-(total["size"] or 0) // bucket_bytes)), f"S{width}"))
 
     def deal(batches: Batches) -> Batches:
@@ -115,7 +117,7 @@ def sort_suffixes(
     buckets = materialize(shuffled.applyInArrow(sort_bucket, f"{DEALT}, first binary, last_key binary"))
     release(unsorted)
     ends = sorted(buckets.select("bucket", "first", "last_key").collect())
-    return SuffixArray(buckets.select("bucket", "records"), context.broadcast(_neighbours(ends, key_width)), blocks)
+    return SuffixArray(buckets, context.broadcast(_neighbours(ends, key_width)), blocks)
 
 
 def _splitters(unsorted: DataFrame, buckets: int) -> list[bytes]:
