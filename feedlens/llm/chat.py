@@ -69,7 +69,8 @@ def _rendering(turns: Column, perspective: Column, template: ChatTemplate) -> Co
     def block(turn: Column) -> Column:
         user = F.concat(F.lit("user name="), F.regexp_replace(turn["speaker"], r"\s", "_"))
         role = F.when(turn["speaker"] == perspective, "assistant").when(turn["speaker"] == template.system, "system")
-        return F.concat(F.lit(template.start), role.otherwise(user), F.lit("\n"), turn["text"], F.lit(f"{template.end}\n"))
+        header = F.concat(F.lit(template.start), role.otherwise(user), F.lit("\n"))
+        return F.concat(header, turn["text"], F.lit(f"{template.end}\n"))
 
     def mask(borders: Column) -> Column:
         def span(turn: Column, index: Column) -> Column:

@@ -60,7 +60,8 @@ def train_languages(
     Labelled documents are in one language each. To learn transitions, their words are cut into runs of ``mean_run``
     words on average, and the runs are shuffled into code-switched sequences. Without labels, all texts are ``und``.
     """
-    sample = labelled_sample(documents, labels, bound).toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    sample = labelled_sample(documents, labels, bound).toArrow()
+    sample = sample.sort_by([("doc_id", "ascending"), ("text", "ascending")])
     given = [str(label) for label in sample["label"].to_pylist()]
     languages = sorted(set(given)) or [UNDETERMINED]
     count = len(languages)

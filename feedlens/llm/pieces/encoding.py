@@ -65,7 +65,7 @@ class _WordPieces(dict):
         return ids
 
     def of_text(self, normalized: bytes) -> np.ndarray:
-        """The ids of a whole text. If no piece reaches across a word's start, no merge can, so words are independent."""
+        """The ids of a whole text. If no piece reaches across a word's start, no merge does either."""
         spaced = normalized.replace(SPACE_MARK, b" ")
         words = [spaced] if self._crosses_words else _WORD.findall(spaced)
         return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)

@@ -186,13 +186,15 @@ def features_of(candidate: Column) -> Column:
     def by_kind(tests: dict[str, Column]) -> Column:
         return F.coalesce(*(F.when(kind == name, test) for name, test in tests.items()), F.lit(False))
 
-    near = r"(?![a-z])\W*(?:\w+\W+){0,3}$"
+    def announced_by(words: str) -> Column:
+        return candidate["before"].rlike(rf"(?iu)(?<![a-z])(?:{words})(?![a-z])\W*(?:\w+\W+){{0,3}}$")
+
     features = [
         *(F.regexp_count(candidate[part], F.lit(pattern)) for part, pattern in _PATTERN_FEATURES.values()),
         *(kind == name for name in KINDS),
         F.length(value),
         share(F.length(_digits(value)), F.length(value)),
-        by_kind({name: candidate["before"].rlike(f"(?iu)(?<![a-z])(?:{words}){near}") for name, words in _CUES.items()}),
+        by_kind({name: announced_by(words) for name, words in _CUES.items()}),
         by_kind({"card": _is_card(value), "ip": _is_ipv4(value), "phone": _is_phone(value), "iban": _is_iban(value)}),
     ]
     return F.array(*(feature.cast("double") for feature in features))

@@ -81,10 +81,11 @@ def find_pii(documents: DataFrame, model: PiiModel) -> DataFrame:
         probability = F.coalesce(model.calibration.of_column(margin), F.lit(1.0)).alias("probability")
         return F.struct(*(candidate[field].alias(field) for field in ("start", "end", "kind", "certain")), probability)
 
-    accepted = F.filter(
-        F.zip_with(name, margins, rated), lambda span: span["certain"] | (span["probability"] >= thresholds[span["kind"]])
-    )
-    spans = _sorted_by(_outermost(accepted), lambda span: [span["start"], F.array_position(F.lit([*KINDS]), span["kind"])])
+    def is_accepted(span: Column) -> Column:
+        return span["certain"] | (span["probability"] >= thresholds[span["kind"]])
+
+    accepted = _outermost(F.filter(F.zip_with(name, margins, rated), is_accepted))
+    spans = _sorted_by(accepted, lambda span: [span["start"], F.array_position(F.lit([*KINDS]), span["kind"])])
     with_candidates = with_fields_once(documents, F.struct(described.alias(name)))
     return with_fields_once(with_candidates, F.struct(spans.alias("spans"))).drop(name)
 

@@ -30,6 +30,7 @@ _PHONE_CUES = "call ", "phone: ", "Tel. ", "call me at ", "my mobile number is "
 _SECRET_CUES = 'token = "', "password: ", "API_KEY=", "secret: '", "Bearer ", 'api key = "', "pwd="
 _NUMBER_CUES = "order ", "invoice no. ", "serial: ", "tracking number ", "ISBN ", "part ", "ref ", "total "
 _DIGEST_CUES = "commit ", "sha256: ", 'checksum = "', "md5=", "uuid "
+_NAME_CUES = "note: ", 'name = "', "path=", "https:/", ""
 _NO_CUE = ("",) * 6
 
 
@@ -56,8 +57,8 @@ _Format = str | Callable[[Random], str]
 _CASES: tuple[tuple[str | None, tuple[_Format, ...], tuple[str, ...]], ...] = (
     ("email", ("<w> [at] <w> [dot] com", "<w>.<w>(at)<w>.org", "<w>{at}<w> dot net"), ("mail ", "write to ", "", "")),
     ("email", ("<w> @ <w>.com",), ("email: ", "contact ", "reach me at ")),
-    ("ip", ("2001:db8:<x4>::<x3>", "<x4>:<x4>:<x3>:<x4>:<x2>:<x4>:<x4>:<x4>", "1<d2>[.]<d2>[.]<d1>[.]<d2>"), ("ip ", "")),
-    ("ip", ("1<d2>.<d2>.1<d2>.<d2>", "<d2>.1<d2>.<d2>.1<d2>"), ("server ", "", "")),
+    ("ip", ("2001:db8:<x4>::<x3>", "<x4>:<x4>:<x3>:<x4>:<x2>:<x4>:<x4>:<x4>"), ("ip ", "")),
+    ("ip", ("1<d2>.<d2>.1<d2>.<d2>", "<d2>.1<d2>.<d2>.1<d2>", "1<d2>[.]<d2>[.]<d1>[.]<d2>"), ("server ", "", "")),
     ("card", (_card,), _CARD_CUES + _NO_CUE),
     ("card", (_not_a_card,), _CARD_CUES),
     ("phone", ("(<n3>) 555-<d4>", "<n3>-555-<d4>", "<n3>.555.<d4>", "+1 (<n3>) 555-<d4>"), _PHONE_CUES + _NO_CUE),
@@ -71,9 +72,9 @@ _CASES: tuple[tuple[str | None, tuple[_Format, ...], tuple[str, ...]], ...] = (
     (None, (_not_a_card,), _NO_CUE),
     (None, ("<d3>-<d3>-<d4>", "<d3>-<d2>-<d4>", "<d4>-<d4>", "<U20>"), _NUMBER_CUES),
     (None, ("20<d2>-0<d1>-1<d1>", "1<d1>.0<d1>.19<d2>", "19<d2>-20<d2>", "1<d1>:<d2>:<d2>"), ("date: ", "on ", "")),
-    (None, ("<d2> <d3> <d3>", "<d4>.<d2>", "+<d2>.<d2>", "<d2>.<d1>.<n4>.<d3>", "<d2> <d2> <d2>"), ("version ", "", "")),
+    (None, ("<d2> <d3> <d3>", "<d4>.<d2>", "+<d2>.<d2>", "<d2>.<d1>.<n4>.<d3>", "<d2> <d2> <d2>"), ("version ", "")),
     (None, ("<x40>", "<x32>", "<x64>", "<x8>-<x4>-<x4>-<x4>-<x12>"), _DIGEST_CUES + _NO_CUE[:3]),
-    (None, ("<w><w>", "<w>_<w>_<w>_<d2>", "/<w>/<w>/<d4>/<w>", "<w>(<w>)"), ("note: ", 'name = "', "path=", "https:/", "")),
+    (None, ("<w><w>", "<w>_<w>_<w>_<d2>", "/<w>/<w>/<d4>/<w>", "<w>(<w>)"), _NAME_CUES),
     (None, ("<w> @ <d1>.<d2>", "<w> @ <w>.<w>"), _NO_CUE),
 )
 
@@ -82,7 +83,8 @@ def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = 0) ->
     """``count`` sentences as :data:`ANNOTATED`, each with one value or one look-alike."""
     random = Random(seed)
     sentences = json.dumps([_sentence(random, *_CASES[index % len(_CASES)]) for index in range(count)])
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(sentences), f"array<struct<{ANNOTATED}>>")))
+    parsed = F.from_json(F.lit(sentences), f"array<struct<{ANNOTATED}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(parsed))
 
 
 def _sentence(random: Random, kind: str | None, formats: tuple[_Format, ...], cues: tuple[str, ...]) -> dict:

@@ -29,9 +29,9 @@ def test_each_participant_becomes_the_assistant_in_turn(spark):
 
 
 def test_parts_of_long_and_odd_conversations_join_to_the_whole(spark, at_scale):
-    random = Random(0)
+    random, texts = Random(0), ODD_TEXTS[:10]
     turns = [
-        (random.choice((None, 1, 1, number % 40)), random.choice((None, *range(50))), role, random.choice(ODD_TEXTS[:10]))
+        (random.choice((None, 1, 1, number % 40)), random.choice((None, *range(50))), role, random.choice(texts))
         for number, role in enumerate(random.choices(["a", "b", "c", "system", None], k=1500))
     ]
     turns += [*turns[:20], (77, 0, "system", "alone"), (78, 0, "a", ODD_TEXTS[-1])]
@@ -41,8 +41,8 @@ def test_parts_of_long_and_odd_conversations_join_to_the_whole(spark, at_scale):
     for conv_id, said in conversations.items():
         said = [turn[2:] for turn in sorted(said)]
         for own in {role for role, _ in said} - {"system"}:
-            headers = {own: "assistant", "system": "system"}
-            blocks = (f"<|im_start|>{headers.get(role, f'user name={role}')}\n{text}<|im_end|>\n" for role, text in said)
+            headers = {role: f"user name={role}" for role, _ in said} | {own: "assistant", "system": "system"}
+            blocks = (f"<|im_start|>{headers[role]}\n{text}<|im_end|>\n" for role, text in said)
             expected[conv_id, own] = ["".join(blocks), [f"{text}<|im_end|>" for role, text in said if role == own]]
 
     given = with_columns_named(frame(spark, TURNS, turns), "part", "mask", "count", "conversation")

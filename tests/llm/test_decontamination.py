@@ -56,6 +56,7 @@ def test_a_stored_index_answers_later_searches_without_the_texts(spark, tmp_path
 
 def test_only_contaminated_rows_are_dropped(spark):
     given = with_columns_named(documents(spark, ["a leak", "clean", None]), "item_id")
-    assert rows(drop_contaminated(given, benchmark(spark, [(1, "leak")]))) == [(1, "clean", "extra"), (2, None, "extra")]
+    kept = drop_contaminated(given, benchmark(spark, [(1, "leak")]))
+    assert rows(kept) == [(1, "clean", "extra"), (2, None, "extra")]
     assert values(drop_contaminated(given, benchmark(spark, [])), "doc_id") == [0, 1, 2]
     assert values(drop_contaminated(given.where("text IS NULL"), benchmark(spark, [(1, "leak")])), "doc_id") == [2]

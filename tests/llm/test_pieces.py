@@ -19,7 +19,8 @@ def with_character_map(name: str, squeeze_spaces: bool) -> PieceModel:
         return bytes([tag, len(value) & 0x7F | 0x80, len(value) >> 7 & 0x7F | 0x80, len(value) >> 14]) + value
 
     compiled = (files("sentencepiece") / "package_data" / f"{name}.bin").read_bytes()
-    return PieceModel(PieceModel.read(TOKENIZER).proto + field(0x1A, field(0x12, compiled) + bytes([0x20, squeeze_spaces])))
+    normalizer = field(0x1A, field(0x12, compiled) + bytes([0x20, squeeze_spaces]))
+    return PieceModel(PieceModel.read(TOKENIZER).proto + normalizer)
 
 
 @pytest.mark.parametrize("character_map", [None, ("nmt_nfkc_cf", True), ("nfkc", False)])

@@ -75,7 +75,7 @@ def test_the_linear_time_margin_equals_the_sum_over_all_pairs():
     random = np.random.default_rng(0)
     machine = FactorizationMachine(0.5, random.normal(size=9), random.normal(size=(9, 4)))
     features, amounts = np.array([1, 4, 5, 8]), random.normal(size=4)
-    pairs = sum(x * y * machine.factors[i] @ machine.factors[j] for (i, x), (j, y) in combinations(zip(features, amounts), 2))
+    pairs = sum(one @ other for one, other in combinations(machine.factors[features] * amounts[:, None], 2))
     margins = machine.margins(SparseRows(features, amounts, np.array([0, 4, 0])))
     assert margins == pytest.approx([0.5, 0.5 + machine.weights[features] @ amounts + pairs, 0.5])
 

@@ -28,7 +28,8 @@ def data_folder(path, **tables):
 
 
 def given(folder, table, *columns):
-    return sorted(tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=columns).to_pylist())
+    stored = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns))
+    return sorted(tuple(row.values()) for row in stored.to_pylist())
 
 
 def test_digests_equal_those_of_the_plain_versions(spark, small_data):
@@ -36,20 +37,23 @@ def test_digests_equal_those_of_the_plain_versions(spark, small_data):
     ids, texts = zip(*documents)
 
     def assert_returns(query, columns, expected):
-        assert rows(query(spark, small_data), "doc_id", *columns.split()) == [(i, *row) for i, row in zip(ids, expected)]
+        found = rows(query(spark, small_data), "doc_id", *columns.split())
+        assert found == [(doc_id, *row) for doc_id, row in zip(ids, expected)]
 
     def listed(items):
         return plain.digest(",".join(map(str, items)))
 
     encoded = [(len(each), listed(each), plain.digest(library.decode(each))) for each in map(library.encode, texts)]
     assert_returns(queries.piece_round_trip, "n_tokens ids_sha256 decoded_sha256", encoded)
-    cut = [(sum(b - a for a, b in runs), len(runs), plain.digest(kept)) for runs, kept in plain.without_repeats(documents)]
+    cut = plain.without_repeats(documents)
+    cut = [(sum(end - start for start, end in runs), len(runs), plain.digest(kept)) for runs, kept in cut]
     assert_returns(queries.repeated_passages, "n_removed n_spans kept_sha256", cut)
     leaks = plain.contamination(texts, given(small_data, "benchmark", "item_id", "text"))
     leaks = [(words, hit, len(items), listed(items), hit > 0) for words, hit, items in leaks]
     assert_returns(queries.benchmark_contamination, "n_words n_hit n_items items_sha256 contaminated", leaks)
     spans = [[":".join(map(str, span)) for span in plain.certain_spans(text)] for text in texts]
-    assert_returns(queries.personal_data, "n_ip base_sha256", [(str(each).count("ip:"), listed(each)) for each in spans])
+    private = [(str(each).count("ip:"), listed(each)) for each in spans]
+    assert_returns(queries.personal_data, "n_ip base_sha256", private)
 
 
 @pytest.mark.parametrize(
