@@ -6,11 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from feedlens.jobs.importing import FolderImport, import_clean_files, import_feed, merge_feed
-from feedlens.jobs.saved_searches import SavedSearches
-from feedlens.jobs.searching import configured_store, search_batch, search_store
-from feedlens.operators.search import RESULT_LIMIT, SearchSpec
+from pyspark.sql import functions as F
+
+from feedlens.jobs.importing import FolderImport, StrictFolderImport, import_clean_files, import_feed, merge_feed
+from feedlens.jobs.indexed_search import EntitySearch, RankedSearch, WordSearch
+from feedlens.jobs.indexing import RetweetLookup
+from feedlens.jobs.saved_searches import SavedResults, SavedSearches
+from feedlens.jobs.searching import as_request, configured_store, search_batch, search_store
+from feedlens.operators.search import RESULT_LIMIT, SearchSpec, timeline_page
 from feedlens.plans.catalog import ready_made_queries
 from feedlens.schemas import METRICS, SEARCH_REQUESTS, schema_of
 from feedlens.session import build_session
@@ -22,11 +25,12 @@ from feedlens.streaming.runner import follow_feed
 
 
 def _store(spark: SparkSession, args: argparse.Namespace) -> Store:
+    layout = {"by_day": args.by_day, "user_format": args.user_format}
     if not (args.tweets or args.users):
-        return Store.in_folder(spark, args.store) if args.store else configured_store(spark)
+        return Store.in_folder(spark, args.store, **layout) if args.store else configured_store(spark)
     if args.store or not (args.tweets and args.users):
         raise ValueError("Give either --store, or both --tweets and --users")
-    return Store.at(spark, args.tweets, args.users)
+    return Store.at(spark, args.tweets, args.users, **layout)
 
 
 def _loaded_store(spark: SparkSession, args: argparse.Namespace) -> Store:
@@ -41,8 +45,10 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     plain = {"include_originals": args.originals, "quoted_literals": args.unquote, "fail_on_invalid": args.fail}
     if any(plain.values()) and (args.merge or args.strict or args.journal):
         raise ValueError("--originals, --unquote and --fail belong to the plain import")
+    if args.merge and args.journal:
+        raise ValueError("--merge takes no --journal, since merging a file twice changes nothing")
     if args.journal:
-        job = FolderImport(feed, store, args.journal)
+        job = (StrictFolderImport if args.strict else FolderImport)(feed, store, args.journal)
         job.run()
         return job.loaded_files().orderBy("file_name")
     if args.strict:
@@ -64,7 +70,44 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     form = (args.start, args.end, args.keyword, args.author, args.metric, args.order)
     spec = SearchSpec(*form, wildcards=not args.literal, only_author=args.only_author)
     store = _loaded_store(spark, args)
-    return search_store(store, spec, limit=args.limit, offset=args.offset, max_posts=args.max_posts)
+    if not args.saved:
+        return search_store(store, spec, limit=args.limit, offset=args.offset, max_posts=args.max_posts)
+    if args.offset + args.limit > RESULT_LIMIT or args.max_posts is not None:
+        raise ValueError(f"A saved result has the first {RESULT_LIMIT} hits, each with all of its posts")
+    return SavedResults(store, args.saved).search(spec).where(f"rank - {args.offset} BETWEEN 1 AND {args.limit}")
+
+
+def _index(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _loaded_store(spark, args)
+    tweets = store.read_tweets()
+    WordSearch(spark, f"{args.indexes}/words").build(tweets)
+    EntitySearch(spark, f"{args.indexes}/entities").build(tweets)
+    RankedSearch(spark, f"{args.indexes}/relevance").build(tweets, store.read_users())
+    RetweetLookup(spark, f"{args.indexes}/retweets").build(tweets)
+
+
+def _find(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    request = as_request(spark, SearchSpec(args.start, args.end, args.terms, args.author))
+    folder = f"{args.indexes}/{args.by}"
+    if args.by == "relevance":
+        return RankedSearch(spark, folder).search(request).drop("request_id")
+    if args.author:
+        raise ValueError("--author goes with --by relevance")
+    if args.by == "entities":
+        return EntitySearch(spark, folder).search(request, _store(spark, args).read_users()).drop("request_id")
+    return WordSearch(spark, folder).search(request).drop("request_id")
+
+
+def _posts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    spec = SearchSpec(args.start, args.end, args.keyword)
+    return timeline_page(_loaded_store(spark, args).read_period(*spec.bounds()), spec, args.user_id, args.page)
+
+
+def _retweets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    lookup = RetweetLookup(spark, f"{args.indexes}/retweets")
+    if lookup.table.version() == NEVER_WRITTEN:
+        raise ValueError(f"There is no index at {lookup.table.path}; build it first")
+    return lookup.page(_store(spark, args).read_users(), args.tweet_id, args.page)
 
 
 def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -72,7 +115,7 @@ def _requests(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     requests = spark.read.schema(schema_of(SEARCH_REQUESTS)).parquet(args.table)
     if args.saved:
         return SavedSearches(store, args.saved).serve(requests).selectExpr("request_id", "inline(answer)")
-    return search_batch(store, requests)
+    return search_batch(store, requests, args.refused)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -84,6 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--store", help="folder of the store (default: FEEDLENS_TWEET_STORE and FEEDLENS_USER_STORE)")
     store.add_argument("--tweets", help="path or jdbc: address of the tweet table, if the tables are kept apart")
     store.add_argument("--users", help="path of the user table, if the tables are kept apart")
+    store.add_argument("--user-format", default="parquet", help="parquet, or json or mongodb for a document collection")
+    store.add_argument("--by-day", action="store_true", help="divide a new tweet table by day")
+    period = argparse.ArgumentParser(add_help=False)
+    for field in ("start", "end"):
+        period.add_argument(f"--{field}", default=getattr(SearchSpec, field), help="in UTC (default: %(default)r)")
+    indexes = argparse.ArgumentParser(add_help=False)
+    indexes.add_argument("--indexes", required=True, help="folder of the indexes")
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("feed", help="JSON-lines file or folder")
     feed.add_argument("--stamped", action="store_true", help="each line is wrapped with its line_id and file_name")
@@ -99,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     way = command.add_mutually_exclusive_group()
     way.add_argument("--merge", action="store_true", help="keep one row per tweet, embedded originals included")
     way.add_argument("--strict", action="store_true", help="refuse every file that has an invalid line")
-    way.add_argument("--journal", help="note loaded files in this folder, and skip them next time")
+    command.add_argument("--journal", help="note loaded files in this folder, and skip them next time")
     command.add_argument("--load", help="a name for this load, which makes it safe to run again")
     command.add_argument("--originals", action="store_true", help="also store the originals embedded in retweets")
     command.add_argument("--unquote", action="store_true", help='read "null", "true" and "false" as literals')
@@ -111,9 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help='keep looking for files at this interval, such as "1 minute"')
     command.add_argument("--files-per-batch", type=int)
 
-    command = commands.add_parser("search", parents=[store, output], help="run one search")
+    command = commands.add_parser("search", parents=[store, period, output], help="run one search")
     command.set_defaults(action=_search)
-    for field in ("start", "end", "keyword", "author"):
+    for field in ("keyword", "author"):
         command.add_argument(f"--{field}", default=getattr(SearchSpec, field), help="(default: %(default)r)")
     command.add_argument("--metric", choices=METRICS, default=SearchSpec.metric)
     command.add_argument("--order", choices=("Descending", "Ascending"), default=SearchSpec.order)
@@ -122,11 +172,33 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--limit", type=int, default=RESULT_LIMIT)
     command.add_argument("--offset", type=int, default=0)
     command.add_argument("--max-posts", type=int, help="list at most so many posts of each author")
+    command.add_argument("--saved", help="reuse and keep complete results in this folder")
+
+    command = commands.add_parser("index", parents=[store, indexes], help="build the indexes from the store as it is")
+    command.set_defaults(action=_index)
+
+    command = commands.add_parser("find", parents=[store, indexes, period, output], help="search through an index")
+    command.set_defaults(action=_find)
+    command.add_argument("terms", help="words, or hashtags, mentions and URLs")
+    command.add_argument("--by", choices=("words", "entities", "relevance"), default="words")
+    command.add_argument("--author", default="", help="the beginnings of words in the author's name or handle")
+
+    command = commands.add_parser("posts", parents=[store, period, output], help="show a page of an author's posts")
+    command.set_defaults(action=_posts)
+    command.add_argument("user_id", type=int)
+    command.add_argument("--keyword", default="", help="only posts that match this")
+    command.add_argument("--page", type=int, default=1)
+
+    command = commands.add_parser("retweets", parents=[store, indexes, output], help="show a page of retweets")
+    command.set_defaults(action=_retweets)
+    command.add_argument("tweet_id", type=int)
+    command.add_argument("--page", type=int, default=1)
 
     command = commands.add_parser("requests", parents=[store, output], help="answer a Parquet table of search requests")
     command.set_defaults(action=_requests)
     command.add_argument("table")
     command.add_argument("--saved", help="reuse and keep answers in this folder")
+    command.add_argument("--refused", help="list malformed requests in this table instead of the log")
 
     command = commands.add_parser("run", parents=[output], help="run a ready-made query on a data folder")
     command.set_defaults(action=_run)
@@ -137,6 +209,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _show(result: DataFrame, width: int = 80) -> None:
+    """Print the first rows, best first. Long values are shortened before the sort brings them together."""
+    short = result.withColumns({name: F.left(result[name].cast("string"), F.lit(width)) for name in result.columns})
+    (short.orderBy(F.col("rank").cast("long")) if "rank" in result.columns else short).show(RESULT_LIMIT, width)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     parser = _parser()
@@ -154,6 +232,6 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if result is not None and args.output:
             result.write.parquet(args.output)
         elif result is not None:
-            result.show(RESULT_LIMIT, truncate=80)
+            _show(result)
     except (ValueError, AnalysisException) as error:
         parser.error(str(error).splitlines()[0])

@@ -48,15 +48,14 @@ def _json_string(word: str) -> str:
     return '"' + "".join(rf"(?:{letter}|\\u(?i:{ord(letter):04x}))" for letter in word) + '"'
 
 
-def unquote_literals(document: Column | str, boolean_keys: Sequence[str]) -> Column:
-    """Turn quoted literals in a well-formed JSON document into real ones, at any depth.
+def unquote_literals(document: Column | str, text_keys: Sequence[str]) -> Column:
+    """Turn quoted literals in a well-formed JSON document into real ones, in objects and lists at any depth.
 
-    The value "null" is unquoted under every key. "true" and "false" are unquoted only under
-    ``boolean_keys``, because a tweet may well say just "true". Keys and longer strings are left alone.
+    "true" and "false" stay quoted under ``text_keys``, because a tweet may well say just "true". Keys and longer
+    strings are left alone.
     """
-    boolean_key = "|".join(map(_json_string, boolean_keys))
-    repaired = F.regexp_replace(document, rf"(:\s*){_json_string('null')}", "$1null")
-    for literal in ("true", "false"):
-        quoted = rf"([{{,]\s*(?:{boolean_key})\s*:\s*){_json_string(literal)}"
-        repaired = F.regexp_replace(repaired, quoted, f"$1{literal}")
-    return repaired
+    other_member = rf"""[{{,]\s*(?!{"|".join(map(_json_string, text_keys))})"(?:[^"\\]|\\.)*+"\s*:"""
+    for literal, member in (("null", ":"), ("true", other_member), ("false", other_member)):
+        quoted = rf"((?:{member}|[\[,])\s*){_json_string(literal)}(?=\s*[,\]}}])"
+        document = F.regexp_replace(document, quoted, f"$1{literal}")
+    return document

@@ -1,30 +1,33 @@
 """Communities in the retweet graph, by a parallel form of the Louvain method (Blondel and others, 2008)."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.contraction import named_groups, relabelled, through_levels
 from feedlens.operators.joins import RepeatedJoin, lookup_join
-from feedlens.workspace import materialize, materialize_measuring
+from feedlens.workspace import materialize, materialize_measuring, release
 
 # If all nodes moved at once, neighbours would keep swapping places. A hash picks who may move in each sweep.
 _MOVING_PERCENT = 70
 
 
-def find_communities(edges: DataFrame, *, sweeps: int = 4, min_gain: float = 0.03, max_levels: int = 10) -> DataFrame:
+def find_communities(edges: DataFrame, *, min_gain: float = 0.03) -> DataFrame:
     """Each user of ``weighted_edges`` with its ``weighted_degree``, ``community_id`` and ``community_size``.
 
-    At each level, nodes move for some ``sweeps`` to the neighbouring community that raises modularity most, and
-    then every community becomes one node. It stops once a level gains less than ``min_gain``. Weights are
+    At each level, nodes move in sweeps to the neighbouring community that raises modularity most, and then every
+    community becomes one node. Sweeps and levels both go on until one gains no more than ``min_gain``. Weights are
     integers and choices go by hashes, so the same edges always give the same communities.
     """
     both_directions = "stack(2, retweeter_id, author_id, author_id, retweeter_id) AS (node, neighbour)"
     arcs = _summed(edges.selectExpr(both_directions, "weight"))
     users, modularity, total_weight = _singletons(arcs)
     nodes, levels = users, [users]
-    while total_weight and len(levels) <= max_levels:
-        labels = _move_nodes(arcs, nodes, total_weight, sweeps, seed=len(levels))
-        arcs = _summed(relabelled(arcs, labels))
+    while total_weight:
+        labels = _move_nodes(arcs, nodes, total_weight, min_gain, seed=len(levels))
+        finer, arcs = arcs, _summed(relabelled(arcs, labels))
+        release(finer)
         nodes, reached, _ = _singletons(arcs)
         if reached > modularity:
             levels.append(labels)
@@ -50,13 +53,14 @@ def _singletons(arcs: DataFrame) -> tuple[DataFrame, float, int]:
     return nodes.selectExpr("node", "degree", "node AS label"), found["modularity"], found["total_weight"]
 
 
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, sweeps: int, seed: int) -> DataFrame:
+def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, seed: int) -> DataFrame:
     # A weightless arc to itself makes staying put one of each node's options.
     outward = lookup_join(arcs.where("node <> neighbour"), nodes.select("node", "degree"), "node", "inner")
     to_itself = nodes.selectExpr("node", "node AS neighbour", "0L AS weight", "degree")
-    along_arcs = RepeatedJoin(materialize(outward.unionByName(to_itself)), "neighbour")
+    choices = materialize(outward.unionByName(to_itself))
+    along_arcs, modularity = RepeatedJoin(choices, "neighbour"), float("-inf")
     gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {total_weight})"
-    for sweep in range(sweeps):
+    for sweep in count():
         volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
         neighbours = lookup_join(nodes.selectExpr("node AS neighbour", "label"), volumes, "label", "inner")
         options = (
@@ -66,5 +70,12 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, sweeps: in
         )
         may_move = f"pmod(xxhash64('sweep {seed}.{sweep}', node), 100) < {_MOVING_PERCENT}"
         best = f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"
-        nodes = materialize(options.where(f"is_own OR {may_move}").groupBy("node", "degree").agg(F.expr(best)))
-    return nodes.select("node", "label")
+        # Each node's term of the modularity before this sweep, so measuring it takes no pass of its own.
+        term = f"sum(weight - degree * (volume / {total_weight})) FILTER (WHERE is_own) / {total_weight} AS term"
+        moved = options.where(f"is_own OR {may_move}").groupBy("node", "degree").agg(F.expr(best), F.expr(term))
+        earlier, (nodes, found) = nodes, materialize_measuring(moved, modularity=F.sum("term"))
+        release(earlier)
+        if found["modularity"] <= modularity + min_gain:
+            release(choices)
+            return nodes.select("node", "label")
+        modularity = found["modularity"]

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from feedlens.graph.contraction import named_groups, relabelled, through_levels
 from feedlens.operators.joins import RepeatedJoin
-from feedlens.workspace import materialize, materialize_counting
+from feedlens.workspace import materialize, materialize_counting, release
 
 _REACH = 4
 
@@ -20,7 +20,9 @@ def connected_users(edges: DataFrame, users: DataFrame) -> DataFrame:
     levels: list[DataFrame] = []
     while remaining:
         levels.append(_least_hash_nearby(arcs, seed=f"step {len(levels)}"))
-        arcs, remaining = _with_loops(relabelled(arcs.where("node < neighbour"), levels[-1]))
+        finer = arcs
+        arcs, remaining = _with_loops(relabelled(finer.where("node < neighbour"), levels[-1]))
+        release(finer)
     alone = users.selectExpr("user_id AS node").distinct().withColumn("label", F.col("node"))
     members = through_levels([alone, *levels]).withColumnRenamed("node", "user_id")
     return named_groups(materialize(members), "component")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import RepeatedJoin, lookup_join
-from feedlens.workspace import materialize, materialize_counting
+from feedlens.workspace import materialize, materialize_counting, release
 
 _FRONTIERS_PER_TABLE = 8
 
@@ -19,7 +19,7 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
     steps = materialize(edges.selectExpr("author_id AS user_id", "retweeter_id"))
     along_steps = RepeatedJoin(steps, "user_id")
     frontier, found = materialize_counting(sources.selectExpr("user_id", "0 AS hops", "user_id AS source_user_id"))
-    reached = frontier
+    reached, parts = frontier, []
     for hops in count(1):
         if not found:
             return reached
@@ -29,7 +29,10 @@ def hops_from(sources: DataFrame, edges: DataFrame) -> DataFrame:
             .agg(F.lit(hops).alias("hops"), F.min("source_user_id").alias("source_user_id"))
         )
         newcomers = lookup_join(next_door, reached.select("user_id"), "user_id", "left_anti", costly=True)
+        parts.append(frontier)
         frontier, found = materialize_counting(newcomers)
         reached = reached.union(frontier)
         if hops % _FRONTIERS_PER_TABLE == 0:
             reached = materialize(reached)
+            release(*parts)
+            parts = [reached]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import RepeatedJoin, lookup_join
-from feedlens.workspace import materialize, materialize_measuring
+from feedlens.workspace import materialize, materialize_measuring, release
 
 _ITERATIONS_PER_WRITE = 5
 _BASE = None
@@ -33,6 +33,7 @@ def influence_scores(edges: DataFrame, iterations: int = 20, damping: float = 0.
     along_flows = RepeatedJoin(materialize(flows), ["is_base", "user_id"])
 
     amounts = _base_node(edges).withColumn("amount", F.lit(even_share))
+    written = amounts
     for done in range(1, iterations + 1):
         amounts = (
             along_flows.join(amounts)
@@ -41,6 +42,8 @@ def influence_scores(edges: DataFrame, iterations: int = 20, damping: float = 0.
         )
         if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
             amounts = materialize(amounts)
+            release(written)
+            written = amounts
 
     score = amounts.where("is_base").select("amount").scalar() + F.coalesce("inflow", F.lit(0.0))
     inflows = amounts.where("NOT is_base").selectExpr("user_id", "amount AS inflow")

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.joins import lookup_join
+from feedlens.operators.ordering import last_per_key
 from feedlens.operators.parsing import parse_lines, parse_quoted_lines
 from feedlens.operators.records import latest_profiles, line_counts, rejected_lines, tweet_rows
-from feedlens.operators.versions import merged_tweets
+from feedlens.operators.versions import appended_with_originals, current_tweets
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
-from feedlens.sources.tables import Table, load_name
+from feedlens.sources.tables import Table, TweetTable, load_name
 from feedlens.workspace import cached, materialize, materialize_counting
 
 log = logging.getLogger(__name__)
@@ -35,7 +36,8 @@ def load_parsed(parsed: DataFrame, store: Store, load: str | None = None, *, inc
 def _write_tables(parsed: DataFrame, store: Store, load: str | None, include_originals: bool) -> Iterator[str]:
     store.rejects.append(rejected_lines(parsed), load)
     yield "rejects"
-    store.tweets.append(tweet_rows(parsed, include_originals=include_originals), load)
+    tweets = tweet_rows(parsed, include_originals=include_originals)
+    store.tweets.append(appended_with_originals(tweets, store.read_tweets()) if include_originals else tweets, load)
     yield "tweets"
     store.users.upsert(latest_profiles(parsed, include_originals=include_originals), load)
     yield "users"
@@ -52,7 +54,7 @@ def import_feed(
 ) -> None:
     """Append a tweet for every valid line, repeats included, and let each user's last line set their profile.
 
-    * ``include_originals`` also stores the statuses embedded in retweets.
+    * ``include_originals`` also stores each status embedded in retweets, once, unless the table has its id.
     * ``quoted_literals`` repairs feeds that write "null", "true" and "false" in quotes.
     * ``fail_on_invalid`` raises, before anything is written, instead of setting invalid lines aside.
     """
@@ -73,39 +75,42 @@ def import_users(feed: Feed, store: Store, load: str | None = None, *, include_o
 def merge_feed(feed: Feed, store: Store, load: str | None = None) -> None:
     """Import embedded originals too, and leave one row per tweet, the feed's last copy replacing stored ones.
 
-    Merging a feed twice changes nothing. The tweet table is rewritten, so it has to be a Parquet table.
+    Merging a feed twice changes nothing. A merge that follows another writes only the feed's tweets.
     """
-    if not isinstance(store.tweets, Table):
-        raise ValueError("Only a Parquet tweet table can be merged into; import into a database instead")
+    if not isinstance(store.tweets, TweetTable):
+        raise ValueError("Only an undivided Parquet tweet table can be merged into; use the plain import instead")
     with cached(parse_lines(feed.read(store.spark))) as parsed:
         store.rejects.append(rejected_lines(parsed), load)
-        store.tweets.replace(merged_tweets(store.read_tweets(), tweet_rows(parsed, include_originals=True)), load)
+        accepted = last_per_key(tweet_rows(parsed, include_originals=True), "tweet_id", "arrival")
+        store.tweets.merge(accepted, lambda stored: current_tweets(stored).withColumn("origin", F.lit("store")), load)
         store.users.upsert(latest_profiles(parsed, include_originals=True), load)
 
 
 def import_clean_files(feed: Feed, store: Store, load: str | None = None) -> DataFrame:
     """Import the files that have no invalid line, refuse the others whole, and return a report on each file."""
     with cached(parse_lines(feed.read(store.spark))) as parsed:
-        store.rejects.append(rejected_lines(parsed), load)
-        first_bad = parsed.where("reason IS NOT NULL").groupBy("file_name").agg(
-            F.min("arrival").alias("first_bad"), F.min("line_id").alias("first_bad_line_id")
-        )
-        first_bad, refused = materialize_counting(first_bad)
-        if refused:
-            log.warning("Refused %d files that have invalid lines", refused)
-        marked = lookup_join(parsed, first_bad, "file_name")
-        clean = marked.where("first_bad IS NULL")
-        store.tweets.append(tweet_rows(clean), load)
-        store.users.upsert(latest_profiles(clean), load)
-        return materialize(
-            marked.groupBy("file_name").agg(
-                F.expr("bool_and(first_bad IS NULL) AS loaded"),
-                F.expr("min(first_bad_line_id) AS first_bad_line_id"),
-                F.expr("nullif(count_if(arrival <= first_bad), 0) AS first_bad_line_no"),
-                F.expr("count_if(valid AND first_bad IS NULL) AS tweets_written"),
-                F.expr("count(DISTINCT if(valid AND first_bad IS NULL, tweet.user_id, NULL)) AS users_written"),
-            )
-        )
+        return materialize(_load_clean_files(parsed, store, load))
+
+
+def _load_clean_files(parsed: DataFrame, store: Store, load: str | None) -> DataFrame:
+    store.rejects.append(rejected_lines(parsed), load)
+    first_bad = parsed.where("reason IS NOT NULL").groupBy("file_name").agg(
+        F.min("arrival").alias("first_bad"), F.min("line_id").alias("first_bad_line_id")
+    )
+    first_bad, refused = materialize_counting(first_bad)
+    if refused:
+        log.warning("Refused %d files that have invalid lines", refused)
+    marked = lookup_join(parsed, first_bad, "file_name")
+    clean = marked.where("first_bad IS NULL")
+    store.tweets.append(tweet_rows(clean), load)
+    store.users.upsert(latest_profiles(clean), load)
+    return marked.groupBy("file_name").agg(
+        F.expr("bool_and(first_bad IS NULL) AS loaded"),
+        F.expr("min(first_bad_line_id) AS first_bad_line_id"),
+        F.expr("nullif(count_if(arrival <= first_bad), 0) AS first_bad_line_no"),
+        F.expr("count_if(valid AND first_bad IS NULL) AS tweets_written"),
+        F.expr("count(DISTINCT if(valid AND first_bad IS NULL, tweet.user_id, NULL)) AS users_written"),
+    )
 
 
 class FolderImport:
@@ -115,13 +120,15 @@ class FolderImport:
     restart repeats that very load and the tables that already have it skip it.
     """
 
+    _PER_FILE = dict.fromkeys(("total_lines", "blank_lines", "rejected_lines"), "bigint")
+
     def __init__(self, feed: Feed, store: Store, journal: str, *, files_per_load: int = 10_000) -> None:
         self.feed = feed
         self.store = store
         self.files_per_load = files_per_load
-        counts = dict.fromkeys(("total_lines", "blank_lines", "rejected_lines"), "bigint")
+        per_file = {"file_name": "string", **self._PER_FILE}
         self._begun = Table(store.spark, f"{journal}/begun", {"load": "string", "path": "string"}, merge_every=16)
-        self._finished = Table(store.spark, f"{journal}/finished", {"file_name": "string", **counts}, merge_every=16)
+        self._finished = Table(store.spark, f"{journal}/finished", per_file, merge_every=16)
 
     def run(self) -> None:
         """Load every file that is not in the store yet."""
@@ -134,8 +141,7 @@ class FolderImport:
             load, paths = planned
             log.info("Loading %d files as %s", len(paths), load)
             with cached(parse_lines(self.feed.read(self.store.spark, paths))) as parsed:
-                yield from _write_tables(parsed, self.store, load, include_originals=False)
-                self._finished.append(line_counts(parsed), load)
+                yield from self._load(parsed, load)
 
     def loaded_files(self) -> DataFrame:
         """Each loaded file with its numbers of lines, of blank lines and of rejected lines."""
@@ -148,6 +154,10 @@ class FolderImport:
         profiles = self.store.users.read().groupBy("file_name").agg(F.count("*").alias("profiles_current"))
         return self.loaded_files().join(tweets, "file_name", "left").join(profiles, "file_name", "left").fillna(0)
 
+    def _load(self, parsed: DataFrame, load: str) -> Iterator[str]:
+        yield from _write_tables(parsed, self.store, load, include_originals=False)
+        self._finished.append(line_counts(parsed), load)
+
     def _unfinished_load(self) -> tuple[str, list[str]] | None:
         load = self._begun.last_load()
         if load is None or self._finished.has_load(load):
@@ -162,3 +172,23 @@ class FolderImport:
         load = load_name(None)
         self._begun.append(waiting.where(F.col("path") <= paths[-1]).withColumn("load", F.lit(load)), load)
         return load, paths
+
+
+class StrictFolderImport(FolderImport):
+    """A :class:`FolderImport` in which each file is loaded or refused on its own, as a whole.
+
+    The journal keeps the verdict on every file, so a refused one is tried again only under a new name.
+    """
+
+    _PER_FILE = {"loaded": "boolean"} | dict.fromkeys(
+        ("first_bad_line_id", "first_bad_line_no", "tweets_written", "users_written"), "bigint"
+    )
+
+    def loaded_files(self) -> DataFrame:
+        """Each file that was tried: whether it was loaded, its first bad line, and what was written from it."""
+        return self._finished.read()
+
+    def _load(self, parsed: DataFrame, load: str) -> Iterator[str]:
+        verdicts = _load_clean_files(parsed, self.store, load)
+        yield "users"
+        self._finished.append(verdicts, load)

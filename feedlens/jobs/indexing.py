@@ -8,16 +8,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.functions.times import utc_day
+from feedlens.operators.drilldown import PANEL_SIZE, RETWEET_ENTRY, list_page, list_pages, with_names
 from feedlens.operators.estimates import hashtag_author_sketches, merged_authors
 from feedlens.operators.indexes import LONGEST_PREFIX, entity_entries, name_prefixes, word_blocks
 from feedlens.operators.search import SearchSpec
-from feedlens.schemas import TWEETS
+from feedlens.operators.versions import current_tweets, retweets
+from feedlens.schemas import DAY_COLUMN, TWEETS
+from feedlens.sources.day_table import DayTable
 from feedlens.sources.tables import KeyedTable, Table
 
 
-def _in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+def in_key_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give each file of a sorted table a range of keys of its own."""
+    return rows.repartitionByRange(*keys)
 
 
 class EntityIndex:
@@ -64,7 +67,7 @@ class EntityIndex:
         )
 
     def _entries(self, tweets: DataFrame, *, added: bool) -> DataFrame:
-        return _in_key_order(entity_entries(tweets), *self._KEYS).withColumn("added", F.lit(added))
+        return in_key_order(entity_entries(tweets), *self._KEYS).withColumn("added", F.lit(added))
 
 
 class WordIndex:
@@ -72,11 +75,12 @@ class WordIndex:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         keys = {"word": "string", "day": "date", "block_no": "int"}
-        self.table = Table(spark, path, keys | {"occurrences": "bigint", "tweet_ids": "array<bigint>"})
+        fields = keys | {"occurrences": "bigint", "tweet_ids": "array<bigint>"}
+        self.table = Table(spark, path, fields, sort_by=list(keys))
 
-    def build(self, tweets: DataFrame) -> None:
-        """Start the index afresh from these tweets."""
-        self.table.replace(word_blocks(tweets).sortWithinPartitions("word", "day", "block_no"))
+    def build(self, tweets: DataFrame, *, is_current: bool = False) -> None:
+        """Start the index afresh from these tweets. ``is_current`` says that they hold each id once already."""
+        self.table.replace(word_blocks(tweets if is_current else current_tweets(tweets)))
 
     def lookup(self, word: str, first_day: date, last_day: date) -> DataFrame:
         """The ``tweet_id`` of each tweet of those days that has the word, in any case."""
@@ -89,11 +93,12 @@ class NameIndex:
     """Whom to suggest for the first letters typed into a user search box."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, {"prefix": "string", "user_count": "bigint", "top_user_ids": "array<bigint>"})
+        fields = {"prefix": "string", "user_count": "bigint", "top_user_ids": "array<bigint>"}
+        self.table = Table(spark, path, fields, sort_by=["prefix"])
 
     def build(self, users: DataFrame) -> None:
         """Start the index afresh from these users."""
-        self.table.replace(_in_key_order(name_prefixes(users), "prefix"))
+        self.table.replace(in_key_order(name_prefixes(users), "prefix"))
 
     def lookup(self, typed: str) -> DataFrame:
         """The row for these letters, in any case; none if no name begins so."""
@@ -103,20 +108,53 @@ class NameIndex:
 
 
 class TweetsByDay:
-    """The tweets in one folder per UTC day, so that a search for a period opens only its days."""
+    """A copy of some tweets in one folder per UTC day, so that a search for a period opens only its days."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = Table(spark, path, TWEETS | {"created_date": "date"}, partition_by=["created_date"])
+        self.table = DayTable(spark, path, TWEETS)
 
-    def build(self, tweets: DataFrame) -> None:
-        """Make these tweets the table's whole content."""
-        # Rebalancing gathers a quiet day in one file and splits a busy one over many tasks.
-        self.table.replace(tweets.withColumn("created_date", utc_day("created_at")).hint("rebalance", "created_date"))
+    def build(self, tweets: DataFrame, load: str = "first") -> None:
+        """Put these tweets into their days. Repeating a load adds nothing."""
+        self.table.append(tweets, load)
 
     def read_period(self, spec: SearchSpec) -> DataFrame:
         """The rows within the bounds of a search."""
         first_day, last_day = (bound.date() for bound in spec.bounds())
-        return self.table.read().where(F.col("created_date").between(first_day, last_day) & spec.in_period())
+        return self.table.read().where(F.col(DAY_COLUMN).between(first_day, last_day) & spec.in_period())
+
+
+class RetweetLookup:
+    """The retweets in the order of their originals. Names are joined when a page is served, so they are current."""
+
+    def __init__(self, spark: SparkSession, path: str, page_size: int = PANEL_SIZE) -> None:
+        fields = {name: TWEETS[name] for name in ("retweet_id", "created_at", "tweet_id", "user_id", "text")}
+        self.table = Table(spark, path, fields, sort_by=["retweet_id", "created_at", "tweet_id"], merge_every=8)
+        self.page_size = page_size
+
+    def build(self, tweets: DataFrame) -> None:
+        """Start the lookup afresh from these tweets."""
+        self.table.replace(in_key_order(retweets(tweets), *self.table.sort_by))
+
+    def add(self, tweets: DataFrame, load: str | None = None) -> None:
+        """Add the retweets among these rows without reading the earlier ones. Repeated rows each count."""
+        self.table.append(retweets(tweets), load)
+
+    def pages(self, users: DataFrame) -> DataFrame:
+        """Every page of every original's ``retweets``, newest first, with the ``list_size``."""
+        return self._as_retweets(list_pages(with_names(self.table.read(), users), *self._paging))
+
+    def page(self, users: DataFrame, tweet_id: int, page_no: int) -> DataFrame:
+        """One row of :meth:`pages`, or none past the last. Other tweets' retweets are not read."""
+        named = with_names(self.table.read().where(F.col("retweet_id") == tweet_id), users, costly=True)
+        return self._as_retweets(list_page(named, *self._paging, page_no))
+
+    @property
+    def _paging(self) -> tuple[str, tuple[str, ...], int]:
+        return "retweet_id", RETWEET_ENTRY, self.page_size
+
+    @staticmethod
+    def _as_retweets(pages: DataFrame) -> DataFrame:
+        return pages.withColumnRenamed("entries", "retweets")
 
 
 class HashtagAuthors:

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.jobs.searching import report_malformed
-from feedlens.operators.drilldown import or_empty
+from feedlens.jobs.searching import as_request, report_malformed
+from feedlens.operators.drilldown import POST_ENTRY, RETWEET_ENTRY, or_empty
 from feedlens.operators.joins import lookup_join
-from feedlens.operators.requests import answer_searches, distinct_searches
-from feedlens.schemas import SEARCH_FORM, struct_of
+from feedlens.operators.pruning import among_terms
+from feedlens.operators.requests import answer_searches, distinct_searches, full_results
+from feedlens.operators.search import RESULT_AUTHOR_COLUMNS, RESULT_TWEET_COLUMNS, SearchSpec
+from feedlens.schemas import SEARCH_FORM, TWEETS, USERS, Fields, struct_of
 from feedlens.sources.store import Store
-from feedlens.sources.tables import KeyedTable
-from feedlens.workspace import materialize_counting, use_all_cores
+from feedlens.sources.tables import KeyedTable, Table, load_name
+from feedlens.workspace import materialize, materialize_counting, use_all_cores
 
 _HIT = {"rank": "int", "tweet_id": "bigint", "user_id": "bigint", "name": "string", "metric_value": "bigint"}
 _SAVED = SEARCH_FORM | {"search_id": "bigint", "store_version": "string", "answer": f"array<{struct_of(_HIT)}>"}
@@ -31,7 +33,7 @@ class SavedSearches:
 
     def serve(self, requests: DataFrame) -> DataFrame:
         """Each well-formed request's ``answer``, and the ``search_id`` of the request that first asked for it."""
-        report_malformed(requests)
+        report_malformed(requests, f"{self.table.path}/_refused")
         self._bring_up_to_date(distinct_searches(requests))
         return lookup_join(requests, self.table.read(), _FORM, "inner").select("request_id", "search_id", "answer")
 
@@ -56,6 +58,48 @@ class SavedSearches:
         self.table.upsert(saved.withColumns({"answer": or_empty("answer"), "store_version": F.lit(version)}))
 
 
+class SavedResults:
+    """The complete result rows of each distinct search, with the author and both drill-downs.
+
+    A search is saved under a key made of its six strings and the store's version, so stale rows are never served.
+    Its rows count once the search is noted as answered, which also marks an answer that has no rows.
+    """
+
+    def __init__(self, store: Store, folder: str) -> None:
+        self.store = store
+        self.folder = folder
+        origin = {"key": "string", "load": "string"}
+        self._result = {"rank": "int"} | _typed(RESULT_TWEET_COLUMNS + RESULT_AUTHOR_COLUMNS)
+        for name, entry in (("retweets", RETWEET_ENTRY), ("posts", POST_ENTRY)):
+            self._result[name] = f"array<{struct_of(_typed(entry))}>"
+        self._rows = Table(store.spark, f"{folder}/rows", origin | self._result, sort_by=["key", "rank"], merge_every=8)
+        self._answered = Table(store.spark, f"{folder}/answered", origin, sort_by=["key"], merge_every=8)
+
+    def search(self, spec: SearchSpec) -> DataFrame:
+        """The result of one search, computed only if it has not been saved for the store as it is now."""
+        return self.serve(as_request(self.store.spark, spec)).drop("request_id")
+
+    def serve(self, requests: DataFrame) -> DataFrame:
+        """The result rows of each distinct well-formed request, under the least ``request_id`` that asks for them."""
+        report_malformed(requests, f"{self.folder}/refused")
+        key = F.sha2(F.to_json(F.array(*_FORM, F.lit(self.store.version()))), 256)
+        searches = materialize(distinct_searches(requests).withColumn("key", key))
+        is_asked = among_terms(searches, "key")
+        wanted, count = materialize_counting(searches.join(self._answered.read().where(is_asked), "key", "left_anti"))
+        if count:
+            rows = full_results(wanted, use_all_cores(self.store.read_tweets()), self.store.read_users())
+            origins = wanted.select("search_id", "key", F.lit(load_name(None)).alias("load"))
+            self._rows.append(rows.join(origins, "search_id"))
+            self._answered.append(origins)
+        answered = searches.join(self._answered.read().where(is_asked), "key")
+        saved = self._rows.read().where(is_asked).join(answered, ["key", "load"])
+        return saved.selectExpr("search_id AS request_id", *self._result)
+
+
+def _typed(names: tuple[str, ...]) -> Fields:
+    return {name: (USERS | TWEETS)[name] for name in names}
+
+
 def _best_ranks(saved: DataFrame, name: str) -> DataFrame:
     return saved.select("search_id", F.inline("answer")).groupBy("search_id", "tweet_id").agg(F.min("rank").alias(name))
 

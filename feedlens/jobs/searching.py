@@ -6,19 +6,20 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlens.jobs.importing import import_feed
 from feedlens.operators.requests import answer_requests, malformed
 from feedlens.operators.search import SearchSpec, search, search_with_counts
+from feedlens.schemas import SEARCH_FORM, SEARCH_REQUESTS
 from feedlens.settings import Settings
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
+from feedlens.sources.tables import Table
 from feedlens.workspace import cached, use_all_cores
 
 log = logging.getLogger(__name__)
 
-_LOGGED_REQUESTS = 50
-
 
 def configured_store(spark: SparkSession, tweets: str | None = None, users: str | None = None) -> Store:
     """The store that the environment names. ``tweets`` and ``users`` are used where it names none."""
@@ -26,12 +27,12 @@ def configured_store(spark: SparkSession, tweets: str | None = None, users: str
     tweets, users = settings.tweet_store or tweets, settings.user_store or users
     if not tweets or not users:
         raise ValueError("Set FEEDLENS_TWEET_STORE and FEEDLENS_USER_STORE to the locations of the two tables")
-    return Store.at(spark, tweets, users)
+    return Store.at(spark, tweets, users, user_format=settings.user_format if settings.user_store else "parquet")
 
 
 def search_store(store: Store, spec: SearchSpec = SearchSpec(), **options: Any) -> DataFrame:
     """Run one search on the store as it is now. ``options`` are those of ``operators.search.search``."""
-    return search(store.read_tweets(), store.read_users(), spec, **options)
+    return search(store.read_tweets(), store.read_users(), spec, of_period=store.read_period(*spec.bounds()), **options)
 
 
 @contextmanager
@@ -47,17 +48,27 @@ def import_and_search(feed: Feed, store: Store, spec: SearchSpec = SearchSpec())
     return search_with_counts(store.read_tweets(), store.read_users(), spec)
 
 
-def report_malformed(requests: DataFrame) -> None:
-    """Log each request that cannot be answered, and why. Of a flood, the first few and the total are logged."""
-    problems = malformed(requests).select("request_id", "problem")
-    first = problems.orderBy("request_id").take(_LOGGED_REQUESTS)
-    for request_id, problem in first:
-        log.warning("Skipping request %d: %s", request_id, problem)
-    if len(first) == _LOGGED_REQUESTS:
-        log.warning("Skipping %d requests in all; operators.requests.malformed lists them", problems.count())
+def as_request(spark: SparkSession, spec: SearchSpec) -> DataFrame:
+    """A search as a table of one request, whose id is a hash of the form."""
+    if not spec.wildcards or spec.only_author:
+        raise ValueError("Only the six fields of the search form can be part of a request")
+    form = (spec.start, spec.end, spec.keyword, spec.author, spec.metric, spec.order)
+    filled = spark.range(1, numPartitions=1).select(*map(F.lit, form)).toDF(*SEARCH_FORM)
+    return filled.select(F.xxhash64(*SEARCH_FORM).alias("request_id"), "*")
+
+
+def report_malformed(requests: DataFrame, table: str | None = None) -> None:
+    """Record every request that cannot be answered, with its ``problem``: in the given table, or else the log."""
+    refused = malformed(requests)
+    if table is None:
+        for request_id, problem in refused.select("request_id", "problem").toLocalIterator():
+            log.warning("Skipping request %d: %s", request_id, problem)
+    elif count := refused.count():
+        Table(requests.sparkSession, table, SEARCH_REQUESTS | {"problem": "string"}, merge_every=8).append(refused)
+        log.warning("Skipping %d malformed requests, which are listed in %s", count, table)
 
 
-def search_batch(store: Store, requests: DataFrame) -> DataFrame:
-    """Answer a table of requests in one pass over the store. Malformed ones are logged and stop nothing."""
-    report_malformed(requests)
+def search_batch(store: Store, requests: DataFrame, refused: str | None = None) -> DataFrame:
+    """Answer a table of requests together. Malformed ones stop nothing: they go to the table ``refused`` or the log."""
+    report_malformed(requests, refused)
     return answer_requests(requests, use_all_cores(store.read_tweets()), store.read_users())

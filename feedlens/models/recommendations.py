@@ -8,18 +8,19 @@ from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import number_rows, top_per_group
 from feedlens.workspace import materialize, materialize_counting
 
-# A community's own edges count as much as the taste of all users once it has this many.
-_PRIOR_EDGES = 100
+# Communities are drawn around the very edges that are counted here, so on their own they overrate local authors.
+# This share of a score comes from the taste of all users instead.
+OVERALL_SHARE = 0.5
 
 
 def recommended_authors(edges: DataFrame, limit: int = 10) -> DataFrame:
     """For each retweeter in ``weighted_edges``, the best authors that they have not retweeted yet."""
     edges = materialize(edges)
-    return recommend_by_community(edges, find_communities(edges, max_levels=2), limit)
+    return recommend_by_community(edges, find_communities(edges), limit)
 
 
 def recommend_by_community(edges: DataFrame, communities: DataFrame, limit: int) -> DataFrame:
-    """Rank authors by ``score``: the chance that an edge from the user's ``community_id`` leads to them.
+    """Rank authors by ``score``: the chance that an edge, of anyone or of the user's ``community_id``, leads to them.
 
     The lists are exact without scoring every author for every user. A user who has retweeted n authors can rule
     out only n + 1, so their best lie within the first n + 1 + ``limit`` of the community's own ranking or, for
@@ -28,11 +29,13 @@ def recommend_by_community(edges: DataFrame, communities: DataFrame, limit: int)
     members = communities.select("user_id", "community_id")
     retweeted = edges.selectExpr("retweeter_id AS user_id", "author_id")
     known, edge_count = materialize_counting(lookup_join(retweeted, members, "user_id", "inner"))
-    priors = known.groupBy("author_id").agg((F.count("*") * _PRIOR_EDGES / max(edge_count, 1)).alias("support"))
+    priors = known.groupBy("author_id").agg((F.count("*") * OVERALL_SHARE / max(edge_count, 1)).alias("support"))
     best_first = [F.desc("support"), "author_id"]
     overall = materialize(number_rows(priors, [], best_first).drop("group_size"))
-    local = lookup_join(known.groupBy("community_id", "author_id").count(), overall, "author_id", "inner", costly=True)
-    local = local.selectExpr("community_id", "author_id", "count + support AS support")
+    sizes = materialize(known.groupBy("community_id").agg(F.count("*").alias("size")))
+    local = lookup_join(known, sizes, "community_id", "inner").groupBy("community_id", "size", "author_id").count()
+    local = lookup_join(local, overall, "author_id", "inner", costly=True)
+    local = local.selectExpr("community_id", "author_id", f"count * {1 - OVERALL_SHARE}D / size + support AS support")
     local = materialize(number_rows(local, "community_id", best_first).drop("group_size"))
 
     places = materialize(_places_to_try(known, limit))
@@ -41,7 +44,7 @@ def recommend_by_community(edges: DataFrame, communities: DataFrame, limit: int)
         .unionByName(lookup_join(places, overall, "position", "inner"))
         .where("user_id <> author_id")
         .groupBy("user_id", "author_id")
-        .agg(F.expr(f"max(support / (community_edges + {_PRIOR_EDGES})) AS score"))
+        .agg(F.max("support").alias("score"))
         .join(known, ["user_id", "author_id"], "left_anti")
     )
     best = top_per_group(candidates, "user_id", [F.desc("score"), "author_id"], limit)
@@ -52,8 +55,6 @@ def _places_to_try(known: DataFrame, limit: int) -> DataFrame:
     """For each user, the positions from 1 to their number of authors plus ``limit`` + 1, dealt out in runs."""
     run = 10_000
     depths = known.groupBy("user_id", "community_id").agg((F.count("*") + limit + 1).alias("depth"))
-    sizes = known.groupBy("community_id").agg(F.count("*").alias("community_edges"))
-    depths = lookup_join(depths, sizes, "community_id", "inner", costly=True)
     runs = depths.selectExpr("*", f"explode(sequence(1L, depth, {run}L)) AS first").repartition("user_id", "first")
     positions = f"explode(sequence(first, least(first + {run - 1}, depth))) AS position"
-    return runs.selectExpr("user_id", "community_id", "community_edges", positions)
+    return runs.selectExpr("user_id", "community_id", positions)

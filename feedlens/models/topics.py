@@ -6,31 +6,31 @@ Tweets are too short to mix topics as LDA assumes, so each text is taken to be a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.functions.text import without_links_or_hashtags, words
+from feedlens.functions.text import without_hashtags, words
 from feedlens.models.corpus import Corpus, with_word_sets
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import in_rank_order, top_per_group
-from feedlens.workspace import materialize, materialize_measuring
+from feedlens.workspace import materialize, materialize_measuring, release
 
-_MIN_TEXTS = 2
 _SMOOTHING = 0.3
 
 
 def assign_topics(tweets: DataFrame, topics: int = 12, *, iterations: int = 5, typical_words: int = 5) -> DataFrame:
     """Each ``tweet_id``'s ``topic``, from 0, and the ``topic_words`` most typical of it.
 
-    Hashtags, handles and URLs are left out. A text that shares no word with any other gets a topic by its hash.
+    All words but hashtags count. A text without any gets a topic by its hash.
     """
-    texts = with_word_sets(tweets, words(without_links_or_hashtags("text")))
+    texts = with_word_sets(tweets, words(without_hashtags("text")))
     texts = materialize(texts.select("tweet_id", "text_id", "words"))
     corpus = Corpus(texts)
     columns = [f"topic_{number}" for number in range(topics)]
     best = f"array_max(array({', '.join(columns)}))"
 
     # Dealing out the words, not the texts, makes the topics differ from the start however large the corpus is.
-    model = corpus.vocabulary(_MIN_TEXTS).selectExpr(
+    model = corpus.vocabulary().selectExpr(
         "word", *(f"double(pmod(xxhash64(word), {topics}) = {number}) AS {name}" for number, name in enumerate(columns))
     )
+    earlier = []
     for _ in range(iterations):
         memberships = (
             corpus.sum_over_words(model, columns)
@@ -40,9 +40,11 @@ def assign_topics(tweets: DataFrame, topics: int = 12, *, iterations: int = 5, t
             .selectExpr("text_id", *(f"{name} / total AS {name}" for name in columns))
         )
         counts, totals = materialize_measuring(
-            corpus.sum_over_texts(memberships, columns, _MIN_TEXTS),
+            corpus.sum_over_texts(memberships, columns),
             **{name: F.expr(f"coalesce(sum({name} + {_SMOOTHING}D), 1)") for name in columns},
         )
+        release(*earlier)
+        earlier = [counts]
         log_shares = (f"ln(({name} + {_SMOOTHING}D) / {totals[name]!r}D) AS {name}" for name in columns)
         model = counts.selectExpr("word", *log_shares)
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.text import client_name, hashtags, mentions
 from feedlens.functions.times import HOUR, period_number, utc_day
 from feedlens.operators.drilldown import with_names
-from feedlens.operators.joins import fits_broadcast, lookup_join
+from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import top_rows
 from feedlens.operators.search import SearchSpec, find_authors, find_hits
 from feedlens.operators.versions import all_copies_of, current_tweets, originals
@@ -22,7 +22,8 @@ _LONG_LIST_FACTOR = 50
 
 def tweets_by_author(tweets: DataFrame, users: DataFrame, spec: SearchSpec) -> DataFrame:
     """All that the users matching ``spec.author`` posted in the period, whatever its text, with their profiles."""
-    return lookup_join(tweets.where(spec.in_period()), find_authors(users, spec), "user_id", "inner")
+    # Once the matching users are written, Spark knows how few they are and need not shuffle the tweets.
+    return lookup_join(tweets.where(spec.in_period()), materialize(find_authors(users, spec)), "user_id", "inner")
 
 
 def tweets_with_hashtag(tweets: DataFrame, tag: str) -> DataFrame:
@@ -34,16 +35,17 @@ def tweets_with_hashtag(tweets: DataFrame, tag: str) -> DataFrame:
 def tweets_mentioning(tweets: DataFrame, sought_users: DataFrame) -> DataFrame:
     """One row for each sought user and current tweet that mentions their handle, in any case.
 
-    In a large table, current rows are worked out only for the tweets that have such a mention in some copy.
+    Current rows are worked out only for the tweets that have such a mention in some copy.
     """
-    handles = sought_users.selectExpr("user_id AS mentioned_user_id", "screen_name", "lower(screen_name) AS handle")
+    handles = materialize(
+        sought_users.selectExpr("user_id AS mentioned_user_id", "screen_name", "lower(screen_name) AS handle")
+    )
 
     def mentioning(rows: DataFrame) -> DataFrame:
         mentioned = rows.where(F.col("text").contains("@")).withColumn("handle", F.explode(mentions("text")))
         return lookup_join(mentioned, handles, "handle", "inner")
 
-    if not fits_broadcast(tweets):
-        tweets = materialize(all_copies_of(mentioning(tweets.select("tweet_id", "text")), tweets))
+    tweets = materialize(all_copies_of(mentioning(tweets.select("tweet_id", "text")), tweets))
     return mentioning(current_tweets(tweets)).select(
         "mentioned_user_id",
         "tweet_id",
@@ -74,8 +76,7 @@ def leading_tweets(
     tweets: DataFrame, users: DataFrame, metrics: Sequence[str] = TWEET_METRICS, limit: int = TOP_LIST_SIZE
 ) -> DataFrame:
     """For each metric, the current originals with the greatest values, and their authors' names."""
-    if not fits_broadcast(tweets):
-        tweets = _possible_leaders(tweets, metrics, limit)
+    tweets = _possible_leaders(tweets, metrics, limit)
     shown = ["tweet_id", "user_id", "created_at", "text"]
     best = _top_by_metric(originals(current_tweets(tweets)), shown, metrics, limit)
     return with_names(best, users, costly=True).select(*best.columns[:-1], "name", "screen_name", "metric_value")

@@ -102,6 +102,21 @@ def paged_lists(numbered: DataFrame, key: str, entry: Sequence[str], page_size:
     return numbered.groupBy(key, page_no).agg(newest_first(entry).alias("entries"))
 
 
+def list_pages(rows: DataFrame, key: str, entry: Sequence[str], page_size: int) -> DataFrame:
+    """Each key's rows, newest first, as ``entries`` with their ``page_no`` and the whole ``list_size``."""
+    numbered = number_rows(rows.select(key, *entry), key, descending(entry))
+    page_no = (floor_divide(F.col("position") - 1, page_size) + 1).alias("page_no")
+    pages = numbered.groupBy(key, page_no, F.col("group_size").alias("list_size"))
+    return pages.agg(newest_first(entry).alias("entries"))
+
+
+def list_page(rows: DataFrame, key: str, entry: Sequence[str], page_size: int, page_no: int) -> DataFrame:
+    """One row of :func:`list_pages` for the rows of a single key, or none past the last page."""
+    if page_no < 1:
+        raise ValueError("Pages are numbered from 1")
+    return list_pages(rows, key, entry, page_size).where(F.col("page_no") == page_no)
+
+
 def other_posts_of_hits(tweets: DataFrame, is_hit: Column, limit: int = PANEL_SIZE) -> DataFrame:
     """For each current tweet that is a hit: how many other tweets its author has, and the newest of them."""
     posts = materialize(current_tweets(tweets).select("user_id", *POST_ENTRY, is_hit.alias("is_hit")))

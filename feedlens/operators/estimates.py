@@ -23,22 +23,17 @@ _THETA_BITS = 14
 _KLL_WIDTH = 16_384
 
 
-def estimated_hit_counts(
-    requests: DataFrame, tweets: DataFrame, *, sample_rows: int = 400_000, seed: int = 0
-) -> DataFrame:
-    """For each well-formed request, its number of hits, scaled up from a uniform sample of the tweets.
+def hit_counts(requests: DataFrame, tweets: DataFrame) -> DataFrame:
+    """For each well-formed request, its number of hits as ``hits_estimate``, from one pass over two columns.
 
-    At the default size, an error above both 10% of the count and 0.1% of the table is over six sigma away.
-    A table no larger than the sample is counted exactly.
+    A sample would have to read the same columns, so every row is counted and the error is zero.
     """
     deciding = ["keyword", "time_period_start", "time_period_end"]
     asked = well_formed(requests)
     searches = asked.groupBy(*deciding).agg(F.min("request_id").alias("search_id"))
-    fraction = min(1.0, sample_rows / max(tweets.count(), 1))
-    sample = tweets.select("created_at", "text").sample(fraction=fraction, seed=seed)
-    counts = searches.join(match_searches(sample, searches).groupBy("search_id").count(), "search_id", "left")
-    estimate = F.round(F.coalesce("count", F.lit(0)) / fraction).cast("bigint")
-    return asked.join(counts, deciding).select("request_id", "keyword", estimate.alias("hits_estimate"))
+    counts = match_searches(tweets.select("created_at", "text"), searches).groupBy("search_id").count()
+    counts = searches.join(counts, "search_id", "left")
+    return asked.join(counts, deciding).selectExpr("request_id", "keyword", "coalesce(count, 0) AS hits_estimate")
 
 
 def hashtag_author_sketches(tweets: DataFrame) -> DataFrame:

@@ -68,26 +68,24 @@ def _count_pairs(pairs: DataFrame) -> DataFrame:
 def _with_crowded_sets(pairs: DataFrame, crowded: DataFrame, limit: int) -> DataFrame:
     """Count ``pairs`` together with those of the crowded sets that can reach a top list.
 
-    A tag is never paired with all of its largest set. The tags that it meets only there all tie, so just the
-    first few by name can be listed. For every other partner, membership of that set is looked up.
+    Tags that lie in the very same crowded sets form a group, and are interchangeable there. So groups are paired
+    instead of tags, and of each group only the first few tags by name can be listed on the strength of those sets.
     """
-    members = materialize(
-        crowded.selectExpr(
-            "sha2(array_join(tags, ' '), 256) AS tag_set",
-            "size(tags) AS size",
-            "weight",
-            "posexplode(tags) AS (place, hashtag)",
-        )
-    )
-    partners = members.selectExpr("tag_set", "hashtag AS related", "weight", "place")
-    largest = materialize(members.groupBy("hashtag").agg(F.expr("max(struct(size, tag_set)).tag_set AS tag_set")))
-    in_other_sets = members.select("hashtag", "tag_set").join(largest, ["hashtag", "tag_set"], "left_anti")
-    met_elsewhere = lookup_join(in_other_sets, partners, "tag_set", "inner").select(*pairs.columns)
-    first_few = partners.where(F.col("place") <= limit)
-    first_by_name = largest.join(first_few, "tag_set").selectExpr("hashtag", "related", "0 AS weight")
-    candidates = _count_pairs(pairs.unionByName(met_elsewhere).unionByName(first_by_name))
+    members = materialize(crowded.selectExpr("xxhash64(tags) AS tag_set", "weight", "explode(tags) AS hashtag"))
+    groups = materialize(members.groupBy("hashtag").agg(F.bit_xor("tag_set").alias("group")))
+    partners = groups.selectExpr("hashtag AS related", "group AS related_group")
+    sets = materialize(lookup_join(members, groups, "hashtag", "inner").select("tag_set", "weight", "group").distinct())
+    overlaps = lookup_join(sets, sets.selectExpr("tag_set", "group AS related_group"), "tag_set", "inner")
+    overlaps = materialize(overlaps.groupBy("group", "related_group").agg(F.sum("weight").alias("weight")))
+
+    # One spare place, since a tag is not its own partner.
+    first_by_name = top_per_group(partners, "related_group", ["related"], limit + 1).drop("rank")
+    named = overlaps.join(first_by_name, "related_group")
+    leaders = materialize(top_per_group(named, "group", [F.desc("weight"), "related"], limit + 1))
+    proposed = lookup_join(groups, leaders, "group", "inner").selectExpr("hashtag", "related", "0 AS weight")
     return (
-        lookup_join(candidates, largest, "hashtag", costly=True)
-        .transform(lookup_join, partners, ["tag_set", "related"], costly=True)
+        lookup_join(_count_pairs(pairs.unionByName(proposed)), groups, "hashtag", costly=True)
+        .transform(lookup_join, partners, "related", costly=True)
+        .transform(lookup_join, overlaps, ["group", "related_group"], costly=True)
         .selectExpr("hashtag", "related", "together + coalesce(weight, 0) AS together")
     )

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import hashtags, mentions, urls, words
 from feedlens.functions.times import utc_day
+from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import in_rank_order, range_slices, top_per_group
 from feedlens.operators.versions import current_tweets
+from feedlens.schemas import DOCUMENT_AUTHOR
 from feedlens.workspace import materialize
 
 WORD_BLOCK_SIZE = 1000
@@ -37,13 +39,21 @@ def entity_entries(tweets: DataFrame) -> DataFrame:
     )
 
 
-def word_blocks(tweets: DataFrame, block_size: int = WORD_BLOCK_SIZE) -> DataFrame:
-    """Per ``word`` and ``day``, the ascending ``tweet_ids`` of the current tweets that use it, cut into blocks.
+def tweet_documents(tweets: DataFrame, users: DataFrame) -> DataFrame:
+    """Each current tweet with its ``author``, null if unknown, and sorted ``hashtags``, ``mentions`` and ``urls``."""
+    authors = users.select("user_id", F.struct(*DOCUMENT_AUTHOR).alias("author"))
+    found = {"hashtags": hashtags("text"), "mentions": mentions("text"), "urls": urls("text")}
+    lists = {name: F.coalesce(F.sort_array(values), F.array()) for name, values in found.items()}
+    return lookup_join(current_tweets(tweets), authors, "user_id", costly=True).withColumns(lists)
+
+
+def word_blocks(current: DataFrame, block_size: int = WORD_BLOCK_SIZE) -> DataFrame:
+    """Per ``word`` and ``day``, the ascending ``tweet_ids`` of the ``current`` tweets that use it, in blocks.
 
     The tweets are put in order and cut into runs, so a word's ids within one run are a list of bounded length.
     Adding up the lengths of these lists tells where the blocks begin, and ids only ever move as whole lists.
     """
-    dated = current_tweets(tweets).select(utc_day("created_at").alias("day"), "tweet_id", "text")
+    dated = current.select(utc_day("created_at").alias("day"), "tweet_id", "text")
     lists = materialize(
         range_slices(dated, ["day", "tweet_id"])
         .withColumn("run", F.shiftright(F.monotonically_increasing_id(), _RUN_BITS))

@@ -49,7 +49,7 @@ def salted_join(facts: DataFrame, lookup: DataFrame, keys: Keys, how: str, hot:
     hashes, entries = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {n}L" for key, n in hot.items())
     pieces = F.expr(f"if({key_hash} IN ({hashes}), map({entries})[{key_hash}], 1)")
     # A rerun task must salt its rows as before, so nothing random goes in. The partition tells copies apart.
-    integers = [name for name, kind in facts.dtypes if kind == "bigint"]
+    integers = [name for name, kind in facts.dtypes if kind == "bigint" and name not in keys][:1]
     spread = facts.withColumn("_salt", F.pmod(F.xxhash64(F.spark_partition_id(), *integers), pieces))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), pieces - 1)))
     return spread.join(copied, [*keys, "_salt"], how).drop("_salt")

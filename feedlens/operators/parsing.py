@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.json_text import is_json_object, read_object, unquote_literals
 from feedlens.functions.times import parse_feed_time
-from feedlens.schemas import FEED_TWEET, FEED_USER, TWEETS, USERS, Fields, struct_of
+from feedlens.schemas import FEED_TEXT_KEYS, FEED_TWEET, FEED_USER, TWEETS, USERS, Fields, struct_of
 
 # Each value of a status by its path, and those that get special treatment.
 _KINDS = FEED_TWEET | {f"user.{key}": kind for key, kind in FEED_USER.items()}
@@ -78,9 +78,8 @@ def parse_quoted_lines(lines: DataFrame) -> DataFrame:
 
 def unquoted_line(line: Column | str) -> Column:
     """The feed line with real literals in place of quoted ones. Anything but a JSON object is unchanged."""
-    boolean_keys = [key for key, kind in FEED_USER.items() if kind == "boolean"]
     may_have_any = F.rlike(line, F.lit(r'"(?:null|true|false)"|\\u00[67]'))
-    repaired = F.when(may_have_any & is_json_object(line), unquote_literals(line, boolean_keys))
+    repaired = F.when(may_have_any & is_json_object(line), unquote_literals(line, FEED_TEXT_KEYS))
     return F.coalesce(repaired, line)
 
 

@@ -1,7 +1,5 @@
 """Ranking of original tweets by their wording: against a query (BM25) and against each other (TF-IDF cosine)."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,26 @@ from feedlens.workspace import materialize, materialize_counting, materialize_me
 _DECIMALS = 6
 
 
+def term_score(
+    uses: Column,
+    holders: Column,
+    length: Column,
+    size: int,
+    mean_length: float,
+    saturation: float = 1.2,
+    length_weight: float = 0.75,
+) -> Column:
+    """What a word that ``holders`` of ``size`` tweets have adds to the BM25 score of a tweet of ``length`` words."""
+    rarity = F.log(1 + (size - holders + 0.5) / (holders + 0.5))
+    damping = saturation * (1 - length_weight + length_weight * length / mean_length)
+    return rarity * (saturation + 1) * uses / (uses + damping)
+
+
+def best_score_first() -> list[Column | str]:
+    """The order of tweets that have a ``score``."""
+    return [F.round("score", _DECIMALS).desc(), "tweet_id"]
+
+
 def rank_by_relevance(
     tweets: DataFrame, query: str, limit: int = RESULT_LIMIT, *, saturation: float = 1.2, length_weight: float = 0.75
 ) -> DataFrame:
@@ -36,14 +54,10 @@ def rank_by_relevance(
         mean_length=F.coalesce(F.avg("length"), F.lit(1.0)),
         **{name: F.count_if(F.col(name) > 0) for name in uses},
     )
-    damping = saturation * (1 - length_weight + length_weight * F.col("length") / totals["mean_length"])
-
-    def term_score(name: str) -> Column:
-        rarity = math.log(1 + (totals["size"] - totals[name] + 0.5) / (totals[name] + 0.5))
-        return rarity * (saturation + 1) * F.col(name) / (F.col(name) + damping)
-
-    scored = corpus.where("match IS NOT NULL").select("match.*", sum(map(term_score, uses), F.lit(0.0)).alias("score"))
-    return top_rows(scored, [F.round("score", _DECIMALS).desc(), "tweet_id"], limit)
+    of_corpus = totals["size"], totals["mean_length"], saturation, length_weight
+    scores = (term_score(F.col(name), F.lit(totals[name]), F.col("length"), *of_corpus) for name in uses)
+    scored = corpus.where("match IS NOT NULL").select("match.*", sum(scores, F.lit(0.0)).alias("score"))
+    return top_rows(scored, best_score_first(), limit)
 
 
 def similar_tweets(tweets: DataFrame, is_hit: Column, *, page_size: int = PAGE_SIZE, limit: int = 5) -> DataFrame:

@@ -1,14 +1,17 @@
-"""Many searches at once, given as a table of filled-in search forms and answered in one pass over the tweets."""
+"""Many searches at once, given as a table of filled-in search forms and answered together."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.patterns import matches, prepare_pattern
 from feedlens.functions.times import parse_form_time
+from feedlens.operators.drilldown import POST_ENTRY, newest_first, retweet_panels
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import top_per_group
-from feedlens.operators.search import RESULT_LIMIT
-from feedlens.schemas import AUTHOR_METRICS, METRICS, SEARCH_FORM, TWEET_METRICS
+from feedlens.operators.search import RESULT_AUTHOR_COLUMNS, RESULT_LIMIT, RESULT_TWEET_COLUMNS
+from feedlens.operators.versions import all_copies_of
+from feedlens.schemas import AUTHOR_METRICS, METRICS, SEARCH_FORM, TWEET_METRICS, TWEETS
+from feedlens.workspace import materialize, materialize_measuring
 
 # Time is cut into slots of 2^16 seconds (18 hours), and into coarser ones, each 2^6 times as long as the last.
 _SLOT_BITS = (16, 22, 28, 34)
@@ -57,7 +60,9 @@ def match_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
         .selectExpr("*", f"CASE {finest_fit} ELSE {_SLOT_BITS[-1]} END AS _bits")
         .selectExpr("*", f"explode({touched}) AS _slot")
     )
-    slotted = tweets.withColumn("_bits", F.explode(F.lit(list(_SLOT_BITS)))).selectExpr(
+    slots, found = materialize_measuring(slots, sizes=F.expr("bit_or(shiftleft(1L, _bits))"))
+    in_use = [bits for bits in _SLOT_BITS if (found["sizes"] or 0) >> bits & 1]
+    slotted = tweets.withColumn("_bits", F.explode(F.lit(in_use).cast("array<int>"))).selectExpr(
         "*", "shiftright(unix_seconds(created_at), _bits) AS _slot"
     )
     return (
@@ -72,31 +77,65 @@ def answer_searches(searches: DataFrame, tweets: DataFrame, users: DataFrame, li
 
     As in a single search, an author whose name does not match ``username`` counts as unknown.
     """
+    best = _ranked(searches, tweets, users.select("user_id", "name", *AUTHOR_METRICS), ["tweet_id", "user_id"], limit)
+    return best.select("search_id", "rank", "tweet_id", "user_id", "name", "metric_value")
+
+
+def _ranked(searches: DataFrame, tweets: DataFrame, profiles: DataFrame, shown: list[str], limit: int) -> DataFrame:
+    """The best hits with their ``shown`` columns, which also break ties, and their author's profile if it matches.
+
+    Searches that sort by a tweet's metric are cut to ``limit`` before any author is looked up.
+    """
     asked = searches.withColumn("username", prepare_pattern(F.col("username")))
-    hits = match_searches(tweets.select("tweet_id", "user_id", "created_at", "text", *TWEET_METRICS), asked)
-    profiles = users.select("user_id", "name", *AUTHOR_METRICS)
-    hits = lookup_join(hits.drop("created_at", "text"), profiles, "user_id", costly=True)
+    of_author, of_search = profiles.columns[1:], ["search_id", "username", "param_name", "sort_order"]
+
+    def hits(metrics: tuple[str, ...]) -> DataFrame:
+        return match_searches(tweets, asked.where(F.col("param_name").isin(*metrics)))
+
+    def with_authors(rows: DataFrame) -> DataFrame:
+        is_author = matches(F.col("name"), F.col("username"))
+        joined = lookup_join(rows, profiles, "user_id", costly=True)
+        return joined.withColumns({name: F.when(is_author, F.col(name)) for name in of_author})
+
+    def best(rows: DataFrame, metrics: tuple[str, ...]) -> DataFrame:
+        value = F.expr("CASE param_name " + " ".join(f"WHEN '{name}' THEN {name}" for name in metrics) + " END")
+        order = [
+            F.expr("if(sort_order = 'Ascending', metric_value, NULL)").asc(),
+            F.expr("if(sort_order = 'Ascending', NULL, metric_value)").desc(),
+            *shown,
+        ]
+        return top_per_group(rows.withColumn("metric_value", value), "search_id", order, limit)
 
-    def chosen(metrics: tuple[str, ...]) -> Column:
-        return F.expr("CASE param_name " + " ".join(f"WHEN '{name}' THEN {name}" for name in metrics) + " END")
+    by_tweet = best(hits(TWEET_METRICS), TWEET_METRICS).select(*of_search, *shown, "metric_value", "rank")
+    by_author = best(with_authors(hits(AUTHOR_METRICS).select(*of_search, *shown)), AUTHOR_METRICS)
+    return with_authors(by_tweet).unionByName(by_author)
 
-    is_author = matches(F.col("name"), F.col("username"))
-    valued = hits.select(
+
+def full_results(searches: DataFrame, tweets: DataFrame, users: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
+    """The complete result rows of each of :func:`distinct_searches`, with the author, ``retweets`` and ``posts``.
+
+    The winners are found on ids and metrics alone. Only their whole rows are then ranked again, to break all ties.
+    """
+    contenders = materialize(all_copies_of(answer_searches(searches, tweets, users, limit), tweets))
+    profiles = users.select("user_id", *RESULT_AUTHOR_COLUMNS)
+    shown = materialize(_ranked(searches, contenders, profiles, [*TWEETS], limit))
+    retweeting = lookup_join(tweets, shown.selectExpr("tweet_id AS retweet_id").distinct(), "retweet_id", "left_semi")
+    # Each author's tweets are tested only against the searches that show that author.
+    asking = shown.select("search_id", "user_id").distinct().join(searches, "search_id").select(
         "search_id",
-        "tweet_id",
         "user_id",
-        F.when(is_author, F.col("name")).alias("name"),
-        F.coalesce(chosen(TWEET_METRICS), F.when(is_author, chosen(AUTHOR_METRICS))).alias("metric_value"),
-        (F.col("sort_order") == "Ascending").alias("ascending"),
+        prepare_pattern(F.col("keyword")).alias("keyword"),
+        parse_form_time("time_period_start").alias("since"),
+        parse_form_time("time_period_end").alias("until"),
+    )
+    theirs = lookup_join(tweets.select("user_id", *POST_ENTRY), materialize(asking), "user_id", "inner")
+    posts = theirs.where(F.expr("created_at BETWEEN since AND until") & matches(F.col("text"), F.col("keyword")))
+    posts = posts.select("search_id", "user_id", *POST_ENTRY).distinct().groupBy("search_id", "user_id")
+    return (
+        shown.join(retweet_panels(retweeting, users), "tweet_id", "left")
+        .join(posts.agg(newest_first(POST_ENTRY).alias("posts")), ["search_id", "user_id"], "left")
+        .select("search_id", "rank", *RESULT_TWEET_COLUMNS, *RESULT_AUTHOR_COLUMNS, "retweets", "posts")
     )
-    order = [
-        F.expr("if(ascending, metric_value, NULL)").asc(),
-        F.expr("if(ascending, NULL, metric_value)").desc(),
-        "tweet_id",
-        "user_id",
-    ]
-    best = top_per_group(valued, "search_id", order, limit)
-    return best.select("search_id", "rank", "tweet_id", "user_id", "name", "metric_value")
 
 
 def answer_requests(requests: DataFrame, tweets: DataFrame, users: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.patterns import matches, prepare_pattern
 from feedlens.functions.times import floor_divide, parse_feed_time
-from feedlens.operators.drilldown import PANEL_SIZE, post_lists, retweet_panels
+from feedlens.operators.drilldown import (
+    PANEL_SIZE,
+    POST_ENTRY,
+    distinct_posts,
+    list_page,
+    list_pages,
+    post_lists,
+    retweet_panels,
+)
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import number_rows, top_rows
 from feedlens.schemas import AUTHOR_METRICS, METRICS, TWEETS
@@ -17,6 +25,8 @@ from feedlens.workspace import materialize
 
 RESULT_LIMIT = 100
 PAGE_SIZE = 15
+# A result is ranked in one task and its ids are broadcast. Longer lists come from ``all_pages``.
+MAX_RANK = 10_000
 
 RESULT_TWEET_COLUMNS = (
     "tweet_id",
@@ -145,6 +155,8 @@ def top_hits(
 
     When neither the order nor the choice of hits depends on the authors, only the winners' are looked up.
     """
+    if min(limit, offset) < 0 or offset + limit > MAX_RANK:
+        raise ValueError(f"A search shows hits between the first and number {MAX_RANK}; page through all hits for more")
     if spec.metric in AUTHOR_METRICS or _drops_other_authors(spec):
         best = top_rows(hits_with_authors(tweets, users, spec), spec.ranking(), offset + limit)
     else:
@@ -163,13 +175,33 @@ def all_pages(hits: DataFrame, spec: SearchSpec, page_size: int = PAGE_SIZE) ->
     return numbered.select("position", page_no.alias("page_no"), *hits.columns, F.col("group_size").alias("total_hits"))
 
 
+def timeline_pages(tweets: DataFrame, spec: SearchSpec, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Every author's distinct hits, newest first, as pages of ``posts``: the bounded form of a result's list."""
+    posts = distinct_posts(find_hits(tweets, spec))
+    return _as_timeline(list_pages(posts, "user_id", POST_ENTRY, page_size), page_size)
+
+
+def timeline_page(
+    tweets: DataFrame, spec: SearchSpec, user_id: int, page_no: int, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """One row of :func:`timeline_pages`, or none past the last. Other authors' posts are dropped in the scan."""
+    posts = materialize(distinct_posts(find_hits(tweets.where(F.col("user_id") == user_id), spec)))
+    return _as_timeline(list_page(posts, "user_id", POST_ENTRY, page_size, page_no), page_size)
+
+
+def _as_timeline(pages: DataFrame, page_size: int) -> DataFrame:
+    page_count = f"(list_size + {page_size - 1}) div {page_size} AS page_count"
+    return pages.selectExpr("user_id", "page_no", page_count, "list_size AS post_count", "entries AS posts")
+
+
 def _retweets_of(shown: DataFrame, tweets: DataFrame) -> DataFrame:
     # Here and below, what is broadcast is one id for each row that the search's limit lets through.
     return tweets.join(F.broadcast(shown.selectExpr("tweet_id AS retweet_id")), "retweet_id", "left_semi")
 
 
 def _by_authors_of(shown: DataFrame, tweets: DataFrame) -> DataFrame:
-    return tweets.join(F.broadcast(shown.select("user_id")), "user_id", "left_semi")
+    authors = F.broadcast(shown.selectExpr("user_id AS author_id"))
+    return tweets.join(authors, F.col("author_id").eqNullSafe(F.col("user_id")), "left_semi")
 
 
 def search(
@@ -182,24 +214,30 @@ def search(
     max_retweets: int = PANEL_SIZE,
     max_posts: int | None = None,
     all_posts: bool = False,
+    of_period: DataFrame | None = None,
 ) -> DataFrame:
-    """The best hits in order, each with its author and two drill-downs.
+    """The best hits, each with its ``rank``, its author and two drill-downs.
 
     * ``stored_retweets`` and ``retweets``: how many rows retweet the hit, whatever their text or time, and the
       newest ``max_retweets`` of them; null if there are none.
     * ``posts``: the author's hits, or with ``all_posts`` all their tweets, newest first. The list is one value,
-      so set ``max_posts`` where an author may have millions, and page through ``numbered_posts`` instead.
+      so set ``max_posts`` where an author may have millions, and page through :func:`timeline_page` instead.
+
+    ``of_period`` is a cheaper source of the tweets within the bounds, if there is one. The hits are ranked when this
+    is called, so that the drill-downs share one ranking. The rows are not sorted, since that would bring all lists
+    into one task.
     """
     tweets = with_typed_times(tweets)
-    shown = materialize(top_hits(tweets, users, spec, limit, offset))
-    their_posts = _by_authors_of(shown, tweets if all_posts else find_hits(tweets, spec))
+    of_period = tweets if of_period is None else of_period
+    shown = materialize(top_hits(of_period, users, spec, limit, offset))
+    their_posts = _by_authors_of(shown, tweets if all_posts else find_hits(of_period, spec))
+    cards = shown.join(retweet_panels(_retweets_of(shown, tweets), users, max_retweets), "tweet_id", "left")
+    # The few cards go to the lists, so each list stays in the task that gathered it.
+    lists = post_lists(their_posts, max_posts).withColumnRenamed("user_id", "author_id")
     return (
-        shown.join(retweet_panels(_retweets_of(shown, tweets), users, max_retweets), "tweet_id", "left")
-        .join(post_lists(their_posts, max_posts), "user_id", "left")
+        lists.join(F.broadcast(cards), F.col("author_id").eqNullSafe(F.col("user_id")))
         .fillna({"stored_retweets": 0})
         .select("rank", *RESULT_TWEET_COLUMNS, *RESULT_AUTHOR_COLUMNS, "stored_retweets", "retweets", "posts")
-        .orderBy("rank")
-        .limit(limit)
     )
 
 

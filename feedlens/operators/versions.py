@@ -70,11 +70,12 @@ def compacted_tweets(tweets: DataFrame) -> DataFrame:
     return _greatest_row(distinct_rows, F.sum("count").alias("copies"), F.count("*").alias("versions"))
 
 
-def merged_tweets(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """One row per tweet: the last of the ``offers`` from ``tweet_rows``, or else the current stored row."""
-    accepted = last_per_key(offers, "tweet_id", "arrival").drop("arrival")
-    kept = current_tweets(stored).join(offers.select("tweet_id").distinct(), "tweet_id", "left_anti")
-    return accepted.unionByName(kept.withColumn("origin", F.lit("store")), allowMissingColumns=True)
+def appended_with_originals(offers: DataFrame, stored: DataFrame) -> DataFrame:
+    """Of the ``offers`` from ``tweet_rows``: every line's own, and the last copy of each unknown original."""
+    own = offers.where("origin = 'line'")
+    embedded = last_per_key(offers.where("origin = 'embedded'"), "tweet_id", "arrival")
+    known = stored.select("tweet_id").union(own.select("tweet_id")).distinct()
+    return own.unionByName(embedded.join(known, "tweet_id", "left_anti"))
 
 
 def with_upsert_outcome(after: DataFrame, before: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ from feedlens.graph.edges import authorship, retweet_links
 from feedlens.jobs.indexing import HashtagAuthors
 from feedlens.operators.estimates import (
     audience_overlap,
-    estimated_hit_counts,
     frequent_entities,
+    hit_counts,
     metric_quantiles,
     trailing_authors,
 )
@@ -17,7 +17,7 @@ from feedlens.workspace import scratch_folder, use_all_cores
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many hits each request has, for an "about N results" line."""
-    return estimated_hit_counts(*read_tables(spark, data_dir, "search_requests", "tweets"))
+    return hit_counts(*read_tables(spark, data_dir, "search_requests", "tweets"))
 
 
 def approx_hashtag_authors(spark: SparkSession, data_dir: str) -> DataFrame:

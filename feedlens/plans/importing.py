@@ -1,21 +1,25 @@
 """Queries that load the feed or move tables between stores, and return what they read back."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs.importing import FolderImport, import_clean_files, import_feed, import_users, load_parsed, merge_feed
+from feedlens.jobs.importing import FolderImport, StrictFolderImport, import_feed, import_users, load_parsed, merge_feed
 from feedlens.jobs.maintenance import backfill_originals, compact_tweets
 from feedlens.operators.audit import feed_key_counts, link_problems
 from feedlens.operators.history import hourly_engagement, profile_versions
+from feedlens.operators.indexes import tweet_documents
 from feedlens.operators.parsing import parse_quoted_lines
 from feedlens.operators.records import rejected_lines, valid_lines
-from feedlens.operators.search import joinable_users
+from feedlens.operators.search import SearchSpec, joinable_users
 from feedlens.operators.versions import with_upsert_outcome
 from feedlens.plans.sandbox import Sandbox, archived_lines, parsed_archive
+from feedlens.schemas import DAY_COLUMN
 from feedlens.settings import Settings
 from feedlens.sources.database import DatabaseTable, embedded_database
 from feedlens.sources.dataset import read_table, read_tables
-from feedlens.sources.documents import UserDocuments
+from feedlens.sources.documents import TweetDocuments, UserDocuments
 from feedlens.workspace import materialize, scratch_folder
 
 
@@ -51,7 +55,7 @@ def merge_feed_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: stop a folder import between its tweet and its user write, rerun it, and report per file."""
     sandbox = Sandbox(spark, data_dir, tweets=True, users=True)
-    feed, journal = sandbox.feed(stamped=True), sandbox.path("journal")
+    feed, journal = sandbox.feed_by_file(), sandbox.path("journal")
     for written in FolderImport(feed, sandbox.store, journal, files_per_load=1).steps():
         if written == "tweets":
             break
@@ -63,7 +67,22 @@ def import_feed_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_feed_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the feed files without an invalid line, and report each file with its first bad line."""
     sandbox = Sandbox(spark, data_dir)
-    return import_clean_files(sandbox.feed(stamped=True), sandbox.store)
+    job = StrictFolderImport(sandbox.feed_by_file(), sandbox.store, sandbox.path("journal"))
+    job.run()
+    return job.loaded_files()
+
+
+def import_feed_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the feed in two loads into a store that is divided by day, and count each day's rows and hits."""
+    sandbox, spec = Sandbox(spark, data_dir, tweets=True, users=True, by_day=True), SearchSpec()
+    for feed in sandbox.loads():
+        import_feed(feed, sandbox.store)
+    return sandbox.store.tweets.read().groupBy(DAY_COLUMN).agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("origin") == "line").alias("added_rows"),
+        F.count_distinct("tweet_id").alias("distinct_tweets"),
+        F.count_if(spec.in_period() & spec.has_keyword()).alias("hits"),
+    )
 
 
 def quarantine_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +103,11 @@ def import_feed_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dataset_key(data_dir: str) -> str:
+    """A short name for a data folder. Loads and tables that are named after it are reused instead of piling up."""
+    return sha256(data_dir.rstrip("/").encode()).hexdigest()[:8]
+
+
 def tweet_database(spark: SparkSession, name: str = "tweet") -> DatabaseTable:
     """A table at ``FEEDLENS_JDBC_URL``. A session in one process may do without: it gets an embedded database."""
     return DatabaseTable(spark, Settings.from_environment().jdbc_url or embedded_database(spark), name)
@@ -94,8 +118,8 @@ def tweet_database_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     tweets = read_table(spark, data_dir, "tweets")
     table = tweet_database(spark)
     is_older = F.expr("created_at < TIMESTAMP '2020-04-15 00:00:00Z'")
-    table.append(tweets.where(is_older))
-    table.append(tweets.where(~is_older))
+    table.append(tweets.where(is_older), f"older-{dataset_key(data_dir)}")
+    table.append(tweets.where(~is_older), f"newer-{dataset_key(data_dir)}")
     return table.read()
 
 
@@ -108,6 +132,15 @@ def user_documents_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     return joinable_users(collection.read(spark))
 
 
+def build_tweet_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every tweet as one self-contained document with its author and entities, and load them back."""
+    settings = Settings.from_environment()
+    location = settings.tweet_documents_location or f"{scratch_folder(spark)}/tweets"
+    collection = TweetDocuments(location, settings.documents_format)
+    collection.write(tweet_documents(*read_tables(spark, data_dir, "tweets", "users")))
+    return collection.read(spark)
+
+
 def compact_tweet_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tweet table rewritten with one row per tweet, and how many copies and versions each had."""
     return compact_tweets(read_table(spark, data_dir, "tweets"), f"{scratch_folder(spark)}/tweets")

@@ -1,6 +1,18 @@
 """What the queries of ``importing`` return, in DuckDB's SQL."""
 
-from feedlens.plans.shared_sql import CURRENT_TWEETS, IMPORTED_TABLES, PARSED_FEED, USER_COLUMNS, parsed_feed
+from feedlens.plans.shared_sql import (
+    CURRENT_TWEETS,
+    DAY,
+    HASHTAGS,
+    IMPORTED_TABLES,
+    IS_HIT,
+    MENTIONS,
+    PARSED_FEED,
+    URLS,
+    USER_COLUMNS,
+    parsed_feed,
+)
+from feedlens.schemas import FEED_TEXT_KEYS
 
 IMPORT_FEED_TWEETS = f"WITH {IMPORTED_TABLES} SELECT * FROM new_tweets"
 
@@ -46,10 +58,14 @@ GROUP BY file_name"""
 
 QUARANTINE_FEED_LINES = f"WITH {PARSED_FEED} SELECT line_id, file_name, reason, raw_line FROM checked WHERE rejected"
 
-UNQUOTED_LINES = r"""(
-    SELECT * REPLACE (if(json_valid(raw_line), regexp_replace(
-        regexp_replace(raw_line, '(:\s*)"null"', '\1null', 'g'),
-        '("(?:verified|geo_enabled)"\s*:\s*)"(true|false)"', '\1\2', 'g'), raw_line) AS raw_line)
+# Every string is consumed in turn: a text member that says "true" or "false", a key, a quoted literal, any other.
+_STRING = r'"(?:[^"\\]|\\.)*"'
+_TEXT_MEMBER = rf'"(?:{"|".join(FEED_TEXT_KEYS)})"\s*:\s*"(?:true|false)"'
+UNQUOTED_LINES = rf"""(
+    SELECT * REPLACE (if(
+        json_valid(raw_line) AND regexp_matches(raw_line, '^\s*\{{'),
+        regexp_replace(raw_line, '({_TEXT_MEMBER}|{_STRING}\s*:)|"(null|true|false)"|({_STRING})', '\1\2\3', 'g'),
+        raw_line) AS raw_line)
     FROM feed_lines
 )"""
 
@@ -132,3 +148,17 @@ hourly AS (
 )
 SELECT *, retweet_count - lag(retweet_count) OVER (PARTITION BY tweet_id ORDER BY hour_start) AS retweet_gain
 FROM hourly"""
+
+IMPORT_FEED_BY_DAY = f"""
+WITH {IMPORTED_TABLES}
+SELECT {DAY} AS created_date, count(*) AS total_rows, count(*) FILTER (is_new) AS added_rows,
+       count(DISTINCT tweet_id) AS distinct_tweets, count(*) FILTER ({IS_HIT}) AS hits
+FROM (SELECT *, false AS is_new FROM tweets UNION ALL SELECT *, true FROM feed_tweets) GROUP BY ALL"""
+
+BUILD_TWEET_DOCUMENTS = f"""
+WITH {CURRENT_TWEETS}
+SELECT current_tweets.*, author, coalesce(list_sort({HASHTAGS}), []) AS hashtags,
+       coalesce(list_sort({MENTIONS}), []) AS mentions, coalesce(list_sort({URLS}), []) AS urls
+FROM current_tweets
+LEFT JOIN (SELECT user_id, struct_pack(name, screen_name, followers_count, description) AS author FROM users)
+USING (user_id)"""

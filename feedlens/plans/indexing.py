@@ -1,15 +1,18 @@
-"""Queries that build a lookup table and return it as read back."""
+"""Queries that build a lookup table, and return it as read back or search through it."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.jobs.indexing import EntityIndex, NameIndex, TweetsByDay, WordIndex
+from feedlens.jobs.importing import load_parsed
+from feedlens.jobs.indexed_search import EntitySearch, RankedSearch, WordSearch
+from feedlens.jobs.indexing import EntityIndex, NameIndex, RetweetLookup, TweetsByDay, WordIndex
+from feedlens.jobs.searching import report_malformed
 from feedlens.operators.parsing import parse_lines
 from feedlens.operators.records import tweet_rows
 from feedlens.operators.search import SearchSpec
-from feedlens.plans.sandbox import archived_lines
-from feedlens.sources.dataset import read_table
-from feedlens.workspace import scratch_folder, use_all_cores
+from feedlens.plans.sandbox import Sandbox, archived_lines
+from feedlens.sources.dataset import read_table, read_tables
+from feedlens.workspace import cached, scratch_folder, use_all_cores
 
 
 def _entity_index(spark: SparkSession, data_dir: str) -> EntityIndex:
@@ -51,3 +54,43 @@ def partition_tweets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     by_day = TweetsByDay(spark, scratch_folder(spark))
     by_day.build(read_table(spark, data_dir, "tweets"))
     return by_day.read_period(SearchSpec(start="2020-04-18 06:30:00"))
+
+
+def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    requests = read_table(spark, data_dir, "search_requests")
+    report_malformed(requests)
+    return requests
+
+
+def search_through_word_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested keyword and period, the tweets with all of its words, found through the word index."""
+    index = WordSearch(spark, scratch_folder(spark))
+    index.build(read_table(spark, data_dir, "tweets"))
+    return index.search(_checked_requests(spark, data_dir))
+
+
+def search_through_entity_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with each hashtag, mention and URL that a request names, found through the entity index."""
+    tweets, users = read_tables(spark, data_dir, "tweets", "users")
+    index = EntitySearch(spark, scratch_folder(spark))
+    index.build(tweets)
+    return index.search(_checked_requests(spark, data_dir), users)
+
+
+def search_by_own_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each request's 100 most relevant originals for its own words, author and period, from stored indexes."""
+    index = RankedSearch(spark, scratch_folder(spark))
+    index.build(*read_tables(spark, data_dir, "tweets", "users"))
+    return index.search(_checked_requests(spark, data_dir))
+
+
+def update_retweet_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the retweets by original, add the feed's in two loads, and return every page of five."""
+    sandbox = Sandbox(spark, data_dir, users=True)
+    lookup = RetweetLookup(spark, sandbox.path("retweets"))
+    lookup.build(sandbox.read("tweets"))
+    for feed in sandbox.loads():
+        with cached(parse_lines(feed.read(spark))) as parsed:
+            load_parsed(parsed, sandbox.store)
+            lookup.add(tweet_rows(parsed))
+    return lookup.pages(sandbox.store.read_users())

@@ -1,6 +1,16 @@
 """What the queries of ``indexing`` return, in DuckDB's SQL."""
 
-from feedlens.plans.shared_sql import CURRENT_TWEETS, DAY, IMPORTED_TABLES, entities_of, words_of
+from feedlens.plans.shared_sql import (
+    CURRENT_TWEETS,
+    DAY,
+    IMPORTED_TABLES,
+    RETWEET_FIELDS,
+    SEARCHES,
+    descending,
+    entities_of,
+    newest_first,
+    words_of,
+)
 
 BUILD_ENTITY_INDEX = f"SELECT DISTINCT tweet_id, kind, value FROM {entities_of('tweets')}"
 
@@ -36,3 +46,56 @@ FROM prefixes GROUP BY prefix"""
 PARTITION_TWEETS_BY_DAY = f"""
 SELECT *, {DAY} AS created_date FROM tweets
 WHERE created_at BETWEEN TIMESTAMPTZ '2020-04-18 06:30:00+00' AND TIMESTAMPTZ '2020-04-25 14:48:35+00'"""
+
+_KEYWORDS = f"""{SEARCHES},
+keywords AS (SELECT min(request_id) AS request_id, keyword AS text, since, until FROM requests GROUP BY ALL)"""
+
+SEARCH_THROUGH_WORD_INDEX = f"""
+WITH {CURRENT_TWEETS}, {_KEYWORDS}
+SELECT request_id, tweet_id, user_id, created_at, text, retweet_count, retweet_id
+FROM (SELECT request_id, since, until, {words_of("text")} AS terms FROM keywords)
+JOIN (SELECT *, {words_of("text")} AS words FROM current_tweets) ON created_at BETWEEN since AND until
+WHERE len(terms) > 0 AND list_has_all(words, terms)"""
+
+SEARCH_THROUGH_ENTITY_INDEX = f"""
+WITH {_KEYWORDS}
+SELECT request_id, kind, value, tweet_id, user_id, held.created_at, held.text, retweet_count, name, screen_name
+FROM {entities_of("keywords")} JOIN {entities_of("tweets")} held USING (kind, value) LEFT JOIN users USING (user_id)
+WHERE held.created_at BETWEEN since AND until"""
+
+SEARCH_BY_OWN_TERMS = f"""
+WITH {CURRENT_TWEETS}, {SEARCHES},
+corpus AS (SELECT *, {words_of("text")} AS words FROM current_tweets WHERE retweet_id IS NULL AND len(words) > 0),
+postings AS (
+    SELECT tweet_id, word, count(*) AS f, count(*) OVER (PARTITION BY word) AS n
+    FROM (SELECT tweet_id, unnest(words) AS word FROM corpus) GROUP BY tweet_id, word
+),
+names AS (
+    SELECT user_id, ' ' || array_to_string({words_of("concat_ws(' ', name, screen_name)")}, ' ') AS known_as FROM users
+),
+terms AS (
+    SELECT *, {words_of("username")} AS typed, unnest(list_distinct({words_of("keyword")})) AS word FROM requests
+),
+scored AS (
+    SELECT request_id, tweet_id, user_id, created_at, text,
+           sum(ln(1 + (size - n + 0.5) / (n + 0.5)) * 2.2 * f / (f + 1.2 * (0.25 + 0.75 * len(words) / mean))) AS score
+    FROM terms JOIN postings USING (word) JOIN corpus USING (tweet_id) LEFT JOIN names USING (user_id),
+         (SELECT count(*) AS size, avg(len(words)) AS mean FROM corpus)
+    WHERE created_at BETWEEN since AND until
+      AND len([part FOR part IN typed IF contains(known_as, ' ' || part)]) = len(typed)
+    GROUP BY ALL
+)
+SELECT request_id,
+       CAST(row_number() OVER (PARTITION BY request_id ORDER BY round(score, 6) DESC, tweet_id) AS INTEGER) AS rank,
+       * EXCLUDE (request_id)
+FROM scored QUALIFY rank <= 100"""
+
+UPDATE_RETWEET_PAGES = f"""
+WITH {IMPORTED_TABLES}
+SELECT retweet_id, page_no, list_size, {newest_first(RETWEET_FIELDS)} AS retweets
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY retweet_id ORDER BY {descending(RETWEET_FIELDS)}) + 4) // 5 AS page_no,
+           count(*) OVER (PARTITION BY retweet_id) AS list_size
+    FROM new_tweets LEFT JOIN (SELECT user_id, name FROM new_users) USING (user_id) WHERE retweet_id IS NOT NULL
+)
+GROUP BY retweet_id, page_no, list_size"""

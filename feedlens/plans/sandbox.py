@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators.parsing import parse_lines
 from feedlens.sources.dataset import read_table
-from feedlens.sources.feed import Feed, replay_feed, write_feed
+from feedlens.sources.feed import Feed, delivery_folder, replay_feed, write_feed, write_feed_by_file
 from feedlens.sources.store import Store
 from feedlens.streaming.runner import Consumer, follow_feed
 from feedlens.workspace import scratch_folder, use_all_cores
@@ -27,11 +27,13 @@ def parsed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 class Sandbox:
     """A scratch folder with a store that starts empty, or as the data folder's ``tweets`` and ``users``."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, *, tweets: bool = False, users: bool = False) -> None:
+    def __init__(
+        self, spark: SparkSession, data_dir: str, *, tweets: bool = False, users: bool = False, by_day: bool = False
+    ) -> None:
         self.spark = spark
         self.data_dir = data_dir
         self.folder = scratch_folder(spark)
-        self.store = Store.in_folder(spark, self.path("store"))
+        self.store = Store.in_folder(spark, self.path("store"), by_day=by_day)
         if tweets:
             self.store.add_tweets(self.read("tweets"))
         if users:
@@ -45,9 +47,18 @@ class Sandbox:
         """One of the data folder's tables."""
         return read_table(self.spark, self.data_dir, name)
 
-    def feed(self, *, stamped: bool = False) -> Feed:
-        """The archived lines as feed files. Results that name a line or its file need them ``stamped``."""
-        return write_feed(self.read("feed_lines"), Feed(self.path("feed"), stamped))
+    def feed(self) -> Feed:
+        """The archived lines as plain feed files."""
+        return write_feed(self.read("feed_lines"), Feed(self.path("feed")))
+
+    def feed_by_file(self) -> Feed:
+        """The archived lines in the files that they came in, stamped with their ids."""
+        return write_feed_by_file(self.read("feed_lines"), self.path("feed"))
+
+    def loads(self) -> Iterator[Feed]:
+        """The archived lines as two plain feeds, to be imported one after the other."""
+        feed = Feed(self.path("feed"))
+        return (Feed(delivery_folder(feed, number)) for number in replay_feed(self.read("feed_lines"), feed, 2))
 
     def deliveries(self, *, stamped: bool = False) -> Iterator[Feed]:
         """Deliver the archived lines to the feed folder in several parts, yielding after each."""

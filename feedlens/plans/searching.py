@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlens.jobs.importing import load_parsed
-from feedlens.jobs.saved_searches import SavedSearches
+from feedlens.jobs.importing import import_feed, load_parsed
+from feedlens.jobs.saved_searches import SavedResults, SavedSearches
 from feedlens.jobs.searching import configured_store, import_and_search, search_batch, search_store
 from feedlens.operators.discovery import (
     hit_facets,
@@ -14,12 +14,25 @@ from feedlens.operators.discovery import (
 )
 from feedlens.operators.display import result_cards
 from feedlens.operators.drilldown import with_names
+from feedlens.operators.joins import lookup_join
 from feedlens.operators.relevance import rank_by_relevance, similar_tweets
-from feedlens.operators.search import PAGE_SIZE, SearchSpec, all_pages, find_authors, hits_with_authors, search
+from feedlens.operators.search import (
+    PAGE_SIZE,
+    RESULT_AUTHOR_COLUMNS,
+    SearchSpec,
+    all_pages,
+    find_authors,
+    hits_with_authors,
+    joinable_users,
+    search,
+    timeline_pages,
+    top_hits,
+)
 from feedlens.plans.sandbox import Sandbox, parsed_archive
+from feedlens.settings import Settings
 from feedlens.sources.dataset import read_table, read_tables, table_path
 from feedlens.sources.store import Store
-from feedlens.workspace import cached, scratch_folder
+from feedlens.workspace import cached, materialize, scratch_folder
 
 BY_AUTHOR = SearchSpec(author="Tal", wildcards=False)
 
@@ -41,7 +54,7 @@ def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def search_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top 100 of every well-formed request in the request table, from one pass over the tweets."""
+    """The top 100 of every well-formed request in the request table, all answered together."""
     return search_batch(data_store(spark, data_dir), read_table(spark, data_dir, "search_requests"))
 
 
@@ -67,6 +80,33 @@ def saved_search_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved.refresh().withColumnRenamed("search_id", "request_id")
 
 
+def saved_search_full_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the complete result rows of every distinct request, and return them as a repeat is served them."""
+    requests, folder = read_table(spark, data_dir, "search_requests"), scratch_folder(spark)
+    SavedResults(data_store(spark, data_dir), folder).serve(requests)
+    return SavedResults(data_store(spark, data_dir), folder).serve(requests)
+
+
+def import_search_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the feed into a store whose users are a document collection, then run the default search on it."""
+    sandbox, settings = Sandbox(spark, data_dir), Settings.from_environment()
+    locations = sandbox.path("tweets"), settings.documents_location or sandbox.path("users"), sandbox.path("rejects")
+    store = Store.at(spark, *locations, user_format=settings.documents_format)
+    store.add_tweets(sandbox.read("tweets"))
+    store.add_users(sandbox.read("users"))
+    import_feed(sandbox.feed(), store)
+    users = materialize(store.read_users())
+    joined_at = joinable_users(users).where("name IS NOT NULL").select("user_id", "user_created_at")
+    hits = lookup_join(top_hits(store.read_tweets(), users, SearchSpec()), joined_at, "user_id", costly=True)
+    of_tweet = ("tweet_id", "user_id", "created_at", "text", "source", "favorite_count", "retweet_count")
+    return hits.select("rank", *of_tweet, *RESULT_AUTHOR_COLUMNS, "user_created_at")
+
+
+def author_timeline_page(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every author's hits as pages of 15 posts, any one of which can also be asked for alone."""
+    return timeline_pages(read_table(spark, data_dir, "tweets"), SearchSpec())
+
+
 def import_then_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """From end to end: load the feed files into an empty store, then rank the hits by their authors' followers."""
     sandbox = Sandbox(spark, data_dir)

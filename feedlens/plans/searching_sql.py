@@ -14,6 +14,7 @@ from feedlens.plans.shared_sql import (
     SEARCHES,
     TWEET_COLUMNS,
     ascending,
+    descending,
     matches,
     newest_first,
     words_of,
@@ -198,3 +199,49 @@ SELECT hour_start, coalesce(matching, 0) AS hits, coalesce(posted, 0) AS all_twe
 FROM generate_series(TIMESTAMPTZ '2020-04-01 00:00:00+00', TIMESTAMPTZ '2020-04-25 14:00:00+00', INTERVAL 1 HOUR)
      AS every_hour(hour_start)
 LEFT JOIN hourly USING (hour_start)"""
+
+IMPORT_SEARCH_USER_DOCUMENTS = f"""
+WITH {IMPORTED_TABLES},
+{ranked_hits(tweets="new_tweets", users="(SELECT *, created_at AS user_created_at FROM new_users)")}
+SELECT rank, tweet_id, user_id, created_at, text, source, favorite_count, retweet_count, {AUTHOR_COLUMNS},
+       user_created_at
+FROM hits WHERE rank <= 100"""
+
+AUTHOR_TIMELINE_PAGE = f"""
+SELECT user_id, page_no, (post_count + 14) // 15 AS page_count, post_count, {newest_first(POST_FIELDS)} AS posts
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY user_id ORDER BY {descending(POST_FIELDS)}) + 14) // 15 AS page_no,
+           count(*) OVER (PARTITION BY user_id) AS post_count
+    FROM (SELECT DISTINCT user_id, {POST_FIELDS} FROM tweets WHERE {IS_HIT})
+)
+GROUP BY user_id, page_no, post_count"""
+
+SAVED_SEARCH_FULL_RESULTS = f"""
+WITH {SEARCHES},
+hits AS (
+    SELECT search_id, sort_order, t.*, {AUTHOR_COLUMNS},
+           CASE param_name WHEN 'retweet_count' THEN retweet_count WHEN 'reply_count' THEN reply_count
+                WHEN 'followers_count' THEN followers_count WHEN 'favourites_count' THEN favourites_count
+                ELSE friends_count END AS metric_value
+    FROM searches JOIN tweets t ON t.created_at BETWEEN since AND until AND {matches("text", "keyword")}
+    LEFT JOIN (SELECT search_id, users.* FROM searches JOIN users ON {matches("name", "username")})
+    USING (search_id, user_id)
+),
+shown AS (
+    SELECT *, CAST(row_number() OVER (
+               PARTITION BY search_id
+               ORDER BY if(sort_order = 'Ascending', metric_value, NULL) NULLS FIRST,
+                        if(sort_order = 'Ascending', NULL, metric_value) DESC NULLS LAST, {ascending(TWEET_COLUMNS)}
+           ) AS INTEGER) AS rank
+    FROM hits QUALIFY rank <= 100
+),
+panels AS (
+    SELECT retweet_id AS tweet_id, ({newest_first(RETWEET_FIELDS)})[:5] AS retweets
+    FROM tweets LEFT JOIN (SELECT user_id, name FROM users) USING (user_id) GROUP BY retweet_id
+),
+post_lists AS (
+    SELECT search_id, user_id, {newest_first(POST_FIELDS)} AS posts
+    FROM (SELECT DISTINCT search_id, user_id, {POST_FIELDS} FROM hits) GROUP BY search_id, user_id
+)
+SELECT search_id AS request_id, rank, {RESULT_COLUMNS}, retweets, posts
+FROM shown LEFT JOIN panels USING (tweet_id) LEFT JOIN post_lists USING (search_id, user_id)"""

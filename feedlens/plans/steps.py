@@ -1,13 +1,12 @@
 """The single steps of an import and of a search, each as a query, for looking at what one step does to the data."""
 
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions.times import parse_feed_time
-from feedlens.jobs.importing import import_feed
+from feedlens.jobs.importing import merge_feed
 from feedlens.jobs.indexing import TweetsByDay
 from feedlens.jobs.saved_searches import SavedSearches
 from feedlens.jobs.searching import cached_tables
@@ -31,7 +30,7 @@ from feedlens.operators.search import (
     top_hits,
     with_typed_times,
 )
-from feedlens.plans.importing import tweet_database
+from feedlens.plans.importing import dataset_key, tweet_database
 from feedlens.plans.sandbox import Sandbox, archived_lines, parsed_archive
 from feedlens.plans.searching import BY_AUTHOR, data_store
 from feedlens.schemas import METRICS, TWEETS, USERS
@@ -109,16 +108,16 @@ def sink_users_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_tweets_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's tweets, appended to a new relational table in one load and read back."""
-    table = tweet_database(spark, f"trial_{uuid4().hex[:8]}")
-    table.append(materialize(tweet_rows(parsed_archive(spark, data_dir))))
+    table = tweet_database(spark, f"feed_{dataset_key(data_dir)}")
+    table.append(materialize(tweet_rows(parsed_archive(spark, data_dir))), "whole-feed")
     return table.read()
 
 
 def scan_tweets_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hits of the default search, read over parallel connections from a relational copy of the tweets."""
-    table = tweet_database(spark, f"trial_{uuid4().hex[:8]}")
-    table.append(read_table(spark, data_dir, "tweets"))
-    return find_hits(table.read(), SearchSpec())
+    table = tweet_database(spark, f"copy_{dataset_key(data_dir)}")
+    table.append(read_table(spark, data_dir, "tweets"), "whole-table")
+    return find_hits(table.read(SearchSpec().bounds()), SearchSpec())
 
 
 def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,9 +126,9 @@ def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the feed files and their embedded originals into an empty store, and join its two tables."""
+    """Merge the feed and its embedded originals into an empty store, one row per tweet, and join its two tables."""
     sandbox = Sandbox(spark, data_dir)
-    import_feed(sandbox.feed(), sandbox.store, include_originals=True)
+    merge_feed(sandbox.feed(), sandbox.store)
     return drilldown.with_names(sandbox.store.read_tweets(), sandbox.store.read_users())
 
 
@@ -226,9 +225,8 @@ def distinct_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_author_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All posts of the authors of any hit, each once however many hits its author has."""
-    posts = read_table(spark, data_dir, "tweets").select("user_id", *drilldown.POST_ENTRY)
-    return lookup_join(posts, _hits(spark, data_dir).select("user_id").distinct(), "user_id", "left_semi")
+    """The posts that the hits' author drill-downs draw on: the hits themselves, each once and not once per pair."""
+    return _hits(spark, data_dir).select("user_id", *drilldown.POST_ENTRY)
 
 
 def sort_posts_by_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ SCAN_USERS = "SELECT * FROM users"
 INGEST = f"""
 WITH {PARSED_FEED}
 SELECT tweet.*, first(author.name) OVER latest AS name, first(author.screen_name) OVER latest AS screen_name
-FROM offers WINDOW latest AS (PARTITION BY author.user_id ORDER BY line_id DESC, origin DESC)"""
+FROM offers WINDOW latest AS (PARTITION BY author.user_id ORDER BY line_id DESC, origin DESC)
+QUALIFY row_number() OVER (PARTITION BY tweet.tweet_id ORDER BY line_id DESC, origin DESC) = 1"""
 
 PARTITION_BY_DAY = f"SELECT {DAY} AS created_date, count(*) AS row_count FROM tweets GROUP BY ALL"
 
@@ -108,8 +109,7 @@ SELECT tweet_id, stored AS stored_retweets, retweets FROM hits LEFT JOIN panels
 
 DISTINCT_POSTS = f"SELECT DISTINCT user_id, {POST_FIELDS} FROM tweets"
 
-JOIN_AUTHOR_POSTS = f"""
-SELECT user_id, {POST_FIELDS} FROM tweets WHERE user_id IN (SELECT user_id FROM tweets WHERE {IS_HIT})"""
+JOIN_AUTHOR_POSTS = f"SELECT user_id, {POST_FIELDS} FROM tweets WHERE {IS_HIT}"
 
 SORT_POSTS_BY_TIME = f"""
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY {descending(POST_FIELDS)}) AS position,

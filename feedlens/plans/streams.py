@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.plans.sandbox import Sandbox
-from feedlens.schemas import TWEETS, USERS, schema_of
-from feedlens.sources import filesystem
+from feedlens.schemas import USERS
 from feedlens.streaming.alerts import RisingTweets, StandingSearches
 from feedlens.streaming.boards import RetweetPanels, TopTweets
 from feedlens.streaming.loading import LateLineRouter, RejectWriter, TweetWriter, UserWriter
-from feedlens.streaming.watermarked import follow_tweets_within_delay
 from feedlens.streaming.windows import AuthorSessions, HashtagWindows
 
 
@@ -19,19 +17,6 @@ def stream_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sandbox.store.read_tweets()
 
 
-def stream_tweets_within_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tweets that a stream with bounded state keeps: each once, unless it came over six hours late."""
-    sandbox = Sandbox(spark, data_dir)
-    output = sandbox.path("tweets")
-    filesystem.make_folder(spark, output)
-    # Every batch commits every state partition, and they cannot be merged, so there is one per core.
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
-    for feed in sandbox.deliveries():
-        follow_tweets_within_delay(session, feed.path, output, sandbox.path("checkpoint")).awaitTermination()
-    return spark.read.schema(schema_of(TWEETS)).parquet(output)
-
-
 def stream_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user table that the stream keeps current, with each user's last line and number of lines."""
     sandbox = Sandbox(spark, data_dir, users=True)

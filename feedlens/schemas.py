@@ -81,6 +81,16 @@ FEED_USER = {
     "geo_enabled": "boolean",
 }
 
+FEED_TEXT_KEYS = tuple(key for key, kind in (FEED_TWEET | FEED_USER).items() if kind == "string")
+
+# The column by which a large tweet table is divided: the UTC date of ``created_at``.
+DAY_COLUMN = "created_date"
+
+DOCUMENT_AUTHOR = {name: USERS[name] for name in ("name", "screen_name", "followers_count", "description")}
+TWEET_DOCUMENTS = (
+    TWEETS | {"author": struct_of(DOCUMENT_AUTHOR)} | dict.fromkeys(("hashtags", "mentions", "urls"), "array<string>")
+)
+
 FEED_LINES = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
 
 URL_STATUS = {"url": "string", "status": "int", "checked_at": "timestamp"}

@@ -3,6 +3,8 @@
 import re
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
+from datetime import datetime
+from itertools import pairwise
 from typing import Any
 from urllib.parse import urlparse
 from uuid import uuid4
@@ -12,11 +14,10 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.times import DAY, MINUTE, period_number, utc_text
 from feedlens.schemas import TWEETS, Fields
-from feedlens.sources.tables import load_name, no_rows
+from feedlens.sources.tables import NEVER_WRITTEN, load_name, no_rows
 from feedlens.workspace import scratch_folder
 
 _STAGING_ATTEMPTS = 3
-_SPREADING_PRIME = 1_000_003
 
 # How to make a timestamp of a text without regard to time zones: in standard SQL, and where that will not do.
 _STANDARD_TIME_CAST = "CAST(CAST({} AS VARCHAR(26)) AS TIMESTAMP)"
@@ -64,14 +65,19 @@ class DatabaseTable:
         self._dialect = self._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url)
         self._columns = {column: self._dialect.quoteIdentifier(column) for column in TWEETS}
 
-    def read(self) -> DataFrame:
-        """The whole table, over parallel connections. Filters on ids and counters reach the database."""
-        tweet_id, time = self._columns["tweet_id"], self._columns["created_at"]
-        # Ids crowd at the recent end of their range, so remainders share out the rows better than ranges.
-        share = f"COALESCE(ABS({{fn MOD({{fn MOD({tweet_id}, {_SPREADING_PRIME})}}, {self.connections})}}), 0)"
-        shares = [f"{share} = {number}" for number in range(self.connections)]
-        source = f"(SELECT t.*, {{fn HOUR({time})}} * 60 + {{fn MINUTE({time})}} AS minute_of_day FROM {self.name} t) t"
-        stored = self.spark.read.jdbc(self.url, source, predicates=shares, properties=self.options)
+    def read(self, period: tuple[datetime, datetime] | None = None) -> DataFrame:
+        """The table, or its rows between two UTC times, with one connection for each range of ids.
+
+        Filters on ids and counters reach the database too. A table that does not exist yet is empty.
+        """
+        if not self._exists():
+            return no_rows(self.spark, TWEETS)
+        time, rows = self._columns["created_at"], f"{self.name} t"
+        if period:
+            start, end = (self._as_time(f"'{bound.replace(tzinfo=None).isoformat(' ')}'") for bound in period)
+            rows += f" WHERE {time} BETWEEN {start} AND {end}"
+        source = f"(SELECT t.*, {{fn HOUR({time})}} * 60 + {{fn MINUTE({time})}} AS minute_of_day FROM {rows}) t"
+        stored = self.spark.read.jdbc(self.url, source, predicates=self._id_ranges(rows), properties=self.options)
 
         # JDBC takes the stored time as local. One that the local clocks skipped arrives late, as its minute shows.
         as_read = F.from_utc_timestamp("created_at", self._jvm.java.util.TimeZone.getDefault().getID())
@@ -83,7 +89,7 @@ class DatabaseTable:
 
     def version(self) -> str:
         """A text that changes with every append."""
-        return f"{self._count(self.name)} rows"
+        return f"{self._count(self.name)} rows" if self._exists() else NEVER_WRITTEN
 
     def has_load(self, load: str) -> bool:
         """Whether an append of this name has finished."""
@@ -96,7 +102,8 @@ class DatabaseTable:
         load = load_name(load)
         if self.has_load(load):
             return
-        self._create(self.name, TWEETS)
+        if not self._exists():
+            self._create_with_indexes()
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             with self._staged(rows) as staging:
@@ -120,8 +127,7 @@ class DatabaseTable:
                 commit()
 
     def _publish(self, staging: str, load: str, expected: int) -> bool:
-        time_cast = _TIME_CASTS.get(self.url.split(":")[1], _STANDARD_TIME_CAST)
-        values = self._columns | {"created_at": time_cast.format(self._columns["created_at"])}
+        values = self._columns | {"created_at": self._as_time(self._columns["created_at"])}
         move = f"INSERT INTO {self.name} ({', '.join(self._columns.values())}) SELECT {', '.join(values.values())}"
         with self._transaction() as (statement, commit):
             if statement.executeLargeUpdate(f"{move} FROM {staging}") != expected:
@@ -130,6 +136,37 @@ class DatabaseTable:
             commit()
             return True
 
+    def _as_time(self, text: str) -> str:
+        return _TIME_CASTS.get(self.url.split(":")[1], _STANDARD_TIME_CAST).format(text)
+
+    def _id_ranges(self, rows: str) -> list[str]:
+        """Ids crowd at their recent end, so the cuts are spread around the mean, and the first range is open."""
+        tweet_id = self._columns["tweet_id"]
+        with self._transaction() as (statement, _):
+            found = statement.executeQuery(f"SELECT AVG(CAST({tweet_id} AS DECIMAL(27))), MAX({tweet_id}) FROM {rows}")
+            found.next()
+            mean, greatest = found.getLong(1), found.getLong(2)
+        width = 2 * (greatest - mean) // self.connections
+        cuts = sorted({max(greatest - width * step, 1 - 2**63) for step in range(1, self.connections)})
+        if not cuts:
+            return ["1 = 1"]
+        inner = [f"{tweet_id} > {low} AND {tweet_id} <= {high}" for low, high in pairwise(cuts)]
+        return [f"{tweet_id} <= {cuts[0]}", *inner, f"{tweet_id} > {cuts[-1]}", f"{tweet_id} IS NULL"]
+
+    def _exists(self) -> bool:
+        jdbc = self._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JdbcOptionsInWrite(self.url, self.name, self._jvm.PythonUtils.toScalaMap(self.options))
+        with self._transaction() as (statement, _):
+            return jdbc.JdbcUtils.tableExists(statement.getConnection(), options)
+
+    def _create_with_indexes(self) -> None:
+        self._create(self.name, TWEETS)
+        with self._transaction() as (statement, commit):
+            for column in ("tweet_id", "created_at"):
+                index = f"{self.name.rpartition('.')[2]}_by_{column}"
+                statement.executeUpdate(f"CREATE INDEX {index} ON {self.name} ({self._columns[column]})")
+            commit()
+
     def _create(self, table: str, fields: Fields, **options: str) -> None:
         writer = no_rows(self.spark, fields).write.options(**options)
         writer.jdbc(self.url, table, mode="append", properties=self.options)

@@ -1,32 +1,111 @@
-"""The users as a collection of documents, in any format that Spark has a data source for."""
+"""Collections of documents, in any format that Spark has a data source for."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from feedlens.schemas import USERS, schema_of
+from feedlens.schemas import TWEET_DOCUMENTS, USERS, Fields, schema_of
+from feedlens.sources.tables import Table
 
 # Left alone, JSON output would drop null fields and the microseconds of a time.
 _JSON_OUTPUT = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# What makes a connector's append set the given fields of the document with the same user_id.
+_UPSERT_OPTIONS = {"mongodb": {"idFieldList": "user_id", "operationType": "update", "upsertDocument": "true"}}
 
 
 @dataclass(frozen=True)
-class UserDocuments:
+class Documents:
     """A folder of JSON files by default. For a document store, name its connector's format and options."""
 
+    fields: ClassVar[Fields]
+
     location: str | None
     format: str = "json"
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def write(self, users: DataFrame, mode: str = "errorifexists") -> None:
-        """Write one document per user. A connector that upserts by key takes ``mode="append"``."""
+    def write(self, rows: DataFrame, mode: str = "errorifexists") -> None:
+        """Write one document per row. A connector that upserts by key takes ``mode="append"``."""
         if mode not in ("errorifexists", "append"):
             raise ValueError("A collection is created or appended to, never overwritten")
         options = {**(_JSON_OUTPUT if self.format == "json" else {}), **self.options}
-        users.select(*USERS).write.format(self.format).options(**options).mode(mode).save(self.location)
+        rows.select(*self.fields).write.format(self.format).options(**options).mode(mode).save(self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The collection with the user table's columns and types. Other fields are ignored."""
+        """The collection with its declared columns and types. Other fields are ignored."""
         options = {"mode": "FAILFAST", **self.options}
-        return spark.read.format(self.format).options(**options).schema(schema_of(USERS)).load(self.location)
+        return spark.read.format(self.format).options(**options).schema(schema_of(self.fields)).load(self.location)
+
+
+class UserDocuments(Documents):
+    """One flat document per user."""
+
+    fields = USERS
+
+
+class TweetDocuments(Documents):
+    """One self-contained document per tweet, with its author, hashtags, mentions and URLs."""
+
+    fields = TWEET_DOCUMENTS
+
+
+class JsonUsers:
+    """A folder of JSON-lines documents as the users of a store.
+
+    Files cannot be changed in place, so an upsert writes the next generation of the collection as a subfolder.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._lines = Table(spark, path, {"value": "string"}, format="text")
+
+    def documents(self) -> DataFrame:
+        """The current text of every document, as ``value``."""
+        return self._lines.read().where(F.col("value").rlike(r"\S"))
+
+    def read(self, columns: Sequence[str] = tuple(USERS)) -> DataFrame:
+        """Some fields of every document, typed."""
+        return self.documents().select(F.inline(F.array(self._parsed(columns))))
+
+    def version(self) -> str:
+        """A text that changes with every write."""
+        return self._lines.version()
+
+    def upsert(self, users: DataFrame, load: str | None = None) -> None:
+        """Insert or update ``users``, which hold each id once. A document's further fields stay as they are."""
+        stored = self.documents().withColumn("user_id", self._parsed(["user_id"])["user_id"])
+        offered = users.select("user_id", F.to_json(F.struct(*USERS), _JSON_OUTPUT).alias("profile"))
+        members = F.from_json("value", "map<string, variant>")
+        further = F.to_json(F.map_filter(members, lambda name, _: ~name.isin(*USERS)))
+        extended = F.concat(F.left(further, F.length(further) - 1), F.lit(","), F.substr("profile", F.lit(2)))
+        document = F.when(F.col("profile").isNull(), F.col("value")).when(further != "{}", extended)
+        both = stored.join(offered, "user_id", "full")
+        self._lines.replace(both.select(F.coalesce(document, "profile").alias("value")), load)
+
+    @staticmethod
+    def _parsed(columns: Sequence[str]):
+        return F.from_json("value", schema_of({name: USERS[name] for name in columns}), {"mode": "FAILFAST"})
+
+
+class ConnectedUsers:
+    """A collection in a document store as the users of a store. Its address comes from the connector's settings."""
+
+    def __init__(self, spark: SparkSession, collection: str, format: str) -> None:
+        if format not in _UPSERT_OPTIONS:
+            raise ValueError(f"Users are stored as parquet, json or {' or '.join(_UPSERT_OPTIONS)}, not as {format}")
+        self.spark = spark
+        self._documents = UserDocuments(None, format, {"collection": collection, **_UPSERT_OPTIONS[format]})
+
+    def read(self, columns: Sequence[str] = tuple(USERS)) -> DataFrame:
+        """Some fields of every document, typed."""
+        return self._documents.read(self.spark).select(*columns)
+
+    def version(self) -> str:
+        """A digest of all profiles, since a collection has no version of its own."""
+        return str(self.read().agg(F.bit_xor(F.xxhash64(F.to_json(F.struct(*USERS))))).first()[0])
+
+    def upsert(self, users: DataFrame, load: str | None = None) -> None:
+        """Insert or update ``users``. Doing so twice changes nothing, so the load's name is not needed."""
+        self._documents.write(users, mode="append")

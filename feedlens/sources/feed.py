@@ -2,6 +2,8 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +15,7 @@ from feedlens.workspace import scratch_folder
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 # Spark numbers its output files with five digits, so only that many have names in the order of their rows.
 _FILES_THAT_SORT = 100_000
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -24,6 +27,8 @@ class Feed:
 
     In a ``stamped`` feed the collector has wrapped each line as
     ``{"line_id": ..., "file_name": ..., "raw_line": ...}``, and ``line_id`` gives the order.
+
+    A file that was written in parallel may come as a folder of parts named ``file=NAME``.
     """
 
     path: str
@@ -32,21 +37,35 @@ class Feed:
     def read(self, spark: SparkSession, files: list[str] | None = None) -> DataFrame:
         """The lines of the whole feed, or of some of its :meth:`files`."""
         paths = [self.path] if files is None else list(map(filesystem.escape_glob, files))
-        return self.lines_of(_with_place(spark.read.options(**_TEXT_OPTIONS).text(paths)))
+        return self._lines_of(_with_place(spark.read.options(**_TEXT_OPTIONS).text(paths)))
 
     def files(self, spark: SparkSession) -> DataFrame:
         """The ``path`` of every file that is not empty. No content is read."""
-        return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path).select("path")
+        listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(self.path)
+        return listing.select(F.regexp_replace("path", "(/file=[^/]*)/[^/]*$", "$1").alias("path")).distinct()
 
-    def watch(self, spark: SparkSession, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of the files as they appear, oldest first. Pass each micro-batch to :meth:`lines_of`."""
+    def watch(self, spark: SparkSession) -> DataFrame:
+        """A stream of the ``path`` of each file as it appears. Pass each micro-batch's paths to :meth:`in_order`."""
         # Spark would pass over a file that is a week older than the newest one it has seen.
-        reader = spark.readStream.options(**_TEXT_OPTIONS, maxFileAge="36500d")
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return _with_place(reader.text(self.path))
+        reader = spark.readStream.format("binaryFile").options(recursiveFileLookup="true", maxFileAge="36500d")
+        return reader.schema(_LISTING).load(self.path).select("path")
+
+    def in_order(self, spark: SparkSession, files: list[str], files_at_once: int) -> Iterator[DataFrame]:
+        """The lines of ``files`` in consecutive runs of their order of arrival, whatever the files' own times."""
+        if not self.stamped or len(files) <= files_at_once:
+            yield from (self.read(spark, list(run)) for run in batched(sorted(files), files_at_once))
+            return
+        # Stamped files may overlap, so a run is a range of line ids, read from each file that reaches into it.
+        stamps = spark.read.options(**_TEXT_OPTIONS).text(list(map(filesystem.escape_glob, files))).selectExpr(
+            "_metadata.file_path", "from_json(value, 'line_id bigint').line_id AS line_id"
+        )
+        reach = stamps.fillna(0).groupBy("file_path").agg(F.min("line_id"), F.max("line_id")).collect()
+        starts = sorted(first for _, first, _ in reach)[::files_at_once]
+        for start, end in zip(starts, [*(start - 1 for start in starts[1:]), max(last for *_, last in reach)]):
+            if run := [unquote(path) for path, first, last in reach if first <= end and last >= start]:
+                yield self.read(spark, run).where(F.coalesce("line_id", F.lit(0)).between(start, end))
 
-    def lines_of(self, scanned: DataFrame) -> DataFrame:
+    def _lines_of(self, scanned: DataFrame) -> DataFrame:
         """Give scanned text its ``line_id``, ``file_name`` and ``raw_line``, and a sortable ``arrival``."""
         if self.stamped:
             stamp = F.from_json("value", struct_of(FEED_LINES), {"mode": "FAILFAST"})
@@ -92,12 +111,25 @@ def replay_feed(archive: DataFrame, feed: Feed, deliveries: int) -> Iterator[int
     filesystem.make_folder(spark, feed.path)
     written = (name.removeprefix("delivery=") for name in filesystem.list_names(spark, staged))
     for number in sorted(int(name) for name in written if name.isdigit()):
-        filesystem.move(spark, f"{staged}/delivery={number}", f"{feed.path}/delivery-{number:06d}")
+        filesystem.move(spark, f"{staged}/delivery={number}", delivery_folder(feed, number))
         yield number
 
 
+def delivery_folder(feed: Feed, number: int) -> str:
+    """Where :func:`replay_feed` puts one delivery."""
+    return f"{feed.path}/delivery-{number:06d}"
+
+
 def write_feed(archive: DataFrame, feed: Feed) -> Feed:
     """Write archived feed lines out as the files of ``feed``, all at once."""
     for _ in replay_feed(archive, feed, deliveries=1):
         pass
     return feed
+
+
+def write_feed_by_file(archive: DataFrame, path: str) -> Feed:
+    """Write archived feed lines out as a stamped feed with one folder of parts for each ``file_name``."""
+    lines = archive.repartitionByRange("file_name", "line_id").sortWithinPartitions("file_name", "line_id")
+    stamped = lines.select(F.col("file_name").alias("file"), F.to_json(F.struct(*FEED_LINES)))
+    stamped.write.partitionBy("file").text(path)
+    return Feed(path, stamped=True)

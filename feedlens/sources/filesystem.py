@@ -31,10 +31,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
-def modification_time(spark: SparkSession, path: str) -> int:
-    """When ``path`` last changed, in milliseconds."""
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files under ``path``."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    return system.getContentSummary(location).getLength()
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when any data file under ``path`` is added, removed or rewritten. No content is read."""
+    system, location = _locate(spark, path)
+    if system.isFile(location):
+        status = system.getFileStatus(location)
+        return f"{status.getLen()} bytes from {status.getModificationTime()}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(escape_glob(path))
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files with digest {digest}"
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -1,13 +1,16 @@
 """The store that feeds are loaded into and searches run on: tweets, users and refused lines."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.schemas import TWEETS, USERS
+from feedlens.schemas import DAY_COLUMN, TWEETS, USERS
 from feedlens.sources.database import DatabaseTable
-from feedlens.sources.tables import KeyedTable, Table
+from feedlens.sources.day_table import DayTable
+from feedlens.sources.documents import ConnectedUsers, JsonUsers
+from feedlens.sources.tables import KeyedTable, Table, TweetTable
 
 # Rows that came from a feed remember their line. ``lines_seen`` counts all the lines a user has written.
 STORED_TWEETS = TWEETS | {"origin": "string", "file_name": "string", "line_id": "bigint"}
@@ -15,36 +18,50 @@ STORED_USERS = USERS | {"file_name": "string", "line_id": "bigint", "lines_seen"
 REJECTS = {"line_id": "bigint", "file_name": "string", "reason": "string", "raw_line": "string"}
 
 
-def open_tweet_table(spark: SparkSession, location: str) -> Table | DatabaseTable:
-    """The tweet table at a path or at a ``jdbc:`` address."""
+def open_tweet_table(spark: SparkSession, location: str, by_day: bool = False) -> TweetTable | DayTable | DatabaseTable:
+    """The tweet table at a path or a ``jdbc:`` address. ``by_day`` is only needed to start one divided by day."""
     if location.startswith("jdbc:"):
         return DatabaseTable(spark, location)
-    return Table(spark, location, STORED_TWEETS)
+    divided, undivided = DayTable(spark, location, STORED_TWEETS), TweetTable(spark, location, STORED_TWEETS)
+    if by_day and undivided.last_load() is not None and not divided.exists():
+        raise ValueError(f"{location} already holds tweets that are not divided by day")
+    return divided if by_day or divided.exists() else undivided
 
 
-def open_user_table(spark: SparkSession, location: str) -> KeyedTable:
-    """The user table at a path."""
-    return KeyedTable(spark, location, STORED_USERS, ["user_id"], combine={"lines_seen": F.sum("lines_seen")})
+def open_user_table(spark: SparkSession, location: str, format: str) -> KeyedTable | JsonUsers | ConnectedUsers:
+    """The users in a ``parquet`` table, a folder of ``json`` documents, or a collection of a connector's format."""
+    if format == "parquet":
+        return KeyedTable(spark, location, STORED_USERS, ["user_id"], combine={"lines_seen": F.sum("lines_seen")})
+    return JsonUsers(spark, location) if format == "json" else ConnectedUsers(spark, location, format)
 
 
 @dataclass(frozen=True)
 class Store:
     """The three tables of one installation."""
 
-    tweets: Table | DatabaseTable
-    users: KeyedTable
+    tweets: TweetTable | DayTable | DatabaseTable
+    users: KeyedTable | JsonUsers | ConnectedUsers
     rejects: Table
 
     @classmethod
-    def at(cls, spark: SparkSession, tweets: str, users: str, rejects: str | None = None) -> "Store":
+    def at(
+        cls,
+        spark: SparkSession,
+        tweets: str,
+        users: str,
+        rejects: str | None = None,
+        *,
+        by_day: bool = False,
+        user_format: str = "parquet",
+    ) -> "Store":
         """Open a store by its tables' locations. Refused lines go beside the users unless placed elsewhere."""
         refused = Table(spark, rejects or f"{users.rstrip('/')}-rejected-lines", REJECTS, merge_every=8)
-        return cls(open_tweet_table(spark, tweets), open_user_table(spark, users), refused)
+        return cls(open_tweet_table(spark, tweets, by_day), open_user_table(spark, users, user_format), refused)
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> "Store":
-        """Open a store that keeps all its tables in one folder."""
-        return cls.at(spark, f"{folder}/tweets", f"{folder}/users", f"{folder}/rejects")
+    def in_folder(cls, spark: SparkSession, folder: str, **layout) -> "Store":
+        """Open a store that keeps all its tables in one folder. ``layout`` holds the options of :meth:`at`."""
+        return cls.at(spark, f"{folder}/tweets", f"{folder}/users", f"{folder}/rejects", **layout)
 
     @property
     def spark(self) -> SparkSession:
@@ -55,9 +72,17 @@ class Store:
         """The tweets, without the columns that tell where they came from."""
         return self.tweets.read().select(*TWEETS)
 
+    def read_period(self, start: datetime, end: datetime) -> DataFrame:
+        """At least the tweets between two UTC times. A database or a table divided by day leaves the others unread."""
+        if isinstance(self.tweets, DatabaseTable):
+            return self.tweets.read((start, end))
+        if isinstance(self.tweets, DayTable):
+            return self.tweets.read().where(F.col(DAY_COLUMN).between(start.date(), end.date())).select(*TWEETS)
+        return self.read_tweets()
+
     def read_users(self) -> DataFrame:
         """The users, without the columns that tell where they came from."""
-        return self.users.read().select(*USERS)
+        return self.users.read(list(USERS))
 
     def version(self) -> str:
         """A text that changes whenever the tweets or the users do."""

@@ -7,21 +7,29 @@ what lets jobs restart. A table takes one writer at a time.
 """
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.schemas import Fields, schema_of
+from feedlens.operators.joins import fits_broadcast
+from feedlens.schemas import DAY_COLUMN, Fields, schema_of
 from feedlens.sources import filesystem
 
 NEVER_WRITTEN = "never written"
 
 _LOAD_NAME = r"[A-Za-z0-9_.-]{1,150}"
-_COMMIT_NAME = re.compile(rf"commit-(?P<number>\d+)-since-(?P<since>\d+)-[0-9a-f]+-(?P<load>{_LOAD_NAME})")
+_COMMIT_NAME = re.compile(
+    rf"commit-(?P<number>\d+)-(?P<kind>since|over)-(?P<since>\d+)-[0-9a-f]+-(?P<load>{_LOAD_NAME})"
+)
+# A commit of this size is worth a folder of its own, and is not rewritten just to save one.
+_LARGE_COMMIT = 1 << 30
+# Small pages let a lookup in a sorted table skip nearly all of a file.
+_SORTED_PAGES = {"parquet.page.row.count.limit": "1024"}
 
 
 def load_name(load: str | None) -> str:
@@ -36,6 +44,11 @@ def no_rows(spark: SparkSession, fields: Fields) -> DataFrame:
     return spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in fields.items())).limit(0)
 
 
+def conformed(rows: DataFrame, fields: Fields) -> DataFrame:
+    """Just these fields of the rows, in their order and with their types."""
+    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in fields.items()))
+
+
 class _Commit(NamedTuple):
     """A finished write. It stands in for all commits from ``since`` to its own ``number``."""
 
@@ -43,14 +56,15 @@ class _Commit(NamedTuple):
     since: int
     load: str
     path: str
+    overrides: bool = False
 
 
 class Table:
     """A table that is appended to or replaced whole.
 
-    Parquet files that already lie directly at ``path`` are its first content. With ``merge_every=n``, every
-    n-th append takes in the appends before it (and every n²-th those, and so on), so that a stream of small
-    writes leaves few folders to read.
+    Files that already lie at ``path`` are its first content; if they are in partition folders, the table can only
+    be read. With ``merge_every=n``, every n-th append takes in the small appends before it (and every n²-th those,
+    and so on), so that a stream of writes leaves few folders to read. ``sort_by`` orders each file for lookups.
     """
 
     def __init__(
@@ -59,29 +73,30 @@ class Table:
         path: str,
         fields: Fields,
         *,
-        partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         merge_every: int | None = None,
+        format: str = "parquet",
     ) -> None:
         if merge_every is not None and merge_every < 2:
             raise ValueError("merge_every must be at least 2")
         self.spark = spark
         self.path = path.rstrip("/")
         self.fields = fields
-        self.partition_by = partition_by
+        self.sort_by = sort_by
         self.merge_every = merge_every
+        self.format = format
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
         return self._scan(self._live(self._commits()))
 
     def version(self) -> str:
-        """A text that changes with every write."""
-        commits = self._commits()
-        if not commits:
+        """A text that changes with every write, and with every change to the files of the first content."""
+        live = self._live(self._commits())
+        if not live:
             return NEVER_WRITTEN
-        if commits[-1].path == self.path:
-            return f"as found at {filesystem.modification_time(self.spark, self.path)}"
-        return commits[-1].path.rsplit("/", 1)[-1]
+        found = filesystem.fingerprint(self.spark, self.path) if live[0].number == 0 else ""
+        return found + live[-1].path.removeprefix(self.path)
 
     def has_load(self, load: str) -> bool:
         """Whether a write of this name has finished."""
@@ -106,19 +121,26 @@ class Table:
         live = self._live(commits)
         return [commit.path for commit in commits if commit.number > 0 and commit not in live]
 
-    def _commit(self, rows: DataFrame, load: str, *, replace: bool) -> None:
+    def _commit(self, rows: DataFrame, load: str, *, replace: bool, overrides: bool = False) -> None:
         commits = self._commits()
         if any(commit.load == load for commit in commits):
             return
+        if commits and commits[0].number == 0 and any("=" in n for n in filesystem.list_names(self.spark, self.path)):
+            raise ValueError(f"{self.path} is partitioned, and only a table divided by {DAY_COLUMN} can be written to")
         number = commits[-1].number + 1 if commits else 1
-        rows = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.fields.items()))
-        since = 0 if replace else number
-        taken_in = [] if replace else [old for old in self._live(commits) if old.number > number - self._span(number)]
+        rows, since = conformed(rows, self.fields), 0 if replace else number
+        recent = [old for old in reversed(self._live(commits)) if old.number > number - self._span(number)]
+        taken_in = [] if replace else list(takewhile(lambda old: self._can_take_in(old, overrides), recent))[::-1]
         if taken_in:
             rows, since = self._merge(taken_in, rows), taken_in[0].since
-        folder = f"{self.path}/commit-{number:08d}-since-{since:08d}-{uuid4().hex[:8]}-{load}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(folder, partitionBy=list(self.partition_by) or None)
+            rows = rows.repartitionByRange(*self.sort_by) if self.sort_by else rows
+        writer = rows.sortWithinPartitions(*self.sort_by).write.options(**_SORTED_PAGES) if self.sort_by else rows.write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        kind = "over" if overrides else "since"
+        writer.save(f"{self.path}/commit-{number:08d}-{kind}-{since:08d}-{uuid4().hex[:8]}-{load}", self.format)
+
+    def _can_take_in(self, commit: _Commit, overrides: bool) -> bool:
+        return commit.overrides == overrides and filesystem.size_in_bytes(self.spark, commit.path) < _LARGE_COMMIT
 
     def _span(self, number: int) -> int:
         span = 1
@@ -137,7 +159,8 @@ class Table:
         commits = [_Commit(0, 0, "", self.path)] if has_first_content else []
         attempts: dict[int, list[_Commit]] = {}
         for match in filter(None, map(_COMMIT_NAME.fullmatch, names)):
-            commit = _Commit(int(match["number"]), int(match["since"]), match["load"], f"{self.path}/{match[0]}")
+            path = f"{self.path}/{match[0]}"
+            commit = _Commit(int(match["number"]), int(match["since"]), match["load"], path, match["kind"] == "over")
             attempts.setdefault(commit.number, []).append(commit)
         for number, tries in sorted(attempts.items()):
             # The next number is only taken once this one has finished, so a lone attempt needs no check.
@@ -158,10 +181,40 @@ class Table:
     def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
             return no_rows(self.spark, self.fields)
-        if self.partition_by and len(commits) > 1:
-            return reduce(DataFrame.unionByName, (self._scan([commit]) for commit in commits))
         paths = [filesystem.escape_glob(commit.path) for commit in commits]
-        return self.spark.read.schema(schema_of(self.fields)).parquet(*paths)
+        return self.spark.read.load(paths, self.format, schema_of(self.fields))
+
+
+class TweetTable(Table):
+    """A table of tweets that is appended to, or merged into: a merge's rows hide earlier ones with their ids."""
+
+    def __init__(self, spark: SparkSession, path: str, fields: Fields) -> None:
+        super().__init__(spark, path, fields, sort_by=["tweet_id"], merge_every=8)
+
+    def merge(self, rows: DataFrame, one_per_id: Callable[[DataFrame], DataFrame], load: str | None = None) -> None:
+        """Leave one row per tweet, those of ``rows`` replacing stored ones.
+
+        After an append, this rewrites the table through ``one_per_id``. After a merge, it writes only ``rows``.
+        """
+        live = self._live(self._commits())
+        rewrite = not all(commit.overrides for commit in live)
+        rows = self._laid_over(one_per_id(self._scan(live)), rows) if rewrite else rows
+        self._commit(rows, load_name(load), replace=rewrite, overrides=True)
+
+    def _merge(self, commits: Sequence[_Commit], rows: DataFrame) -> DataFrame:
+        return self._laid_over(self._scan(commits), rows) if commits[0].overrides else super()._merge(commits, rows)
+
+    def _scan(self, commits: Sequence[_Commit]) -> DataFrame:
+        merges = [index for index, commit in enumerate(commits) if index and commit.overrides]
+        if not merges:
+            return super()._scan(commits)
+        last = merges[-1]
+        merged = self._laid_over(self._scan(commits[:last]), super()._scan([commits[last]]))
+        return merged.unionByName(super()._scan(commits[last + 1 :]))
+
+    def _laid_over(self, earlier: DataFrame, rows: DataFrame) -> DataFrame:
+        kept = earlier.join(rows.select("tweet_id"), "tweet_id", "left_anti")
+        return rows.select(*self.fields).unionByName(kept, allowMissingColumns=True)
 
 
 class KeyedTable(Table):
@@ -183,22 +236,38 @@ class KeyedTable(Table):
         keep: str = "true",
         merge_every: int = 8,
     ) -> None:
-        super().__init__(spark, path, fields, merge_every=merge_every)
+        super().__init__(spark, path, fields, sort_by=keys, merge_every=merge_every)
         self.keys = keys
         self.combine = combine or {}
         self.keep = keep
 
-    def read(self) -> DataFrame:
-        """The current row of every key. Filters on the keys reach the files."""
-        live = self._live(self._commits())
-        return self._overlay([self._scan([commit]) for commit in live]) if len(live) > 1 else self._scan(live)
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The current row of every key, or some ``columns`` of it. Filters on the keys reach the files.
+
+        While the keys of the upserts are few enough to broadcast, the rows that they leave alone are not shuffled.
+        """
+        columns = list(columns or self.fields)
+        base, *upserts = [self._scan([commit]) for commit in self._live(self._commits())] or [self._scan([])]
+        if not upserts:
+            return base.select(*columns)
+        keys = reduce(DataFrame.union, (rows.select(*self.keys) for rows in upserts))
+        if not fits_broadcast(keys):
+            return self._overlay([base, *upserts]).select(*columns)
+        same_key = [base[name].eqNullSafe(keys[name]) for name in self.keys]
+        if self.keep != "true" or self.combine.keys() & set(columns):
+            upserts.insert(0, base.join(keys, same_key, "left_semi"))
+        changed = self._overlay(upserts) if len(upserts) > 1 else upserts[0]
+        return base.join(keys, same_key, "left_anti").unionByName(changed).select(*columns)
 
     def upsert(self, rows: DataFrame, load: str | None = None) -> None:
         """Insert or update ``rows``, which hold each key once, unless this load is already in the table."""
         self.append(rows, load)
 
     def _merge(self, commits: Sequence[_Commit], rows: DataFrame) -> DataFrame:
-        return self._overlay([*(self._scan([commit]) for commit in commits), rows]).sortWithinPartitions(*self.keys)
+        return self._overlay([*(self._scan([commit]) for commit in commits), rows])
+
+    def _can_take_in(self, commit: _Commit, overrides: bool) -> bool:
+        return True
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         stack = reduce(DataFrame.unionByName, (rows.selectExpr("*", f"{n} AS _layer") for n, rows in enumerate(layers)))

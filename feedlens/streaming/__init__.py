@@ -1,6 +1,6 @@
 """Jobs that follow a feed folder with Structured Streaming.
 
 Feeds replay tweets and deliver some of them days late, and the results here must not depend on that, nor on
-where micro-batches are cut. A watermark would drop such lines, so all jobs but the one in ``watermarked`` keep
-their state in tables instead. A batch writes only what it changes, and joins only the state that it touches.
+where micro-batches are cut. A watermark would drop such lines, so the jobs keep their state in tables instead.
+A batch writes only what it changes, and joins only the state that it touches.
 """

@@ -30,7 +30,7 @@ class StandingSearches:
     }
 
     def __init__(self, spark: SparkSession, folder: str, requests: DataFrame) -> None:
-        report_malformed(requests)
+        report_malformed(requests, f"{folder}/refused")
         author = F.when(F.col("username") != "", prepare_pattern(F.col("username")))
         self._searches = materialize(distinct_searches(requests).withColumn("author", author))
         self._seen = SeenTweets(spark, f"{folder}/seen")
@@ -67,7 +67,7 @@ class RisingTweets:
         self.within = within
         self._alerts = Table(spark, f"{folder}/alerts", self._ALERT, merge_every=8)
         counted = {"tweet_id": "bigint", "retweeter_id": "bigint"}
-        self._counted = Table(spark, f"{folder}/counted", counted, merge_every=8)
+        self._counted = Table(spark, f"{folder}/counted", counted, sort_by=["tweet_id"], merge_every=8)
 
     def read(self) -> DataFrame:
         """All alerts so far: the original as the deciding line embedded it, and that line's id and time."""

@@ -90,12 +90,12 @@ class TopTweets:
         last = board.select("rank", "retweet_count", "tweet_id").orderBy(F.desc("rank")).first()
         if last is None:
             return False
-        # Two lists of at most size + reserve ids.
-        contenders = F.broadcast(board.select("tweet_id").union(self._ranked(latest).select("tweet_id")))
+        # Two lists of at most size + reserve ids, which reach the scan of the sorted originals as a filter.
+        contenders = board.select("tweet_id").union(self._ranked(latest).select("tweet_id")).collect()
         # Below the old board's last place, an original that is on neither list might come first.
         count = F.col("retweet_count")
         certain = (count > last.retweet_count) | ((count == last.retweet_count) & (F.col("tweet_id") <= last.tweet_id))
-        current = self._originals.read().join(contenders, "tweet_id", "left_semi")
+        current = self._originals.read().where(F.col("tweet_id").isin([row.tweet_id for row in contenders]))
         with cached(self._ranked(current.where(certain))) as ranked:
             if ranked.count() < self.size:
                 return False

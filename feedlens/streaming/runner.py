@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlens.operators.parsing import parse_lines
+from feedlens.sources import filesystem
 from feedlens.sources.feed import Feed
-from feedlens.workspace import cached
+from feedlens.workspace import cached, scratch_scope
 
 
 class Consumer(Protocol):
@@ -33,20 +34,36 @@ def follow_feed(
     every: str | None = None,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume a stream. It looks for files ``every`` "1 minute", say, or else ends once it has caught up."""
+    """Start or resume a stream. It looks for files ``every`` "1 minute", say, or else ends once it has caught up.
+
+    Spark would deal out waiting files by their modification times. So each micro-batch takes them all, and they go to
+    the consumers ``files_per_batch`` at a time in the feed's own order. A file that turns up after later ones have
+    been loaded counts as arriving then.
+    """
     # A query's id lasts as long as its checkpoint, so two streams into one table never share a load's name.
     stream_id: Future[str] = Future()
 
     def process_batch(batch: DataFrame, batch_id: int) -> None:
         # The batch's session is the stream's own copy. This lets small cached results shrink to few files.
         batch.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-        parsed = parse_lines(feed.lines_of(batch))
-        with cached(parsed) if len(consumers) > 1 else nullcontext():
-            for consumer in consumers:
-                consumer.process(parsed, f"{stream_id.result()}.{batch_id}")
+        files = [row.path for row in batch.collect()]
+        at_once = _first_choice(spark, f"{checkpoint}/cuts/{batch_id}", files_per_batch or max(len(files), 1))
+        for run, lines in enumerate(feed.in_order(batch.sparkSession, files, at_once)):
+            parsed = parse_lines(lines)
+            with scratch_scope(spark), cached(parsed) if len(consumers) > 1 else nullcontext():
+                for consumer in consumers:
+                    consumer.process(parsed, f"{stream_id.result()}.run{run}.{batch_id}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = feed.watch(spark, files_per_batch).writeStream.foreachBatch(process_batch)
+    writer = feed.watch(spark).writeStream.foreachBatch(process_batch)
     stream = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     stream_id.set_result(stream.id)
     return stream
+
+
+def _first_choice(spark: SparkSession, folder: str, choice: int) -> int:
+    """Note a number, so that a micro-batch is cut as before even if it is repeated with other options."""
+    if earlier := filesystem.list_names(spark, folder):
+        return int(earlier[0])
+    filesystem.make_folder(spark, f"{folder}/{choice}")
+    return choice

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.joins import Keys, fits_broadcast, key_list
 from feedlens.operators.ordering import first_per_key
+from feedlens.operators.pruning import near_keys
 from feedlens.operators.records import valid_lines
 from feedlens.sources.tables import Table
 from feedlens.workspace import cached
@@ -26,15 +27,15 @@ def value_range(rows: DataFrame, name: str) -> tuple[Column, Column]:
 def stored_rows_for(batch: DataFrame, stored: DataFrame, keys: Keys) -> Iterator[DataFrame]:
     """Give the part of ``stored`` that a join with the batch needs. While it is small, that is all of it.
 
-    The first key should rise with time, as tweet ids do. Files outside the batch's range of it are then skipped,
-    and the cost follows how late the batch's lines are instead of how long the stream has run.
+    The files of ``stored`` should be sorted by the first key. Only the pages around the batch's own keys are then
+    read, so a batch with a few old replays costs the same however long the stream has run.
     """
     if fits_broadcast(stored):
         yield stored
         return
     keys = key_list(keys)
     with cached(batch):
-        in_range = stored.where(F.col(keys[0]).between(*value_range(batch, keys[0])))
+        in_range = stored.where(near_keys(batch, keys[0]))
         yield in_range.join(batch.select(*keys), keys, "left_semi")
 
 
@@ -51,7 +52,7 @@ class SeenTweets:
     """The ids of the tweets that a consumer has dealt with."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = Table(spark, path, {"tweet_id": "bigint"}, merge_every=8)
+        self._table = Table(spark, path, {"tweet_id": "bigint"}, sort_by=["tweet_id"], merge_every=8)
 
     @contextmanager
     def first_lines(self, parsed: DataFrame, load: str, *columns: Column | str) -> Iterator[DataFrame]:

@@ -21,7 +21,8 @@ class HashtagWindows:
         totals = {"tweet_count": "bigint", "authors": "bigint"}
         combine = {name: F.sum(name) for name in totals}
         self._counts = KeyedTable(spark, f"{folder}/counts", self._WINDOW | totals, list(self._WINDOW), combine=combine)
-        self._authors = Table(spark, f"{folder}/authors", self._WINDOW | {"user_id": "bigint"}, merge_every=8)
+        authors = self._WINDOW | {"user_id": "bigint"}
+        self._authors = Table(spark, f"{folder}/authors", authors, sort_by=["window_start"], merge_every=8)
         self._seen = SeenTweets(spark, f"{folder}/seen")
 
     def read(self) -> DataFrame:

@@ -55,6 +55,13 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_read(result: DataFrame) -> int:
+    """How many rows the file scans of a plan without shuffles decode, after Parquet has skipped what it can."""
+    result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(index).metrics().apply("numOutputRows").value() for index in range(scans.size()))
+
+
 def tweet(tweet_id, user_id=1, text="hello", seconds=0, **changes) -> dict:
     counters = dict.fromkeys(("quote_count", "reply_count", "retweet_count", "favorite_count"), 0)
     row = {"tweet_id": tweet_id, "user_id": user_id, "created_at": at(seconds), "text": text, "source": "web"}

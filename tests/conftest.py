@@ -1,9 +1,9 @@
 import os
-from contextlib import contextmanager
 
 import pytest
 
 from feedlens.session import build_session
+from feedlens.workspace import session_settings
 from tests.odd_data import write_odd_data
 
 # The tests run thousands of tiny jobs, so these settings only trim the fixed cost of a job.
@@ -57,18 +57,6 @@ def no_configured_stores(monkeypatch):
         monkeypatch.delenv(name)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @pytest.fixture
 def at_scale(spark):
     """Plan as for large tables: nothing is small enough to broadcast, and no partitions are merged."""

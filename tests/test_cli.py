@@ -25,6 +25,25 @@ def test_import_then_stream_then_search(spark, tmp_path, run):
     assert rows(spark.read.parquet(str(tmp_path / "answers")), "request_id", "tweet_id") == [(7, 1)]
 
 
+def test_indexes_answer_the_terms_that_a_user_gives(spark, tmp_path, run):
+    def found(columns, *arguments):
+        output = tmp_path / f"result{len(list(tmp_path.iterdir()))}"
+        run(*arguments, *store, "--output", output)
+        return rows(spark.read.parquet(str(output)), *columns.split())
+
+    store = "--store", tmp_path / "store", "--by-day", "--user-format", "json"
+    indexes, first = ("--indexes", tmp_path / "indexes"), status(1, text="#Flu season")
+    lines = [first, status(2, 2, "flu flu", author={"name": "Bo Berg"})]
+    write_lines(tmp_path / "feed.jsonl", lines + [status(n, 3, "RT", seconds=n, of=first) for n in range(10, 17)])
+    run("import", tmp_path / "feed.jsonl", *store)
+    run("index", *store, *indexes)
+    assert found("tweet_id", "find", "SEASON flu", *indexes) == [(1,)]
+    assert found("tweet_id name", "find", "#flu", "--by", "entities", *indexes) == [(1, "Ann")]
+    assert found("rank tweet_id", "find", "flu", "--by", "relevance", "--author", "ber b", *indexes) == [(1, 2)]
+    assert found("list_size retweets.tweet_id", "retweets", 1, "--page", 2, *indexes) == [(7, [11, 10])]
+    assert found("posts.text", "posts", 2) == [(["flu flu"],)]
+
+
 def test_ready_made_queries_are_listed_and_run(small_data, run, capsys):
     run("list")
     assert "top_users: The top ten users" in capsys.readouterr().out

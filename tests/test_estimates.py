@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from feedlens.operators.estimates import (
     audience_overlap,
-    estimated_hit_counts,
     frequent_entities,
     hashtag_author_sketches,
+    hit_counts,
     metric_quantiles,
     trailing_authors,
 )
@@ -21,14 +21,13 @@ from tests.comparison import assert_matches_sql
 NOON = "TIMESTAMP '2020-04-25 12:00:00Z'"
 
 
-def test_hit_counts_from_a_sample(spark):
+def test_hit_counts_cover_every_row_of_a_large_table(spark):
     text = "CASE WHEN id < 10000 THEN 'rare common' WHEN id % 2 = 0 THEN 'common' END AS text"
     tweets = spark.range(1_000_000).selectExpr(text, f"{NOON} AS created_at")
     requests = [request(1, "rare"), request(2, "rare", "Ann"), request(3, "common"), request(4, "absent")]
     requests += [request(5, time_period_end="2000-01-01 00:00:00"), request(6, metric="likes")]
-    found = dict(rows(estimated_hit_counts(requests_frame(spark, requests), tweets), "request_id", "hits_estimate"))
-    assert found == pytest.approx({1: 10_000, 2: 10_000, 3: 505_000, 4: 0, 5: 0}, rel=0.1)
-    assert found[1] == found[2]
+    found = dict(rows(hit_counts(requests_frame(spark, requests), tweets), "request_id", "hits_estimate"))
+    assert found == {1: 10_000, 2: 10_000, 3: 505_000, 4: 0, 5: 0}
 
 
 EXACT = {

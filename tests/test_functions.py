@@ -49,9 +49,9 @@ def test_entities_agree_with_a_second_regex_engine(spark):
         assert apply(spark, function, texts) == expected
 
 
-def test_removing_links_never_cuts_a_word(spark):
-    expected = {"see https://example.com/a @José #tag": ["see"], "xhttp://y z@b": ["xhttp", "y", "z", "b"]}
-    check(spark, lambda name: text.words(text.without_links_or_hashtags(name)), expected)
+def test_only_hashtags_are_removed(spark):
+    expected = {"see https://a.b @José #tag": ["see", "https", "a", "b", "josé"], "x#y": ["x", "y"]}
+    check(spark, lambda name: text.words(text.without_hashtags(name)), expected)
 
 
 def test_feed_times_honour_the_offset_and_demand_the_exact_form(spark):

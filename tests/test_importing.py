@@ -4,16 +4,28 @@ import itertools
 
 import pytest
 
-from feedlens.jobs.importing import FolderImport, InvalidFeedError, import_clean_files, import_feed, merge_feed
+from feedlens.jobs.importing import (
+    FolderImport,
+    InvalidFeedError,
+    StrictFolderImport,
+    import_clean_files,
+    import_feed,
+    merge_feed,
+)
 from feedlens.jobs.maintenance import backfill_originals, compact_tweets
 from feedlens.operators.versions import current_columns, current_tweets
+from feedlens.schemas import FEED_LINES
 from feedlens.sources.database import embedded_database
-from feedlens.sources.feed import Feed
+from feedlens.sources.feed import Feed, write_feed_by_file
 from feedlens.sources.store import Store
 from tests.builders import (
     ABSENT,
+    as_line,
+    at,
+    frame,
     lines_frame,
     rows,
+    rows_read,
     status,
     tweet,
     tweets_frame,
@@ -149,3 +161,52 @@ def test_a_few_current_columns_equal_those_of_the_whole_rows(spark):
         ],
     )
     assert rows(current_columns(tweets, ["retweet_id"])) == rows(current_tweets(tweets), "tweet_id", "retweet_id")
+
+
+def test_a_much_retweeted_original_is_stored_once(tmp_path, store):
+    for day in (1, 2):
+        write_lines(tmp_path / f"{day}.jsonl", [status(10 * day + n, of=status(1, retweet_count=n)) for n in range(5)])
+        import_feed(Feed(str(tmp_path / f"{day}.jsonl")), store, include_originals=True)
+    assert rows(store.read_tweets().where("retweet_id IS NULL"), "tweet_id", "retweet_count") == [(1, 4)]
+
+
+def test_a_later_merge_writes_only_the_tweets_of_its_feed(spark, feed, store, tmp_path):
+    store.add_tweets(tweets_frame(spark, [tweet(number) for number in range(100, 200)]))
+    merge_feed(feed, store)
+    write_lines(tmp_path / "later.jsonl", [status(100, text="edited")])
+    merge_feed(Feed(str(tmp_path / "later.jsonl")), store, "later")
+    assert spark.read.parquet(f"{store.tweets.path}/*-later").count() == 1
+    assert store.read_tweets().count() == 106
+    assert values(store.read_tweets().where("tweet_id = 100"), "text") == ["edited"]
+
+
+def test_a_table_divided_by_day_stays_plain_parquet_and_other_days_are_untouched(spark, tmp_path):
+    folder = tmp_path / "store" / "tweets"
+    stored = tweets_frame(spark, [tweet(1), tweet(2, seconds=-86400)])
+    stored.selectExpr("*", "date(created_at) AS created_date").write.partitionBy("created_date").parquet(str(folder))
+    store, other_day = Store.in_folder(spark, str(folder.parent)), sorted(folder.glob("*-24/*"))
+    write_lines(tmp_path / "late.jsonl", [status(3), status(4, created_at="Tue Apr 21 01:00:00 +0530 2020")])
+    for _ in range(2):
+        import_feed(Feed(str(tmp_path / "late.jsonl")), store, "monday")
+    days = rows(spark.read.parquet(str(folder)), "tweet_id", "day(created_date)")
+    assert days == [(1, 25), (2, 24), (3, 25), (4, 20)]
+    assert sorted(folder.glob("*-24/*")) == other_day
+    assert rows_read(store.read_period(at(), at())) == 2
+
+
+def test_a_table_divided_otherwise_is_refused_before_it_is_damaged(spark, feed, store):
+    tweets_frame(spark, [tweet(1)]).write.partitionBy("lang").parquet(store.tweets.path)
+    with pytest.raises(ValueError, match="partitioned"):
+        import_feed(feed, store)
+    assert values(spark.read.parquet(store.tweets.path), "tweet_id") == [1]
+
+
+def test_the_journal_names_each_file_of_an_archive(spark, store, tmp_path, at_scale):
+    lines = [(number, f"part {number // 20}.jsonl", as_line(status(number))) for number in range(59)]
+    feed = write_feed_by_file(frame(spark, FEED_LINES, [*lines, (59, "part 2.jsonl", "{bad")]), str(tmp_path / "feed"))
+    names = [f"part {number}.jsonl" for number in range(3)]
+    assert [path.rpartition("=")[2] for path in values(feed.files(spark), "path")] == names
+    job = StrictFolderImport(feed, store, str(tmp_path / "journal"), files_per_load=2)
+    job.run()
+    assert rows(job.loaded_files(), "file_name", "tweets_written") == list(zip(names, [20, 20, 0]))
+    assert list(job.steps()) == []

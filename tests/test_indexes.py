@@ -3,11 +3,25 @@ import random
 from collections import Counter
 from datetime import date
 
+from feedlens.jobs.indexed_search import WordSearch
 from feedlens.jobs.indexing import EntityIndex, HashtagAuthors, NameIndex, TweetsByDay, WordIndex
 from feedlens.operators.hashtags import companion_hashtags
 from feedlens.operators.indexes import word_blocks
+from feedlens.operators.pruning import among_terms
 from feedlens.operators.search import SearchSpec
-from tests.builders import at, final_plan, rows, tweet, tweets_frame, user, users_frame, values
+from tests.builders import (
+    at,
+    final_plan,
+    request,
+    requests_frame,
+    rows,
+    rows_read,
+    tweet,
+    tweets_frame,
+    user,
+    users_frame,
+    values,
+)
 
 DAY = 86400
 SATURDAY, SUNDAY = date(2020, 4, 25), date(2020, 4, 26)
@@ -46,7 +60,7 @@ def test_a_period_is_read_from_its_own_day_folders(spark, tmp_path):
         by_day.build(tweets_frame(spark, [tweet(number, seconds=number * DAY) for number in range(3)]))
     assert by_day.table.read().count() == 3
     # Damage made for the test: the read would fail if it opened another day's file.
-    for other_day in tmp_path.glob("*/created_date=2020-04-2[57]/*.parquet"):
+    for other_day in tmp_path.glob("created_date=2020-04-2[57]/*.parquet"):
         other_day.write_bytes(b"not parquet")
     period = by_day.read_period(SearchSpec("2020-04-26 00:00:00", "2020-04-26 23:59:59"))
     assert rows(period, "tweet_id", "created_date") == [(1, SUNDAY)]
@@ -70,3 +84,25 @@ def test_companions_are_exact_when_tweets_are_crowded_with_tags(spark):
         expected += [(tag, rank, other, -count, -count / uses) for rank, (count, other) in enumerate(best, 1)]
     tweets = tweets_frame(spark, [tweet(number, text="#" + " #".join(tags)) for number, tags in enumerate(tag_sets)])
     assert rows(companion_hashtags(tweets, crowded_above=4)) == sorted(expected)
+
+
+def test_near_copies_of_a_text_stuffed_with_tags_are_not_paired_tag_by_tag(spark):
+    stuffed = " ".join(f"#t{number:04}" for number in range(3000))
+    tweets = tweets_frame(spark, [tweet(number, text=f"{stuffed} #own{number}") for number in range(30)])
+    found = companion_hashtags(tweets, limit=2).where("hashtag IN ('t0001', 'own7')")
+    assert rows(found, "hashtag", "related", "together") == [
+        ("own7", "t0000", 1),
+        ("own7", "t0001", 1),
+        ("t0001", "t0000", 30),
+        ("t0001", "t0002", 30),
+    ]
+
+
+def test_a_word_search_reads_only_its_own_entries_and_tweets(spark, tmp_path):
+    tweets = tweets_frame(spark, [tweet(number, text=f"Flu w{number}") for number in range(9000)])
+    WordSearch(spark, str(tmp_path)).build(tweets)
+    index = WordSearch(spark, str(tmp_path))
+    found = index.search(requests_frame(spark, [request(1, "#W4321, flu!"), request(2, "fl"), request(3, "%")]))
+    assert rows(found, "request_id", "tweet_id") == [(1, 4321)]
+    assert "GreaterThanOrEqual(tweet_id,4321)" in final_plan(found)
+    assert rows_read(index.index.table.read().where(among_terms(spark.sql("SELECT 'w7' AS word"), "word"))) <= 2048

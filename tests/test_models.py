@@ -77,7 +77,7 @@ def test_recommendations_equal_scoring_every_author_for_every_user(spark):
     expected = []
     for reader in {one for one, _ in pairs}:
         local = Counter(author for one, author in pairs if one % 3 == reader % 3)
-        support = {author: local[author] + count * 100 / len(pairs) for author, count in overall.items()}
+        support = {one: local[one] * 0.5 / local.total() + count * 0.5 / len(pairs) for one, count in overall.items()}
         unseen = [author for author in overall if author != reader and (reader, author) not in pairs]
         best = sorted(unseen, key=lambda author: (-support[author], author))[:10]
         expected += [(reader, rank, author) for rank, author in enumerate(best, 1)]
@@ -105,13 +105,13 @@ def test_related_keywords_come_from_the_same_subject(spark):
     texts = [" ".join(["the", *rng.sample(rng.choice(subjects), 4), stray]) for stray in strays]
     texts += [None, "", "😷", "once", "https://example.com/a0 @b0"] * 9
     vectors = word_vectors(tweets_frame(spark, [tweet(number, text=text) for number, text in enumerate(texts)]))
-    assert set(values(vectors, "word")) == {"the", *itertools.chain(*subjects)}
-    pairs = rows(nearest_words(vectors).where("keyword <> 'the'"), "keyword", "related")
+    assert set(values(vectors, "word")) == {"the", "once", "https", "example", "com", *itertools.chain(*subjects)}
+    pairs = rows(nearest_words(vectors).where("keyword RLIKE '[0-9]'"), "keyword", "related")
     assert len(pairs) == 180 * 5
     assert np.mean([keyword[0] == related[0] for keyword, related in pairs]) > 0.98
 
 
-@pytest.mark.parametrize("block_size, least_recall", [(2000, 1.0), (200, 0.85)])
+@pytest.mark.parametrize("block_size, least_recall", [(2000, 1.0), (20, 0.95)])
 def test_the_blocked_search_finds_the_true_neighbours(spark, block_size, least_recall):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(40, 32)).repeat(40, axis=0) + 0.5 * rng.normal(size=(1600, 32))
@@ -122,3 +122,15 @@ def test_the_blocked_search_finds_the_true_neighbours(spark, block_size, least_r
     vectors = frame(spark, {"word": "string", "vector": "array<double>"}, named)
     found = set(rows(nearest_words(vectors, block_size=block_size), "keyword", "related"))
     assert len(found & exact) / len(exact) >= least_recall
+
+
+def test_recall_holds_on_fifty_thousand_words(spark):
+    rng = np.random.default_rng(0)
+    points = rng.normal(size=(500, 32)).repeat(100, axis=0) + 0.5 * rng.normal(size=(50_000, 32))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    closest = {word: np.argsort(-units @ units[word])[1:6] for word in range(0, 50_000, 250)}
+    exact = {(str(word), str(other)) for word, others in closest.items() for other in others}
+    named = zip(map(str, itertools.count()), points)
+    found = nearest_words(frame(spark, {"word": "string", "vector": "array<double>"}, named))
+    listed = rows(found.where("int(keyword) % 250 = 0"), "keyword", "related")
+    assert len(exact.intersection(listed)) >= 0.95 * len(exact)

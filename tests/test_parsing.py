@@ -7,7 +7,7 @@ from datetime import datetime
 from operator import itemgetter
 
 from feedlens.operators.audit import feed_key_counts
-from feedlens.operators.parsing import parse_lines, parse_quoted_lines
+from feedlens.operators.parsing import parse_lines, parse_quoted_lines, unquoted_line
 from feedlens.operators.records import tweet_rows
 from feedlens.schemas import FEED_TWEET, FEED_USER
 from feedlens.sources.dataset import read_table
@@ -169,3 +169,11 @@ def test_filters_do_not_repeat_the_parsing(spark, small_data):
     lines = read_table(spark, small_data, "feed_lines")
     filtered = tweet_rows(parse_lines(lines)).where("lang = 'en' AND retweet_count > 0")
     assert final_plan(filtered).count("from_json") == final_plan(parse_lines(lines)).count("from_json")
+
+
+def test_quoted_literals_become_real_in_lists_and_under_unknown_keys(spark):
+    kept = {"text": "true", "null": 'say "null", "true"]', "note": "x,", "lang": "false"}
+    line = kept | {"truncated": "false", "tags": ["null", "true", ["false"], {"deep": "true"}], "source": "null"}
+    (repaired,) = records(lines_frame(spark, [line]).select(unquoted_line("raw_line").alias("line")))
+    real = {"truncated": False, "tags": [None, True, [False], {"deep": True}], "source": None}
+    assert json.loads(repaired["line"]) == kept | real

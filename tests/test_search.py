@@ -3,15 +3,17 @@ import re
 
 import pytest
 
-from feedlens.jobs.saved_searches import SavedSearches
-from feedlens.jobs.searching import configured_store, search_batch
-from feedlens.operators.discovery import leading_tweets
+from feedlens.jobs.saved_searches import SavedResults, SavedSearches
+from feedlens.jobs.searching import cached_tables, configured_store, report_malformed, search_batch
+from feedlens.operators import joins
+from feedlens.operators.discovery import leading_tweets, tweets_by_author
 from feedlens.operators.display import DEFAULT_AVATAR, result_cards
 from feedlens.operators.requests import answer_requests
-from feedlens.operators.search import SearchSpec, find_hits, search, top_hits
+from feedlens.operators.search import SearchSpec, find_hits, search, timeline_page, timeline_pages, top_hits
 from feedlens.schemas import METRICS, URL_STATUS
 from feedlens.sources.dataset import read_tables, table_path
 from feedlens.sources.store import Store
+from feedlens.workspace import session_settings
 from tests.builders import (
     at,
     final_plan,
@@ -26,7 +28,6 @@ from tests.builders import (
     users_frame,
     values,
 )
-from tests.conftest import session_settings
 
 HELLO = SearchSpec(keyword="hello")
 
@@ -89,7 +90,8 @@ def test_ties_go_by_id_and_pages_follow_each_other(spark):
 def test_retweets_ignore_the_filters_and_keep_null_names_in_place(spark):
     retweets = [tweet(10 + number, 2, "RT", seconds=number, retweet_id=1) for number in range(6)]
     tweets = [tweet(1), tweet(2), *retweets, tweet(20, 3, None, seconds=10**6, retweet_id=1)]
-    first, second = records(search(tweets_frame(spark, tweets), users_frame(spark, [user(2, "Bob")]), HELLO))
+    found = search(tweets_frame(spark, tweets), users_frame(spark, [user(2, "Bob")]), HELLO)
+    first, second = records(found.orderBy("rank"))
     assert first["stored_retweets"] == 7
     assert first["retweets"][0] == {"created_at": at(10**6), "tweet_id": 20, "name": None, "text": None}
     assert [(entry["tweet_id"], entry["name"]) for entry in first["retweets"][1:]] == [
@@ -167,3 +169,65 @@ def test_outdated_rows_cannot_push_tweets_out_of_the_top_list(spark, at_scale, c
     tweets = tweets_frame(spark, outdated + [tweet(number, reply_count=number) for number in range(2, 30)])
     best = leading_tweets(tweets, users_frame(spark, []), ["reply_count"])
     assert values(best, "tweet_id") == list(range(20, 30))
+
+
+def test_a_file_added_to_a_partition_makes_saved_answers_stale(spark, tmp_path):
+    store, answers = Store.in_folder(spark, str(tmp_path / "store")), []
+    for number in (1, 2):
+        tweets_frame(spark, [tweet(number)]).drop("lang").write.parquet(f"{store.tweets.path}/lang=en", "append")
+        served = SavedSearches(store, str(tmp_path / "saved")).serve(requests_frame(spark, [request(1)]))
+        answers += values(served, "answer.tweet_id")
+    assert answers == [[1], [1, 2]]
+
+
+def test_a_repeated_search_is_served_whole_without_reading_the_store(spark, tmp_path, monkeypatch):
+    store = Store.in_folder(spark, str(tmp_path / "store"))
+    store.add_tweets(tweets_frame(spark, [tweet(1), tweet(2, 2, "RT", retweet_id=1)]))
+    saved, nothing = SavedResults(store, str(tmp_path / "saved")), SearchSpec(keyword="none")
+    first = records(saved.search(HELLO)), records(saved.search(nothing))
+    assert first == (records(search(store.read_tweets(), store.read_users(), HELLO).drop("stored_retweets")), [])
+    monkeypatch.delattr(Store, "read_tweets")
+    assert (records(saved.search(HELLO)), records(saved.search(nothing))) == first
+
+
+def test_every_malformed_request_is_recorded(spark, tmp_path):
+    report_malformed(requests_frame(spark, [request(number, metric="likes") for number in range(70)]), str(tmp_path))
+    assert values(spark.read.parquet(f"{tmp_path}/*"), "request_id") == list(range(70))
+
+
+def test_hits_sorted_by_a_tweet_metric_are_cut_before_their_authors_are_joined(spark, small_data, monkeypatch):
+    joined = []
+
+    def counting_join(facts, lookup, keys, *how, **options):
+        joined.append(facts.count() if keys == "user_id" else 0)
+        return joins.lookup_join(facts, lookup, keys, *how, **options)
+
+    monkeypatch.setattr("feedlens.operators.requests.lookup_join", counting_join)
+    answer_requests(requests_frame(spark, [request(1)]), *read_tables(spark, small_data, "tweets", "users"))
+    assert sum(joined) == 100
+
+
+def test_a_search_by_author_does_not_shuffle_the_tweets(spark, medium_data):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20000"}):
+        found = tweets_by_author(*read_tables(spark, medium_data, "tweets", "users"), SearchSpec(author="Tal"))
+        assert "hashpartitioning" not in final_plan(found)
+
+
+def test_the_lists_of_posts_do_not_meet_in_one_task(spark, at_scale):
+    tables = tweets_frame(spark, [tweet(number, number) for number in range(50)]), users_frame(spark, [])
+    assert len(set(values(search(*tables, HELLO), "spark_partition_id()"))) > 1
+    with pytest.raises(ValueError, match="10000"):
+        search(*tables, limit=10**6)
+
+
+def test_searches_on_cached_tables_read_the_cache(spark, small_data):
+    with cached_tables(Store.at(spark, table_path(small_data, "tweets"), table_path(small_data, "users"))) as tables:
+        assert final_plan(top_hits(*tables, SearchSpec(metric="followers_count"))).count("InMemoryTableScan") == 2
+
+
+def test_a_page_of_posts_served_alone_equals_its_row_among_all(spark):
+    tweets = tweets_frame(spark, [tweet(number, number % 2, seconds=number) for number in range(10)] * 2)
+    second = timeline_page(tweets, HELLO, 1, 2, page_size=3)
+    assert rows(second, "page_count", "post_count", "posts.tweet_id") == [(2, 5, [3, 1])]
+    assert records(second) == records(timeline_pages(tweets, HELLO, 3).where("user_id = 1 AND page_no = 2"))
+    assert rows(timeline_page(tweets, HELLO, 1, 3, page_size=3)) == []

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import number_rows, range_slices, top_per_group, with_earlier_max
-from feedlens.workspace import materialize
+from feedlens.workspace import materialize, session_settings
 from tests.builders import final_plan, frame, rows, values
-from tests.conftest import session_settings
 
 PAIRS = {"key": "bigint", "value": "bigint"}
 

@@ -1,18 +1,30 @@
 import gzip
 import json
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens.sources.database import DatabaseTable, embedded_database
-from feedlens.sources.documents import UserDocuments
+from feedlens.sources.documents import JsonUsers, UserDocuments
 from feedlens.sources.feed import Feed, replay_feed
 from feedlens.sources.tables import KeyedTable, Table
-from feedlens.workspace import materialize, shared_folder
-from tests.builders import BIG_ID, at, frame, lines_frame, rows, tweet, tweets_frame, user, users_frame, values
-from tests.conftest import session_settings
+from feedlens.workspace import materialize, release, scratch_scope, session_settings, shared_folder
+from tests.builders import (
+    BIG_ID,
+    at,
+    final_plan,
+    frame,
+    lines_frame,
+    rows,
+    tweet,
+    tweets_frame,
+    user,
+    users_frame,
+    values,
+)
 
 FIELDS = {"key": "bigint", "name": "string", "seen": "bigint"}
 
@@ -155,3 +167,44 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_released_and_scoped_scratch_tables_are_removed_and_no_others(spark, tmp_path):
+    def folder_of(table):
+        return Path(table.inputFiles()[0].removeprefix("file://")).parent
+
+    spark.range(1).write.parquet(str(tmp_path / "given"))
+    with scratch_scope(spark) as keep:
+        tables = [spark.read.parquet(str(tmp_path / "given"))]
+        tables += [make(spark.range(1)) for make in (materialize, materialize, keep)]
+        folders = list(map(folder_of, tables))
+        release(*tables[:2])
+        assert [folder.exists() for folder in folders] == [True, False, True, True]
+    assert [folder.exists() for folder in folders] == [True, False, False, True]
+
+
+def test_reading_after_a_small_upsert_does_not_shuffle_the_table(spark, tmp_path):
+    keyed = KeyedTable(spark, str(tmp_path), FIELDS, ["key"])
+    keyed.upsert(entries(spark, (1, "a", 1), (2, "b", 1), (None, "c", 1)))
+    keyed.upsert(entries(spark, (2, None, 1), (None, "d", 1)))
+    assert rows(keyed.read(["key", "name"])) == [(None, "d"), (1, "a"), (2, None)]
+    assert "hashpartitioning" not in final_plan(keyed.read())
+
+
+def test_the_database_itself_selects_a_period(spark):
+    table = DatabaseTable(spark, embedded_database(spark))
+    assert rows(table.read()) == []
+    table.append(tweets_frame(spark, [tweet(number, seconds=number) for number in range(40)]))
+    assert values(table.read((at(10), at(29))), "tweet_id") == list(range(10, 30))
+
+
+def test_an_upsert_into_documents_keeps_their_further_fields(spark, tmp_path):
+    further = {"_id": {"oid": "x"}, "tags": [1.5, None], "big": BIG_ID, "nothing": None}
+    stored = [further | {"user_id": 1, "name": "old"}, {"user_id": 2, "note": "untouched"}]
+    (tmp_path / "users.json").write_text("\n".join(map(json.dumps, stored)))
+    collection, profiles = JsonUsers(spark, str(tmp_path)), [user(1, None), user(3)]
+    for _ in range(2):
+        collection.upsert(users_frame(spark, profiles))
+    found = {document["user_id"]: document for document in map(json.loads, values(collection.documents(), "value"))}
+    assert {name: found[1][name] for name in further} == further and found[2] == stored[1]
+    assert rows(collection.read()) == rows(users_frame(spark, [*profiles, {"user_id": 2}]))

@@ -1,13 +1,14 @@
 """Streams must give the same result wherever batches are cut and wherever a run fails."""
 
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedlens.operators.parsing import parse_lines
-from feedlens.plans.steps import project_tweets
-from feedlens.plans.streams import stream_tweets_within_delay
+from feedlens.operators.pruning import near_keys
+from feedlens.sources.database import embedded_database
 from feedlens.sources.feed import Feed
 from feedlens.sources.store import Store
 from feedlens.sources.tables import Table
@@ -15,10 +16,20 @@ from feedlens.streaming.alerts import RisingTweets, StandingSearches
 from feedlens.streaming.boards import RetweetPanels, TopTweets
 from feedlens.streaming.loading import LateLineRouter, RejectWriter, TweetWriter, UserWriter
 from feedlens.streaming.runner import follow_feed
-from feedlens.streaming.watermarked import follow_tweets_within_delay
 from feedlens.streaming.windows import AuthorSessions, HashtagWindows
 from feedlens.workspace import materialize
-from tests.builders import at, lines_frame, request, requests_frame, rows, status, values, write_lines
+from tests.builders import (
+    as_line,
+    at,
+    lines_frame,
+    request,
+    requests_frame,
+    rows,
+    rows_read,
+    status,
+    values,
+    write_lines,
+)
 
 HOUR = 3600
 
@@ -141,20 +152,40 @@ def test_a_late_tweet_joins_two_sessions(spark, tmp_path, feed_with_crashes):
     assert rows(sessions.read()) == [(1, at(0), at(HOUR), 3, 1), (1, at(HOUR + 1801), at(HOUR + 1801), 2, 0)]
 
 
-def test_the_watermarked_stream_drops_replays_and_what_is_too_late(spark, tmp_path):
-    batches = [[status(1), status(1)], [status(1), status(2, seconds=-5 * HOUR), status(3, seconds=-7 * HOUR)]]
-    folders = [str(tmp_path / name) for name in ("feed", "tweets", "checkpoint")]
-    for number, lines in enumerate(batches):
-        write_lines(tmp_path / "feed" / f"{number}.jsonl", lines)
-        follow_tweets_within_delay(spark, *folders).awaitTermination()
-    assert values(spark.read.parquet(folders[1]), "tweet_id") == [1, 2]
-
-
-def test_the_watermarked_stream_keeps_every_tweet_that_is_on_time(spark, odd_data):
-    newest, on_time, valid = None, set(), set()
-    for _, tweet_id, created_at in rows(project_tweets(spark, odd_data), "line_id", "tweet_id", "created_at"):
-        newest = max(newest or created_at, created_at)
-        valid.add(tweet_id)
-        if newest - created_at < timedelta(hours=6):
-            on_time.add(tweet_id)
-    assert on_time <= set(values(stream_tweets_within_delay(spark, odd_data), "tweet_id")) <= valid
+@pytest.mark.parametrize("stamped, files_per_batch", [(False, 1), (False, 2), (False, None), (True, 1), (True, 2)])
+def test_every_consumer_gets_the_lines_in_feed_order_whatever_the_file_times(spark, tmp_path, stamped, files_per_batch):
+    class Recorder(list):
+        def process(self, parsed, load):
+            self.append([int(row[0]) for row in parsed.orderBy("arrival").select("tweet.text").collect()])
+
+    # Stamped files may overlap, and their names need not follow their lines.
+    files = [[4, 5], [0, 3], [1, 2]] if stamped else [[0, 1], [2, 3], [4, 5]]
+    for place, numbers in enumerate(files):
+        lines = [status(1, text=str(number), author={"name": str(number)}) for number in numbers]
+        stamps = [{"line_id": n, "file_name": "a", "raw_line": as_line(line)} for n, line in zip(numbers, lines)]
+        write_lines(path := tmp_path / "feed" / f"{place} [50%].jsonl", stamps if stamped else lines)
+        os.utime(path, (0, 10**9 - 100 * place))
+    store, batches = Store.in_folder(spark, str(tmp_path / "store")), Recorder()
+    feed, consumers = Feed(str(tmp_path / "feed"), stamped), [batches, TweetWriter(store), UserWriter(store)]
+    stream = follow_feed(spark, feed, consumers, str(tmp_path / "checkpoint"), files_per_batch=files_per_batch)
+    stream.awaitTermination()
+    assert (sum(batches, []), len(batches)) == (list(range(6)), {1: 3, 2: 2, None: 1}[files_per_batch])
+    assert (values(store.read_tweets(), "text"), values(store.read_users(), "name")) == (["0"], ["5"])
+
+
+def test_a_stream_can_start_on_a_new_database_and_a_document_collection(spark, tmp_path):
+    store = Store.at(spark, embedded_database(spark), str(tmp_path / "users"), user_format="json")
+    write_lines(tmp_path / "feed" / "1.jsonl", [status(1), status(1)])
+    consumers = [TweetWriter(store), UserWriter(store)]
+    follow_feed(spark, Feed(str(tmp_path / "feed")), consumers, str(tmp_path / "checkpoint")).awaitTermination()
+    assert (values(store.read_tweets(), "tweet_id"), values(store.read_users(), "name")) == ([1], ["Ann"])
+
+
+def test_a_batch_with_old_replays_reads_no_more_after_fifty_batches_than_after_five(spark, tmp_path):
+    seen = Table(spark, str(tmp_path), {"id": "bigint"}, sort_by=["id"], merge_every=8)
+    for batches in range(1, 51):
+        seen.append(spark.range(5000 * (batches - 1), 5000 * batches, numPartitions=1))
+        if batches in (5, 50):
+            batch = spark.range(5000 * batches - 10, 5000 * batches + 5000).union(spark.range(7, 20_000, 9000))
+            nearby = seen.read().where(near_keys(batch, "id"))
+            assert nearby.join(batch, "id").count() == 13 and rows_read(nearby) <= 5 * 1024
