@@ -4,17 +4,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.llm.common.arrays import list_array, struct_array
 from feedlens.llm.common.batches import as_bytes, byte_lengths, with_computed
+from feedlens.llm.near_duplicates.candidates import CROWD, bucket_circles, split_crowd
 from feedlens.llm.near_duplicates.darts import WeightedSets, band_keys, dart_signatures
 from feedlens.llm.near_duplicates.verification import classes_within
 from feedlens.workspace import materialize, materialize_measuring, scratch_scope
 
-# The circle of all crowded buckets. It sorts before any other, which is named after a document.
-_CROWD = -(1 << 63)
 _SIGNING_BYTES = 1 << 17
 
 
@@ -62,17 +61,18 @@ def _later_copies(documents: DataFrame, similarity: Similarity) -> DataFrame:
     signed = materialize(_with_bands(texts, similarity).drop("text"))
     one_per_id = signed.groupBy("doc_id").agg(F.min("digest").alias("digest"))
     # Exact copies are represented by their first, so a flood of them costs one row from here on.
-    firsts = materialize(one_per_id.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")))
+    firsts = one_per_id.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    firsts = materialize(firsts)
     distinct = firsts.select("doc_id", "digest")
 
     buckets = signed.join(distinct, ["doc_id", "digest"], "left_semi").select("doc_id", F.explode("bands").alias("key"))
-    circles, found = materialize_measuring(_circles(buckets, similarity.crowd), least=F.min("circle"))
+    circles, found = materialize_measuring(bucket_circles(buckets, similarity.crowd), least=F.min("circle"))
     candidates = texts.join(distinct.join(circles, "doc_id", "left_semi"), ["doc_id", "digest"], "left_semi")
     tokens = materialize(_with_tokens(candidates.dropDuplicates(["doc_id", "digest"]), similarity.words))
-    if found["least"] == _CROWD:
-        crowd = tokens.join(circles.where(F.col("circle") == _CROWD), "doc_id", "left_semi")
-        split = materialize(_circles(_rarest_tokens(crowd, similarity.threshold)))
-        circles = circles.where(F.col("circle") != _CROWD).unionByName(split)
+    if found["least"] == CROWD:
+        crowd = tokens.join(circles.where(F.col("circle") == CROWD), "doc_id", "left_semi")
+        split = materialize(split_crowd(crowd, similarity.threshold, similarity.tile_tokens))
+        circles = circles.where(F.col("circle") != CROWD).unionByName(split)
 
     classes = classes_within(circles, tokens, similarity.threshold, similarity.tile_tokens)
     copied = firsts.where("copies > 1").join(classes, "doc_id", "left")
@@ -102,30 +102,3 @@ def _with_tokens(texts: DataFrame, words: int) -> DataFrame:
         return struct_array(tokens=list_array(hashes.view(np.int64), sizes), size=sizes)
 
     return with_computed(texts, tokenize, "tokens array<long>, size long", "text").select("doc_id", "tokens", "size")
-
-
-def _circles(buckets: DataFrame, crowd: int | None = None) -> DataFrame:
-    """Gather each ``key``'s documents into the ``circle`` of the least of them, or of the crowd if there are many.
-
-    Two documents with a common key end up in a common circle, but not once per key: a circle is left out if the
-    first circle of each of its members is one and the same other circle.
-    """
-    shared = buckets.groupBy("key").agg(F.min("doc_id").alias("circle"), F.count("*").alias("size")).where("size > 1")
-    if crowd:
-        shared = shared.withColumn("circle", F.when(F.col("size") > crowd, _CROWD).otherwise(F.col("circle")))
-    of_document = buckets.join(shared, "key").groupBy("doc_id").agg(F.collect_set("circle").alias("circles"))
-    members = materialize(of_document.selectExpr("doc_id", "array_min(circles) AS home", "explode(circles) AS circle"))
-    needed = members.groupBy("circle").agg(F.expr("min(home) < max(home) OR min(home) = circle AS needed"))
-    return members.join(needed.where("needed"), "circle", "left_semi").select("circle", "doc_id")
-
-
-def _rarest_tokens(crowd: DataFrame, threshold: float) -> DataFrame:
-    """The prefix filter: sets that reach ``threshold`` share a token among the rarest ``1 - threshold`` of each.
-
-    Texts that crowd a bucket only because of a common passage have nothing rare in common, and so fall apart.
-    """
-    held = crowd.select("doc_id", "size", F.explode("tokens").alias("key"))
-    shared = held.join(held.groupBy("key").count().where("count > 1"), "key")
-    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), "key")
-    ranked = shared.withColumn("rank", F.row_number().over(commonest_first))
-    return ranked.where(F.col("rank") / F.col("size") >= threshold).select("doc_id", "key")

@@ -15,12 +15,12 @@ def least_connected(links: DataFrame) -> DataFrame:
     links = materialize(links.distinct())
     while not _are_stars(links):
         both_ways = links.selectExpr("stack(2, doc_id, root, root, doc_id) AS (doc_id, root)")
-        least = both_ways.groupBy("root").agg(F.least(F.min("doc_id"), "root").alias("least"))
-        large = materialize(links.join(least, "root").selectExpr("doc_id", "least AS root").distinct())
+        hubs = materialize(both_ways.groupBy("root").agg(F.least(F.min("doc_id"), "root").alias("least")))
+        large = materialize(links.join(hubs, "root").selectExpr("doc_id", "least AS root").distinct())
         least = large.groupBy("doc_id").agg(F.min("root").alias("least"))
         small = large.join(least, "doc_id").selectExpr("if(root = least, doc_id, root) AS doc_id", "least AS root")
         earlier, links = links, materialize(small.distinct())
-        release(earlier, large)
+        release(earlier, hubs, large)
     return links
 
 

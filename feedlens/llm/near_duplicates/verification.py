@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common.arrays import owners, starts_run
 from feedlens.llm.near_duplicates.components import least_connected
-from feedlens.workspace import materialize_counting, materialize_measuring
+from feedlens.workspace import materialize, materialize_counting, materialize_measuring
 
 # Each document counts as this many tokens more, which bounds the side of a tile's matrix however short the texts.
 _TOKENS_PER_ROW = 500
@@ -26,7 +26,8 @@ def classes_within(circles: DataFrame, tokens: DataFrame, threshold: float, tile
     """
     members = circles.join(tokens.select("doc_id", "size"), "doc_id")
     parts = members.groupBy("circle").agg(_parts_needed(tile_tokens).alias("parts"))
-    members, largest = materialize_measuring(members.join(parts, "circle"), parts=F.max("parts"))
+    parts, largest = materialize_measuring(parts, parts=F.max("parts"))
+    members = members.join(parts, "circle")
 
     dealt = members.withColumn("way", F.explode(F.sequence(F.lit(1), F.least("parts", F.lit(2)))))
     tiles = dealt.select("doc_id", F.xxhash64("circle", "way", _part("parts", "way")).alias("tile"))
@@ -47,17 +48,17 @@ def _part(parts: str, *salt: str) -> Column:
 
 
 def _outsiders_against_all(members: DataFrame, classes: DataFrame, tile_tokens: int) -> DataFrame:
-    members = members.join(classes, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    members = materialize(members.join(classes, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id")))
     by_class = members.groupBy("circle", "root").count()
     largest = by_class.groupBy("circle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    outsiders = members.join(largest, "circle").where("root <> largest")
-    outer_parts = outsiders.groupBy("circle").agg(_parts_needed(tile_tokens).alias("outer_parts"))
+    outsiders = members.join(materialize(largest), "circle").where("root <> largest").drop("largest")
+    outer_parts = materialize(outsiders.groupBy("circle").agg(_parts_needed(tile_tokens).alias("outer_parts")))
 
     def copied(rows: DataFrame, own: str, every: str) -> DataFrame:
         placed = rows.join(outer_parts, "circle").withColumn(own, _part(own))
         return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(every) - 1)))
 
-    both = copied(outsiders.drop("largest"), "outer_parts", "parts").unionByName(copied(members, "parts", "outer_parts"))
+    both = copied(outsiders, "outer_parts", "parts").unionByName(copied(members, "parts", "outer_parts"))
     return both.select("doc_id", F.xxhash64("circle", "outer_parts", "parts").alias("tile")).distinct()
 
 
