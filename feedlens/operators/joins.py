@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.sketches import frequent_values
-from feedlens.workspace import materialize
+from feedlens.workspace import estimated_bytes, materialize
 
 _LEAST_HOT_SHARE = 0.0005
 _SAMPLED_SHARE = 0.05
@@ -24,7 +24,7 @@ def key_list(keys: Keys) -> list[str]:
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:

@@ -16,7 +16,7 @@ from feedlens.workspace import scratch_folder, use_all_cores
 
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many hits each request has, for an "about N results" line."""
+    """How many hits each request has, for an "about N results" line."""
     return hit_counts(*read_tables(spark, data_dir, "search_requests", "tweets"))
 
 

@@ -16,6 +16,8 @@ from feedlens.sources import filesystem
 
 # A written table is never computed again, so the shuffle files behind it can go at once.
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Spark makes no split under 4 MB, so with less than this half of the cores would idle.
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 _scratch_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -129,10 +131,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner assumes for ``rows``. No job is run."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out a scan that has too few splits for the cluster, ahead of costly work on each row.
+    """Deal out a scan that is too small to be split over the cluster, ahead of costly work on each row.
 
     A large input is returned as it is, so this never shuffles much.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if estimated_bytes(scan) <= cores * _SMALL_BYTES_PER_CORE else scan
