@@ -105,7 +105,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     def label(texts: pa.Array) -> pa.StructArray:
         return LanguageModel(**shared.value).label(texts)
 
-    return with_computed(documents, label, _FIELDS, "text", limit=3 << 20)
+    return with_computed(documents, label, _FIELDS, "text", limit=2 << 20)
 
 
 def _sparse_product(rows: np.ndarray, columns: np.ndarray, matrix: np.ndarray, height: int) -> np.ndarray:
