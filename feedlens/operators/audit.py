@@ -64,12 +64,21 @@ def find_missing_originals(tweets: DataFrame, parsed: DataFrame) -> DataFrame:
 
 def feed_key_counts(lines: DataFrame) -> DataFrame:
     """Per file, ``parent`` object and JSON key: how many lines have it, have it as null, and lack it."""
+    # Of a repeated key the last value should count. Spark offers that only as a setting of the session.
+    with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        counts = materialize(_members_by_key(lines))
+    objects = counts.where("key_name IS NULL").selectExpr("file_name", "parent", "present AS objects")
+    keys = lookup_join(counts.where("key_name IS NOT NULL"), objects, ["file_name", "parent"], "inner")
+    return keys.selectExpr(*counts.columns, "objects - present AS absent")
+
+
+def _members_by_key(lines: DataFrame) -> DataFrame:
     places = ", ".join(
         f"'{place}', try_variant_get(document, '{f'$.{place}'.rstrip('.')}', 'map<string, variant>')"
         for place in _OBJECT_PLACES
     )
     # Each object gets one more entry, without a key, whose count is the number of objects.
-    counts = (
+    return (
         lines.where(is_json_object("raw_line"))
         .select("file_name", F.try_parse_json("raw_line").alias("document"))
         .selectExpr("file_name", f"stack({len(_OBJECT_PLACES)}, {places}) AS (parent, members)")
@@ -77,9 +86,3 @@ def feed_key_counts(lines: DataFrame) -> DataFrame:
         .groupBy("file_name", "parent", F.col("key").alias("key_name"))
         .agg(F.count("*").alias("present"), F.count_if(F.is_variant_null("value")).alias("null_values"))
     )
-    # Of a repeated key the last value should count. Spark offers that only as a setting of the session.
-    with session_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        counts = materialize(counts)
-    objects = counts.where("key_name IS NULL").selectExpr("file_name", "parent", "present AS objects")
-    keys = lookup_join(counts.where("key_name IS NOT NULL"), objects, ["file_name", "parent"], "inner")
-    return keys.selectExpr(*counts.columns, "objects - present AS absent")

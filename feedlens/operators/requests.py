@@ -11,7 +11,7 @@ from feedlens.operators.ordering import top_per_group
 from feedlens.operators.search import RESULT_AUTHOR_COLUMNS, RESULT_LIMIT, RESULT_TWEET_COLUMNS
 from feedlens.operators.versions import all_copies_of
 from feedlens.schemas import AUTHOR_METRICS, METRICS, SEARCH_FORM, TWEET_METRICS, TWEETS
-from feedlens.workspace import materialize, materialize_measuring
+from feedlens.workspace import materialize
 
 # Time is cut into slots of 2^16 seconds (18 hours), and into coarser ones, each 2^6 times as long as the last.
 _SLOT_BITS = (16, 22, 28, 34)
@@ -45,7 +45,7 @@ def match_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
 
     The result has the columns of both, less the keyword and the bounds. A search is entered under the time
     slots that its period touches, at a size that makes them at most 65, so this is an equi-join and a text is
-    only tested against searches for its own time.
+    only tested against searches for its own time. A tweet is entered once for each size that is in use.
     """
     start, end = (parse_form_time(name) for name in ("time_period_start", "time_period_end"))
     finest_fit = " ".join(
@@ -60,10 +60,10 @@ def match_searches(tweets: DataFrame, searches: DataFrame) -> DataFrame:
         .selectExpr("*", f"CASE {finest_fit} ELSE {_SLOT_BITS[-1]} END AS _bits")
         .selectExpr("*", f"explode({touched}) AS _slot")
     )
-    slots, found = materialize_measuring(slots, sizes=F.expr("bit_or(shiftleft(1L, _bits))"))
-    in_use = [bits for bits in _SLOT_BITS if (found["sizes"] or 0) >> bits & 1]
-    slotted = tweets.withColumn("_bits", F.explode(F.lit(in_use).cast("array<int>"))).selectExpr(
-        "*", "shiftright(unix_seconds(created_at), _bits) AS _slot"
+    slotted = (
+        tweets.withColumn("_bits", slots.agg(F.collect_set("_bits")).scalar())
+        .withColumn("_bits", F.explode_outer("_bits"))
+        .selectExpr("*", "shiftright(unix_seconds(created_at), _bits) AS _slot")
     )
     return (
         lookup_join(slotted, slots, ["_bits", "_slot"], "inner")

@@ -177,3 +177,8 @@ def test_quoted_literals_become_real_in_lists_and_under_unknown_keys(spark):
     (repaired,) = records(lines_frame(spark, [line]).select(unquoted_line("raw_line").alias("line")))
     real = {"truncated": False, "tags": [None, True, [False], {"deep": True}], "source": None}
     assert json.loads(repaired["line"]) == kept | real
+
+
+def test_counting_keys_leaves_the_session_as_it_was(spark):
+    assert rows(feed_key_counts(lines_frame(spark, ['{"a": 1, "a": null}'])), "key_name", "null_values") == [("a", 1)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
