@@ -2,7 +2,9 @@
 
 import re
 from array import array
+from collections.abc import Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -46,29 +48,29 @@ def _list_lengths(lists: pa.Array) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy()
 
 
-class _WordPieces(dict):
+class _WordPieces:
     """The ids of normalised words, with plain spaces for their marks, merged on first use and then remembered."""
 
     def __init__(self, model: PieceModel) -> None:
         self._merger = SentencePieceProcessor(model_proto=model.for_normalized_text())
+        self._known: dict[bytes, bytes] = {}
         self._held = 0
-        pieces = [self._merger.id_to_piece(index).encode() for index in range(len(self._merger))]
-        self.widths = np.array([1 if self._merger.is_byte(index) else len(piece) for index, piece in enumerate(pieces)])
+        every_id = list(range(len(self._merger)))
+        pieces = [piece.encode() for piece in self._merger.id_to_piece(every_id)]
+        self.widths = np.where(self._merger.is_byte(every_id), 1, list(map(len, pieces)))
         self._crosses_words = any(b" " in piece.replace(SPACE_MARK, b" ").lstrip(b" ") for piece in pieces)
 
-    def __missing__(self, word: bytes) -> bytes:
+    def of_texts(self, normalized: Sequence[bytes]) -> list[np.ndarray]:
+        """The ids of each whole text. If no piece reaches across a word's start, no merge does either."""
+        spaced = (text.replace(SPACE_MARK, b" ") for text in normalized)
+        texts = [[text] if self._crosses_words else _WORD.findall(text) for text in spaced]
         if self._held > _REMEMBERED_BYTES:
-            self.clear()
-            self._held = 0
-        ids = self[word] = array("i", self._merger.encode(word)).tobytes()
-        self._held += len(word) + len(ids) + _ENTRY_OVERHEAD
-        return ids
-
-    def of_text(self, normalized: bytes) -> np.ndarray:
-        """The ids of a whole text. If no piece reaches across a word's start, no merge does either."""
-        spaced = normalized.replace(SPACE_MARK, b" ")
-        words = [spaced] if self._crosses_words else _WORD.findall(spaced)
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+            self._known, self._held = {}, 0
+        if new := list(set(chain.from_iterable(texts)).difference(self._known)):
+            merged = [array("i", ids).tobytes() for ids in self._merger.encode(new, num_threads=1)]
+            self._known.update(zip(new, merged))
+            self._held += sum(map(len, chain(new, merged))) + _ENTRY_OVERHEAD * len(new)
+        return [np.frombuffer(b"".join(map(self._known.get, words)), np.int32) for words in texts]
 
 
 class _Coder:
@@ -88,11 +90,9 @@ class _Coder:
 
     def encode(self, texts: pa.Array) -> pa.StructArray:
         normalizer, pieces = self._encoder
-        ids, borders = [], []
-        for text in as_strings(texts):
-            normalized, sources = normalizer.normalize(text.encode())
-            ids.append(pieces.of_text(normalized))
-            borders.append(sources[offsets_of(pieces.widths[ids[-1]])])
+        normalized, sources = zip(*(normalizer.normalize(text.encode()) for text in as_strings(texts)))
+        ids = pieces.of_texts(normalized)
+        borders = [offsets[offsets_of(pieces.widths[each])] for offsets, each in zip(sources, ids)]
         columns = {"ids": ids, "starts": [each[:-1] for each in borders], "ends": [each[1:] for each in borders]}
         counts = [len(each) for each in ids]
         return struct_array(
