@@ -129,8 +129,8 @@ class RankedSearch(_IndexedSearch):
         terms = _with_terms(asked, "keyword", "word").select(*_SEARCH, "by_anyone", "word")
         postings = self.postings.read().where(among_terms(terms, "word")).join(terms, "word").where(_IN_PERIOD)
         scored = postings.groupBy("request_id", "by_anyone", "user_id", "tweet_id").agg(F.sum("score").alias("score"))
-        allowed = scored.join(self._authors(asked), ["request_id", "user_id"], "left").where("by_anyone OR is_sought")
-        best = top_per_group(allowed, "request_id", best_score_first(), limit)
+        marked = lookup_join(scored, materialize(self._authors(asked)), ["request_id", "user_id"], costly=True)
+        best = top_per_group(marked.where("by_anyone OR is_sought"), "request_id", best_score_first(), limit)
         found = self._fetch(best, "created_at", "text")
         return found.select("request_id", "rank", "tweet_id", "user_id", "created_at", "text", "score")
 

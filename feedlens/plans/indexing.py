@@ -58,7 +58,7 @@ def partition_tweets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "search_requests")
-    report_malformed(requests)
+    report_malformed(requests, f"{scratch_folder(spark)}/refused")
     return requests
 
 

@@ -55,7 +55,8 @@ def search_result_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_request_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 of every well-formed request in the request table, all answered together."""
-    return search_batch(data_store(spark, data_dir), read_table(spark, data_dir, "search_requests"))
+    requests = read_table(spark, data_dir, "search_requests")
+    return search_batch(data_store(spark, data_dir), requests, refused=f"{scratch_folder(spark)}/refused")
 
 
 def saved_search_replay(spark: SparkSession, data_dir: str) -> DataFrame:
