@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.llm.common.arrays import GOLDEN, list_array, mix, offsets_of, ranges, starts_run
+from feedlens.llm.common.arrays import GOLDEN, mix, offsets_of, ranges, starts_run
 from feedlens.llm.common.batches import as_bytes, byte_lengths, text_slices
-from feedlens.llm.repeats.records import DEALT, Blocks, by_bucket, gathered, integer_bytes, integers
+from feedlens.llm.repeats.records import DEALT, Blocks, ByDocument, by_bucket, gathered, integer_bytes, integers
 
 SLICE_BYTES = 1 << 17
 
@@ -64,15 +64,19 @@ def _eight_bytes(data: np.ndarray) -> np.ndarray:
     return np.ndarray(len(data) - 7, "<u8", data, strides=1)
 
 
-def repeated_anchors(documents: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
+def anchor_buckets(documents: DataFrame, window: int, bucket_bytes: int) -> int:
+    """How many buckets it takes to hold a few integers for every anchor of the corpus."""
+    corpus_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    expected = 2 * corpus_bytes // (window - anchor_length(window) + 2)
+    return max(documents.sparkSession.sparkContext.defaultParallelism, expected * _OCCURRENCES.width // bucket_bytes)
+
+
+def repeated_anchors(documents: DataFrame, window: int, buckets: int) -> DataFrame:
     """For each ``doc_id`` that has any, the offsets of the ``anchors`` whose fingerprint another document has too.
 
     A clash of fingerprints only lets a needless suffix through.
     """
-    corpus_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    expected = 2 * corpus_bytes // (window - anchor_length(window) + 2)
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    buckets = max(cores, expected * _OCCURRENCES.width // bucket_bytes)
+    by_document = ByDocument(("doc_id",), "anchors", buckets)
 
     def occurrences(batch: pa.RecordBatch) -> np.ndarray:
         found = find_stretches(batch["text"], window)
@@ -86,25 +90,22 @@ def repeated_anchors(documents: DataFrame, window: int, bucket_bytes: int) -> Da
         for rows in gathered(map(occurrences, text_slices(batches, SLICE_BYTES))):
             fingerprints, ids, offsets = rows.T
             order, shared = _shared(fingerprints, ids)
-            # What is shared within this task is marked and sent anywhere, so a hot anchor sends one row to its bucket.
-            surplus = order[shared & ~starts_run(fingerprints[order])]
-            targets = fingerprints % buckets
-            targets[surplus] = (ids[surplus] + surplus // 1024) % buckets
-            offsets[order[shared]] |= _KNOWN_TO_BE_SHARED
-            yield _OCCURRENCES.deal(integer_bytes(fingerprints, ids, offsets), targets)
+            # What is shared within this task goes with its document, and only one witness to the anchor's bucket.
+            known, witnesses = order[shared], order[shared & starts_run(fingerprints[order])]
+            offsets[known] |= _KNOWN_TO_BE_SHARED
+            targets = np.append(fingerprints, fingerprints[witnesses])
+            targets[known] = mix(ids[known].astype(np.uint64)).view(np.int64)
+            yield _OCCURRENCES.deal(integer_bytes(*np.vstack([rows, rows[witnesses]]).T), targets % buckets)
 
     def keep_repeated(dealt: pa.Table) -> pa.Table:
         fingerprints, ids, offsets = integers(_OCCURRENCES.unpack(dealt["records"]))
         order, shared = _shared(fingerprints, ids, known=offsets >= _KNOWN_TO_BE_SHARED)
         repeated = order[shared]
-        repeated = repeated[np.argsort(ids[repeated])]
-        holders, counts = np.unique(ids[repeated], return_counts=True)
-        offsets = (offsets[repeated] % _KNOWN_TO_BE_SHARED).astype(np.int32)
-        return pa.table({"doc_id": holders, "anchors": list_array(offsets, counts)})
-
-    shuffled = by_bucket(documents.mapInArrow(deal, DEALT), buckets)
-    parts = shuffled.applyInArrow(keep_repeated, "doc_id long, anchors array<int>")
-    return parts.groupBy("doc_id").agg(F.flatten(F.collect_list("anchors")).alias("anchors"))
+        return pa.table(by_document.deal(ids[repeated], offsets[repeated] % _KNOWN_TO_BE_SHARED))
+
+    # Where an anchor goes depends on its company, so a task that is run again must see its rows in the same order.
+    dealt = documents.sortWithinPartitions("doc_id", "text").mapInArrow(deal, DEALT)
+    return by_document.lists(by_bucket(dealt, buckets).applyInArrow(keep_repeated, DEALT))
 
 
 def _shared(

@@ -12,7 +12,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql.group import GroupedData
 
-from feedlens.llm.common.arrays import starts_run
+from feedlens.llm.common.arrays import list_array, mix, starts_run
 
 DEALT = "bucket int, records binary"
 _SIGN = np.int64(-(1 << 63))
@@ -47,9 +47,9 @@ class Blocks:
 
     def deal(self, records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
         """One row of :data:`DEALT` for each bucket that gets any of the ``records``."""
-        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max())), kind="stable")
+        order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
         starts = np.flatnonzero(starts_run(buckets[order]))
-        blocks = [self.pack(records.take(part, axis=0)) for part in np.split(order, starts[1:])]
+        blocks = pa.array([self.pack(records.take(part, axis=0)) for part in np.split(order, starts)[1:]], pa.binary())
         return pa.record_batch({"bucket": pa.array(buckets[order[starts]], pa.int32()), "records": blocks})
 
 
@@ -69,3 +69,35 @@ def gathered(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 def by_bucket(dealt: DataFrame, buckets: int) -> GroupedData:
     """Shuffle dealt blocks so that each bucket has a partition of its own."""
     return dealt.repartitionById(buckets, "bucket").groupBy("bucket")
+
+
+@dataclass(frozen=True)
+class ByDocument:
+    """Brings integers from any task to one row per document. They travel in blocks, so only that row is ever made.
+
+    ``keys`` names the columns that identify a document, the first being its id, and ``name`` the list.
+    """
+
+    keys: tuple[str, ...]
+    name: str
+    buckets: int
+
+    def deal(self, *columns: np.ndarray) -> pa.RecordBatch:
+        """Rows of :data:`DEALT` for a column of each key and one of values."""
+        return self._blocks().deal(integer_bytes(*columns), mix(columns[0].astype(np.uint64)) % self.buckets)
+
+    def lists(self, dealt: DataFrame) -> DataFrame:
+        """Each document's values, in no particular order."""
+
+        def collect(blocks: pa.Table) -> pa.Table:
+            *keys, values = integers(self._blocks().unpack(blocks["records"]))
+            order = np.lexsort(keys)
+            starts = np.flatnonzero(starts_run(np.stack(keys, axis=1)[order]))
+            lists = list_array(values[order], np.diff(starts, append=len(order)))
+            return pa.table([*(key[order[starts]] for key in keys), lists], [*self.keys, self.name])
+
+        schema = ", ".join([*(f"{key} long" for key in self.keys), f"{self.name} array<long>"])
+        return by_bucket(dealt, self.buckets).applyInArrow(collect, schema)
+
+    def _blocks(self) -> Blocks:
+        return Blocks(8 * len(self.keys) + 8, by_column=True)

@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 
 from feedlens.llm.common.arrays import list_array, owners, ranges, starts_run, struct_array
 from feedlens.llm.common.batches import as_bytes, bounded_slices, text_slices, with_computed
-from feedlens.llm.repeats.anchors import SLICE_BYTES, anchor_length, find_stretches, repeated_anchors
-from feedlens.llm.repeats.records import integer_bytes, integers
-from feedlens.llm.repeats.suffix_array import Batches, sort_suffixes
-from feedlens.workspace import materialize, release, scratch_scope
+from feedlens.llm.repeats.anchors import SLICE_BYTES, anchor_buckets, anchor_length, find_stretches, repeated_anchors
+from feedlens.llm.repeats.records import DEALT, ByDocument, integer_bytes, integers
+from feedlens.llm.repeats.suffix_array import Batches, SuffixArray, sort_suffixes
+from feedlens.workspace import materialize, release, scratch_scope, session_settings
 
-_SPANS = "doc_id long, digest long, spans array<long>"
+# Blocks are large rows, and each unpacks to several times its size.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 _RECORDS_AT_ONCE = 1 << 16
 
 
@@ -44,7 +45,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, bucket_bytes: int
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     # The digest tells different texts under one id apart.
     rows = texts.withColumn("digest", F.hash("text").cast("long"))
-    with scratch_scope(documents.sparkSession) as keep:
+    with scratch_scope(documents.sparkSession) as keep, session_settings(documents.sparkSession, _SMALL_BATCHES):
         spans = keep(_repeated_spans(rows.where("doc_id IS NOT NULL"), min_bytes, bucket_bytes))
     fields = "n_bytes long, removed array<struct<start long, end long>>, kept binary"
     cut = with_computed(rows.join(spans, ["doc_id", "digest"], "left"), _cut_out, fields, "text", "spans")
@@ -52,16 +53,21 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50, bucket_bytes: int
 
 
 def _repeated_spans(rows: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
-    anchors = materialize(repeated_anchors(rows.select("doc_id", "text"), window, bucket_bytes))
+    buckets = anchor_buckets(rows, window, bucket_bytes)
     sparse, dense = _Layout(window, window - anchor_length(window)), _Layout(window, 0)
+    by_text = ByDocument(("doc_id", "digest"), "spans", buckets)
 
-    stretches = sort_suffixes(rows.join(anchors, "doc_id"), sparse.at_anchors, *sparse.widths, bucket_bytes)
-    whole = materialize(stretches.buckets.mapInArrow(stretches.scan(sparse.repeated_spans), _SPANS))
+    def spans_in(array: SuffixArray, layout: _Layout) -> DataFrame:
+        compare = array.scan(lambda suffixes, own: [by_text.deal(*layout.repeated_spans(suffixes, own))])
+        return materialize(array.buckets.mapInArrow(compare, DEALT))
 
+    anchors = materialize(repeated_anchors(rows.select("doc_id", "text"), window, buckets))
+    stretches = sort_suffixes(rows.join(anchors, "doc_id"), sparse.at_anchors, *sparse.widths, bucket_bytes)
+    whole = spans_in(stretches, sparse)
     windows = sort_suffixes(stretches.buckets, stretches.scan(sparse.undecided_windows), *dense.widths, bucket_bytes)
-    partial = materialize(windows.buckets.mapInArrow(windows.scan(dense.repeated_spans), _SPANS))
-    release(windows.buckets)
-    return whole.union(partial).groupBy("doc_id", "digest").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    partial = spans_in(windows, dense)
+    release(anchors, windows.buckets)
+    return by_text.lists(whole.union(partial))
 
 
 @dataclass(frozen=True)
@@ -97,17 +103,13 @@ class _Layout:
                 unused = self.context - (anchor - found.first[part]), anchor - found.last[part]
                 yield self._records(around[anchor], np.stack(unused, axis=1), batch["doc_id"].to_numpy()[text], places)
 
-    def repeated_spans(self, suffixes: np.ndarray, own: slice) -> Batches:
-        """The spans of the suffixes whose key an earlier document has, as ``start << 32 | end``, per text."""
+    def repeated_spans(self, suffixes: np.ndarray, own: slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id, the digest and ``start << 32 | end`` of each suffix whose key an earlier document has."""
         repeated = suffixes[own][self._in_earlier_document(suffixes)[own]]
         ids, places = integers(repeated[:, self.key_width :])
         digests, offsets = places >> 32, places & 0xFFFFFFFF
         before, after = self._unused(repeated)
-        spans = (offsets - self.context + before) << 32 | (offsets + self.window - after)
-        order = np.lexsort((digests, ids))
-        starts = np.flatnonzero(starts_run(ids[order]) | starts_run(digests[order]))
-        lists = list_array(spans[order], np.diff(starts, append=len(order)))
-        yield pa.record_batch({"doc_id": ids[order[starts]], "digest": digests[order[starts]], "spans": lists})
+        return ids, digests, (offsets - self.context + before) << 32 | (offsets + self.window - after)
 
     def undecided_windows(self, suffixes: np.ndarray, own: slice) -> Iterator[np.ndarray]:
         """A suffix for each window of the stretches that no earlier document has, but whose anchor another has."""

@@ -4,7 +4,7 @@ A suffix is a record (see :mod:`records`) whose leading bytes are its key. The b
 lies. They take part in the order, so splitters also cut through a key that a third of the corpus shares.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -55,7 +55,7 @@ class SuffixArray:
     neighbours: Broadcast
     blocks: Blocks
 
-    def scan(self, compare: Callable[[np.ndarray, slice], Iterator]) -> Callable[[Batches], Iterator]:
+    def scan(self, compare: Callable[[np.ndarray, slice], Iterable]) -> Callable[[Batches], Iterator]:
         """A function over batches of :attr:`buckets` that calls ``compare(suffixes, own)`` for each bucket.
 
         ``suffixes[own]`` is the bucket. Before it stands the first suffix, in whichever bucket, that has the last
