@@ -17,22 +17,27 @@ from feedlens.llm.common.batches import as_strings, with_computed
 from feedlens.llm.pieces.model import PieceModel
 from feedlens.llm.pieces.normalizer import SPACE_MARK
 
+_ENCODED = "ids array<int>, starts array<int>, ends array<int>"
+_DECODED = "decoded string"
 _WORD = re.compile(rb" *[^ ]+| +")
 _REMEMBERED_BYTES = 64 << 20
 _ENTRY_OVERHEAD = 160
 
 
-def encode_pieces(documents: DataFrame, model: PieceModel) -> DataFrame:
+def encode_pieces(documents: DataFrame, model: PieceModel, *, decode: bool = False) -> DataFrame:
     """Add the piece ``ids`` of each whole ``text``, and the span of each in ``starts`` and ``ends``.
 
     The ids are those of the sentencepiece library, without begin and end ids. Spans count UTF-8 bytes of the text
     as given, with the end exclusive. Where one character becomes several pieces, the last has its span and the
-    others an empty one. A null or empty text has three empty lists.
+    others an empty one. A null or empty text has three empty lists. ``decode`` also adds what
+    :func:`decode_pieces` would, without a second Python worker for each task.
 
     Every row is encoded on its own, without a shuffle. Other columns are kept, except those that are replaced.
     """
     coder = _Coder(documents.sparkSession.sparkContext.broadcast(model.proto))
-    return with_computed(documents, coder.encode, "ids array<int>, starts array<int>, ends array<int>", "text")
+    if decode:
+        return with_computed(documents, coder.encode_and_decode, f"{_ENCODED}, {_DECODED}", "text")
+    return with_computed(documents, coder.encode, _ENCODED, "text")
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -41,7 +46,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel) -> DataFrame:
     Null ids are skipped; an id outside the vocabulary is an error.
     """
     coder = _Coder(rows.sparkSession.sparkContext.broadcast(model.proto))
-    return with_computed(rows, coder.decode, "decoded string", "ids", sizes=_list_lengths)
+    return with_computed(rows, coder.decode, _DECODED, "ids", sizes=_list_lengths)
 
 
 def _list_lengths(lists: pa.Array) -> np.ndarray:
@@ -102,3 +107,7 @@ class _Coder:
     def decode(self, ids: pa.Array) -> pa.StructArray:
         rows = (row.values.drop_null().to_numpy() if row.is_valid else [] for row in ids)
         return struct_array(decoded=pa.array([self._decoder.decode(row) for row in rows], pa.string()))
+
+    def encode_and_decode(self, texts: pa.Array) -> pa.StructArray:
+        ids, starts, ends = self.encode(texts).flatten()
+        return struct_array(ids=ids, starts=starts, ends=ends, decoded=self.decode(ids).field("decoded"))

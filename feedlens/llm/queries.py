@@ -13,7 +13,7 @@ from feedlens.llm.chat import rotate_perspectives
 from feedlens.llm.decontamination.index import PositionalIndex
 from feedlens.llm.language.identification import identify_languages, train_languages
 from feedlens.llm.near_duplicates.classes import duplicate_classes
-from feedlens.llm.pieces.encoding import decode_pieces, encode_pieces
+from feedlens.llm.pieces.encoding import encode_pieces
 from feedlens.llm.pieces.model import PieceModel
 from feedlens.llm.pii.detection import find_pii, train_pii
 from feedlens.llm.pii.examples import made_up_examples
@@ -61,8 +61,7 @@ def _decisions(scored: DataFrame, held_out: Column) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document as pieces and decode it again."""
-    model = default_piece_model()
-    return decode_pieces(encode_pieces(_documents(spark, data_dir), model), model).select(
+    return encode_pieces(_documents(spark, data_dir), default_piece_model(), decode=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("ids")).alias("ids_sha256"),

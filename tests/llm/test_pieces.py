@@ -35,6 +35,11 @@ def test_ids_spans_and_decoded_texts_equal_the_library(spark, character_map):
         assert row["decoded"] == library.decode(expected["ids"])
 
 
+def test_decoding_in_the_same_pass_gives_the_same_rows(spark):
+    given, model = documents(spark, ODD_TEXTS), PieceModel.read(TOKENIZER)
+    assert rows(encode_pieces(given, model, decode=True)) == rows(decode_pieces(encode_pieces(given, model), model))
+
+
 def test_spans_point_into_the_text_as_given(spark):
     (row,) = records(encode_pieces(documents(spark, ["  ﬁne   ＤＡＹ "]), with_character_map("nmt_nfkc_cf", True)))
     spans = [row["text"].encode()[start:end].decode() for start, end in zip(row["starts"], row["ends"])]
