@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from feedlens.functions.times import HOUR, seconds_between
 from feedlens.operators.ordering import range_slices, with_earlier_max
 from feedlens.operators.records import latest_profiles, rejected_lines, tweet_rows
-from feedlens.sources.store import STORED_TWEETS, Store
-from feedlens.sources.tables import Table
-from feedlens.streaming.state import unseen_lines
+from feedlens.sources.store import STORED_TWEETS, STORED_USERS, Store
+from feedlens.sources.tables import KeyedTable, Table
+from feedlens.streaming.state import stored_rows_for, unseen_lines
 from feedlens.workspace import cached
 
+_SNAPSHOT = [name for name in STORED_USERS if name != "lines_seen"]
+
 
 class RejectWriter:
     """Sets invalid lines aside in the store's table of rejects."""
@@ -34,13 +36,30 @@ class TweetWriter:
 
 
 class UserWriter:
-    """Upserts the author of every valid line, replays included; the last line wins."""
+    """Upserts the author of every valid line, replays included; the last line wins.
+
+    A Parquet user table remembers each profile's ``line_id``, so a stamped line that turns up after a later one is
+    counted but does not replace it. Plain feeds and document collections go by the order of loading.
+    """
 
     def __init__(self, store: Store) -> None:
         self.store = store
 
     def process(self, parsed: DataFrame, load: str) -> None:
-        self.store.users.upsert(latest_profiles(parsed), load)
+        users, profiles = self.store.users, latest_profiles(parsed)
+        if not isinstance(users, KeyedTable):
+            users.upsert(profiles, load)
+            return
+        with stored_rows_for(profiles, users.read(_SNAPSHOT), "user_id") as stored:
+            users.upsert(_unless_outdated(profiles, stored), load)
+
+
+def _unless_outdated(profiles: DataFrame, stored: DataFrame) -> DataFrame:
+    """The batch's ``lines_seen`` of each user, with the stored snapshot where that came from a later line."""
+    offered = profiles.select("user_id", "lines_seen", F.struct(*_SNAPSHOT).alias("offered"))
+    both = offered.join(stored.select("user_id", F.struct(*_SNAPSHOT).alias("stored")), "user_id", "left")
+    later = F.expr("if(stored.line_id > offered.line_id, stored, offered)")
+    return both.withColumn("later", later).select("later.*", "lines_seen")
 
 
 class LateLineRouter:

@@ -27,6 +27,8 @@ from tests.builders import (
     rows,
     rows_read,
     status,
+    user,
+    users_frame,
     values,
     write_lines,
 )
@@ -90,6 +92,23 @@ def test_a_stream_resumes_after_failing_between_its_writes(spark, tmp_path):
     assert store.rejects.read().count() == 1
 
 
+def test_a_line_that_turns_up_late_is_counted_but_leaves_a_later_profile(spark, tmp_path, at_scale):
+    store = Store.in_folder(spark, str(tmp_path / "store"))
+    store.add_users(users_frame(spark, [user(2, "stored"), user(4, "untouched")]))
+    authors = [(1, "outdated"), (2, "updated"), (3, "new"), (1, None), (5, "first"), (5, "second")]
+    lines = [status(number, user_id, author={"name": name}) for number, (user_id, name) in enumerate(authors)]
+    parsed = materialize(parse_lines(lines_frame(spark, lines)))
+    for load, line_ids in (("prompt", [4, 5]), ("delayed", [1, 2, 3, 6])):
+        UserWriter(store).process(parsed.where(parsed["line_id"].isin(line_ids)), load)
+    assert rows(store.users.read(), "user_id", "name", "line_id", "lines_seen") == [
+        (1, None, 4, 2),
+        (2, "updated", 2, 1),
+        (3, "new", 3, 1),
+        (4, "untouched", None, 0),
+        (5, "second", 6, 2),
+    ]
+
+
 def test_lateness_goes_by_all_earlier_lines(spark, tmp_path, feed_with_crashes):
     store = Store.in_folder(spark, str(tmp_path / "store"))
     router = LateLineRouter(store, str(tmp_path / "late"))
