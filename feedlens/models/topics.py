@@ -3,6 +3,9 @@
 Tweets are too short to mix topics as LDA assumes, so each text is taken to be about one.
 """
 
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,17 +33,15 @@ def assign_topics(tweets: DataFrame, topics: int = 12, *, iterations: int = 5, t
     model = corpus.vocabulary().selectExpr(
         "word", *(f"double(pmod(xxhash64(word), {topics}) = {number}) AS {name}" for number, name in enumerate(columns))
     )
+
+    def memberships(scores: np.ndarray, _: np.ndarray) -> np.ndarray:
+        odds = np.exp(scores - scores.max(axis=0))
+        return odds / odds.sum(axis=0)
+
     earlier = []
     for _ in range(iterations):
-        memberships = (
-            corpus.sum_over_words(model, columns)
-            .selectExpr("*", f"{best} AS best")
-            .selectExpr("text_id", *(f"exp({name} - best) AS {name}" for name in columns))
-            .selectExpr("*", f"{' + '.join(columns)} AS total")
-            .selectExpr("text_id", *(f"{name} / total AS {name}" for name in columns))
-        )
         counts, totals = materialize_measuring(
-            corpus.sum_over_texts(memberships, columns),
+            corpus.through_texts(model, columns, memberships),
             **{name: F.expr(f"coalesce(sum({name} + {_SMOOTHING}D), 1)") for name in columns},
         )
         release(*earlier)
@@ -53,14 +54,15 @@ def assign_topics(tweets: DataFrame, topics: int = 12, *, iterations: int = 5, t
     return (
         lookup_join(texts.select("tweet_id", "text_id"), assigned, "text_id")
         .selectExpr("tweet_id", f"coalesce(topic, int(pmod(text_id, {topics}))) AS topic")
-        .join(F.broadcast(_typical_words(corpus, assigned, typical_words)), "topic", "left")
+        .join(F.broadcast(_typical_words(corpus, model, columns, typical_words)), "topic", "left")
         .selectExpr("tweet_id", "topic", "coalesce(topic_words, array()) AS topic_words")
     )
 
 
-def _typical_words(corpus: Corpus, assigned: DataFrame, limit: int) -> DataFrame:
+def _typical_words(corpus: Corpus, model: DataFrame, columns: Sequence[str], limit: int) -> DataFrame:
     """One row per topic, with the words that are both frequent in it and seldom found elsewhere."""
-    in_topic = corpus.uses.join(assigned, "text_id").groupBy("topic", "word").count()
-    scored = in_topic.join(in_topic.groupBy("word").agg(F.sum("count").alias("overall")), "word")
+    in_topics = corpus.through_texts(model, columns, lambda scores, _: np.eye(len(scores))[:, scores.argmax(axis=0)])
+    by_topic = f"posexplode(array({', '.join(columns)})) AS (topic, count)"
+    scored = in_topics.selectExpr("word", "texts AS overall", by_topic).where("count > 0")
     best = top_per_group(scored, "topic", [F.expr("count * pow(count / overall, 2)").desc(), "word"], limit)
     return best.groupBy("topic").agg(in_rank_order("word").alias("topic_words"))
