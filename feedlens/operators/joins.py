@@ -27,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def hashed(lookup: DataFrame) -> DataFrame:
+    """Have a join hold each partition of a narrow ``lookup`` in a hash table, so that its facts need no sorting."""
+    return lookup if fits_broadcast(lookup) else lookup.hint("shuffle_hash")
+
+
 def hot_keys(rows: DataFrame, keys: Keys) -> dict[int, int]:
     """The hash of each key that would overload a shuffle partition, and into how many pieces to cut it.
 

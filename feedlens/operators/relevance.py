@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import has_words, words
-from feedlens.operators.joins import lookup_join
+from feedlens.operators.joins import hashed, lookup_join
 from feedlens.operators.ordering import top_per_group, top_rows
 from feedlens.operators.search import PAGE_SIZE, RESULT_LIMIT
 from feedlens.operators.versions import current_tweets, originals
@@ -12,6 +12,20 @@ from feedlens.workspace import materialize, materialize_counting, materialize_me
 
 # Scores are compared at this many decimals, so that the order of a floating-point sum cannot decide a rank.
 _DECIMALS = 6
+# A task holds a length and a page of dot products for each of about this many tweets.
+_TWEETS_PER_TASK = 250_000
+
+
+def word_counts(rows: DataFrame) -> DataFrame:
+    """Replace each row by one for each distinct ``word`` of its ``words``, with its ``count``. Nothing is shuffled."""
+    starts = "filter(transform(words, (word, n) -> if(word <=> get(words, n - 1), -1, n)), n -> n >= 0)"
+    counted = "named_struct('word', words[start], 'count', coalesce(get(starts, n + 1), size(words)) - start)"
+    return (
+        rows.withColumn("words", F.sort_array("words"))
+        .withColumn("starts", F.expr(starts))
+        .selectExpr("*", f"inline(transform(starts, (start, n) -> {counted}))")
+        .drop("words", "starts")
+    )
 
 
 def term_score(
@@ -63,8 +77,8 @@ def rank_by_relevance(
 def similar_tweets(tweets: DataFrame, is_hit: Column, *, page_size: int = PAGE_SIZE, limit: int = 5) -> DataFrame:
     """For the most retweeted page of originals that are hits, the other originals closest to each in wording.
 
-    The page's vectors become columns of the vocabulary. One pass over all words then gives every tweet its
-    length and its dot products, and no pair of tweets is ever shuffled.
+    Each tweet's weighted words are brought together, a bounded number of tweets to a task, and only there meet the
+    page's vectors. One pass gives every tweet its length and its dot products, and no pair of tweets is ever shuffled.
     """
     corpus, size = materialize_counting(
         originals(current_tweets(tweets))
@@ -78,16 +92,20 @@ def similar_tweets(tweets: DataFrame, is_hit: Column, *, page_size: int = PAGE_S
         .groupBy("word")
         .agg(*(F.expr(f"count_if(rank = {rank}) AS uses_{rank}") for rank in ranks))
     )
-    all_words = corpus.select("tweet_id", F.explode(words("text")).alias("word"))
-    uses = materialize(all_words.groupBy("tweet_id", "word").count())
+    uses = materialize(word_counts(corpus.select("tweet_id", words("text").alias("words"))))
     rarity = uses.groupBy("word").agg(F.log(size / F.count("*")).alias("rarity"))
     # Here and below, what is broadcast is bounded by the page: its words, its ids, its related tweets.
     vocabulary, page_lengths = materialize_measuring(
         rarity.join(F.broadcast(page_uses), "word", "left"),
         **{f"length_{rank}": F.expr(f"sqrt(sum(pow(uses_{rank} * rarity, 2)))") for rank in ranks},
     )
+    rarities = vocabulary.selectExpr("word", "rarity", "if(uses_1 IS NULL, NULL, word) AS page_word")
+    tasks = max(size // _TWEETS_PER_TASK + 1, tweets.sparkSession.sparkContext.defaultParallelism)
     products = (
-        lookup_join(uses, vocabulary, "word", "inner")
+        lookup_join(uses, hashed(rarities), "word", "inner")
+        .drop("word")
+        .repartition(tasks, "tweet_id")
+        .join(F.broadcast(page_uses.withColumnRenamed("word", "page_word")), "page_word", "left")
         .groupBy(F.col("tweet_id").alias("related_id"))
         .agg(
             F.expr("sqrt(sum(pow(count * rarity, 2))) AS length"),
