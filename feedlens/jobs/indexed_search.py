@@ -1,5 +1,7 @@
 """Searches that are answered from stored indexes, and so read only the entries of their terms and their own hits."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,10 +30,11 @@ class _IndexedSearch:
     """An index, with the tweets that it was built from stored beside it in the order of their ids."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._tweets = Table(spark, f"{folder}/tweets", TWEETS, sort_by=["tweet_id"])
+        self._tweets = Table(spark, f"{folder}/tweets", TWEETS, sort_by=["tweet_id"], compression="zstd")
 
-    def _store(self, tweets: DataFrame) -> DataFrame:
-        self._tweets.replace(in_key_order(tweets, "tweet_id"))
+    def _store(self, tweets: DataFrame, choose: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """Store the rows that ``choose`` keeps. It finds each id's rows together, so it needs no shuffle of its own."""
+        self._tweets.replace(choose(in_key_order(tweets, "tweet_id")))
         return self._tweets.read()
 
     def _fetch(self, hits: DataFrame, *columns: str) -> DataFrame:
@@ -52,7 +55,7 @@ class WordSearch(_IndexedSearch):
 
     def build(self, tweets: DataFrame) -> None:
         """Start the index afresh from these tweets."""
-        self.index.build(self._store(current_tweets(tweets)), is_current=True)
+        self.index.build(self._store(tweets, current_tweets), is_current=True)
 
     def entries(self, requests: DataFrame) -> DataFrame:
         """The blocks of the index that each search needs: those of its words and its days."""

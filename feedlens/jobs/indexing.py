@@ -76,7 +76,7 @@ class WordIndex:
     def __init__(self, spark: SparkSession, path: str) -> None:
         keys = {"word": "string", "day": "date", "block_no": "int"}
         fields = keys | {"occurrences": "bigint", "tweet_ids": "array<bigint>"}
-        self.table = Table(spark, path, fields, sort_by=list(keys))
+        self.table = Table(spark, path, fields, sort_by=list(keys), compression="zstd")
 
     def build(self, tweets: DataFrame, *, is_current: bool = False) -> None:
         """Start the index afresh from these tweets. ``is_current`` says that they hold each id once already."""

@@ -1,5 +1,9 @@
 """The rows of the lookup tables that stand in for a database's indexes."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,13 +13,12 @@ from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import in_rank_order, range_slices, top_per_group
 from feedlens.operators.versions import current_tweets
 from feedlens.schemas import DOCUMENT_AUTHOR
-from feedlens.workspace import materialize
 
 WORD_BLOCK_SIZE = 1000
 LONGEST_PREFIX = 4
 
-# A run has at most 2^16 tweets.
-_RUN_BITS = 16
+# A run ends with the batch of tweets that brings it to this many uses of words.
+_RUN_USES = 1 << 20
 
 
 def entity_uses(tweets: DataFrame, *kept: str) -> DataFrame:
@@ -51,25 +54,41 @@ def word_blocks(current: DataFrame, block_size: int = WORD_BLOCK_SIZE) -> DataFr
     """Per ``word`` and ``day``, the ascending ``tweet_ids`` of the ``current`` tweets that use it, in blocks.
 
     The tweets are put in order and cut into runs, so a word's ids within one run are a list of bounded length.
-    Adding up the lengths of these lists tells where the blocks begin, and ids only ever move as whole lists.
+    The lists are shuffled once, by word and day, and adding up their lengths there tells where the blocks begin.
     """
     dated = current.select(utc_day("created_at").alias("day"), "tweet_id", "text")
-    lists = materialize(
-        range_slices(dated, ["day", "tweet_id"])
-        .withColumn("run", F.shiftright(F.monotonically_increasing_id(), _RUN_BITS))
-        .select("day", "run", "tweet_id", F.explode(words("text")).alias("word"))
-        .groupBy("word", "day", "run")
-        .agg(F.sort_array(F.collect_list("tweet_id")).alias("uses"))
-        .withColumn("length", F.size(F.array_distinct("uses")))
-    )
-    earlier = F.sum("length").over(Window.partitionBy("word", "day").orderBy("run")) - F.col("length")
-    offsets = lists.select("word", "day", "run", earlier.alias("earlier")).where("earlier > 0")
-    pieces = _cut_at_blocks(lists.join(offsets, ["word", "day", "run"], "left").fillna({"earlier": 0}), block_size)
+    in_order = range_slices(dated, ["day", "tweet_id"]).select("day", "tweet_id", words("text").alias("words"))
+    lists = _uses_by_run(in_order).withColumn("length", F.size(F.array_distinct("uses")))
+    earlier = F.sum("length").over(Window.partitionBy("word", "day").orderBy(F.col("uses")[0])) - F.col("length")
+    pieces = _cut_at_blocks(lists.withColumn("earlier", earlier), block_size)
     return pieces.groupBy("word", "day", "block_no").agg(
         F.sum("occurrences").alias("occurrences"), F.sort_array(F.flatten(F.collect_list("ids"))).alias("tweet_ids")
     )
 
 
+def _uses_by_run(in_order: DataFrame) -> DataFrame:
+    """Per ``word``, ``day`` and run of a task's consecutive tweets, the ids of all its ``uses``, ascending."""
+
+    def inverted(run: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(run).group_by(["word", "day"], use_threads=False)
+        lists = groups.aggregate([("tweet_id", "list")]).select(["word", "day", "tweet_id_list"])
+        return lists.rename_columns(["word", "day", "uses"]).to_batches()
+
+    def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        run = []
+        for batch in batches:
+            holders = np.arange(len(batch)).repeat(batch["words"].value_lengths().fill_null(0))
+            run.append(batch.drop_columns("words").take(holders).append_column("word", batch["words"].flatten()))
+            if sum(map(len, run)) >= _RUN_USES:
+                yield from inverted(run)
+                run = []
+        if run:
+            yield from inverted(run)
+
+    lists = in_order.mapInArrow(invert, "word string, day date, uses array<bigint>")
+    return lists.withColumn("uses", F.sort_array("uses"))
+
+
 def _cut_at_blocks(lists: DataFrame, size: int) -> DataFrame:
     """Cut each sorted list of ``uses``, whose distinct ids follow so many ``earlier`` ones, where blocks end."""
     # A piece's uses reach from the first use of its first id to the first use of the next piece's.

@@ -76,6 +76,7 @@ class Table:
         sort_by: Sequence[str] = (),
         merge_every: int | None = None,
         format: str = "parquet",
+        compression: str | None = None,
     ) -> None:
         if merge_every is not None and merge_every < 2:
             raise ValueError("merge_every must be at least 2")
@@ -85,6 +86,7 @@ class Table:
         self.sort_by = sort_by
         self.merge_every = merge_every
         self.format = format
+        self.compression = compression
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the result."""
@@ -136,6 +138,8 @@ class Table:
             rows = rows.repartitionByRange(*self.sort_by) if self.sort_by else rows
         writer = rows.sortWithinPartitions(*self.sort_by).write.options(**_SORTED_PAGES) if self.sort_by else rows.write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        if self.compression:
+            writer.option("compression", self.compression)
         kind = "over" if overrides else "since"
         writer.save(f"{self.path}/commit-{number:08d}-{kind}-{since:08d}-{uuid4().hex[:8]}-{load}", self.format)
 
