@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from feedlens.graph.communities import find_communities
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import number_rows, top_per_group
-from feedlens.workspace import materialize, materialize_counting
+from feedlens.workspace import materialize, materialize_counting, materialize_measuring
 
 # Communities are drawn around the very edges that are counted here, so on their own they overrate local authors.
 # This share of a score comes from the taste of all users instead.
 OVERALL_SHARE = 0.5
+# Rankings are joined to users in pages of this many authors, so that most users need one row of each.
+_PAGE_SIZE = 32
 
 
 def recommended_authors(edges: DataFrame, limit: int = 10) -> DataFrame:
@@ -38,23 +40,34 @@ def recommend_by_community(edges: DataFrame, communities: DataFrame, limit: int)
     local = local.selectExpr("community_id", "author_id", f"count * {1 - OVERALL_SHARE}D / size + support AS support")
     local = materialize(number_rows(local, "community_id", best_first).drop("group_size"))
 
-    places = materialize(_places_to_try(known, limit))
-    candidates = (
-        lookup_join(places, local, ["community_id", "position"], "inner")
-        .unionByName(lookup_join(places, overall, "position", "inner"))
+    wanted, deepest = materialize_measuring(_pages_to_try(known, limit), depth=F.max("depth"))
+    in_reach = F.col("position") <= (deepest["depth"] or 0)
+    offered = (
+        lookup_join(wanted, _pages(local.where(in_reach), "community_id"), ["community_id", "page"], "inner")
+        .unionByName(lookup_join(wanted, _pages(overall.where(in_reach)), "page", "inner"))
+        .selectExpr("user_id", f"inline(slice(authors, 1, least(depth - page * {_PAGE_SIZE}, {_PAGE_SIZE})))")
         .where("user_id <> author_id")
+        .select("user_id", "author_id", "support")
+    )
+    # Known authors come along without any support, so one shuffle serves to merge, rule out and rank the offers.
+    candidates = (
+        offered.unionByName(known.select("user_id", "author_id"), allowMissingColumns=True)
+        .repartition("user_id")
         .groupBy("user_id", "author_id")
-        .agg(F.max("support").alias("score"))
-        .join(known, ["user_id", "author_id"], "left_anti")
+        .agg(F.max("support").alias("score"), F.expr("bool_and(support IS NOT NULL) AS is_new"))
+        .where("is_new")
     )
     best = top_per_group(candidates, "user_id", [F.desc("score"), "author_id"], limit)
     return best.select("user_id", "rank", "author_id", "score")
 
 
-def _places_to_try(known: DataFrame, limit: int) -> DataFrame:
-    """For each user, the positions from 1 to their number of authors plus ``limit`` + 1, dealt out in runs."""
-    run = 10_000
+def _pages_to_try(known: DataFrame, limit: int) -> DataFrame:
+    """For each user, every ``page`` down to their ``depth``: their number of authors plus ``limit`` + 1."""
     depths = known.groupBy("user_id", "community_id").agg((F.count("*") + limit + 1).alias("depth"))
-    runs = depths.selectExpr("*", f"explode(sequence(1L, depth, {run}L)) AS first").repartition("user_id", "first")
-    positions = f"explode(sequence(first, least(first + {run - 1}, depth))) AS position"
-    return runs.selectExpr("user_id", "community_id", positions)
+    return depths.selectExpr("*", f"explode(sequence(0L, (depth - 1) div {_PAGE_SIZE})) AS page")
+
+
+def _pages(ranking: DataFrame, *group: str) -> DataFrame:
+    """Each ``page`` of a ranking, from 0, with its ``authors`` in order."""
+    pages = ranking.groupBy(*group, F.expr(f"(position - 1) div {_PAGE_SIZE}").alias("page"))
+    return materialize(pages.agg(F.expr("sort_array(collect_list(struct(position, author_id, support))) AS authors")))
