@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import hashtags, mentions, urls, words
 from feedlens.functions.times import utc_day
-from feedlens.operators.joins import lookup_join
+from feedlens.operators.joins import fits_broadcast, hot_keys, salted_join
 from feedlens.operators.ordering import in_rank_order, range_slices, top_per_group
 from feedlens.operators.versions import current_tweets
 from feedlens.schemas import DOCUMENT_AUTHOR
@@ -47,7 +47,9 @@ def tweet_documents(tweets: DataFrame, users: DataFrame) -> DataFrame:
     authors = users.select("user_id", F.struct(*DOCUMENT_AUTHOR).alias("author"))
     found = {"hashtags": hashtags("text"), "mentions": mentions("text"), "urls": urls("text")}
     lists = {name: F.coalesce(F.sort_array(values), F.array()) for name, values in found.items()}
-    return lookup_join(current_tweets(tweets), authors, "user_id", costly=True).withColumns(lists)
+    # The stored rows show the busiest authors as well as the current ones do, and one column is cheap to scan.
+    hot = {} if fits_broadcast(authors) else hot_keys(tweets, "user_id")
+    return salted_join(current_tweets(tweets), authors, "user_id", "left", hot).withColumns(lists)
 
 
 def word_blocks(current: DataFrame, block_size: int = WORD_BLOCK_SIZE) -> DataFrame:

@@ -21,6 +21,7 @@ class Documents:
     """A folder of JSON files by default. For a document store, name its connector's format and options."""
 
     fields: ClassVar[Fields]
+    json_output: ClassVar[Mapping[str, str]] = _JSON_OUTPUT
 
     location: str | None
     format: str = "json"
@@ -30,7 +31,7 @@ class Documents:
         """Write one document per row. A connector that upserts by key takes ``mode="append"``."""
         if mode not in ("errorifexists", "append"):
             raise ValueError("A collection is created or appended to, never overwritten")
-        options = {**(_JSON_OUTPUT if self.format == "json" else {}), **self.options}
+        options = {**(self.json_output if self.format == "json" else {}), **self.options}
         rows.select(*self.fields).write.format(self.format).options(**options).mode(mode).save(self.location)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -46,9 +47,14 @@ class UserDocuments(Documents):
 
 
 class TweetDocuments(Documents):
-    """One self-contained document per tweet, with its author, hashtags, mentions and URLs."""
+    """One self-contained document per tweet, with its author, hashtags, mentions and URLs.
+
+    Every document repeats its field names and its author, so JSON files are gzipped unless ``options`` names another
+    ``compression``. Such a file is read by one task, hence the bound on its length.
+    """
 
     fields = TWEET_DOCUMENTS
+    json_output = _JSON_OUTPUT | {"compression": "gzip", "maxRecordsPerFile": "100000"}
 
 
 class JsonUsers:
