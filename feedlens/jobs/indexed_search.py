@@ -13,7 +13,7 @@ from feedlens.operators.indexes import entity_uses
 from feedlens.operators.joins import lookup_join
 from feedlens.operators.ordering import top_per_group
 from feedlens.operators.pruning import among_terms, near_keys
-from feedlens.operators.relevance import best_score_first, term_score
+from feedlens.operators.relevance import best_score_first, term_score, word_counts
 from feedlens.operators.requests import well_formed
 from feedlens.operators.search import RESULT_LIMIT
 from feedlens.operators.versions import current_tweets, originals
@@ -21,7 +21,15 @@ from feedlens.schemas import TWEETS
 from feedlens.sources.tables import NEVER_WRITTEN, Table
 from feedlens.workspace import materialize, materialize_measuring, release
 
-_POSTINGS = {"word": "string", "created_at": "timestamp", "tweet_id": "bigint", "user_id": "bigint", "score": "double"}
+_POSTINGS = {
+    "word": "string",
+    "created_at": "timestamp",
+    "tweet_id": "bigint",
+    "user_id": "bigint",
+    "count": "int",
+    "length": "int",
+}
+_VOCABULARY = {"word": "string", "holders": "bigint", "size": "bigint", "mean_length": "double"}
 _SEARCH = ("request_id", "since", "until")
 _IN_PERIOD = "created_at BETWEEN since AND until"
 
@@ -101,37 +109,39 @@ class RankedSearch(_IndexedSearch):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.postings = Table(spark, f"{folder}/postings", _POSTINGS, sort_by=["word", "created_at"])
+        order = ["word", "created_at"]
+        self.postings = Table(spark, f"{folder}/postings", _POSTINGS, sort_by=order, compression="zstd")
+        self.vocabulary = Table(spark, f"{folder}/vocabulary", _VOCABULARY, sort_by=["word"])
         self.names = Table(spark, f"{folder}/names", {"term": "string", "user_id": "bigint"}, sort_by=["term"])
 
     def build(self, tweets: DataFrame, users: DataFrame) -> None:
-        """Start both indexes afresh. Each posting holds its word's share of the score, so a search only adds up."""
-        corpus = self._store(originals(current_tweets(tweets)).where(has_words("text")))
+        """Start both indexes afresh. A word's statistics are stored once, and joined only when it is sought."""
+        corpus = self._store(tweets, lambda rows: originals(current_tweets(rows)).where(has_words("text")))
         corpus, totals = materialize_measuring(
             corpus.select("tweet_id", "user_id", "created_at", words("text").alias("words")),
             size=F.count("*"),
             mean_length=F.coalesce(F.avg(F.size("words")), F.lit(1.0)),
         )
-        once = corpus.withColumn("word", F.explode(F.array_distinct("words")))
-        uses = corpus.withColumn("length", F.size("words")).withColumn("word", F.explode("words")).drop("words")
-        scored = lookup_join(
-            uses.groupBy(*uses.columns).count(),
-            materialize(once.groupBy("word").agg(F.count("*").alias("holders"))),
-            "word",
-            "inner",
-            costly=True,
-        ).withColumn("score", term_score(F.col("count"), F.col("holders"), F.col("length"), **totals))
-        self.postings.replace(in_key_order(scored, "word", "created_at", "tweet_id"))
+        once = corpus.select(F.explode(F.array_distinct("words")).alias("word"))
+        holders = once.groupBy("word").agg(F.count("*").alias("holders"))
+        self.vocabulary.replace(holders.withColumns({name: F.lit(value) for name, value in totals.items()}))
+        uses = word_counts(corpus.withColumn("length", F.size("words")))
+        self.postings.replace(in_key_order(uses, "word", "created_at", "tweet_id"))
         release(corpus)
         terms = F.array_distinct(words(F.concat_ws(" ", "name", "screen_name")))
         self.names.replace(in_key_order(users.select(F.explode(terms).alias("term"), "user_id"), "term", "user_id"))
 
     def search(self, requests: DataFrame, limit: int = RESULT_LIMIT) -> DataFrame:
         """The best hits of each well-formed request: tweets of its period and authors with any word of its keyword."""
+        if self.vocabulary.version() == NEVER_WRITTEN:
+            raise ValueError(f"There is no index at {self.vocabulary.path}; build it first")
         asked = materialize(_with_period(well_formed(requests)).withColumn("by_anyone", ~has_words("username")))
         terms = _with_terms(asked, "keyword", "word").select(*_SEARCH, "by_anyone", "word")
-        postings = self.postings.read().where(among_terms(terms, "word")).join(terms, "word").where(_IN_PERIOD)
-        scored = postings.groupBy("request_id", "by_anyone", "user_id", "tweet_id").agg(F.sum("score").alias("score"))
+        is_term = among_terms(terms, "word")
+        terms = materialize(self.vocabulary.read().where(is_term).join(terms, "word"))
+        postings = self.postings.read().where(is_term).join(terms, "word").where(_IN_PERIOD)
+        score = term_score(*map(F.col, ("count", "holders", "length", "size", "mean_length")))
+        scored = postings.groupBy("request_id", "by_anyone", "user_id", "tweet_id").agg(F.sum(score).alias("score"))
         marked = lookup_join(scored, materialize(self._authors(asked)), ["request_id", "user_id"], costly=True)
         best = top_per_group(marked.where("by_anyone OR is_sought"), "request_id", best_score_first(), limit)
         found = self._fetch(best, "created_at", "text")

@@ -32,8 +32,8 @@ def term_score(
     uses: Column,
     holders: Column,
     length: Column,
-    size: int,
-    mean_length: float,
+    size: Column | int,
+    mean_length: Column | float,
     saturation: float = 1.2,
     length_weight: float = 0.75,
 ) -> Column:
