@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.graph.contraction import named_groups, relabelled, through_levels
-from feedlens.operators.joins import RepeatedJoin, lookup_join
+from feedlens.operators.joins import fits_broadcast, hashed
 from feedlens.workspace import materialize, materialize_measuring, release
 
 # If all nodes moved at once, neighbours would keep swapping places. A hash picks who may move in each sweep.
 _MOVING_PERCENT = 70
+# Into how many pieces a node's arcs are cut, so that those of a hub are spread over many tasks.
+_PIECES = "int(least(degree div 4096 + 1, 4096))"
 
 
 def find_communities(edges: DataFrame, *, min_gain: float = 0.03) -> DataFrame:
@@ -53,21 +55,44 @@ def _singletons(arcs: DataFrame) -> tuple[DataFrame, float, int]:
     return nodes.selectExpr("node", "degree", "node AS label"), found["modularity"], found["total_weight"]
 
 
-def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, seed: int) -> DataFrame:
+def _listeners(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each ``piece`` of each ``neighbour``, the ``arcs`` that lead to it, as one row for the sweeps to join."""
+    outward = arcs.where("node <> neighbour").join(hashed(nodes.select("node", "degree")), "node")
     # A weightless arc to itself makes staying put one of each node's options.
-    outward = lookup_join(arcs.where("node <> neighbour"), nodes.select("node", "degree"), "node", "inner")
     to_itself = nodes.selectExpr("node", "node AS neighbour", "0L AS weight", "degree")
-    choices = materialize(outward.unionByName(to_itself))
-    along_arcs, modularity = RepeatedJoin(choices, "neighbour"), float("-inf")
+    return materialize(
+        outward.unionByName(to_itself)
+        .join(hashed(nodes.selectExpr("node AS neighbour", f"{_PIECES} AS pieces")), "neighbour")
+        .selectExpr("neighbour", "int(pmod(xxhash64(node), pieces)) AS piece", "node", "degree", "weight")
+        .repartition("neighbour", "piece")
+        .groupBy("neighbour", "piece")
+        .agg(F.expr("collect_list(struct(node, degree, weight)) AS arcs"))
+    )
+
+
+def _options(listeners: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each node and each ``label`` that it has or borders on, that one's ``volume`` and the ``weight`` to it."""
+    volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
+    neighbours = nodes.join(hashed(volumes), "label").selectExpr(
+        "node AS neighbour", "label", "volume", f"explode(sequence(0, {_PIECES} - 1)) AS piece"
+    )
+    # Dealt out by node, the arcs are shuffled once for both adding up the options and choosing among them.
+    return (
+        listeners.join(neighbours if fits_broadcast(nodes) else hashed(neighbours), ["neighbour", "piece"])
+        .selectExpr("neighbour", "label", "volume", "inline(arcs)")
+        .selectExpr("*", "node = neighbour AS is_own", f"pmod(xxhash64(label), {_PIECES}) AS piece")
+        .drop("neighbour")
+        .repartition("node", "piece")
+        .groupBy("node", "piece", "degree", "label", "volume")
+        .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+    )
+
+
+def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, min_gain: float, seed: int) -> DataFrame:
+    listeners, modularity = _listeners(arcs, nodes), float("-inf")
     gain = f"weight - degree * ((volume - if(is_own, degree, 0)) / {total_weight})"
     for sweep in count():
-        volumes = nodes.groupBy("label").agg(F.sum("degree").alias("volume"))
-        neighbours = lookup_join(nodes.selectExpr("node AS neighbour", "label"), volumes, "label", "inner")
-        options = (
-            along_arcs.join(neighbours)
-            .groupBy("node", "degree", "label", "volume")
-            .agg(F.sum("weight").alias("weight"), F.expr("bool_or(node = neighbour) AS is_own"))
-        )
+        options = _options(listeners, nodes)
         may_move = f"pmod(xxhash64('sweep {seed}.{sweep}', node), 100) < {_MOVING_PERCENT}"
         best = f"max_by(label, struct({gain}, is_own, xxhash64(label))) AS label"
         # Each node's term of the modularity before this sweep, so measuring it takes no pass of its own.
@@ -76,6 +101,6 @@ def _move_nodes(arcs: DataFrame, nodes: DataFrame, total_weight: int, min_gain:
         earlier, (nodes, found) = nodes, materialize_measuring(moved, modularity=F.sum("term"))
         release(earlier)
         if found["modularity"] <= modularity + min_gain:
-            release(choices)
+            release(listeners)
             return nodes.select("node", "label")
         modularity = found["modularity"]
